@@ -1,0 +1,65 @@
+"""Validity ranges for versioned rows: each version lasts until the next one of its key starts.
+
+A single ``lead`` per key would send all rows of a hot key to one task. Here successors are found
+from fine blocks to coarse ones. Only the last row of a block has to look beyond it, so only that
+row joins the next, wider window, while the settled rows stay spread by a salt. The widest window
+holds a bounded number of rows per key and calendar day.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+SALTS = 256
+
+
+def _lead_by_blocks(
+    df: DataFrame,
+    key: Column,
+    order: Sequence[str],
+    value: Column,
+    coarser: Sequence[Column],
+    name: str,
+) -> DataFrame:
+    """Add the next row's ``value``, which must rise with ``order``, as must each of ``coarser``."""
+    salt, searching = F.col("_salt"), F.col("_searching")
+    rows = df.withColumns(
+        {
+            "_key": key,
+            "_salt": F.pmod(F.hash(F.spark_partition_id(), *order), F.lit(SALTS)),
+            "_searching": F.lit(True),
+            "_block_start": value,
+            name: F.lit(None),
+        }
+    )
+    for block in ([value, salt], *([unit] for unit in coarser), []):
+        window = Window.partitionBy("_key", "_block").orderBy(*order, salt)
+        so_far = window.rowsBetween(Window.unboundedPreceding, 0)
+        rows = rows.withColumn("_block", F.struct(*block, F.when(~searching, salt))).withColumns(
+            {
+                name: F.when(searching, F.lead("_block_start").over(window)).otherwise(F.col(name)),
+                "_searching": searching & F.lead(salt).over(window).isNull(),
+                "_block_start": F.first("_block_start").over(so_far),
+            }
+        )
+    return rows.select(*df.columns, name)
+
+
+def close_validity(
+    df: DataFrame, key: Column, start: str, tiebreak: Sequence[str], name: str
+) -> DataFrame:
+    """Add the day before the key's next version starts; null if there is none or it is undated.
+
+    Versions are ordered by ``start``, then ``tiebreak``, nulls first. Null keys are one group.
+    """
+    rows = _lead_by_blocks(df, key, [start, *tiebreak], F.col(start).cast("date"), [], name)
+    return rows.withColumn(name, F.date_sub(name, 1))
+
+
+def next_start(
+    df: DataFrame, key: Column, start: str, tiebreak: Sequence[str], name: str
+) -> DataFrame:
+    """Add the timestamp at which the key's next version starts, in the same order."""
+    day = F.col(start).cast("date")
+    return _lead_by_blocks(df, key, [start, *tiebreak], F.col(start), [day], name)
