@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.identity import links
+from starmart.identity import golden, links
 from starmart.plans.queries import snapshot_bronze, snapshot_silver
+from starmart.sources.snapshot import AS_OF
 
 
 def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -14,3 +15,13 @@ def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_customer_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers who probably signed up twice: one birth date and nearly the same name."""
     return links.duplicate_pairs(snapshot_silver(spark, data_dir))
+
+
+def golden_customer_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One master record per person, despite broken keys, second ids and misspelt names."""
+    return golden.golden_records(golden.resolve_people(snapshot_bronze(spark, data_dir), AS_OF))
+
+
+def golden_customer_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The master record of each customer id and number, for re-keying sales to people."""
+    return golden.crosswalk(golden.resolve_people(snapshot_bronze(spark, data_dir), AS_OF))

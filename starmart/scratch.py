@@ -1,10 +1,12 @@
 """Intermediate tables in the shared checkpoint folder, where they outlive any executor."""
 
 import tempfile
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from starmart.concurrency import concurrently
 from starmart.sources.folders import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -45,6 +47,11 @@ def materialize(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def materialize_all(*frames: DataFrame) -> list[DataFrame]:
+    """Materialize independent DataFrames side by side."""
+    return concurrently(frames[0].sparkSession, *[partial(materialize, df) for df in frames])
+
+
 def observed(df: DataFrame, **metrics: Column) -> tuple[DataFrame, Observation]:
     """Attach aggregates that the next write of ``df`` computes in passing."""
     observation = Observation()
