@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.identity import golden, links
-from starmart.plans.queries import snapshot_bronze, snapshot_silver
+from starmart.plans.snapshot import snapshot_bronze, snapshot_silver
 from starmart.sources.snapshot import AS_OF
 
 

@@ -2,20 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.layer import Layer
 from starmart.plans import gold
-from starmart.plans.silver import clean_layer
-from starmart.sources.snapshot import AS_OF, Snapshot
-
-
-def snapshot_bronze(spark: SparkSession, data_dir: str) -> Layer:
-    """The snapshot's six raw tables."""
-    return Snapshot(spark, data_dir).bronze
-
-
-def snapshot_silver(spark: SparkSession, data_dir: str) -> Layer:
-    """The snapshot's six tables, cleaned as they are read."""
-    return clean_layer(snapshot_bronze(spark, data_dir), AS_OF)
+from starmart.plans.snapshot import snapshot_silver
 
 
 def dim_customers(spark: SparkSession, data_dir: str) -> DataFrame:

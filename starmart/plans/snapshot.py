@@ -1,0 +1,17 @@
+"""The layers of a snapshot, for queries that read it without storing a warehouse."""
+
+from pyspark.sql import SparkSession
+
+from starmart.layer import Layer
+from starmart.plans.silver import clean_layer
+from starmart.sources.snapshot import AS_OF, Snapshot
+
+
+def snapshot_bronze(spark: SparkSession, data_dir: str) -> Layer:
+    """The snapshot's six raw tables."""
+    return Snapshot(spark, data_dir).bronze
+
+
+def snapshot_silver(spark: SparkSession, data_dir: str) -> Layer:
+    """The snapshot's six tables, cleaned as they are read."""
+    return clean_layer(snapshot_bronze(spark, data_dir), AS_OF)

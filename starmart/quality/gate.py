@@ -38,7 +38,10 @@ def unconvertible_sales(raw: DataFrame) -> DataFrame:
         "overflow": ~line_value(quantity, price).between(-(2**31), 2**31 - 1),
         "division_by_zero": (quantity == 0) & amount.isNotNull() & (price.isNull() | (price <= 0)),
     }
-    return raw.where(F.greatest(*errors.values())).withColumn("errors", names_where(errors))
+    # Behind a generator, the tests are not copied into the filter, which would make the generated
+    # method too long for the JVM to compile.
+    judged = raw.withColumn("errors", F.explode(F.array(names_where(errors))))
+    return judged.where(F.col("errors").isNotNull())
 
 
 def judge_sales(silver: Layer) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.layer import Layer
-from starmart.plans.queries import snapshot_bronze, snapshot_silver
+from starmart.plans.snapshot import snapshot_bronze, snapshot_silver
 from starmart.plans.silver import clean_layer
 from starmart.quality import checks, gate, profiles, suites
 from starmart.scratch import scratch_folder

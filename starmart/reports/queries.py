@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.plans import gold
-from starmart.plans.queries import snapshot_bronze, snapshot_silver
+from starmart.plans.snapshot import snapshot_bronze, snapshot_silver
 from starmart.reports import baskets, customers, estimates, products, sales
 from starmart.sources.snapshot import AS_OF
 from starmart.warehouse.layers import scratch_warehouse

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starmart import schemas
 from starmart.incremental.products import ProductHistory
 from starmart.plans.gold import build_dimensions
-from starmart.plans.queries import snapshot_silver
+from starmart.plans.snapshot import snapshot_silver
 from starmart.sources.snapshot import Snapshot
 from starmart.streaming import master_data, sales
 from starmart.streaming.bronze import watch_extracts

@@ -11,7 +11,7 @@ from starmart import schemas
 from starmart.concurrency import concurrently
 from starmart.functions.measures import total
 from starmart.operators.profiling import count_by, tagged, union_all
-from starmart.plans.queries import snapshot_bronze, snapshot_silver
+from starmart.plans.snapshot import snapshot_bronze, snapshot_silver
 from starmart.plans.silver import clean_customers, stamp_load_time
 from starmart.scratch import materialize, scratch_folder
 from starmart.sources.archive import restore_extracts
