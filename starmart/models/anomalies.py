@@ -59,31 +59,47 @@ def _evidence(orders: Column) -> Column:
     return orders / (1 + orders / MAX_EVIDENCE)
 
 
-def _excess_score(count: Column, orders: Column, normal_rate: float) -> Column:
-    """The root of the binomial deviance where the rate is above normal, else 0."""
+def _excess_score(count: Column, orders: Column, normal: float) -> Column:
+    """The root of the binomial deviance where the rate is above ``normal``, else 0."""
     rate = count / (orders + 0.5)
-    divergence = rate * F.log(rate / normal_rate) + (1 - rate) * F.log((1 - rate) / (1 - normal_rate))
-    return F.when(rate > normal_rate, F.sqrt(2 * _evidence(orders) * F.abs(divergence))).otherwise(0.0)
+    divergence = rate * F.log(rate / normal) + (1 - rate) * F.log((1 - rate) / (1 - normal))
+    return F.when(rate > normal, F.sqrt(2 * _evidence(orders) * F.abs(divergence))).otherwise(0.0)
 
 
-def _mix_scores(history: DataFrame, delivered: DataFrame) -> DataFrame:
-    """Per delivery, a G-test of its products against the history's, over a few fixed groups."""
-    sold = materialize(history.groupBy("product").count())
+def _product_groups(history: DataFrame) -> tuple[DataFrame, list[float]]:
+    """Each known product's ``group``, and the normal share of each group.
+
+    A leading product is a group of its own, and the others are hashed into buckets. The last share
+    is that of products never seen, estimated from those seen only once.
+    """
+    sold = materialize(history.dropna(subset=["product"]).groupBy("product").count())
     leaders = [row.product for row in sold.orderBy(F.desc("count"), "product").take(MIX_LEADERS)]
     place = F.array_position(F.lit(leaders).cast("array<bigint>"), F.col("product"))
-    group = F.when(place > 0, MIX_BUCKETS - 1 + place).otherwise(F.pmod("product", F.lit(MIX_BUCKETS)))
-    counts = dict(sold.groupBy(group).sum("count").collect())
-    smoothed = [counts.get(index, 0) + 1 for index in range(MIX_BUCKETS + len(leaders))]
-    normal_share = F.lit([count / sum(smoothed) for count in smoothed])[F.col("group").cast("int")]
+    bucket = F.pmod("product", F.lit(MIX_BUCKETS))
+    grouped = sold.withColumn("group", F.when(place > 0, MIX_BUCKETS - 1 + place).otherwise(bucket))
+    groups = grouped.groupBy("group").agg(F.sum("count"), F.count_if(F.col("count") == 1))
+    smoothed = [1] * (MIX_BUCKETS + len(leaders) + 1)
+    for group, orders, seen_once in groups.collect():
+        smoothed[group] += orders
+        smoothed[-1] += seen_once
+    return grouped.select("product", "group"), [count / sum(smoothed) for count in smoothed]
 
-    orders = F.sum("count")
-    divergence = F.sum(F.col("count") * F.log(F.col("count") / normal_share)) / orders - F.log(orders)
+
+def _mix_scores(history: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Per delivery, a G-test of its product groups against the history's."""
+    known, shares = _product_groups(history)
+    freedom = unseen_group = len(shares) - 1
+    counts = (
+        delivered.join(known, "product", "left")
+        .groupBy("delivered_at", F.expr(f"int(coalesce(group, {unseen_group})) AS group"))
+        .count()
+    )
+    count, orders, normal_share = F.col("count"), F.sum("count"), F.lit(shares)[F.col("group")]
+    divergence = F.sum(count * F.log(count / normal_share)) / orders - F.log(orders)
     # The cube root of a chi-square variable is close to normal (Wilson and Hilferty, 1931).
-    freedom = len(smoothed) - 1
     variance = 2 / (9 * freedom)
     score = (F.cbrt(2 * _evidence(orders) * divergence / freedom) - 1 + variance) / variance**0.5
-    groups = delivered.groupBy("delivered_at", group.alias("group")).count()
-    return groups.groupBy("delivered_at").agg(score.alias("mix_score"))
+    return counts.groupBy("delivered_at").agg(F.bround(score, 6).alias("mix_score"))
 
 
 def _with_volume_scores(deliveries: DataFrame, orders_by_weekday: list[int]) -> DataFrame:

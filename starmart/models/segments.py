@@ -21,19 +21,17 @@ def segment_customers(measures: DataFrame, segments: int = SEGMENTS) -> DataFram
     The measures are heavy-tailed, so they are compared as standardised logarithms.
     """
     logs = {name: F.log1p(F.greatest(name, F.lit(0))) for name in MEASURES}
-    customers, found = materialize_with(
-        measures,
-        customers=F.count("*"),
-        **{name: F.array(F.avg(log), F.stddev_pop(log)) for name, log in logs.items()},
-    )
-    if not found["customers"]:
+    moments = {name: F.array(F.avg(log), F.stddev_pop(log)) for name, log in logs.items()}
+    customers, found = materialize_with(measures, **moments)
+    if not any(deviation for _, deviation in found.values()):
         return customers.withColumn("segment", F.lit(0))
 
     def standardised(name: str) -> Column:
         mean, deviation = found[name]
         return (logs[name] - mean) / deviation if deviation else F.lit(0.0)
 
-    points = customers.withColumn("features", array_to_vector(F.array(*map(standardised, MEASURES))))
+    features = F.array(*map(standardised, MEASURES))
+    points = customers.withColumn("features", array_to_vector(features))
     k_means = KMeans(
         k=segments, seed=SEED, tol=TOLERANCE, maxIter=MAX_ITERATIONS, predictionCol="segment"
     )

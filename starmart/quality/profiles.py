@@ -35,9 +35,11 @@ DOMAINS = {
 
 def preview_rows(df: DataFrame, key: str, values: Collection) -> DataFrame:
     """All rows with one of the key values. Text is matched as the warehouse matches keys."""
-    if dict(df.dtypes)[key] == "string":
-        return df.where(match_key(key).isin([value.rstrip(" ").lower() for value in values]))
-    return df.where(F.col(key).isin(list(values)))
+    kind = dict(df.dtypes)[key]
+    wanted = [F.lit(value).cast(kind) for value in values]
+    if kind == "string":
+        return df.where(match_key(key).isin([match_key(value) for value in wanted]))
+    return df.where(F.col(key).isin(wanted))
 
 
 def domains(bronze: Layer, silver: Layer) -> DataFrame:

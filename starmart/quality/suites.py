@@ -1,6 +1,6 @@
 """Running many checks as one job, on one state of the data, and keeping what they find."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from datetime import date
 from functools import partial
 
@@ -15,7 +15,7 @@ from starmart.scratch import materialize, observed
 from starmart.sources.folders import Folder
 from starmart.sources.tables import Table
 
-Checks = Mapping[str, Callable[[], DataFrame]]
+Checks = dict[str, Callable[[], DataFrame]]
 
 OCCURRENCES = "occurrences"
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 MAX_LINES_PER_PIECE = 250_000
-RESTORED_PATH = r"/extract=(\w+)\.(-?\d+)\.([^/]*)/[^/]+$"
+RESTORED_PATH = r"/extract=\w+\.(-?\d+)\.([^/]*)/[^/]+$"
 
 
 def restore_extracts(
@@ -34,11 +34,15 @@ def restore_extracts(
     )
 
 
+def restored_marker(table: str) -> str:
+    """A pattern that occurs in the paths of the table's restored extracts."""
+    return rf"/extract={table}\."
+
+
 def restored_origin(path: Column) -> Column:
-    """The table, first line and name of the extract behind a path; null if it wasn't restored."""
-    table, first_line, name = (F.regexp_extract(path, RESTORED_PATH, group) for group in (1, 2, 3))
+    """The first line and the name of the extract behind a path; null if it wasn't restored."""
+    first_line, name = (F.regexp_extract(path, RESTORED_PATH, group) for group in (1, 2))
     origin = F.struct(
-        table.alias("source_table"),
         first_line.try_cast("bigint").alias("first_line"),
         F.url_decode(F.translate(name, "~", "%")).alias("file_name"),
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starmart import schemas
 from starmart.functions.text import without_final
 from starmart.scratch import materialize
-from starmart.sources.archive import restored_origin
+from starmart.sources.archive import restored_marker, restored_origin
 
 # Where the source systems put each table's files. Case and any suffix before ".csv" are free.
 FILE_STEMS = {
@@ -22,23 +22,27 @@ MAX_WHOLE_FILE_BYTES = 32 * 2**20
 TEXT_OPTIONS = {"recursiveFileLookup": "true", "lineSep": "\n"}
 
 
-def _origin(path: Column) -> Column:
-    """The table, first line and relative name of the file with this URL-encoded path."""
+def _table_of(path: Column) -> Column:
+    """The table that the file with this path feeds, null if none."""
     tables = [
-        F.when(path.rlike(rf"(?i)/{stem}[^/]*\.csv$"), table) for table, stem in FILE_STEMS.items()
+        F.when(path.rlike(rf"{restored_marker(table)}|(?i)/{stem}[^/]*\.csv$"), table)
+        for table, stem in FILE_STEMS.items()
     ]
+    return F.coalesce(*tables).alias("source_table")
+
+
+def _origin(path: Column) -> Column:
+    """The first line and the relative name of the file with this URL-encoded path."""
     name = F.replace(F.substring_index(path, "/", -2), F.lit("+"), F.lit("%2B"))
     delivered = F.struct(
-        F.coalesce(*tables).alias("source_table"),
-        F.lit(1).cast("bigint").alias("first_line"),
-        F.url_decode(name).alias("file_name"),
+        F.lit(1).cast("bigint").alias("first_line"), F.url_decode(name).alias("file_name")
     )
-    return F.coalesce(restored_origin(path), delivered)
+    return F.coalesce(restored_origin(path), delivered).alias("origin")
 
 
 def _numbered(rows: DataFrame, lines_before: Column) -> DataFrame:
     line_no = (F.col("origin.first_line") + lines_before).alias("line_no")
-    return rows.select("origin.file_name", line_no, "origin.source_table", "line_text")
+    return rows.select("origin.file_name", line_no, "source_table", "line_text")
 
 
 def with_blocks(text: DataFrame) -> DataFrame:
@@ -53,7 +57,8 @@ def number_block_lines(block_lines: DataFrame) -> DataFrame:
 
     A file may have been read by many tasks, so each block learns how many lines precede it.
     """
-    lines = materialize(block_lines.withColumn("slot", F.monotonically_increasing_id()))
+    path, slot = F.col("file_path"), F.monotonically_increasing_id().alias("slot")
+    lines = materialize(block_lines.select("*", slot, _table_of(path)))
     block = ["file_path", "file_block_start"]
     through = F.sum("lines").over(Window.partitionBy("file_path").orderBy("file_block_start"))
     blocks = (
@@ -61,7 +66,7 @@ def number_block_lines(block_lines: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("lines"), F.min("slot").alias("first_slot"))
         .select(
             *block,
-            _origin(F.col("file_path")).alias("origin"),
+            _origin(path),
             (through - F.col("lines") - F.col("first_slot")).alias("shift"),
         )
     )
@@ -80,10 +85,11 @@ def read_extracts(
     is_large = F.col("_metadata.file_size") > max_whole_bytes
     files = spark.read.format("binaryFile").load(source_dir, recursiveFileLookup=True)
     texts = F.split(without_final(F.col("content").cast("string"), "\n"), "\n")
+    path = F.col("_metadata.file_path")
     exploded = (
         files.where(~is_large)
-        .select(_origin(F.col("_metadata.file_path")).alias("origin"), "content")
-        .select("origin", F.posexplode(texts).alias("position", "line_text"))
+        .select(_table_of(path), _origin(path), "content")
+        .select("source_table", "origin", F.posexplode(texts).alias("position", "line_text"))
     )
     lines = _numbered(exploded, F.col("position"))
     if files.where(is_large).isEmpty():

@@ -1,10 +1,11 @@
-"""The whole warehouse in one run."""
+"""Operations on the warehouse as a whole."""
 
 from datetime import date, datetime, time
 
+from starmart.sources.folders import Folder
+from starmart.warehouse import export
 from starmart.warehouse.audit import Run
 from starmart.warehouse.bronze import load_bronze
-from starmart.warehouse.export import export_star
 from starmart.warehouse.layers import Warehouse
 from starmart.warehouse.silver import load_silver
 from starmart.warehouse.views import publish_views
@@ -27,7 +28,31 @@ def full_refresh(
         warehouse.define_layers()
         load_bronze(warehouse, source_dir, max_errors, run=run)
         load_silver(warehouse, as_of, load_time or datetime.combine(as_of, time()), run=run)
-        export_star(warehouse, run=run)
+        export.export_star(warehouse, run=run)
         if warehouse.catalog_prefix is not None:
             publish_views(warehouse)
     return run
+
+
+def attach(warehouse: Warehouse) -> Warehouse:
+    """Enter the layers, the views and any exported star into the session's catalog."""
+    warehouse.define_layers()
+    publish_views(warehouse)
+    fact = export.stored_fact(warehouse)
+    if fact.exists():
+        fact.register()
+        for name in export.BUILDERS:
+            export.stored_dimension(warehouse, name).create()
+    return warehouse
+
+
+def superseded_folders(warehouse: Warehouse) -> list[Folder]:
+    """What earlier refreshes stored and no new reader uses. Nothing here deletes them."""
+    tables = [
+        *warehouse.bronze.values(),
+        *warehouse.rejected_lines.values(),
+        *warehouse.silver.values(),
+        *[export.stored_dimension(warehouse, name) for name in export.BUILDERS],
+        export.stored_fact(warehouse),
+    ]
+    return [folder for table in tables for folder in table.superseded()]
