@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starmart import schemas
 from starmart.functions.measures import total
-from starmart.functions.text import names_where
+from starmart.functions.predicates import names_where
 from starmart.operators.joins import orphans
 from starmart.operators.ordering import first_per_key, number_rows
 from starmart.plans.silver import (

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from starmart.concurrency import concurrently
 from starmart.functions.dates import date_literal, int_to_date
-from starmart.functions.text import match_key, names_where
+from starmart.functions.predicates import names_where
+from starmart.functions.text import match_key
 from starmart.quality import checks
 from starmart.scratch import materialize, materialize_with
 

@@ -4,7 +4,14 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.models import anomalies, categories, demand, recommendations, repeat_purchase, segments
+from starmart.models import (
+    anomalies,
+    categories,
+    demand,
+    recommendations,
+    repeat_purchase,
+    segments,
+)
 from starmart.plans.queries import dim_products
 from starmart.plans.snapshot import snapshot_silver
 from starmart.reports.customers import rfm_measures

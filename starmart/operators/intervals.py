@@ -1,73 +1,74 @@
-"""The as-of join: each row gets the version of its key that was valid on its date."""
+"""Validity ranges of versioned rows, and the as-of join that picks a version by date."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.scratch import materialize
+from starmart.operators.joins import join_on
+from starmart.operators.ordering import lead_within
+from starmart.scratch import materialize, materialize_with
 
 MAX_PERIODS_PER_PAGE = 64
 
 
-def _covers(start: str, end: str, day: Column) -> Column:
-    return (F.col(start) <= day) & (F.col(end).isNull() | (F.col(end) >= day))
+def close_validity(
+    df: DataFrame, key: Column, start: str, tiebreak: Sequence[str], name: str
+) -> DataFrame:
+    """Add the day before the key's next version starts; null if there is none or it is undated.
+
+    Versions are ordered by ``start``, then ``tiebreak``, nulls first. Null keys are one group.
+    """
+    day_before = F.date_sub(F.col(start).cast("date"), 1)
+    return lead_within(df, key, [start, *tiebreak], day_before, name)
 
 
-def disjoint_periods(
-    versions: DataFrame, key: Column, start: str, end: str, values: Sequence[str]
+def periods_in_force(
+    versions: DataFrame, key: Column, start: str, values: Sequence[str]
 ) -> DataFrame:
-    """Cut possibly overlapping versions into periods ``_from`` to ``_to`` with one ``_version``.
+    """The periods ``_from`` to ``_to`` in which each ``_version`` is its ``_key``'s latest.
 
-    Both ends are included, and a null end is open. Where versions overlap, the latest start wins,
-    then the greatest ``values`` in order. A key has at most one period per calendar day.
+    Both ends are included, and the last period is open. Of versions that start on one date, that
+    with the greatest ``values`` wins. So a key has at most one period per calendar day.
     """
-    ranges = materialize(
-        versions.where(key.isNotNull() & _covers(start, end, F.col(start)))
-        .groupBy(key.alias("_key"), start, end)
-        .agg(F.max(F.struct(start, *values)).alias("_version"))
-    )
-    cuts = (
-        ranges.select("_key", F.explode(F.array(start, F.date_add(end, 1))).alias("_from"))
-        .where(F.col("_from").isNotNull())
-        .distinct()
-    )
-    next_cut = F.lead("_from").over(Window.partitionBy("_key").orderBy("_from"))
+    next_start = F.lead("_from").over(Window.partitionBy("_key").orderBy("_from"))
     return (
-        cuts.withColumn("_to", F.date_sub(next_cut, 1))
-        .join(ranges, "_key")
-        .where(_covers(start, end, F.col("_from")))
-        .groupBy("_key", "_from", "_to")
-        .agg(F.max("_version").alias("_version"))
+        versions.where(key.isNotNull() & F.col(start).isNotNull())
+        .groupBy(key.alias("_key"), F.col(start).alias("_from"))
+        .agg(F.max(F.struct(*values)).alias("_version"))
+        .withColumn("_to", F.date_sub(next_start, 1))
     )
 
 
 def join_as_of(rows: DataFrame, key: Column, day: Column, periods: DataFrame) -> DataFrame:
-    """Add the fields of the ``disjoint_periods`` version that covers ``day``, null if none does.
+    """Add the values of the ``periods_in_force`` version that covers ``day``, null if none does.
 
     The join is on equal keys, and a row is compared with the periods of its key. A key with a long
     history is also joined on pages of days, so that no row meets more than
     ``MAX_PERIODS_PER_PAGE`` periods.
     """
-
-    def page(date: Column) -> Column:
-        days = F.datediff(F.least(date, F.col("_history.last")), "_history.first")
-        return F.coalesce(F.floor(days / MAX_PERIODS_PER_PAGE), F.lit(0))
-
     history = Window.partitionBy("_key")
     extent = F.struct(
         F.min("_from").over(history).alias("first"), F.max("_from").over(history).alias("last")
     )
     is_long = F.count("*").over(history) > MAX_PERIODS_PER_PAGE
-    pages = F.explode(F.sequence(page(F.col("_from")), page(F.col("_to"))))
-    paged = materialize(
-        periods.withColumn("_history", F.when(is_long, extent)).withColumn("_page", pages)
-    )
-    long_histories = paged.where("_from = _history.first AND _page = 0").select("_key", "_history")
-    fits = (key == F.col("_key")) & (page(day) == F.col("_page")) & _covers("_from", "_to", day)
-    return (
-        rows.join(long_histories, key == F.col("_key"), "left")
-        .drop("_key")
-        .join(paged.drop("_history"), fits, "left")
-        .select(*rows.columns, "_version.*")
+    pages = F.explode(F.sequence(_page(F.col("_from")), _page(F.col("_to"))))
+    paged, found = materialize_with(
+        periods.withColumn("_extent", F.when(is_long, extent)).withColumn("_page", pages),
+        long_periods=F.count("_extent"),
     )
+
+    probes = rows.withColumn("_wanted", key)
+    is_over = F.coalesce(F.col("_to") < day, F.lit(False))
+    fits = F.expr("_wanted = _key") & (F.col("_from") <= day) & ~is_over
+    if found["long_periods"]:
+        extents = paged.where("_from = _extent.first AND _page = 0").select("_key", "_extent")
+        probes = join_on(probes, key, materialize(extents), F.col("_key"), "left").drop("_key")
+        fits &= _page(day) == F.col("_page")
+    return probes.join(paged.drop("_extent"), fits, "left").select(*rows.columns, "_version.*")
+
+
+def _page(day: Column) -> Column:
+    """The page of a day within the key's ``_extent``. An open end lies on the last page."""
+    days = F.datediff(F.least(day, F.col("_extent.last")), "_extent.first")
+    return F.coalesce(F.floor(days / MAX_PERIODS_PER_PAGE), F.lit(0))

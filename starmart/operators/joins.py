@@ -1,24 +1,60 @@
-"""Joins against the keys of another table.
+"""Joins on one key that stay spread over many tasks when a value of that key is hot.
 
-The other side is reduced to one row per key and written down first, so it is broadcast only if
-it proves small, and a hot key of the large side is split if it is not.
+No join here forces a broadcast. The smaller side is written down first, so Spark broadcasts it
+only if its true size allows. Otherwise both sides are shuffled. Adaptive execution then splits a
+hot key of the left side, and ``left_join`` salts one of the right side.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.operators.skew import find_hot_keys, source_task
 from starmart.scratch import materialize, materialize_with
 
 
 def same_key(left: str, right: str) -> Column:
-    """A join condition under which null equals null, and a hot key can always be split.
+    """A join condition under which null equals null, for a side just aggregated by that key.
 
-    Adaptive execution splits a key only if both sides are shuffled for the join itself. Plain
-    equality would reuse the partitions of a side that was just aggregated by that key.
+    Adaptive execution splits a hot key only if both sides are shuffled for the join itself. Plain
+    equality would reuse the partitions of the aggregation.
     """
     return F.col(left).eqNullSafe(F.col(right))
 
 
+def join_on(
+    left: DataFrame, left_key: Column, right: DataFrame, right_key: Column, how: str = "inner"
+) -> DataFrame:
+    """Join a stored table that has few rows per key. Null matches nothing.
+
+    The keys go into columns of their own. So they are computed once, not in each comparison of a
+    sort, and no later step can rely on the join's partitions, which would keep adaptive execution
+    from splitting them.
+    """
+    left, right = left.withColumn("_left_key", left_key), right.withColumn("_right_key", right_key)
+    return left.join(right, F.expr("_left_key = _right_key"), how).drop("_left_key", "_right_key")
+
+
+def left_join(left: DataFrame, left_key: Column, right: DataFrame, right_key: Column) -> DataFrame:
+    """A left outer join to a table in which a key may repeat any number of times.
+
+    The right rows of a hot key are dealt out to several salts, and its left rows meet every salt.
+    """
+    hot = find_hot_keys(right.where(right_key.isNotNull()), right_key)
+    if not hot:
+        return join_on(left, left_key, right, right_key, "left")
+    every_salt = F.explode(F.sequence(F.lit(0), hot.tasks_for(left_key) - 1))
+    own_salt = source_task() % hot.tasks_for(right_key)
+    left = left.withColumns({"_left_key": left_key, "_left_salt": every_salt})
+    right = right.withColumns({"_right_key": right_key, "_right_salt": own_salt})
+    # A hot key does have matches, so a salt that happens to be empty must not add a row.
+    is_real = F.col("_right_key").isNotNull() | ~hot.include(F.col("_left_key"))
+    return (
+        left.join(right, F.expr("_left_key = _right_key AND _left_salt = _right_salt"), "left")
+        .where(is_real)
+        .drop("_left_key", "_left_salt", "_right_key", "_right_salt")
+    )
+
+
 def orphans(
     child: DataFrame, key: Column, parent: DataFrame, parent_key: Column, null_aware: bool = True
 ) -> DataFrame:
@@ -36,12 +72,15 @@ def orphans(
     )
     if null_aware and found["keys"]:
         child = child.where(key.isNotNull() & F.lit(found["keys"] == found["non_null_keys"]))
-    return child.join(known, key == F.col("_known"), "left_anti")
+    return join_on(child, key, known, F.col("_known"), "left_anti")
 
 
-def count_matches(
-    df: DataFrame, key: Column, other: DataFrame, other_key: Column, name: str
-) -> DataFrame:
-    """Add the number of rows of ``other`` with the row's key. Null matches nothing."""
-    counts = materialize(other.groupBy(other_key.alias("_known")).agg(F.count("*").alias(name)))
-    return df.join(counts, key == F.col("_known"), "left").drop("_known").fillna({name: 0})
+def key_counts(df: DataFrame, key: Column, name: str) -> DataFrame:
+    """The number of rows per key in a column ``name``, written down for ``with_match_count``."""
+    return materialize(df.groupBy(key.alias("_known")).agg(F.count("*").alias(name)))
+
+
+def with_match_count(df: DataFrame, key: Column, counts: DataFrame) -> DataFrame:
+    """Add the ``key_counts`` of the row's key, 0 if it has none. Null matches nothing."""
+    name = counts.columns[-1]
+    return join_on(df, key, counts, F.col("_known"), "left").drop("_known").fillna({name: 0})

@@ -1,4 +1,4 @@
-"""Row numbers and running totals over a whole table, without sending it to one task.
+"""Row numbers, running totals and successors, without sending a table or a hot key to one task.
 
 The rows are range-partitioned into sorted spans and written down. One summary row per span then
 says how much lies before it, so each span can be finished on its own.
@@ -10,21 +10,25 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from starmart.operators.skew import find_hot_keys, source_task
 from starmart.scratch import materialize
 
 Order = Sequence[Column | str]
 
-MAX_ROWS_PER_WINDOW = 500_000
-
 
 def _sort_into_spans(df: DataFrame, order: Order) -> DataFrame:
-    """Add ``_span`` and a ``_slot`` that is consecutive within it.
+    """Add ``_span`` and a ``_slot`` that is consecutive within it. Tied rows may fill many spans.
 
     Range boundaries come from a sample and differ between runs, hence the written table.
     """
-    ordered = df.repartitionByRange(*order).sortWithinPartitions(*order)
     places = {"_span": F.spark_partition_id(), "_slot": F.monotonically_increasing_id()}
-    return materialize(ordered.withColumns(places))
+    return materialize(
+        df.withColumn("_salt", source_task())
+        .repartitionByRange(*order, "_salt")
+        .sortWithinPartitions(*order)
+        .withColumns(places)
+        .drop("_salt")
+    )
 
 
 def _summarize_spans(spans: DataFrame, *aggregates: Column) -> list[Row]:
@@ -33,8 +37,10 @@ def _summarize_spans(spans: DataFrame, *aggregates: Column) -> list[Row]:
 
 
 def _per_span(summaries: Sequence[Row], values: Iterable[int]) -> Column:
-    entries = ", ".join(f"{row['_span']}, {value}L" for row, value in zip(summaries, values))
-    return F.expr(f"map({entries})[_span]") if entries else F.lit(0)
+    """The value of the row's span, from a constant array with one place per span."""
+    by_span = {summary["_span"]: value for summary, value in zip(summaries, values)}
+    places = ", ".join(f"{by_span.get(span, 0)}L" for span in range(max(by_span, default=0) + 1))
+    return F.expr(f"array({places})[_span]")
 
 
 def number_rows(df: DataFrame, order: Order, name: str, start: int = 1) -> DataFrame:
@@ -58,30 +64,43 @@ def running_totals(df: DataFrame, order: Order, values: Mapping[str, Column]) ->
     return spans.withColumns(totals).drop("_span", "_slot")
 
 
-def number_within(
-    df: DataFrame, key: str, order: Order, name: str, max_rows: int = MAX_ROWS_PER_WINDOW
-) -> DataFrame:
+def number_within(df: DataFrame, key: Column, order: Order, name: str) -> DataFrame:
     """Add a 64-bit column that numbers the rows of each key from 1. Null keys are one group.
 
-    Keys with up to ``max_rows`` rows go through an ordinary window. Larger ones are sorted
-    across tasks.
+    Ordinary keys go through a window. The rows of hot keys are numbered across tasks.
     """
     position = F.row_number().over(Window.partitionBy(key).orderBy(*order)).cast("bigint")
-    sizes = df.groupBy(F.col(key).alias("_hot")).count().where(F.col("count") > max_rows)
-    if sizes.isEmpty():
+    hot = find_hot_keys(df, key)
+    if not hot:
         return df.withColumn(name, position)
 
-    through = running_totals(sizes, ["_hot"], {"_through": F.col("count")})
-    hot = materialize(through.select("_hot", (F.col("_through") - F.col("count")).alias("_before")))
-    is_hot = F.col(key).eqNullSafe(F.col("_hot"))
-    # A stored id per row lets the range partitioner cut even a run of identical rows.
-    hot_rows = materialize(
-        df.join(hot, is_hot).withColumn("_copy", F.monotonically_increasing_id())
+    numbered = number_rows(df.where(hot.include(key)), [key, *order], "_place")
+    # One row per hot key, of which there are at most ``MAX_HOT_KEYS``.
+    starts = numbered.groupBy(key.alias("_hot")).agg(F.min("_place").alias("_first"))
+    spread = numbered.join(F.broadcast(starts), key.eqNullSafe(F.col("_hot"))).select(
+        *df.columns, (F.col("_place") - F.col("_first") + 1).alias(name)
     )
-    spread = number_rows(hot_rows, [key, *order, "_copy"], name).select(
-        *df.columns, (F.col(name) - F.col("_before")).alias(name)
+    return df.where(~hot.include(key)).withColumn(name, position).unionByName(spread)
+
+
+def lead_within(df: DataFrame, key: Column, order: Order, value: Column, name: str) -> DataFrame:
+    """Add the ``value`` of the key's next row, null for its last. Null keys are one group.
+
+    Ordinary keys go through a window. The rows of hot keys are numbered across tasks, and each is
+    joined to the next number.
+    """
+    following = F.lead(value).over(Window.partitionBy(key).orderBy(*order))
+    hot = find_hot_keys(df, key)
+    if not hot:
+        return df.withColumn(name, following)
+
+    numbered = number_rows(df.where(hot.include(key)), [key, *order], "_place")
+    successors = numbered.select(
+        (F.col("_place") - 1).alias("_follows"), key.alias("_hot"), value.alias(name)
     )
-    return df.join(hot, is_hot, "left_anti").withColumn(name, position).unionByName(spread)
+    is_next = (F.col("_place") == F.col("_follows")) & key.eqNullSafe(F.col("_hot"))
+    spread = numbered.join(successors, is_next, "left").select(*df.columns, name)
+    return df.where(~hot.include(key)).withColumn(name, following).unionByName(spread)
 
 
 def top_per_key(

@@ -1,20 +1,12 @@
-"""Counting keys and values. Each function scans its table once, however many columns it covers."""
+"""Counting keys and values. No function reads a column twice, however many it covers."""
 
-from collections.abc import Iterable, Sequence
-from functools import partial, reduce
+from collections import defaultdict
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of one or more DataFrames, by column name; a column that one lacks is null."""
-    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), frames)
-
-
-def tagged(df: DataFrame, **tags: str) -> DataFrame:
-    """Put constant columns in front, to tell the parts of a union apart."""
-    return df.select(*[F.lit(value).alias(name) for name, value in tags.items()], "*")
+from starmart.operators.frames import union_all
 
 
 def count_by(df: DataFrame, *keys: str) -> DataFrame:
@@ -38,30 +30,30 @@ def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def column_statistics(df: DataFrame) -> DataFrame:
     """Per column: rows, nulls, exact distinct values, least and greatest value and longest text.
 
-    Values are stacked into one slot per type, so they are compared in their own type and become
-    text only at the end. An empty table still reports each of its columns.
+    Values are compared in their own type and become text only at the end. An empty table still
+    reports each of its columns.
     """
-    slots = {kind: f"_{index}" for index, kind in enumerate(sorted(set(dict(df.dtypes).values())))}
+    columns_by_type = defaultdict(list)
+    for name, kind in df.dtypes:
+        columns_by_type[kind].append(name)
+    return union_all(_statistics(df, names, kind) for kind, names in columns_by_type.items())
 
-    def stacked(rows: DataFrame, weight: int) -> DataFrame:
-        cells = []
-        for name, own_kind in df.dtypes:
-            values = ", ".join(
-                f"CAST({f'`{name}`' if weight and kind == own_kind else 'NULL'} AS {kind}) AS {slot}"
-                for kind, slot in slots.items()
-            )
-            cells.append(f"struct('{name}' AS column_name, {values})")
-        return rows.selectExpr(f"inline(array({', '.join(cells)}))", f"{weight} AS rows")
 
-    cells = stacked(df, 1).unionByName(stacked(df.sparkSession.range(1, numPartitions=1), 0))
-    counts = cells.groupBy("column_name", *slots.values()).agg(F.sum("rows").alias("rows"))
-    is_null = F.expr(" AND ".join(f"{slot} IS NULL" for slot in slots.values()))
-    longest = F.max(F.length(slots["string"])) if "string" in slots else F.lit(None).cast("int")
-    return counts.groupBy("column_name").agg(
-        F.sum("rows").alias("row_count"),
-        F.sum(F.when(is_null, F.col("rows"))).alias("null_count"),
-        F.count_if(~is_null).alias("distinct_count"),
-        F.coalesce(*[F.min(slot).cast("string") for slot in slots.values()]).alias("min_value"),
-        F.coalesce(*[F.max(slot).cast("string") for slot in slots.values()]).alias("max_value"),
-        longest.alias("max_length"),
+def _statistics(df: DataFrame, columns: Sequence[str], kind: str) -> DataFrame:
+    value = F.col("value")
+    no_rows = df.sparkSession.range(1, numPartitions=1).select(
+        F.explode(F.lit(list(columns))).alias("column_name"), F.lit(0).alias("row_count")
+    )
+    longest = F.max(F.length(value)) if kind == "string" else F.lit(None).cast("int")
+    return (
+        union_all([value_counts(df, columns), no_rows])
+        .groupBy("column_name")
+        .agg(
+            F.sum("row_count").alias("row_count"),
+            F.sum(F.when(value.isNull(), F.col("row_count"))).alias("null_count"),
+            F.count(value).alias("distinct_count"),
+            F.min(value).cast("string").alias("min_value"),
+            F.max(value).cast("string").alias("max_value"),
+            longest.alias("max_length"),
+        )
     )

@@ -5,8 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.scratch import materialize
-
 
 def near_texts(df: DataFrame, text: str, within: Sequence[str] = ()) -> DataFrame:
     """Every pair ``text_a`` < ``text_b``, equal in the ``within`` columns, that is one edit apart.

@@ -6,6 +6,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.operators.joins import left_join
 from starmart.operators.ordering import number_rows
 
 VIEW_SPAN_BITS = 10
@@ -13,39 +14,54 @@ VIEW_SPAN_BITS = 10
 # A view cannot write sorted spans down as ``number_rows`` does. It takes the sort keys with the
 # lowest hashes as fences, which is an even sample that comes out the same on every evaluation,
 # and finds each row's span among them by binary search. Only the counts per span meet in one task.
+# A reader that doesn't ask for the key pays for none of this.
 NUMBERED_VIEW = """
-WITH keyed AS (SELECT *, struct({order}) AS sort_key FROM ({rows})),
-fences AS (
-    SELECT sort_array(collect_list(sort_key)) AS sort_keys
-    FROM (SELECT sort_key FROM keyed ORDER BY xxhash64(sort_key), sort_key LIMIT {fence_count})
+WITH fences AS (
+    SELECT sort_array(collect_set(span_key)) AS span_keys
+    FROM (
+        SELECT xxhash64({span_key}) AS draw, {span_key} AS span_key FROM ({base_rows})
+        ORDER BY draw, span_key LIMIT {fence_count}
+    )
+),
+keyed AS (
+    SELECT *, {span_key} AS span_key, (SELECT span_keys FROM fences) AS fences FROM ({rows})
 ),
 placed AS (
-    SELECT {columns}, sort_key, aggregate(
+    SELECT {columns}, coalesce(aggregate(
         array({steps}), 0,
-        (passed, step) -> IF(get(fences, passed + step - 1) <= sort_key, passed + step, passed)
-    ) AS span
-    FROM (SELECT *, (SELECT sort_keys FROM fences) AS fences FROM keyed)
+        (passed, step) -> IF(get(fences, passed + step - 1) <= span_key, passed + step, passed)
+    ), 0) AS span
+    FROM keyed
 ),
 spans AS (
     SELECT span, sum(count(*)) OVER (ORDER BY span) - count(*) AS rows_before
     FROM placed GROUP BY span
 )
-SELECT rows_before + row_number() OVER (PARTITION BY span ORDER BY sort_key) AS {key}, {columns}
-FROM placed JOIN spans USING (span)
+SELECT /*+ BROADCAST(spans) */
+    rows_before + row_number() OVER (PARTITION BY span ORDER BY {order}) AS {key}, {columns}
+FROM placed LEFT JOIN spans USING (span)
 """
 
 
+@dataclass(frozen=True)
+class Lookup:
+    """A ``table`` whose rows match where its SQL ``key`` equals the base table's ``base_key``."""
+
+    table: str
+    key: str
+    base_key: str
+
+
 @dataclass(frozen=True)
 class Enrichment:
     """A base table widened by left joins, which never lose one of its rows.
 
-    ``lookups`` maps each joined table to its SQL condition, and ``columns`` each output column to
-    its SQL expression. ``where`` picks the base rows. A key that repeats in a lookup multiplies
-    rows.
+    ``columns`` maps each output column to its SQL expression, and ``where`` picks the base rows.
+    A key that repeats in a lookup multiplies rows.
     """
 
     base: str
-    lookups: Mapping[str, str]
+    lookups: Sequence[Lookup]
     columns: Mapping[str, str]
     where: str = "true"
 
@@ -58,16 +74,17 @@ class Enrichment:
 
     def rows(self, tables: Mapping[str, DataFrame]) -> DataFrame:
         """The joined rows over the given DataFrames. The base may be a stream."""
-        joined = tables[self.base].alias(self.base)
-        for name, condition in self.lookups.items():
-            joined = joined.join(tables[name].alias(name), F.expr(condition), "left")
-        return joined.where(self.where).selectExpr(*self._select_list())
+        joined = tables[self.base].alias(self.base).where(self.where)
+        for lookup in self.lookups:
+            looked_up = tables[lookup.table].alias(lookup.table)
+            joined = left_join(joined, F.expr(lookup.base_key), looked_up, F.expr(lookup.key))
+        return joined.selectExpr(*self._select_list())
 
     def sql(self, tables: Mapping[str, str]) -> str:
         """The same rows as a query over the given catalog names."""
         joins = " ".join(
-            f"LEFT JOIN {tables[name]} AS {name} ON {condition}"
-            for name, condition in self.lookups.items()
+            f"LEFT JOIN {tables[each.table]} AS {each.table} ON {each.base_key} = {each.key}"
+            for each in self.lookups
         )
         columns = ", ".join(self._select_list())
         source = f"{tables[self.base]} AS {self.base} {joins}"
@@ -76,24 +93,34 @@ class Enrichment:
 
 @dataclass(frozen=True)
 class Dimension:
-    """Enriched rows with a surrogate ``key`` that numbers them from 1 by the SQL in ``order``."""
+    """Enriched rows with a surrogate ``key`` that numbers them from 1.
+
+    ``order`` and ``tiebreak`` are SQL over the output columns. ``order`` may use only those that
+    come from the base table, which ``base_columns`` names, and must tell most rows apart.
+    """
 
     members: Enrichment
     key: str
+    base_columns: Sequence[str]
     order: Sequence[str]
+    tiebreak: Sequence[str]
 
     def rows(self, tables: Mapping[str, DataFrame]) -> DataFrame:
         """The numbered rows. They are written down, so their keys stay fixed for every reader."""
-        order = [F.expr(expression) for expression in self.order]
+        order = [F.expr(expression) for expression in (*self.order, *self.tiebreak)]
         return number_rows(self.members.rows(tables), order, self.key)
 
     def sql(self, tables: Mapping[str, str]) -> str:
         """The same rows as a query that numbers them anew on each read."""
+        own_columns = {name: self.members.columns[name] for name in self.base_columns}
+        base_rows = replace(self.members, lookups=(), columns=own_columns).sql(tables)
         return NUMBERED_VIEW.format(
+            base_rows=base_rows,
+            fence_count=2**VIEW_SPAN_BITS - 1,
+            span_key=f"struct({', '.join(self.order)})",
+            steps=", ".join(str(2**bit) for bit in reversed(range(VIEW_SPAN_BITS))),
             rows=self.members.sql(tables),
             columns=", ".join(self.members.columns),
+            order=", ".join((*self.order, *self.tiebreak)),
             key=self.key,
-            order=", ".join(self.order),
-            fence_count=2**VIEW_SPAN_BITS - 1,
-            steps=", ".join(str(2**bit) for bit in reversed(range(VIEW_SPAN_BITS))),
         )

@@ -14,6 +14,7 @@ from starmart.concurrency import concurrently
 from starmart.functions.measures import total
 from starmart.functions.text import match_key
 from starmart.layer import Layer
+from starmart.operators.joins import left_join
 from starmart.plans import gold
 from starmart.scratch import materialize
 
@@ -64,12 +65,10 @@ def weighted_sales(
 
     sales = silver.sales if sales is None else sales
     product_side, customer_side = concurrently(sales.sparkSession, products, customers)
-    lines = (
-        sales.join(product_side, match_key("sls_prd_key") == F.col("product_number"), "left")
-        .join(customer_side, F.col("sls_cust_id") == F.col("customer_id"), "left")
-        .withColumn("weight", F.expr("coalesce(product_copies, 1) * coalesce(customer_copies, 1)"))
-        .drop("product_copies", "customer_copies")
-    )
+    lines = left_join(sales, match_key("sls_prd_key"), product_side, F.col("product_number"))
+    lines = left_join(lines, F.col("sls_cust_id"), customer_side, F.col("customer_id"))
+    weight = F.expr("coalesce(product_copies, 1) * coalesce(customer_copies, 1)")
+    lines = lines.withColumn("weight", weight).drop("product_copies", "customer_copies")
     return lines if customer_labels else lines.drop("customer_id")
 
 

@@ -7,22 +7,23 @@ from pyspark.sql import DataFrame
 from starmart.concurrency import concurrently
 from starmart.functions.text import UNKNOWN, match_key_sql
 from starmart.layer import Layer
-from starmart.operators.star import Dimension, Enrichment
+from starmart.operators.star import Dimension, Enrichment, Lookup
 from starmart.schemas import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, SALES
 
 # The CRM is the master for gender; the ERP fills in where the CRM doesn't know.
 RESOLVED_GENDER = f"coalesce(nullif(cst_gndr, '{UNKNOWN}'), gen, '{UNKNOWN}')"
 
 
-def _same_key(left: str, right: str) -> str:
-    return f"{match_key_sql(left)} = {match_key_sql(right)}"
+def _by_text(table: str, key: str, base_key: str) -> Lookup:
+    """A lookup by text keys, which match whatever their case and trailing spaces."""
+    return Lookup(table, match_key_sql(f"{table}.{key}"), match_key_sql(base_key))
 
 
 # In each definition, ``columns`` gives the business names that consumers know, and their sources.
 DIM_CUSTOMERS = Dimension(
     members=Enrichment(
         base=CUSTOMERS,
-        lookups={erp: _same_key("cst_key", f"{erp}.cid") for erp in (DEMOGRAPHICS, LOCATIONS)},
+        lookups=[_by_text(DEMOGRAPHICS, "cid", "cst_key"), _by_text(LOCATIONS, "cid", "cst_key")],
         columns={
             "customer_id": "cst_id",
             "customer_number": "cst_key",
@@ -36,13 +37,15 @@ DIM_CUSTOMERS = Dimension(
         },
     ),
     key="customer_key",
-    order=("customer_id", "country", "gender", "birthdate"),
+    base_columns=["customer_id"],
+    order=["customer_id"],
+    tiebreak=["country", "gender", "birthdate"],
 )
 
 CURRENT_PRODUCTS = Enrichment(
     base=PRODUCTS,
     where="prd_end_dt IS NULL",
-    lookups={CATEGORIES: _same_key("cat_id", "id")},
+    lookups=[_by_text(CATEGORIES, "id", "cat_id")],
     columns={
         "product_id": "prd_id",
         "product_number": "prd_key",
@@ -60,15 +63,17 @@ CURRENT_PRODUCTS = Enrichment(
 DIM_PRODUCTS = Dimension(
     members=CURRENT_PRODUCTS,
     key="product_key",
-    order=("start_date", match_key_sql("product_number"), *list(CURRENT_PRODUCTS.columns)[:-1]),
+    base_columns=["start_date", "product_number"],
+    order=["start_date", match_key_sql("product_number")],
+    tiebreak=[name for name in CURRENT_PRODUCTS.columns if name != "start_date"],
 )
 
 FACT_SALES = Enrichment(
     base=SALES,
-    lookups={
-        "dim_products": _same_key("sls_prd_key", "product_number"),
-        "dim_customers": "sls_cust_id = customer_id",
-    },
+    lookups=[
+        _by_text("dim_products", "product_number", "sls_prd_key"),
+        Lookup("dim_customers", "customer_id", "sls_cust_id"),
+    ],
     columns={
         "order_number": "sls_ord_num",
         "product_number": "product_number",

@@ -10,8 +10,8 @@ from starmart.functions.dates import int_to_date, null_if_future, timestamp_lite
 from starmart.functions.measures import repair_amount, repair_price
 from starmart.functions.text import decode, match_key, remove_separator, standardize, strip_prefix
 from starmart.layer import Layer
+from starmart.operators.intervals import close_validity
 from starmart.operators.ordering import Order, first_per_key
-from starmart.operators.versions import close_validity
 
 # The source systems' codes and the labels that the warehouse shows for them.
 MARITAL_STATUSES = {"S": "Single", "M": "Married"}

@@ -6,13 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart import schemas
+from starmart.concurrency import concurrently
 from starmart.functions.dates import date_literal, int_to_date
+from starmart.functions.predicates import is_negative_or_null
 from starmart.functions.text import UNKNOWN, is_padded, match_key, padded_side
 from starmart.layer import Layer
-from starmart.operators.joins import count_matches, orphans
-from starmart.operators.profiling import count_by, duplicate_keys, tagged, union_all, value_counts
+from starmart.operators.frames import tagged, union_all
+from starmart.operators.joins import key_counts, orphans, with_match_count
+from starmart.operators.profiling import count_by, duplicate_keys, value_counts
 from starmart.operators.quantiles import cumulative_histogram, median
-from starmart.plans import gold
 from starmart.plans import silver as rules
 from starmart.plans.fanout import multiplied_customers
 from starmart.quality.profiles import gender_sources
@@ -42,7 +44,7 @@ def has_misordered_dates() -> Column:
 
 def has_bad_measure() -> Column:
     """The amount, quantity or price is negative or missing."""
-    amount, quantity, price = map(_is_negative_or_null, schemas.SALES_MEASURES)
+    amount, quantity, price = map(is_negative_or_null, schemas.SALES_MEASURES)
     return amount | quantity | price
 
 
@@ -52,10 +54,6 @@ def has_inconsistent_amount() -> Column:
     return (amount < 0) | (amount != quantity.cast("bigint") * price)
 
 
-def _is_negative_or_null(name: str) -> Column:
-    return (F.col(name) < 0) | F.col(name).isNull()
-
-
 def duplicate_customer_ids(raw_customers: DataFrame) -> DataFrame:
     """Customer ids on more than one record. Null ids are one group."""
     return duplicate_keys(raw_customers, "cst_id")
@@ -73,7 +71,7 @@ def bad_product_ids(products: DataFrame) -> DataFrame:
 
 def bad_product_costs(products: DataFrame) -> DataFrame:
     """Product versions whose cost is negative or missing."""
-    return products.where(_is_negative_or_null("prd_cost"))
+    return products.where(is_negative_or_null("prd_cost"))
 
 
 def inverted_validity(products: DataFrame) -> DataFrame:
@@ -184,40 +182,44 @@ def customer_fanout(silver: Layer) -> DataFrame:
     return multiplied_customers(silver).select("cst_id", F.col("copies").alias("row_count"))
 
 
-def product_fanout(silver: Layer, max_count: int = 1) -> DataFrame:
+def product_fanout(current_products: DataFrame, max_count: int = 1) -> DataFrame:
     """Product numbers on more than ``max_count`` dimension rows, which multiply their sales."""
-    numbers = gold.CURRENT_PRODUCTS.rows(silver).select(
-        match_key("product_number").alias("product_number")
-    )
+    numbers = current_products.select(match_key("product_number").alias("product_number"))
     repeated = duplicate_keys(numbers, "product_number", max_count)
     return repeated.withColumn("over_two", F.col("row_count") > 2)
 
 
-def gender_conflicts(silver: Layer) -> DataFrame:
+def gender_conflicts(gender_sources: DataFrame) -> DataFrame:
     """Customer dimension rows on which the CRM and the ERP state opposite genders."""
     crm, erp = F.col("crm_gender"), F.col("erp_gender")
-    return gender_sources(silver).where((crm != erp) & (crm != UNKNOWN) & (erp != UNKNOWN))
+    return gender_sources.where((crm != erp) & (crm != UNKNOWN) & (erp != UNKNOWN))
 
 
-def products_without_category(silver: Layer) -> DataFrame:
+def products_without_category(current_products: DataFrame) -> DataFrame:
     """Product dimension rows for which the lookup gives no category."""
-    products = gold.CURRENT_PRODUCTS.rows(silver).where(F.col("category").isNull())
+    products = current_products.where(F.col("category").isNull())
     return products.select("product_id", "product_number", "category_id")
 
 
-def irregular_sales_keys(silver: Layer) -> DataFrame:
-    """Key pairs of order lines that don't match exactly one row in each dimension.
+def with_matches(sales: DataFrame, product_numbers: DataFrame, ids: DataFrame) -> DataFrame:
+    """Add to each order line how many ``products`` and ``customers`` it matches.
 
-    ``products`` and ``customers`` count the matches, and ``lines`` the order lines.
+    Both lookups have one column, in which a key may repeat.
     """
-    products = gold.CURRENT_PRODUCTS.rows(silver)
-    customers = gold.DIM_CUSTOMERS.members.rows(silver)
-    lines = count_matches(
-        silver.sales, match_key("sls_prd_key"), products, match_key("product_number"), "products"
+    number, customer_id = match_key(product_numbers.columns[0]), F.col(ids.columns[0])
+    products, customers = concurrently(
+        sales.sparkSession,
+        lambda: key_counts(product_numbers, number, "products"),
+        lambda: key_counts(ids, customer_id, "customers"),
     )
-    lines = count_matches(lines, F.col("sls_cust_id"), customers, F.col("customer_id"), "customers")
+    lines = with_match_count(sales, match_key("sls_prd_key"), products)
+    return with_match_count(lines, F.col("sls_cust_id"), customers)
+
+
+def irregular_sales_keys(matched_sales: DataFrame) -> DataFrame:
+    """Key pairs that don't have exactly one match in each dimension, with their ``lines``."""
     return (
-        lines.where("products != 1 OR customers != 1")
+        matched_sales.where("products != 1 OR customers != 1")
         .groupBy("sls_prd_key", "sls_cust_id", "products", "customers")
         .agg(F.count("*").alias("lines"))
     )

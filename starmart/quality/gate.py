@@ -6,10 +6,9 @@ from pyspark.sql import functions as F
 from starmart import schemas
 from starmart.functions.dates import int_to_date
 from starmart.functions.measures import line_value
-from starmart.functions.text import match_key, names_where
+from starmart.functions.predicates import names_where
 from starmart.layer import Layer
-from starmart.operators.joins import count_matches
-from starmart.quality.checks import has_inconsistent_amount, has_misordered_dates
+from starmart.quality.checks import has_inconsistent_amount, has_misordered_dates, with_matches
 from starmart.sources.tables import Table, split_write
 from starmart.warehouse.audit import Run
 from starmart.warehouse.layers import Warehouse
@@ -46,11 +45,8 @@ def unconvertible_sales(raw: DataFrame) -> DataFrame:
 
 def judge_sales(silver: Layer) -> DataFrame:
     """Every cleaned order line with the ``reasons`` that bar it from gold, null if none does."""
-    lines = count_matches(
-        silver.sales, match_key("sls_prd_key"), silver.products, match_key("prd_key"), "products"
-    )
-    lines = count_matches(
-        lines, F.col("sls_cust_id"), silver.customers, F.col("cst_id"), "customers"
+    lines = with_matches(
+        silver.sales, silver.products.select("prd_key"), silver.customers.select("cst_id")
     )
     rules = {
         "no_order_date": F.col("sls_order_dt").isNull(),

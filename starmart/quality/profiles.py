@@ -8,15 +8,9 @@ from pyspark.sql import functions as F
 from starmart import schemas
 from starmart.functions.text import match_key
 from starmart.layer import Layer
-from starmart.operators.ordering import first_per_key, number_rows, number_within
-from starmart.operators.profiling import (
-    column_statistics,
-    count_by,
-    tagged,
-    union_all,
-    value_counts,
-)
-from starmart.operators.versions import next_start
+from starmart.operators.frames import tagged, union_all
+from starmart.operators.ordering import first_per_key, lead_within, number_rows, number_within
+from starmart.operators.profiling import column_statistics, count_by, value_counts
 from starmart.plans import gold
 from starmart.plans import silver as rules
 
@@ -66,7 +60,7 @@ def countries(silver_locations: DataFrame) -> DataFrame:
 
 def ranked_customer_records(raw_customers: DataFrame) -> DataFrame:
     """Every record with its place, ``flag_last``, in the order in which the first survives."""
-    return number_within(raw_customers, "cst_id", rules.newest_record_first(), "flag_last")
+    return number_within(raw_customers, F.col("cst_id"), rules.newest_record_first(), "flag_last")
 
 
 def surviving_customer_records(raw_customers: DataFrame) -> DataFrame:
@@ -76,11 +70,10 @@ def surviving_customer_records(raw_customers: DataFrame) -> DataFrame:
 
 def product_end_dates(raw_products: DataFrame) -> DataFrame:
     """Each version's source end beside the next version's start less one day."""
-    versions = next_start(
-        raw_products, match_key("prd_key"), "prd_start_dt", rules.VERSION_TIEBREAK, "next_start"
-    )
-    rebuilt = F.expr("next_start - INTERVAL 1 DAY").alias("rebuilt_end_dt")
-    return versions.select("prd_id", "prd_key", "prd_nm", "prd_start_dt", "prd_end_dt", rebuilt)
+    order = ["prd_start_dt", *rules.VERSION_TIEBREAK]
+    day_before = F.expr("prd_start_dt - INTERVAL 1 DAY")
+    versions = lead_within(raw_products, match_key("prd_key"), order, day_before, "rebuilt_end_dt")
+    return versions.drop("prd_cost", "prd_line")
 
 
 def erp_key_crosswalk(bronze: Layer) -> DataFrame:

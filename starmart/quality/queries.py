@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.layer import Layer
-from starmart.plans.snapshot import snapshot_bronze, snapshot_silver
+from starmart.plans.gold import CURRENT_PRODUCTS
 from starmart.plans.silver import clean_layer
+from starmart.plans.snapshot import snapshot_bronze, snapshot_silver
 from starmart.quality import checks, gate, profiles, suites
 from starmart.scratch import scratch_folder
 from starmart.sources.snapshot import AS_OF
@@ -131,7 +132,7 @@ def check_customer_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_product_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product numbers that stand on several rows of the dimension."""
-    return checks.product_fanout(snapshot_silver(spark, data_dir))
+    return checks.product_fanout(CURRENT_PRODUCTS.rows(snapshot_silver(spark, data_dir)))
 
 
 def profile_domains(spark: SparkSession, data_dir: str) -> DataFrame:

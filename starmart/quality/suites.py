@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 from starmart.concurrency import concurrently
 from starmart.functions.measures import total
 from starmart.layer import Layer
+from starmart.operators.profiling import duplicate_keys
+from starmart.plans.gold import CURRENT_PRODUCTS
 from starmart.quality import checks
-from starmart.scratch import materialize, observed
+from starmart.quality.profiles import gender_sources
+from starmart.scratch import materialize, materialize_all, observed
 from starmart.sources.folders import Folder
 from starmart.sources.tables import Table
 
@@ -76,7 +79,15 @@ def source_checks(bronze: Layer, silver: Layer, as_of: date) -> Checks:
 
 def gold_checks(silver: Layer) -> Checks:
     """The checks on the star's joins: do they keep its grain, agree and find their keys?"""
-    suspects = materialize(checks.irregular_sales_keys(silver))
+    # Each dimension is joined once and the sales are scanned once, for all seven checks.
+    shown = ["product_id", "product_number", "category_id", "category"]
+    customers, products = materialize_all(
+        gender_sources(silver), CURRENT_PRODUCTS.rows(silver).select(*shown)
+    )
+    lines = checks.with_matches(
+        silver.sales, products.select("product_number"), customers.select("cst_id")
+    )
+    suspects = materialize(checks.irregular_sales_keys(lines))
     fact_rows = F.expr("lines * greatest(products, 1) * greatest(customers, 1)")
 
     def fact_findings(offends: str, count: Column = fact_rows) -> DataFrame:
@@ -84,10 +95,10 @@ def gold_checks(silver: Layer) -> Checks:
         return offenders.select("sls_prd_key", "sls_cust_id", count.alias(OCCURRENCES))
 
     return {
-        "customer_fanout": lambda: checks.customer_fanout(silver),
-        "product_fanout": lambda: checks.product_fanout(silver),
-        "gender_conflict": lambda: checks.gender_conflicts(silver),
-        "product_without_category": lambda: checks.products_without_category(silver),
+        "customer_fanout": lambda: duplicate_keys(customers, "cst_id"),
+        "product_fanout": lambda: checks.product_fanout(products),
+        "gender_conflict": lambda: checks.gender_conflicts(customers),
+        "product_without_category": lambda: checks.products_without_category(products),
         "fact_without_product": lambda: fact_findings("products = 0"),
         "fact_without_customer": lambda: fact_findings("customers = 0"),
         "fact_extra_rows": lambda: fact_findings(

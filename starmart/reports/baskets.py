@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.text import match_key
+from starmart.operators.frames import union_all
 from starmart.operators.itemsets import Baskets, item_columns
-from starmart.operators.profiling import union_all
 
 MIN_ORDERS = 3
 ONE_IN_ORDERS = 10_000

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starmart.functions.measures import total
 from starmart.functions.text import match_key
 from starmart.layer import Layer
-from starmart.operators.intervals import disjoint_periods, join_as_of
+from starmart.operators.intervals import join_as_of, periods_in_force
 from starmart.operators.joins import same_key
 from starmart.operators.ordering import running_totals, top_per_key
 from starmart.plans.fanout import weighted_sales, weighted_total
@@ -92,9 +92,14 @@ def abc_classes(sales: DataFrame, silver_products: DataFrame) -> DataFrame:
 
 
 def line_margins(sales: DataFrame, silver_products: DataFrame) -> DataFrame:
-    """Every order line with the cost of the product version valid on its order date."""
-    periods = disjoint_periods(
-        silver_products, match_key("prd_key"), "prd_start_dt", "prd_end_dt", ["prd_id", "prd_cost"]
+    """Every order line with the cost of the product version valid on its order date.
+
+    Silver's validity ranges leave no gaps. So of the versions that are ever valid, the one that
+    started last is valid, and it also wins where a number stands under several categories.
+    """
+    ever_valid = silver_products.where("prd_end_dt IS NULL OR prd_end_dt >= prd_start_dt")
+    periods = periods_in_force(
+        ever_valid, match_key("prd_key"), "prd_start_dt", values=["prd_id", "prd_cost"]
     )
     return join_as_of(sales, match_key("sls_prd_key"), F.col("sls_order_dt"), periods).selectExpr(
         "sls_ord_num AS order_number",

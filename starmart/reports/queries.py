@@ -55,7 +55,7 @@ def sales_margin_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, orders and customers by month, country and category, with every subtotal."""
-    return sales.cube(snapshot_silver(spark, data_dir))
+    return sales.sales_cube(snapshot_silver(spark, data_dir))
 
 
 def monthly_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:

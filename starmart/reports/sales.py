@@ -1,7 +1,5 @@
 """Reports on sales over time."""
 
-from itertools import combinations
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,53 +7,35 @@ from starmart.functions.dates import month_start
 from starmart.functions.measures import total
 from starmart.functions.text import match_key
 from starmart.layer import Layer
-from starmart.operators.profiling import union_all
+from starmart.operators.cubes import cube
 from starmart.operators.quantiles import cumulative_histogram, percentile
 from starmart.plans.fanout import weighted_sales, weighted_total
 from starmart.plans.silver import clean_sales
 from starmart.scratch import materialize
 
 # The cube's dimensions, each with the flag that tells whether a row is grouped by it.
-CUBE = {"order_month": "by_month", "country": "by_country", "category": "by_category"}
-CUBE_SUMS = ("line_count", "quantity", "revenue")
-
+CUBE_DIMENSIONS = {"order_month": "by_month", "country": "by_country", "category": "by_category"}
 
-def cube(silver: Layer) -> DataFrame:
-    """Lines, units, revenue, orders and customers for every subset of month, country and category.
 
-    One cube with two distinct counts would expand each line 24 times ahead of its shuffle. Here the
-    sums are rolled up from the finest cells. Orders and customers are shuffled once per finest
-    cell, and expanded only where all cells of one order or customer already lie together.
-    """
-    cells = materialize(
-        weighted_sales(silver, product_labels=["category"], customer_labels=["country"])
-        .withColumn("order_month", month_start("sls_order_dt"))
-        .groupBy(*CUBE, match_key("sls_ord_num").alias("order_number"), "customer_id")
-        .agg(
-            F.sum("weight").alias("line_count"),
-            weighted_total("sls_quantity").alias("quantity"),
-            weighted_total("sls_sales").alias("revenue"),
-        )
+def sales_cube(silver: Layer) -> DataFrame:
+    """Lines, units, revenue, orders and customers by month, country, category and their subsets."""
+    weight = F.col("weight")
+    lines = weighted_sales(silver, product_labels=["category"], customer_labels=["country"]).select(
+        month_start("sls_order_dt").alias("order_month"),
+        "country",
+        "category",
+        match_key("sls_ord_num").alias("order_number"),
+        "customer_id",
+        weight.alias("line_count"),
+        (weight * F.col("sls_quantity")).alias("quantity"),
+        (weight * F.col("sls_sales")).alias("revenue"),
+    )
+    return cube(
+        materialize(lines),
+        CUBE_DIMENSIONS,
+        sums=["line_count", "quantity", "revenue"],
+        counts={"order_count": "order_number", "customer_count": "customer_id"},
     )
-    flags = [(F.grouping(name) == 0).alias(flag) for name, flag in CUBE.items()]
-    group = [*CUBE.values(), *CUBE]
-    sums = [F.sum(name).alias(name) for name in CUBE_SUMS]
-
-    def distinct_count(member: str, name: str) -> DataFrame:
-        seen = cells.select(member, *CUBE).dropna(subset=[member]).distinct().repartition(member)
-        subsets = [
-            [member, *subset] for size in range(len(CUBE) + 1) for subset in combinations(CUBE, size)
-        ]
-        once = seen.groupingSets(subsets, member, *CUBE).agg(*flags)
-        return once.groupBy(*group).agg(F.count("*").alias(name))
-
-    parts = [
-        cells.groupBy(*CUBE).agg(*sums).cube(*CUBE).agg(*flags, *sums),
-        distinct_count("order_number", "order_count"),
-        distinct_count("customer_id", "customer_count"),
-    ]
-    measures = [total(name).alias(name) for name in (*CUBE_SUMS, "order_count", "customer_count")]
-    return union_all(parts).groupBy(*group).agg(*measures)
 
 
 def monthly_trend(sales: DataFrame) -> DataFrame:

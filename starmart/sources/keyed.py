@@ -33,17 +33,16 @@ class KeyedTable:
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """The current rows, or those of the keys in the one-column DataFrame ``keys``."""
         rows = self._changes.read()
+        changed = rows.where("change_no > 0").select(self.key, "change_no")
         matches = same_key(self.key, "_key")
+        is_outdated = F.col("change_no") < F.col("_newest")
+        if not self.loads():
+            return rows.select(*self.schema)
         if keys is not None:
-            rows = rows.join(keys.toDF("_key"), matches, "left_semi")
-        if len(self.loads()) > 1:
-            newest = (
-                rows.where(F.col("change_no") > 0)
-                .groupBy(F.col(self.key).alias("_key"))
-                .agg(F.max("change_no").alias("_newest"))
-            )
-            outdated = matches & (F.col("change_no") < F.col("_newest"))
-            rows = rows.join(newest, outdated, "left_anti")
+            wanted = _newest_changes(changed.union(keys.select("*", F.lit(0)))).where("_oldest = 0")
+            rows = rows.join(wanted, matches & ~is_outdated, "left_semi")
+        elif len(self.loads()) > 1:
+            rows = rows.join(_newest_changes(changed), matches & is_outdated, "left_anti")
         return rows.where(~F.col("removed")).select(*self.schema)
 
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
@@ -75,3 +74,12 @@ class KeyedTable:
     @staticmethod
     def _marked(rows: DataFrame, change_no: int, removed: bool) -> DataFrame:
         return rows.withColumns({"change_no": F.lit(change_no), "removed": F.lit(removed)})
+
+
+def _newest_changes(numbered_keys: DataFrame) -> DataFrame:
+    """From pairs of key and change number, each ``_key``'s ``_newest`` and ``_oldest`` number."""
+    return (
+        numbered_keys.toDF("_key", "number")
+        .groupBy("_key")
+        .agg(F.max("number").alias("_newest"), F.min("number").alias("_oldest"))
+    )

@@ -4,25 +4,20 @@ import json
 from collections import defaultdict
 from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.profiling import union_all
+from starmart.functions.predicates import is_among
+from starmart.operators.frames import empty_frame, union_all
 from starmart.schemas import Schema, ddl
 from starmart.scratch import observed
 from starmart.sources.folders import Folder
-from starmart.sources.tables import VersionedTable, empty_frame, sql_string
+from starmart.sources.tables import VersionedTable, sql_string
 
 NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 INDEX = "_partitions.json"
 
 
-def is_among(column: Column, values: Collection) -> Column:
-    """Like ``isin``, but ``None`` among the values matches null."""
-    listed = column.isin([value for value in values if value is not None])
-    return listed | column.isNull() if None in values else listed
-
-
 class PartitionedTable(VersionedTable):
     """A table partitioned by an integer or date column of its schema.
 

@@ -13,10 +13,11 @@ and a file system with atomic folder renames, as streaming checkpoints do.
 import re
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starmart.operators.frames import empty_frame
 from starmart.schemas import Schema, ddl
 from starmart.scratch import observed
 from starmart.sources.folders import Folder
@@ -29,12 +30,6 @@ def sql_string(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def empty_frame(spark: SparkSession, schema: Schema) -> DataFrame:
-    """No rows, with the given columns."""
-    nulls = [f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in schema.items()]
-    return spark.range(0).selectExpr(*nulls).where("false")
-
-
 def split_write(df: DataFrame, set_aside: Column, stage: Folder) -> tuple[Folder, Folder]:
     """Write the rows in one pass to two folders: those to keep, and those to set aside."""
     df.withColumn("set_aside", set_aside).write.partitionBy("set_aside").parquet(stage.uri)

@@ -12,9 +12,9 @@ from uuid import uuid4
 from pyspark.sql import DataFrame
 
 from starmart.concurrency import concurrently
+from starmart.operators.frames import empty_frame
 from starmart.schemas import ddl
 from starmart.sources.folders import Folder
-from starmart.sources.tables import empty_frame
 
 log = logging.getLogger(__name__)
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starmart import schemas
 from starmart.functions.measures import total
-from starmart.operators.profiling import tagged, union_all
+from starmart.operators.frames import tagged, union_all
 from starmart.scratch import materialize_with, observed
 from starmart.sources.conform import conform
 from starmart.sources.extracts import read_extracts

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from starmart import schemas
 from starmart.concurrency import concurrently
 from starmart.functions.measures import total
-from starmart.operators.profiling import count_by, tagged, union_all
-from starmart.plans.snapshot import snapshot_bronze, snapshot_silver
+from starmart.operators.frames import tagged, union_all
+from starmart.operators.profiling import count_by
 from starmart.plans.silver import clean_customers, stamp_load_time
-from starmart.scratch import materialize, scratch_folder
+from starmart.plans.snapshot import snapshot_bronze, snapshot_silver
+from starmart.scratch import scratch_folder
 from starmart.sources.archive import restore_extracts
 from starmart.sources.snapshot import AS_OF, LOADED_AT, NEXT_LOADED_AT, Snapshot
 from starmart.warehouse import bronze, export, silver, views
@@ -167,7 +168,7 @@ def publish_gold_views(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse.define_layers()
     silver.load_silver(warehouse, AS_OF, LOADED_AT, snapshot.bronze)
     views.publish_views(warehouse)
-    before = materialize(views.view_state(warehouse))
+    before = views.view_state(warehouse)
     customers = stamp_load_time(clean_customers(snapshot.next_customers), NEXT_LOADED_AT)
     warehouse.silver[schemas.CUSTOMERS].replace(customers)
     return tagged(before, stage="before").union(tagged(views.view_state(warehouse), stage="after"))

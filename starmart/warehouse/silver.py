@@ -11,7 +11,7 @@ from starmart import schemas
 from starmart.functions.measures import total
 from starmart.functions.text import UNKNOWN
 from starmart.layer import Layer
-from starmart.operators.profiling import tagged, union_all
+from starmart.operators.frames import tagged, union_all
 from starmart.plans.silver import clean_table, stamp_load_time
 from starmart.quality.gate import UNCONVERTIBLE_SALES, unconvertible_sales
 from starmart.sources.tables import Table

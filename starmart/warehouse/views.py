@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.profiling import tagged, union_all
+from starmart.operators.frames import tagged, union_all
 from starmart.plans import gold
+from starmart.scratch import materialize_all
 from starmart.warehouse.layers import Warehouse
 
 VIEWS = {
@@ -36,15 +37,15 @@ def publish_views(warehouse: Warehouse) -> None:
 
 
 def view_state(warehouse: Warehouse) -> DataFrame:
-    """Per published view: its rows, those that a lookup left unmatched, and the greatest key."""
+    """Per view, as it reads now: its rows, those that a lookup left unmatched, its greatest key."""
 
     def state(name: str, looked_up: str, key: str) -> DataFrame:
-        return warehouse.spark.table(warehouse.catalog_name("gold", name)).agg(
+        totals = warehouse.spark.table(warehouse.catalog_name("gold", name)).agg(
             F.count("*").alias("row_count"),
             F.count_if(F.col(looked_up).isNull()).alias("unmatched_rows"),
             F.max(key).alias("max_key"),
         )
+        return tagged(totals, view_name=name)
 
-    return union_all(
-        tagged(state(name, *columns), view_name=name) for name, columns in WATCHED_COLUMNS.items()
-    )
+    states = [state(name, *columns) for name, columns in WATCHED_COLUMNS.items()]
+    return union_all(materialize_all(*states))

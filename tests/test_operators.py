@@ -9,13 +9,20 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from starmart.functions.measures import total
 from starmart.operators.components import with_clusters
-from starmart.operators.intervals import MAX_PERIODS_PER_PAGE, disjoint_periods, join_as_of
+from starmart.operators.cubes import cube
+from starmart.operators.intervals import (
+    MAX_PERIODS_PER_PAGE,
+    close_validity,
+    join_as_of,
+    periods_in_force,
+)
 from starmart.operators.itemsets import Baskets
-from starmart.operators.joins import orphans
-from starmart.operators.ordering import number_rows, number_within, running_totals
+from starmart.operators.joins import left_join, orphans
+from starmart.operators.ordering import lead_within, number_rows, number_within, running_totals
 from starmart.operators.similarity import near_texts
-from starmart.operators.versions import close_validity, next_start
+from starmart.operators.skew import ROWS_PER_TASK_SETTING
 from tests.support import bag, frame
 
 pytestmark = pytest.mark.usefixtures("many_tasks")
@@ -40,34 +47,59 @@ def test_running_totals_carry_over_from_task_to_task(spark, chance):
     assert bag(totals.drop("value")) == bag(list(enumerate(accumulate(values))))
 
 
-@pytest.mark.parametrize("max_rows", [20, 10_000])
-def test_hot_keys_are_numbered_like_any_other(spark, chance, max_rows):
+@pytest.mark.parametrize("rows_per_task", [20, 10_000])
+def test_hot_keys_are_numbered_like_any_other(spark, configure, chance, rows_per_task):
+    configure({ROWS_PER_TASK_SETTING: rows_per_task})
     keys = [None] * 20 + [7] * 20 + list(range(20))
     values = [(chance.choice(keys), chance.choice([None, 1, 1, 1, 2, 3])) for _ in range(500)]
     rows = frame(spark, {"key": "int", "value": "int"}, values)
-    plain = rows.withColumn("place", F.row_number().over(Window.partitionBy("key").orderBy("value")))
-    assert bag(number_within(rows, "key", ["value"], "place", max_rows)) == bag(plain)
+    plain = rows.select("*", F.row_number().over(Window.partitionBy("key").orderBy("value")))
+    assert bag(number_within(rows, F.col("key"), ["value"], "place")) == bag(plain)
 
 
-def test_successors_by_blocks_equal_a_plain_lead(spark, chance):
+@pytest.mark.parametrize("rows_per_task", [5, 25, 10_000], ids=["all_hot", "one_hot", "none_hot"])
+def test_successors_equal_a_plain_lead(spark, configure, chance, rows_per_task):
+    configure({ROWS_PER_TASK_SETTING: rows_per_task})
     starts = [None, *[datetime(2024, 1, day, hour) for day in (1, 2, 9) for hour in (0, 5, 23)]]
     keys = [None, "hot", "hot", "hot", *"abcdefghij"]
-    values = [(chance.choice(keys), chance.choice(starts), chance.choice([None, 1])) for _ in range(200)]
+    values = [tuple(map(chance.choice, (keys, starts, [None, 1]))) for _ in range(200)]
     rows = frame(spark, {"key": "string", "start": "timestamp_ntz", "id": "int"}, values)
     following = F.lead("start").over(Window.partitionBy("key").orderBy("start", "id"))
-    arguments = rows.repartition(7), F.col("key"), "start", ["id"], "result"
-    assert bag(next_start(*arguments)) == bag(rows.select("*", following))
-    assert bag(close_validity(*arguments)) == bag(rows.select("*", following.cast("date") - 1))
-
 
-def test_copies_of_one_version_stay_spread_over_tasks(spark):
-    copies = spark.range(0, 6400, 1, 64).selectExpr(
-        "string(id div 6400) AS key", "date_add(DATE '2024-01-01', int(id div 6400)) AS start"
+    spread, key = rows.repartition(7), F.col("key")
+    successors = lead_within(spread, key, ["start", "id"], F.col("start"), "result")
+    assert bag(successors) == bag(rows.select("*", following))
+    closed = close_validity(spread, key, "start", ["id"], "result")
+    assert bag(closed) == bag(rows.select("*", following.cast("date") - 1))
+
+
+@pytest.mark.parametrize("rows_per_task", [3, 30, 10_000], ids=["all_hot", "one_hot", "none_hot"])
+def test_a_salted_left_join_equals_a_plain_one(spark, configure, chance, rows_per_task):
+    configure({ROWS_PER_TASK_SETTING: rows_per_task})
+    left_keys = chance.choices([None, "unmatched", "hot", *"abcde"], k=40)
+    right_keys = chance.choices([None, "unused", *["hot"] * 5, *"abcde"], k=150)
+    left = frame(spark, {"x": "int", "left": "string"}, list(enumerate(left_keys)))
+    right = frame(spark, {"y": "int", "right": "string"}, [(0, key) for key in right_keys])
+    # With two source tasks, most salts of a hot key stay empty.
+    joined = left_join(left, F.col("left"), right.repartition(2), F.col("right"))
+    assert bag(joined) == bag(left.join(right, F.col("left") == F.col("right"), "left"))
+
+
+@pytest.mark.parametrize("names", ["a", "ab", "abc"])
+def test_the_cube_equals_the_built_in_one(spark, chance, names):
+    schema = dict.fromkeys([*names, "units", "order", "buyer"], "int")
+    ranges = [*[2] * len(names), 9, 60, 8]
+    values = [tuple(chance.choice([None, *range(size)]) for size in ranges) for _ in range(300)]
+    rows = frame(spark, schema, values)
+    flags = {name: f"by_{name}" for name in names}
+    built_in = rows.cube(*names).agg(
+        *[(F.grouping(name) == 0).alias(flag) for name, flag in flags.items()],
+        total("units").alias("units"),
+        F.count_distinct("order").alias("orders"),
+        F.count_distinct("buyer").alias("buyers"),
     )
-    closed = close_validity(copies, F.col("key"), "start", [], "end")
-    per_task = closed.groupBy(F.spark_partition_id()).agg(F.count("end").alias("closed")).collect()
-    assert sum(task.closed for task in per_task) == 6399
-    assert max(task.closed for task in per_task) < 6400 / 3
+    result = cube(rows, flags, ["units"], {"orders": "order", "buyers": "buyer"})
+    assert bag(result) == bag(built_in.select(*result.columns))
 
 
 @pytest.mark.parametrize(
@@ -85,31 +117,33 @@ def test_orphans_and_unknown_keys(spark, parents, null_aware, expected):
     assert bag(found) == bag(list(zip(expected)))
 
 
-def test_as_of_join_with_overlaps_gaps_and_long_histories(spark, chance):
+@pytest.mark.parametrize("longest", [5, 4 * MAX_PERIODS_PER_PAGE])
+def test_as_of_join_with_ties_and_long_histories(spark, chance, longest):
     def day(offset):
         return date(2020, 1, 1) + timedelta(offset)
 
-    versions = []
-    for key, count in {"long": 4 * MAX_PERIODS_PER_PAGE, "open": 90, "short": 5, None: 3}.items():
-        for _ in range(count):
-            start = chance.randrange(900)
-            versions.append((key, day(start), day(start + chance.randint(-1, 9)), chance.randrange(4)))
-    versions += [("open", day(400), None, 1), ("short", day(700), None, 2), ("short", None, None, 3)]
-    keys = ("long", "open", "short", "other", None)
-    events = [(key, when) for key in keys for when in [None, *map(day, range(-80, 1100))]]
+    lengths = {"long": longest, "shorter": longest // 3, "short": 5, None: 3}
+    versions = [
+        (key, day(chance.randrange(900)), chance.randrange(4))
+        for key, count in lengths.items()
+        for _ in range(count)
+    ]
+    versions += [("short", day(700), 1), ("short", day(700), 2), ("short", None, 3)]
+    days = [None, *map(day, range(-80, 1100))]
+    events = [(key, when) for key in (*lengths, "other") for when in days]
 
     def valid_value(key, when):
-        fitting = [
+        started = [
             (start, value)
-            for own, start, end, value in versions
-            if key and when and start and own == key and start <= when <= (end or date.max)
+            for own, start, value in versions
+            if key and when and start and own == key and start <= when
         ]
-        return max(fitting)[1] if fitting else None
+        return max(started)[1] if started else None
 
-    stored = frame(spark, {"key": "string", "start": "date", "end": "date", "value": "int"}, versions)
-    periods = disjoint_periods(stored, F.col("key"), "start", "end", ["value"])
+    stored = frame(spark, {"key": "string", "start": "date", "value": "int"}, versions)
+    periods = periods_in_force(stored, F.col("key"), "start", ["value"])
     rows = frame(spark, {"key": "string", "day": "date"}, events)
-    joined = join_as_of(rows, F.col("key"), F.col("day"), periods).drop("start")
+    joined = join_as_of(rows, F.col("key"), F.col("day"), periods)
     assert bag(joined) == bag([(*event, valid_value(*event)) for event in events])
 
 
