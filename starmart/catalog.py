@@ -1,4 +1,4 @@
-"""All queries by name: the functions of a session and a snapshot folder in each ``queries`` module."""
+"""All queries by name: the public functions of each package's ``queries`` module."""
 
 from collections.abc import Callable
 from importlib import import_module

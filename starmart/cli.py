@@ -3,130 +3,29 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date, datetime
-
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date
 
+from starmart import commands
 from starmart.catalog import QUERIES
-from starmart.quality import profiles, suites
 from starmart.session import build_session
-from starmart.streaming.bronze import watch_extracts
-from starmart.streaming.runner import Inbox
-from starmart.warehouse import bronze, export, silver
-from starmart.warehouse.layers import Warehouse
-from starmart.warehouse.refresh import attach, full_refresh, superseded_folders
-
-Arguments = argparse.Namespace
-
-
-def _warehouse(spark: SparkSession, args: Arguments) -> Warehouse:
-    return attach(Warehouse(spark, args.root, args.catalog_prefix))
-
-
-def _show_audit(entries: DataFrame) -> None:
-    entries.orderBy("started_at", ascending=False).drop("started_at").show(100, truncate=60)
-
-
-def _emit(result: DataFrame, args: Arguments) -> None:
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(args.rows, truncate=False)
-
-
-def init(spark: SparkSession, args: Arguments) -> None:
-    """Create the layers, tables and views that are absent."""
-    _warehouse(spark, args).define_layers(args.reset)
-
-
-def refresh(spark: SparkSession, args: Arguments) -> None:
-    """Load the CSV extracts through bronze and silver into gold."""
-    warehouse = _warehouse(spark, args)
-    run = full_refresh(warehouse, args.source, args.as_of, datetime.now(), args.max_errors)
-    _show_audit(run.entries())
-
-
-def load_bronze(spark: SparkSession, args: Arguments) -> None:
-    """Replace the bronze tables with the CSV extracts."""
-    _show_audit(bronze.load_bronze(_warehouse(spark, args), args.source, args.max_errors).entries())
-
-
-def load_silver(spark: SparkSession, args: Arguments) -> None:
-    """Replace the silver tables with the cleaned bronze tables."""
-    warehouse = _warehouse(spark, args)
-    run = silver.load_silver(warehouse, args.as_of, datetime.now(), strict=args.strict)
-    _show_audit(run.entries())
-
-
-def resume(spark: SparkSession, args: Arguments) -> None:
-    """Finish a silver load that stopped."""
-    warehouse = _warehouse(spark, args)
-    silver.resume_silver_load(warehouse, args.run_id)
-    _show_audit(warehouse.run(args.run_id).entries())
-
-
-def export_gold(spark: SparkSession, args: Arguments) -> None:
-    """Store the star schema, or rewrite one order year of its fact."""
-    warehouse = _warehouse(spark, args)
-    run = export.reload_year(warehouse, args.year) if args.year else export.export_star(warehouse)
-    _show_audit(run.entries())
-
-
-def watch(spark: SparkSession, args: Arguments) -> None:
-    """Append new CSV extracts to bronze, each once."""
-    watch_extracts(_warehouse(spark, args), Inbox(args.source, args.interval)).awaitTermination()
-
-
-def check(spark: SparkSession, args: Arguments) -> int:
-    """Run all quality checks and store their findings. Exits with 1 if there are any."""
-    warehouse = _warehouse(spark, args)
-    cleaned = warehouse.read_silver()
-    suite = suites.source_checks(warehouse.read_bronze(), cleaned, args.as_of)
-    results = suites.run_checks(suite | suites.gold_checks(cleaned), warehouse.root / "findings")
-    results.show(100, truncate=False)
-    return 0 if results.where("NOT passed").isEmpty() else 1
-
-
-def audit(spark: SparkSession, args: Arguments) -> None:
-    """Show the latest entries of the load audit."""
-    _show_audit(Warehouse(spark, args.root).audit())
-
-
-def superseded(spark: SparkSession, args: Arguments) -> None:
-    """List the folders of replaced table versions, which a retention job may remove."""
-    for folder in superseded_folders(Warehouse(spark, args.root)):
-        print(folder.uri)
-
-
-def show(spark: SparkSession, args: Arguments) -> None:
-    """Show a table or view, or its rows with the given key values."""
-    rows = _warehouse(spark, args).spark.table(args.table)
-    _emit(profiles.preview_rows(rows, args.key[0], args.key[1:]) if args.key else rows, args)
-
-
-def sql(spark: SparkSession, args: Arguments) -> None:
-    """Run a Spark SQL query on the warehouse's tables and views."""
-    _emit(_warehouse(spark, args).spark.sql(args.statement), args)
-
-
-def query(spark: SparkSession, args: Arguments) -> None:
-    """Run a named query on a snapshot of Parquet tables."""
-    _emit(QUERIES[args.name](spark, args.data_dir), args)
-
 
 OPTIONS = {
     "root": {"help": "the warehouse's folder"},
     "source": {"help": "the folder that holds source_crm/ and source_erp/"},
+    "input": {"help": "a Parquet file or folder with the raw rows"},
+    "inbox": {"help": "the folder in which files land"},
+    "stream": {"choices": list(commands.STREAMS)},
     "run_id": {"help": "the stopped run, as the audit names it"},
     "table": {"help": "such as silver.crm_cust_info or gold.fact_sales"},
     "statement": {},
     "name": {"choices": list(QUERIES), "metavar": "name", "help": "see the list command"},
-    "data_dir": {"help": "the snapshot's folder"},
+    "data_dir": {"help": "the warehouse's or the snapshot's folder"},
     "--reset": {"action": "store_true", "help": "empty the bronze and silver tables"},
     "--as-of": {"type": date.fromisoformat, "default": date.today(), "help": "default: today"},
     "--max-errors": {"type": int, "help": "refuse a file with more bad lines than this"},
     "--strict": {"action": "store_true", "help": "fail on unconvertible order lines"},
-    "--year": {"type": int},
+    "--year": {"type": int, "help": "rewrite only this order year"},
+    "--aggregate": {"action": "store_true", "help": "from now on, keep gold.monthly_sales too"},
     "--interval": {"help": "keep watching, such as every '1 minute'"},
     "--key": {"nargs": "+", "metavar": ("COLUMN", "VALUE")},
     "--rows": {"type": int, "default": 20, "help": "how many rows to print"},
@@ -134,19 +33,28 @@ OPTIONS = {
 }
 
 COMMANDS: dict[Callable, tuple[str, ...]] = {
-    init: ("root", "--reset"),
-    refresh: ("root", "source", "--as-of", "--max-errors"),
-    load_bronze: ("root", "source", "--max-errors"),
-    load_silver: ("root", "--as-of", "--strict"),
-    resume: ("root", "run_id"),
-    export_gold: ("root", "--year"),
-    watch: ("root", "source", "--interval"),
-    check: ("root", "--as-of"),
-    audit: ("root",),
-    superseded: ("root",),
-    show: ("root", "table", "--key", "--rows", "--output"),
-    sql: ("root", "statement", "--rows", "--output"),
-    query: ("name", "data_dir", "--rows", "--output"),
+    commands.init: ("root", "--reset"),
+    commands.refresh: ("root", "source", "--as-of", "--max-errors"),
+    commands.load_bronze: ("root", "source", "--max-errors"),
+    commands.load_silver: ("root", "--as-of", "--strict"),
+    commands.resume: ("root", "run_id"),
+    commands.export_gold: ("root", "--year"),
+    commands.append_deliveries: ("root", "input"),
+    commands.merge_orders: ("root", "input", "--aggregate"),
+    commands.merge_products: ("root", "input"),
+    commands.publish_merges: ("root",),
+    commands.merge_customers: ("root", "input"),
+    commands.hold_placeholders: ("root",),
+    commands.issue_keys: ("root",),
+    commands.stream: ("stream", "root", "inbox", "--interval"),
+    commands.check: ("root", "--as-of"),
+    commands.gate: ("root",),
+    commands.audit: ("root",),
+    commands.tables: ("root",),
+    commands.superseded: ("root",),
+    commands.show: ("root", "table", "--key", "--rows", "--output"),
+    commands.sql: ("root", "statement", "--rows", "--output"),
+    commands.query: ("name", "data_dir", "--rows", "--output"),
 }
 
 
@@ -154,10 +62,10 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="starmart", description="A layered sales warehouse.")
     parser.add_argument("--master", help="the Spark master, unless spark-submit names one")
     parser.add_argument("--catalog-prefix", default="", help="goes before the layers' names")
-    commands = parser.add_subparsers(required=True, metavar="command")
-    commands.add_parser("list", help="List the named queries.").set_defaults(action=None)
+    choices = parser.add_subparsers(required=True, metavar="command")
+    choices.add_parser("list", help="List the named queries.").set_defaults(action=None)
     for action, options in COMMANDS.items():
-        command = commands.add_parser(action.__name__.replace("_", "-"), help=action.__doc__)
+        command = choices.add_parser(action.__name__.replace("_", "-"), help=action.__doc__)
         command.set_defaults(action=action)
         for option in options:
             command.add_argument(option, **OPTIONS[option])
@@ -165,6 +73,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command and return its exit status."""
     args = _parser().parse_args(argv)
     if args.action is None:
         for name, function in QUERIES.items():

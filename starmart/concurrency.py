@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from threading import Event
 from typing import TypeVar
 
@@ -30,8 +31,9 @@ def concurrently(
             raise
 
     with ThreadPoolExecutor(workers or max(len(actions), 1)) as pool:
-        # Each action gets its own copy of the caller's job group, pool and tags.
+        # Each action gets its own copy of the caller's scratch scope, job group, pool and tags.
         futures = [
-            pool.submit(inheritable_thread_target(spark)(attempt), action) for action in actions
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(attempt), action)
+            for action in actions
         ]
     return [future.result() for future in futures]

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators.joins import same_key
 from starmart.operators.ordering import first_per_key
+from starmart.operators.profiling import value_counts
 from starmart.operators.similarity import near_texts
 from starmart.scratch import materialize
 
@@ -68,10 +69,10 @@ def with_frequencies(parties: DataFrame) -> DataFrame:
         "anchor": F.coalesce(F.col("birthdate").cast("string"), "customer_number"),
     }
     parties = parties.withColumns(parts)
-    counts = materialize(parties.unpivot([], list(parts), "part", "value").groupBy("part", "value").count())
+    counts = materialize(value_counts(parties, list(parts)))
     for part in parts:
-        shared = counts.where(F.col("part") == part).selectExpr(f"value AS {part}", f"count AS {part}_count")
-        parties = parties.join(shared, part, "left")
+        shared = counts.where(F.col("column_name") == part).drop("column_name")
+        parties = parties.join(shared.toDF(part, f"{part}_count"), part, "left")
     return parties.withColumn("name", F.concat("first", F.lit(" "), "last")).drop("first", "last")
 
 
@@ -102,8 +103,15 @@ def _candidates(named: DataFrame) -> DataFrame:
         .agg(F.min("party").alias("a"))
     )
     namesakes = members.join(undated, same_key("name", "undated_name")).select("a", "party")
-    pairs = same_name.select("a", "b").union(near_name.select("a", "b")).union(within).union(namesakes)
-    return pairs.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+    return (
+        same_name.select("a", "b")
+        .union(near_name.select("a", "b"))
+        .union(within)
+        .union(namesakes)
+        .where("a != b")
+        .selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+        .distinct()
+    )
 
 
 def _compare(candidates: DataFrame, named: DataFrame, population: int) -> DataFrame:
@@ -116,7 +124,8 @@ def _compare(candidates: DataFrame, named: DataFrame, population: int) -> DataFr
         return F.when(F.expr(condition), 1).otherwise(0)
 
     anchored = flag("x.anchor = y.anchor")
-    rarity = bits("first_count") + bits("last_count") + F.when(anchored == 1, bits("anchor_count")).otherwise(0)
+    anchor_bits = F.when(anchored == 1, bits("anchor_count")).otherwise(0)
+    rarity = bits("first_count") + bits("last_count") + anchor_bits
     return (
         candidates.join(named.alias("x"), F.expr("a = x.party"))
         .join(named.alias("y"), F.expr("b = y.party"))

@@ -31,7 +31,7 @@ def best_known(name: str, *merits: Column | str) -> Column:
 
 def _stated(name: str) -> Column:
     """The text without any kind of space at its ends; null if that leaves nothing known."""
-    bare = F.btrim(name, F.lit(" \t "))
+    bare = F.btrim(name, F.lit(" \t\N{NO-BREAK SPACE}"))
     return F.when(~bare.isin("", UNKNOWN), bare)
 
 
@@ -71,7 +71,9 @@ def _erp_facts(bronze: Layer, as_of: date) -> DataFrame:
         F.when(born >= date_literal(EARLIEST_BIRTHDATE), born).alias("birthdate"),
         _stated("gen").alias("erp_gender"),
     )
-    locations = rules.clean_locations(bronze.locations).select("cid", _stated("cntry").alias("country"))
+    locations = rules.clean_locations(bronze.locations).select(
+        "cid", _stated("cntry").alias("country")
+    )
     facts = ("birthdate", "erp_gender", "country")
     return (
         demographics.unionByName(locations, allowMissingColumns=True)

@@ -1,27 +1,28 @@
-"""Identity resolution on the snapshot in ``data_dir``."""
+"""Identity resolution on the warehouse or snapshot in ``data_dir``."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.datasets import open_bronze, open_dataset, open_silver
 from starmart.identity import golden, links
-from starmart.plans.snapshot import snapshot_bronze, snapshot_silver
-from starmart.sources.snapshot import AS_OF
 
 
 def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer ids grouped by chains of shared customer numbers, as left by migrated accounts."""
-    return links.number_clusters(snapshot_bronze(spark, data_dir).customers)
+    return links.number_clusters(open_bronze(spark, data_dir).customers)
 
 
 def duplicate_customer_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers who probably signed up twice: one birth date and nearly the same name."""
-    return links.duplicate_pairs(snapshot_silver(spark, data_dir))
+    return links.duplicate_pairs(open_silver(spark, data_dir))
 
 
 def golden_customer_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """One master record per person, despite broken keys, second ids and misspelt names."""
-    return golden.golden_records(golden.resolve_people(snapshot_bronze(spark, data_dir), AS_OF))
+    bronze, _, as_of = open_dataset(spark, data_dir)
+    return golden.golden_records(golden.resolve_people(bronze, as_of))
 
 
 def golden_customer_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The master record of each customer id and number, for re-keying sales to people."""
-    return golden.crosswalk(golden.resolve_people(snapshot_bronze(spark, data_dir), AS_OF))
+    bronze, _, as_of = open_dataset(spark, data_dir)
+    return golden.crosswalk(golden.resolve_people(bronze, as_of))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starmart import schemas
 from starmart.functions.measures import total
 from starmart.functions.predicates import names_where
+from starmart.operators.intervals import join_as_of, periods_in_force
 from starmart.operators.joins import orphans
 from starmart.operators.ordering import first_per_key, number_rows
 from starmart.plans.silver import (
@@ -22,7 +23,12 @@ from starmart.warehouse.layers import Warehouse
 
 MERGE_OUTCOME = {"action": "string", "changed_columns": "string"}
 KEY_MAP = {"customer_id": "bigint", "customer_key": "bigint"}
-MASTER_DATA = {"customer_number": "cst_key", "first_name": "cst_firstname", "last_name": "cst_lastname"}
+# A placeholder's columns that the master record fills, and their sources.
+MASTER_DATA = {
+    "customer_number": "cst_key",
+    "first_name": "cst_firstname",
+    "last_name": "cst_lastname",
+}
 PLACEHOLDERS = {
     "customer_id": "bigint",
     "line_count": "bigint",
@@ -39,30 +45,32 @@ def merge_customers(warehouse: Warehouse, extract: DataFrame, load_time: datetim
     and updated rows take ``load_time``.
     """
     table = warehouse.silver[schemas.CUSTOMERS]
-    values = F.struct(*[name for name in table.schema if name != "cst_id"])
-    stored = table.read().select("cst_id", values.alias("old"))
-    sent = stamp_load_time(clean_customers(extract), load_time).select("cst_id", values.alias("new"))
+    with warehouse.run().recording("merge_customers", schemas.CUSTOMERS) as entry:
+        merged = _merged(table.read(), stamp_load_time(clean_customers(extract), load_time))
+        entry["rows_written"] = table.replace(merged, notes=MERGE_OUTCOME)
+    return table.read(MERGE_OUTCOME)
+
+
+def _merged(stored: DataFrame, sent: DataFrame) -> DataFrame:
+    """One row per id of either side, with the columns of ``MERGE_OUTCOME``."""
+    compared = (*CUSTOMER_ATTRIBUTES, "cst_create_date")
+    values = F.struct(*compared, schemas.LOAD_TIME)
     old, new = F.col("old"), F.col("new")
-    differences = {
-        name: ~old[name].eqNullSafe(new[name]) for name in (*CUSTOMER_ATTRIBUTES, "cst_create_date")
-    }
+    differences = names_where({name: ~old[name].eqNullSafe(new[name]) for name in compared})
     action = (
         F.when(old.isNull(), "inserted")
         .when(new.isNull(), "missing")
         .when(F.col("changed_columns").isNotNull(), "updated")
         .otherwise("unchanged")
     )
-    merged = (
-        stored.join(sent, "cst_id", "full")
-        .withColumn(
-            "changed_columns", F.when(old.isNotNull() & new.isNotNull(), names_where(differences))
-        )
+    return (
+        stored.select("cst_id", values.alias("old"))
+        .join(sent.select("cst_id", values.alias("new")), "cst_id", "full")
+        .withColumn("changed_columns", F.when(old.isNotNull() & new.isNotNull(), differences))
         .withColumn("action", action)
         .withColumn("kept", F.when(F.col("action").isin("inserted", "updated"), new).otherwise(old))
         .select("cst_id", "kept.*", *MERGE_OUTCOME)
     )
-    table.replace(merged, notes=MERGE_OUTCOME)
-    return table.read(MERGE_OUTCOME)
 
 
 def customer_history(raw: DataFrame) -> DataFrame:
@@ -87,6 +95,26 @@ def customer_history(raw: DataFrame) -> DataFrame:
     )
 
 
+def sales_with_customer_as_of(sales: DataFrame, history: DataFrame) -> DataFrame:
+    """Every cleaned line with its buyer as the ``customer_history`` shows them on the order date.
+
+    The attributes are null for an undated line, and for one before the buyer's first record.
+    """
+    shown = ["version", "cst_key", "cst_marital_status", "cst_gndr"]
+    periods = periods_in_force(history, F.col("cst_id"), "valid_from", shown)
+    return join_as_of(sales, F.col("sls_cust_id"), F.col("sls_order_dt"), periods).selectExpr(
+        "sls_ord_num AS order_number",
+        "sls_prd_key AS product_number",
+        "sls_order_dt AS order_date",
+        "sls_sales AS sales_amount",
+        "sls_cust_id AS customer_id",
+        "version AS customer_version",
+        "cst_key AS customer_number",
+        "cst_marital_status AS marital_status",
+        "cst_gndr AS gender",
+    )
+
+
 def key_map(warehouse: Warehouse) -> Table:
     """The lasting surrogate key of every customer id that was ever seen."""
     return Table(warehouse.root / "gold" / "customer_keys", KEY_MAP)

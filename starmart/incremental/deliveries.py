@@ -24,6 +24,8 @@ def start_deliveries(warehouse: Warehouse, raw_sales: DataFrame) -> int:
 def append_deliveries(warehouse: Warehouse, feed: DataFrame) -> int:
     """Append the deliveries that are not stored yet, all or none. Return the number of lines."""
     table = delivered_sales(warehouse)
-    stored = materialize(table.read().select("delivered_at").dropna().distinct())
-    fresh = feed.join(stored, "delivered_at", "left_anti")
-    return table.append(fresh.withColumn("run_no", F.lit(len(table.loads()))))
+    with warehouse.run().recording("append_deliveries", schemas.SALES) as entry:
+        stored = materialize(table.read().select("delivered_at").dropna().distinct())
+        fresh = feed.join(stored, "delivered_at", "left_anti")
+        entry["rows_written"] = table.append(fresh.withColumn("run_no", F.lit(len(table.loads()))))
+    return entry["rows_written"]

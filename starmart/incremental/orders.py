@@ -6,13 +6,15 @@ Both tables are stored by order month, and a merge rewrites only the months that
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart import schemas
+from starmart.concurrency import concurrently
 from starmart.functions.dates import month_start
 from starmart.functions.measures import total
 from starmart.functions.text import match_key
+from starmart.operators.joins import join_on
 from starmart.plans.silver import clean_sales
 from starmart.scratch import materialize, materialize_with
 from starmart.sources.partitioned import PartitionedTable
@@ -30,11 +32,15 @@ MONTHLY_SALES = {
 
 
 def merged_sales(warehouse: Warehouse) -> PartitionedTable:
-    return PartitionedTable(warehouse.root / "silver" / "merged_sales", MERGED_SALES, "order_month")
+    """Silver's sales with all orders that were merged since its last full load."""
+    folder = warehouse.working_folder(schemas.SALES) / "lines"
+    return PartitionedTable(folder, MERGED_SALES, by="order_month")
 
 
 def monthly_sales(warehouse: Warehouse) -> PartitionedTable:
-    return PartitionedTable(warehouse.root / "gold" / "monthly_sales", MONTHLY_SALES, "order_month")
+    """The ``monthly_totals`` of the merged sales."""
+    folder = warehouse.working_folder(schemas.SALES) / "monthly"
+    return PartitionedTable(folder, MONTHLY_SALES, by="order_month")
 
 
 def unnumbered_lines(warehouse: Warehouse) -> Table:
@@ -60,8 +66,8 @@ def monthly_totals(sales: DataFrame) -> DataFrame:
     )
 
 
-def _is_order() -> Column:
-    return match_key("sls_ord_num") == F.col("order_number")
+def _join_orders(lines: DataFrame, orders: DataFrame, how: str = "inner") -> DataFrame:
+    return join_on(lines, match_key("sls_ord_num"), orders, F.col("order_number"), how)
 
 
 @dataclass(frozen=True)
@@ -70,10 +76,12 @@ class OrderChanges:
 
     orders: DataFrame
     lines: DataFrame
+    line_count: int
     months: frozenset[date | None]
 
     def applied_to(self, sales: DataFrame) -> DataFrame:
-        return sales.join(self.orders, _is_order(), "left_anti").unionByName(self.lines)
+        """The sales without the old lines of these orders, and with their new ones."""
+        return _join_orders(sales, self.orders, "left_anti").unionByName(self.lines)
 
 
 def find_changes(sales: DataFrame, feed: DataFrame) -> OrderChanges:
@@ -81,6 +89,7 @@ def find_changes(sales: DataFrame, feed: DataFrame) -> OrderChanges:
 
     An order's latest delivery counts, unless the sales already hold that one or a later one.
     """
+    # Inside a struct, the null month of undated lines is collected too.
     month = F.struct("order_month")
     orders = materialize(
         feed.where(F.col("sls_ord_num").isNotNull())
@@ -89,7 +98,7 @@ def find_changes(sales: DataFrame, feed: DataFrame) -> OrderChanges:
     )
     is_current = F.coalesce(F.col("delivered_at") >= F.col("latest"), F.lit(False))
     held, stored = materialize_with(
-        sales.join(orders, _is_order())
+        _join_orders(sales, orders)
         .select("order_number", "order_month", is_current.alias("is_current"))
         .distinct(),
         current=F.count_if("is_current"),
@@ -97,13 +106,15 @@ def find_changes(sales: DataFrame, feed: DataFrame) -> OrderChanges:
     )
     if stored["current"]:
         orders = materialize(orders.join(held.where("is_current"), "order_number", "left_anti"))
-    latest = feed.join(orders, _is_order() & (F.col("delivered_at") == F.col("latest")), "left_semi")
     lines, delivered = materialize_with(
-        clean_sales(latest).withColumn("order_month", month_start("sls_order_dt")),
+        clean_sales(_join_orders(feed, orders).where("delivered_at = latest"))
+        .withColumn("order_month", month_start("sls_order_dt"))
+        .select(*MERGED_SALES),
+        lines=F.count("*"),
         months=F.collect_set(month),
     )
     months = frozenset(row[0] for row in [*stored["months"], *delivered["months"]])
-    return OrderChanges(orders, lines, months)
+    return OrderChanges(orders, lines, delivered["lines"], months)
 
 
 def refresh_months(warehouse: Warehouse, sales: DataFrame, changes: OrderChanges) -> None:
@@ -111,21 +122,36 @@ def refresh_months(warehouse: Warehouse, sales: DataFrame, changes: OrderChanges
     monthly_sales(warehouse).replace(monthly_totals(changes.applied_to(sales)), changes.months)
 
 
-def merge_orders(warehouse: Warehouse, feed: DataFrame) -> OrderChanges:
-    """Replace or add each delivered order as a whole, and refresh the aggregate if there is one.
+def merge_orders(warehouse: Warehouse, feed: DataFrame, aggregate: bool = False) -> OrderChanges:
+    """Replace or add each delivered order as a whole. The first merge starts from silver's sales.
 
-    The sales change last, so a merge that fails anywhere is completed by running it again.
+    ``aggregate`` creates ``monthly_sales``, which every later merge then refreshes. The sales
+    change last, so a merge that fails anywhere is completed by running it again.
     """
+    table, monthly = merged_sales(warehouse), monthly_sales(warehouse)
+    with warehouse.run().recording("merge_orders", schemas.SALES) as entry:
+        if not table.exists():
+            table.replace(undelivered(warehouse.silver[schemas.SALES].read()))
+        sales = table.read()
+        if aggregate and not monthly.exists():
+            monthly.replace(monthly_totals(sales))
+
+        changes, entry["rows_rejected"] = concurrently(
+            warehouse.spark,
+            lambda: find_changes(sales, feed),
+            lambda: _quarantine_unnumbered(warehouse, feed),
+        )
+        if changes.months:
+            if monthly.exists():
+                refresh_months(warehouse, sales, changes)
+            table.replace(changes.applied_to(sales), changes.months)
+        entry["rows_written"] = changes.line_count
+    return changes
+
+
+def _quarantine_unnumbered(warehouse: Warehouse, feed: DataFrame) -> int:
+    """Set aside the lines without an order number, those of each delivery only once."""
     quarantine = unnumbered_lines(warehouse)
     quarantined = quarantine.read().select("delivered_at").distinct()
     unnumbered = feed.where(F.col("sls_ord_num").isNull())
-    quarantine.append(unnumbered.join(quarantined, "delivered_at", "left_anti"))
-
-    table = merged_sales(warehouse)
-    sales = table.read()
-    changes = find_changes(sales, feed)
-    if changes.months:
-        if monthly_sales(warehouse).exists():
-            refresh_months(warehouse, sales, changes)
-        table.replace(changes.applied_to(sales), changes.months)
-    return changes
+    return quarantine.append(unnumbered.join(quarantined, "delivered_at", "left_anti"))

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart import schemas
+from starmart.concurrency import concurrently
 from starmart.functions.text import match_key
 from starmart.plans.silver import close_product_versions, tidy_products
-from starmart.scratch import materialize
+from starmart.scratch import materialize, scratch_scope
 from starmart.sources.keyed import KeyedTable
 from starmart.sources.tables import Table
 from starmart.warehouse.layers import Warehouse
@@ -15,16 +16,20 @@ RAW_VERSION = schemas.BRONZE[schemas.PRODUCTS]
 
 
 class ProductHistory:
-    """All product versions with their validity.
+    """All product versions with their validity: bronze's, and those that came since.
 
     Versions are kept raw, because their exact start and spelling decide the order among them.
     """
 
     def __init__(self, warehouse: Warehouse):
         schema = RAW_VERSION | {"product": "string", "valid_to": "date"}
-        self.table = KeyedTable(warehouse.root / "silver" / "product_history", schema, "product")
+        self.warehouse = warehouse
+        self.table = KeyedTable(warehouse.working_folder(schemas.PRODUCTS), schema, key="product")
         self.unidentified: Table = warehouse.quarantine("product_changes", RAW_VERSION)
 
+    def exists(self) -> bool:
+        return self.table.exists()
+
     def read(self) -> DataFrame:
         """The versions as silver shows them."""
         return tidy_products(self.table.read())
@@ -35,6 +40,7 @@ class ProductHistory:
 
     def add(self, raw_versions: DataFrame, label: str | None = None) -> None:
         """Put each version in its place among those of its product, however late it comes."""
+        self._start_from_bronze()
         touched = _products(raw_versions)
         versions = self.table.read(touched).select(*RAW_VERSION).unionByName(raw_versions)
         self.table.upsert(_closed(versions), label)
@@ -45,13 +51,25 @@ class ProductHistory:
         Identical changes count once, and changes without an id are quarantined.
         """
         has_id = F.col("prd_id").isNotNull()
-        self.unidentified.append(raw_changes.where(~has_id).exceptAll(self.unidentified.read()))
-        changes = materialize(raw_changes.where(has_id).distinct())
-        ids = changes.select("prd_id")
-        corrected = self.table.read().join(ids, "prd_id", "left_semi")
-        touched = _products(changes.select("prd_key").union(corrected.select("prd_key")))
-        kept = self.table.read(touched).join(ids, "prd_id", "left_anti").select(*RAW_VERSION)
-        self.table.upsert(_closed(kept.unionByName(changes)), clear=touched)
+        spark, run = self.warehouse.spark, self.warehouse.run()
+        with run.recording("merge_products", schemas.PRODUCTS) as entry, scratch_scope(spark):
+            self._start_from_bronze()
+            unidentified = raw_changes.where(~has_id).exceptAll(self.unidentified.read())
+            changes, entry["rows_rejected"] = concurrently(
+                spark,
+                lambda: materialize(raw_changes.where(has_id).distinct()),
+                lambda: self.unidentified.append(unidentified),
+            )
+            ids = changes.select("prd_id")
+            corrected = self.table.read().join(ids, "prd_id", "left_semi")
+            touched = _products(changes.select("prd_key").union(corrected.select("prd_key")))
+            kept = self.table.read(touched).join(ids, "prd_id", "left_anti").select(*RAW_VERSION)
+            self.table.upsert(_closed(kept.unionByName(changes)), clear=touched)
+
+    def _start_from_bronze(self) -> None:
+        extract = self.warehouse.bronze[schemas.PRODUCTS]
+        if not self.exists() and extract.loads():
+            self.replace(extract.read())
 
 
 def _products(raw_versions: DataFrame) -> DataFrame:

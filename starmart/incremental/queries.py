@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starmart import schemas
 from starmart.concurrency import concurrently
+from starmart.datasets import open_bronze, open_dataset
 from starmart.functions.dates import timestamp_literal
 from starmart.functions.measures import total
 from starmart.incremental import customers, deliveries, orders
@@ -67,7 +68,14 @@ def merge_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's attributes over time, from the records that deduplication discards."""
-    return customers.customer_history(Snapshot(spark, data_dir).bronze.customers)
+    return customers.customer_history(open_bronze(spark, data_dir).customers)
+
+
+def sales_customer_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every order line with the attributes that its buyer had when ordering, not today's."""
+    bronze, silver, _ = open_dataset(spark, data_dir)
+    history = customers.customer_history(bronze.customers)
+    return customers.sales_with_customer_as_of(silver.sales, history)
 
 
 def stable_customer_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,3 +42,8 @@ class Layer:
     @property
     def categories(self) -> DataFrame:
         return self[schemas.CATEGORIES]
+
+    @property
+    def customer_ids(self) -> DataFrame:
+        """The distinct non-null ``cst_id`` values."""
+        return self.customers.select("cst_id").dropna().distinct()

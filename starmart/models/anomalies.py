@@ -108,7 +108,8 @@ def _with_volume_scores(deliveries: DataFrame, orders_by_weekday: list[int]) ->
     daily = [(orders + 1) / HISTORY_WEEKS for orders in orders_by_weekday]
     usual = F.lit(daily)[F.weekday("delivered_at")] / DELIVERIES_PER_DAY
     time_of_day = F.floor(F.hour("delivered_at") * DELIVERIES_PER_DAY / 24)
-    before = Window.partitionBy(time_of_day).orderBy("delivered_at").rowsBetween(-RECENT_DELIVERIES, -1)
+    in_order = Window.partitionBy(time_of_day).orderBy("delivered_at")
+    before = in_order.rowsBetween(-RECENT_DELIVERIES, -1)
     level = F.when(
         F.count("*").over(before) >= MIN_RECENT_DELIVERIES,
         F.percentile(F.col("order_count") / usual, 0.5).over(before),

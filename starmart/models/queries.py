@@ -1,9 +1,10 @@
-"""The models, learned from the snapshot in ``data_dir``."""
+"""The models, learned from the warehouse or snapshot in ``data_dir``."""
 
-from datetime import date
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.datasets import open_dataset, open_silver
 from starmart.models import (
     anomalies,
     categories,
@@ -12,44 +13,46 @@ from starmart.models import (
     repeat_purchase,
     segments,
 )
-from starmart.plans.queries import dim_products
-from starmart.plans.snapshot import snapshot_silver
+from starmart.plans.gold import dim_products
 from starmart.reports.customers import rfm_measures
 from starmart.sources.snapshot import AS_OF, Snapshot
 
-# The snapshot's last half-year and last quarter are held out, to show how well the models do.
-HELD_OUT_FROM, HELD_OUT_THROUGH = date(2024, 7, 1), date(2024, 12, 31)
-FORECAST_FROM = date(2024, 9, 30)
+# The time before the as-of date that is held out, to show how well the models do.
+HELD_OUT = timedelta(days=184)
 
 
 def segment_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every buyer in one of five segments of like recency, frequency and spend."""
-    return segments.segment_customers(rfm_measures(snapshot_silver(spark, data_dir).sales, AS_OF))
+    _, silver, as_of = open_dataset(spark, data_dir)
+    return segments.segment_customers(rfm_measures(silver.sales, as_of))
 
 
 def predict_repeat_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each earlier buyer's chance of buying in the held-out half-year, and whether they did."""
-    sales = snapshot_silver(spark, data_dir).sales
-    return repeat_purchase.predict_repeat_purchase(sales, HELD_OUT_FROM, HELD_OUT_THROUGH)
+    """Each earlier buyer's chance of buying in the last half-year, and whether they did."""
+    _, silver, as_of = open_dataset(spark, data_dir)
+    last_day = as_of - timedelta(days=1)
+    return repeat_purchase.predict_repeat_purchase(silver.sales, as_of - HELD_OUT, last_day)
 
 
 def recommend_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five new products for each customer who bought before the held-out half-year."""
-    return recommendations.recommend_products(snapshot_silver(spark, data_dir).sales, HELD_OUT_FROM)
+    """Five new products for each customer who bought before the last half-year."""
+    _, silver, as_of = open_dataset(spark, data_dir)
+    return recommendations.recommend_products(silver.sales, as_of - HELD_OUT)
 
 
 def forecast_category_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast and actual units per category for each week of the held-out quarter."""
-    weekly = demand.weekly_demand(snapshot_silver(spark, data_dir), FORECAST_FROM)
-    return demand.forecast_demand(weekly, FORECAST_FROM)
+    """Forecast and actual units per category for each of the last thirteen full weeks."""
+    _, silver, as_of = open_dataset(spark, data_dir)
+    first_monday = as_of - timedelta(days=as_of.weekday(), weeks=demand.FORECAST_WEEKS)
+    return demand.forecast_demand(demand.weekly_demand(silver, first_monday), first_monday)
 
 
 def classify_product_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The likely category of each current product, for those that lack one or are misfiled."""
-    return categories.classify_products(dim_products(spark, data_dir))
+    return categories.classify_products(dim_products(open_silver(spark, data_dir)))
 
 
 def detect_delivery_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each delivery of the feed, scored against the volume, mix and defects of earlier sales."""
+    """Each delivery of a snapshot's feed, scored against the volume, mix and defects before."""
     snapshot = Snapshot(spark, data_dir)
     return anomalies.score_deliveries(snapshot.bronze.sales, snapshot.sales_feed, AS_OF)

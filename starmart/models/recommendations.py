@@ -61,6 +61,8 @@ def _popularity_votes(
     So at least ``count`` of them are new to the customer, unless the whole range has fewer.
     """
     doubts = neighbours.where(F.col("doubt").isNotNull()).select("product", "doubt")
+    # The ranks are listed in two steps, so that no array grows with what a customer owns.
+    last_in_row = f"least(first_in_row + {RANKS_PER_ROW - 1}, depth)"
     return (
         owned.join(doubts, "product", "left")
         .groupBy("customer_id")
@@ -68,16 +70,15 @@ def _popularity_votes(
             (F.count("*") + count).alias("depth"),
             F.sum(F.expr(f"decimal(days) * coalesce(doubt, {VOTE})")).alias("doubt"),
         )
-        .selectExpr("*", f"explode(sequence(1L, depth, {RANKS_PER_ROW})) AS first")
-        .selectExpr("*", f"explode(sequence(first, least(first + {RANKS_PER_ROW - 1}, depth))) AS product")
+        .selectExpr("*", f"explode(sequence(1L, depth, {RANKS_PER_ROW})) AS first_in_row")
+        .selectExpr("*", f"explode(sequence(first_in_row, {last_in_row})) AS product")
         .join(products, "product")
-        .selectExpr("customer_id", "product", "bigint(doubt * popularity) AS votes")
+        .selectExpr("customer_id", "product", "bigint(double(doubt) * popularity) AS votes")
     )
 
 
-def recommend_products(sales: DataFrame, cutoff: date, count: int = RECOMMENDATIONS) -> DataFrame:
-    """For each buyer before ``cutoff``, the ``count`` best products that they had not bought."""
-    lines = (
+def _purchases_before(sales: DataFrame, cutoff: date) -> DataFrame:
+    return (
         dated_purchases(sales)
         .where((F.col("sls_order_dt") < date_literal(cutoff)) & F.col("sls_prd_key").isNotNull())
         .select(
@@ -87,9 +88,25 @@ def recommend_products(sales: DataFrame, cutoff: date, count: int = RECOMMENDATI
             match_key("sls_prd_key").alias("product_number"),
         )
     )
+
+
+def _best_new_products(votes: DataFrame, owned: DataFrame, count: int) -> DataFrame:
+    """Owned products enter the tally as null votes, which strikes them out without a join."""
+    tally = (
+        votes.union(owned.selectExpr("customer_id", "product", "NULL"))
+        .groupBy("customer_id", "product")
+        .agg(total("votes").alias("votes"), F.bool_or(F.col("votes").isNull()).alias("is_owned"))
+        .where(~F.col("is_owned"))
+    )
+    return top_per_key(tally, ["customer_id"], [F.desc("votes"), "product"], count, "position")
+
+
+def recommend_products(sales: DataFrame, cutoff: date, count: int = RECOMMENDATIONS) -> DataFrame:
+    """For each buyer before ``cutoff``, the ``count`` best products that they had not bought."""
+    lines = _purchases_before(sales, cutoff)
+    days = F.count_distinct("sls_order_dt").alias("days")
     bought, found = materialize_with(
-        lines.groupBy("customer_id", "product_number").agg(F.count_distinct("sls_order_dt").alias("days")),
-        rows=F.count("*"),
+        lines.groupBy("customer_id", "product_number").agg(days), rows=F.count("*")
     )
     buyers = bought.groupBy("product_number").count()
     # From here on, a product is known by its rank in popularity.
@@ -103,12 +120,6 @@ def recommend_products(sales: DataFrame, cutoff: date, count: int = RECOMMENDATI
         owned.join(neighbours, "product")
         .selectExpr("customer_id", "companion AS product", "days * share AS votes")
         .union(_popularity_votes(owned, neighbours, products, count))
-        .union(owned.selectExpr("customer_id", "product", "NULL"))
-    )
-    new_products = (
-        votes.groupBy("customer_id", "product")
-        .agg(total("votes").alias("votes"), F.bool_or(F.col("votes").isNull()).alias("is_owned"))
-        .where(~F.col("is_owned"))
     )
-    best = top_per_key(new_products, ["customer_id"], [F.desc("votes"), "product"], count, "position")
+    best = _best_new_products(votes, owned, count)
     return best.join(ranks, "product").select("customer_id", "position", "product_number")

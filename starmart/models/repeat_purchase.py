@@ -26,6 +26,7 @@ def _rhythms(sales: DataFrame, cutoffs: list[date], horizon_days: int) -> DataFr
     """Per cutoff and earlier buyer: ``features`` from before it, and whether they came back."""
     age = F.datediff("cutoff", "sls_order_dt")
     past_age = F.when(age > 0, age)
+    faded_counts = [F.log1p(F.sum(F.exp(-past_age / days))) for days in FADING_DAYS]
     recency, tenure, purchases = F.col("recency"), F.col("tenure"), F.col("purchases")
     overdue_purchases = recency * purchases / (tenure - recency + PACE_PRIOR_DAYS)
     features = F.array(
@@ -41,7 +42,7 @@ def _rhythms(sales: DataFrame, cutoffs: list[date], horizon_days: int) -> DataFr
             F.min(past_age).alias("recency"),
             F.max(past_age).alias("tenure"),
             F.count(past_age).alias("purchases"),
-            F.array(*[F.log1p(F.sum(F.exp(-past_age / days))) for days in FADING_DAYS]).alias("faded"),
+            F.array(*faded_counts).alias("faded"),
             F.bool_or(age.between(1 - horizon_days, 0)).alias("bought_again"),
         )
         .where(purchases > 0)

@@ -13,7 +13,7 @@ from starmart.scratch import materialize, materialize_with
 
 
 def link_by_key(df: DataFrame, node: str, key: str) -> DataFrame:
-    """Edges that connect all nodes with the same non-null key, one per node instead of all pairs."""
+    """Edges that connect all nodes with the same non-null key: one per node, not per pair."""
     shared = (
         df.groupBy(key)
         .agg(F.min(node).alias("_least"), F.max(node).alias("_greatest"))

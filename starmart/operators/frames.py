@@ -1,12 +1,13 @@
-"""Putting DataFrames together."""
+"""Shaping DataFrames and putting them together."""
 
 from collections.abc import Iterable
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from starmart.schemas import Schema
+from starmart.schemas import Schema, ddl
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -19,6 +20,11 @@ def tagged(df: DataFrame, **tags: str) -> DataFrame:
     return df.select(*[F.lit(value).alias(name) for name, value in tags.items()], "*")
 
 
+def conformed(df: DataFrame, schema: Schema) -> DataFrame:
+    """Pick the schema's columns by name. A missing column or an unsafe cast is an error."""
+    return df.select(*schema).to(StructType.fromDDL(ddl(schema)))
+
+
 def empty_frame(spark: SparkSession, schema: Schema) -> DataFrame:
     """No rows, with the given columns."""
     nulls = [f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in schema.items()]

@@ -10,13 +10,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.operators.joins import join_on
 from starmart.scratch import materialize, materialize_with, observed
 
 MAX_ORDINARY_ROWS = 500
+# Up to this many frequent items are worth looking up before pairs are counted. With more, the
+# lookups would shuffle the pairs twice more and yet remove few of them.
+MAX_PRUNING_ITEMS = 200_000
+# The pairs that a bulk basket proposes are spread over this many tasks.
 TILES = 32
 
 
 def item_columns(size: int) -> list[str]:
+    """The names of the columns that hold a set of that size."""
     return [f"item_{position}" for position in range(1, size + 1)]
 
 
@@ -34,7 +40,7 @@ class Baskets:
         self._bulk_count = found["baskets"]
         if self._bulk_count:
             self._bulk = materialize(rows.join(bulk, "basket").distinct())
-            rows = rows.join(bulk, "basket", "left_anti")
+            rows = join_on(rows, F.col("basket"), bulk, F.col("basket"), "left_anti")
         items = F.sort_array(F.collect_set("item")).alias("items")
         self._ordinary = materialize(rows.groupBy("basket").agg(items).select("items"))
 
@@ -43,15 +49,19 @@ class Baskets:
 
         The items stand in ascending order in the ``item_columns``.
         """
-        levels = []
+        levels, pruning = [], None
         occurrences = self._ordinary.withColumn("used", F.lit(0))
         for size in range(1, max_size + 1):
             columns = item_columns(size)
-            occurrences = _extend(occurrences, columns, levels[-1] if levels else None)
+            occurrences = _extend(occurrences, columns, pruning)
             counts = occurrences.groupBy(*columns).agg(F.count("*").alias("support"))
             if self._bulk_count:
                 counts = self._add_bulk(counts, columns, levels, min_support)
-            levels.append(materialize(counts.where(F.col("support") >= min_support)))
+            frequent, found = materialize_with(
+                counts.where(F.col("support") >= min_support), sets=F.count("*")
+            )
+            levels.append(frequent)
+            pruning = frequent if size > 1 or found["sets"] <= MAX_PRUNING_ITEMS else None
         return [level.drop("bulk_support") for level in levels]
 
     def _add_bulk(
@@ -77,7 +87,9 @@ class Baskets:
             .agg(F.sum("support").alias("support"), F.sum("bulk_support").alias("bulk_support"))
         )
 
-    def _bulk_candidates(self, smaller: DataFrame, columns: list[str], min_support: int) -> DataFrame:
+    def _bulk_candidates(
+        self, smaller: DataFrame, columns: list[str], min_support: int
+    ) -> DataFrame:
         """Sets that may be frequent through bulk baskets alone."""
         if len(columns) > 2:
             heads = smaller.where(F.col("bulk_support") >= min_support).select(*columns[:-1])
@@ -88,16 +100,18 @@ class Baskets:
         proposing = self._bulk.withColumn("place", F.row_number().over(largest_first)).where(
             F.col("place") >= min_support
         )
-        left = proposing.selectExpr("basket", "item AS item_1", f"pmod(hash(item), {TILES}) AS tile")
-        right = proposing.selectExpr(
-            "basket", "item AS item_2", f"explode(sequence(0, {TILES - 1})) AS tile"
-        )
+        own_tile, every_tile = f"pmod(hash(item), {TILES})", f"explode(sequence(0, {TILES - 1}))"
+        left = proposing.selectExpr("basket", "item AS item_1", f"{own_tile} AS tile")
+        right = proposing.selectExpr("basket", "item AS item_2", f"{every_tile} AS tile")
         pairs = left.join(right.hint("merge"), ["basket", "tile"])
         return pairs.where("item_1 < item_2").select(*columns)
 
 
 def _extend(occurrences: DataFrame, columns: list[str], frequent: DataFrame | None) -> DataFrame:
-    """Extend the frequent sets by each later item of their basket, if the tail is frequent too."""
+    """Extend each set by every later item of its basket.
+
+    Given the ``frequent`` sets of the old size, keep only sets whose head and tail are among them.
+    """
     head, tail = columns[:-1], columns[1:]
     if frequent is not None:
         occurrences = occurrences.join(frequent, head, "left_semi")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 def cumulative_histogram(df: DataFrame, key: str, value: str, *aggregates: Column) -> DataFrame:
     """One row per key and value, with any further ``aggregates``.
 
-    ``rows`` counts the value's rows, ``rows_through`` those up to it, and ``rows_in_all`` the key's.
+    ``rows`` counts the value's rows, ``rows_through`` those up to it and ``rows_in_all`` the key's.
     """
     group = Window.partitionBy(key).orderBy(value)
     whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

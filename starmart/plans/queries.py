@@ -1,33 +1,43 @@
-"""The gold tables, computed from the snapshot in ``data_dir``."""
+"""The gold tables, computed from the warehouse or snapshot in ``data_dir``."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.plans import gold
-from starmart.plans.snapshot import snapshot_silver
+from starmart.datasets import open_silver
+from starmart.plans import gold, marts
 
 
 def dim_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer dimension, merged from the CRM and both ERP tables."""
-    return gold.dim_customers(snapshot_silver(spark, data_dir))
+    return gold.dim_customers(open_silver(spark, data_dir))
 
 
 def dim_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dimension of current products with their categories."""
-    return gold.dim_products(snapshot_silver(spark, data_dir))
+    return gold.dim_products(open_silver(spark, data_dir))
 
 
 def preview_current_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current products with their categories, to inspect the lookup before keys are issued."""
-    return gold.CURRENT_PRODUCTS.rows(snapshot_silver(spark, data_dir))
+    return gold.CURRENT_PRODUCTS.rows(open_silver(spark, data_dir))
 
 
 def fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cleaned order line, linked to its current product and its customer's key."""
-    silver = snapshot_silver(spark, data_dir)
+    silver = open_silver(spark, data_dir)
     return gold.fact_sales(silver.sales, gold.build_dimensions(silver))
 
 
 def flat_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sale with its customer's and product's attributes, for tools that cannot join."""
-    silver = snapshot_silver(spark, data_dir)
+    silver = open_silver(spark, data_dir)
     return gold.flat_sales(silver.sales, gold.build_dimensions(silver))
+
+
+def dim_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The calendar of all years with sales, to join on any of the fact's three dates."""
+    return marts.dim_dates(open_silver(spark, data_dir).sales)
+
+
+def fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per order with its buyer, dates and totals, for questions about whole orders."""
+    return marts.fact_orders(open_silver(spark, data_dir).sales)

@@ -148,9 +148,17 @@ def clean_table(name: str, raw: DataFrame, as_of: date) -> DataFrame:
     return rules[name](raw)
 
 
-def clean_layer(bronze: Layer, as_of: date) -> Layer:
+class CleanedLayer(Layer):
     """The silver layer over ``bronze``, without load times and without storing it."""
-    return Layer(lambda name: clean_table(name, bronze[name], as_of))
+
+    def __init__(self, bronze: Layer, as_of: date):
+        super().__init__(lambda name: clean_table(name, bronze[name], as_of))
+        self._bronze = bronze
+
+    @property
+    def customer_ids(self) -> DataFrame:
+        """Cleaning keeps every id, so there is no need to pick the valid records first."""
+        return self._bronze.customer_ids
 
 
 def stamp_load_time(df: DataFrame, load_time: datetime) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starmart import schemas
 from starmart.concurrency import concurrently
 from starmart.functions.dates import date_literal, int_to_date
-from starmart.functions.predicates import is_negative_or_null
+from starmart.functions.predicates import is_negative_or_null, names_where
 from starmart.functions.text import UNKNOWN, is_padded, match_key, padded_side
 from starmart.layer import Layer
 from starmart.operators.frames import tagged, union_all
@@ -22,6 +22,7 @@ from starmart.scratch import materialize
 
 EARLIEST_BIRTHDATE = date(1924, 1, 1)
 OUTLIER_FACTOR = 5
+ORDER_HEADER = ("sls_ord_num", "sls_cust_id", "sls_order_dt", "sls_due_dt")
 
 UNPADDED_COLUMNS = {
     schemas.CUSTOMERS: ("cst_firstname", "cst_lastname"),
@@ -127,6 +128,29 @@ def unused_categories(categories: DataFrame, silver_products: DataFrame) -> Data
     return orphans(ids, match_key("id"), silver_products, match_key("cat_id"))
 
 
+def missing_categories(silver_products: DataFrame, categories: DataFrame) -> DataFrame:
+    """Category ids, in their compared form, that product versions use and the lookup lacks."""
+    used = count_by(silver_products.withColumn("category_id", match_key("cat_id")), "category_id")
+    wanted = F.col("category_id")
+    return orphans(used.dropna(), wanted, categories, match_key("id"), null_aware=False)
+
+
+def repeated_lines(raw_sales: DataFrame) -> DataFrame:
+    """Order lines that stand more than once, alike in every column. Silver keeps each copy."""
+    return count_by(raw_sales, *raw_sales.columns).where(F.col("row_count") > 1)
+
+
+def conflicting_orders(silver_sales: DataFrame) -> DataFrame:
+    """Orders whose lines disagree on what they should share, with those columns' names."""
+    differing = {name: F.min(name) < F.max(name) for name in ORDER_HEADER}
+    return (
+        silver_sales.where(F.col("sls_ord_num").isNotNull())
+        .groupBy(match_key("sls_ord_num").alias("order_number"))
+        .agg(F.count("*").alias("line_count"), names_where(differing).alias("conflicts"))
+        .where(F.col("conflicts").isNotNull())
+    )
+
+
 def short_order_dates(raw_sales: DataFrame) -> DataFrame:
     """Order lines whose order date is too short to be one, raw (0 as null) and parsed."""
     return raw_sales.where(has_short_order_date()).select(

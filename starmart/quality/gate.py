@@ -45,9 +45,7 @@ def unconvertible_sales(raw: DataFrame) -> DataFrame:
 
 def judge_sales(silver: Layer) -> DataFrame:
     """Every cleaned order line with the ``reasons`` that bar it from gold, null if none does."""
-    lines = with_matches(
-        silver.sales, silver.products.select("prd_key"), silver.customers.select("cst_id")
-    )
+    lines = with_matches(silver.sales, silver.products.select("prd_key"), silver.customer_ids)
     rules = {
         "no_order_date": F.col("sls_order_dt").isNull(),
         "date_order": has_misordered_dates(),
@@ -59,10 +57,12 @@ def judge_sales(silver: Layer) -> DataFrame:
 
 
 def sound_sales(warehouse: Warehouse) -> Table:
+    """The cleaned order lines that passed the gate."""
     return Table(warehouse.root / "gold" / "sound_sales", schemas.CLEANED[schemas.SALES])
 
 
 def quarantined_sales(warehouse: Warehouse) -> Table:
+    """The cleaned order lines that the gate held back, with their ``reasons``."""
     return warehouse.quarantine("bad_sales", QUARANTINED_SALES)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart import schemas
-from starmart.functions.text import match_key
+from starmart.functions.text import UNKNOWN, decode, match_key
 from starmart.layer import Layer
 from starmart.operators.frames import tagged, union_all
 from starmart.operators.ordering import first_per_key, lead_within, number_rows, number_within
@@ -26,6 +26,16 @@ DOMAINS = {
     "silver": {schemas.DEMOGRAPHICS: ("gen",), schemas.LOCATIONS: ("cid", "cntry")},
 }
 
+# The raw columns that silver decodes, with the codes that it knows.
+DECODED = {
+    schemas.CUSTOMERS: {
+        "cst_marital_status": rules.MARITAL_STATUSES,
+        "cst_gndr": rules.CRM_GENDERS,
+    },
+    schemas.PRODUCTS: {"prd_line": rules.PRODUCT_LINES},
+    schemas.DEMOGRAPHICS: {"gen": rules.ERP_GENDERS},
+}
+
 
 def preview_rows(df: DataFrame, key: str, values: Collection) -> DataFrame:
     """All rows with one of the key values. Text is matched as the warehouse matches keys."""
@@ -46,6 +56,18 @@ def domains(bronze: Layer, silver: Layer) -> DataFrame:
     )
 
 
+def unmapped_codes(bronze: Layer) -> DataFrame:
+    """Raw codes that say something and still become ``n/a``, with their counts."""
+    value = F.col("value")
+    return union_all(
+        tagged(value_counts(bronze[name], [column]), table_name=name).where(
+            (F.trim(value) != "") & (decode(value, labels) == UNKNOWN)
+        )
+        for name, coded in DECODED.items()
+        for column, labels in coded.items()
+    )
+
+
 def columns(layer: Layer) -> DataFrame:
     """Nulls, distinct values, range and longest text of every column of the six tables."""
     return union_all(

@@ -1,175 +1,195 @@
-"""Checks and profiles, run on the snapshot in ``data_dir``."""
+"""Checks and profiles, run on the warehouse or snapshot in ``data_dir``."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.layer import Layer
+from starmart.datasets import open_bronze, open_dataset, open_silver
 from starmart.plans.gold import CURRENT_PRODUCTS
-from starmart.plans.silver import clean_layer
-from starmart.plans.snapshot import snapshot_bronze, snapshot_silver
 from starmart.quality import checks, gate, profiles, suites
+from starmart.quality.relationships import key_coverage
 from starmart.scratch import scratch_folder
-from starmart.sources.snapshot import AS_OF
 from starmart.warehouse.layers import scratch_warehouse
 
 
-def _layers(spark: SparkSession, data_dir: str) -> tuple[Layer, Layer]:
-    bronze = snapshot_bronze(spark, data_dir)
-    return bronze, clean_layer(bronze, AS_OF)
-
-
 def source_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many findings each of the fifteen bronze and silver checks has."""
-    suite = suites.source_checks(*_layers(spark, data_dir), AS_OF)
+    suite = suites.source_checks(*open_dataset(spark, data_dir))
     return suites.run_checks(suite, scratch_folder(spark, "findings"))
 
 
 def gold_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many findings each of the seven checks on the star's joins has."""
-    suite = suites.gold_checks(snapshot_silver(spark, data_dir))
+    suite = suites.gold_checks(open_silver(spark, data_dir))
     return suites.run_checks(suite, scratch_folder(spark, "findings"))
 
 
 def quarantine_bad_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned order lines that the gate keeps out of gold, with all their reasons."""
     warehouse = scratch_warehouse(spark)
-    gate.gate_sales(warehouse, snapshot_silver(spark, data_dir))
+    gate.gate_sales(warehouse, open_silver(spark, data_dir))
     return gate.quarantined_sales(warehouse).read()
 
 
 def check_duplicate_customer_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer ids that the raw extract holds more than once."""
-    return checks.duplicate_customer_ids(snapshot_bronze(spark, data_dir).customers)
+    return checks.duplicate_customer_ids(open_bronze(spark, data_dir).customers)
 
 
 def check_missing_first_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw customer records without a first name."""
-    return checks.missing_first_names(snapshot_bronze(spark, data_dir).customers)
+    return checks.missing_first_names(open_bronze(spark, data_dir).customers)
 
 
 def check_product_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product version ids that repeat or are null."""
-    return checks.bad_product_ids(snapshot_bronze(spark, data_dir).products)
+    return checks.bad_product_ids(open_bronze(spark, data_dir).products)
 
 
 def check_product_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw product versions with a negative or missing cost."""
-    return checks.bad_product_costs(snapshot_bronze(spark, data_dir).products)
+    return checks.bad_product_costs(open_bronze(spark, data_dir).products)
 
 
 def check_validity_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw product versions that end before they start."""
-    return checks.inverted_validity(snapshot_bronze(spark, data_dir).products)
+    return checks.inverted_validity(open_bronze(spark, data_dir).products)
 
 
 def check_rebuilt_validity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned product versions that are never valid, because another starts on the same day."""
-    return checks.inverted_validity(snapshot_silver(spark, data_dir).products)
+    return checks.inverted_validity(open_silver(spark, data_dir).products)
 
 
 def check_whitespace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw names, keys and category labels with a space at either end."""
-    return checks.padded_values(snapshot_bronze(spark, data_dir))
+    return checks.padded_values(open_bronze(spark, data_dir))
 
 
 def check_birthdates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Birth dates that are too old or in the future, in bronze and in silver."""
-    return checks.implausible_birthdates(*_layers(spark, data_dir), AS_OF)
+    return checks.implausible_birthdates(*open_dataset(spark, data_dir))
 
 
 def check_sales_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw order lines for a product that has no version."""
-    bronze, silver = _layers(spark, data_dir)
+    bronze, silver, _ = open_dataset(spark, data_dir)
     return checks.sales_without_product(bronze.sales, silver.products)
 
 
 def check_sales_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw order lines of a customer that the CRM doesn't know."""
-    bronze = snapshot_bronze(spark, data_dir)
-    return checks.sales_without_customer(bronze.sales, bronze.customers)
+    bronze, silver, _ = open_dataset(spark, data_dir)
+    return checks.sales_without_customer(bronze.sales, silver.customer_ids)
 
 
 def check_erp_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """ERP demographics that belong to no cleaned customer."""
-    bronze, silver = _layers(spark, data_dir)
+    bronze, silver, _ = open_dataset(spark, data_dir)
     return checks.demographics_without_customer(bronze.demographics, silver.customers)
 
 
 def check_unused_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Category ids without any product version."""
-    bronze, silver = _layers(spark, data_dir)
+    bronze, silver, _ = open_dataset(spark, data_dir)
     return checks.unused_categories(bronze.categories, silver.products)
 
 
+def check_missing_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Category ids that products use but the lookup lacks, with the versions affected."""
+    silver = open_silver(spark, data_dir)
+    return checks.missing_categories(silver.products, silver.categories)
+
+
+def check_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw order lines that were extracted more than once, and so may count their revenue twice."""
+    return checks.repeated_lines(open_bronze(spark, data_dir).sales)
+
+
+def check_order_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders whose cleaned lines differ in the number's spelling, the buyer or a date."""
+    return checks.conflicting_orders(open_silver(spark, data_dir).sales)
+
+
 def check_order_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw order lines whose order date is zero, negative or too short."""
-    return checks.short_order_dates(snapshot_bronze(spark, data_dir).sales)
+    return checks.short_order_dates(open_bronze(spark, data_dir).sales)
 
 
 def check_date_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw order lines ordered after their shipping or due date, by the raw integers."""
-    return checks.misordered_dates(snapshot_bronze(spark, data_dir).sales)
+    return checks.misordered_dates(open_bronze(spark, data_dir).sales)
 
 
 def check_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw order lines with a negative or missing measure, and their repaired values."""
-    return checks.bad_measures(snapshot_bronze(spark, data_dir).sales)
+    return checks.bad_measures(open_bronze(spark, data_dir).sales)
 
 
 def check_amount_identity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned order lines whose amount is still negative or not quantity times price."""
-    return checks.inconsistent_amounts(snapshot_silver(spark, data_dir).sales)
+    return checks.inconsistent_amounts(open_silver(spark, data_dir).sales)
 
 
 def check_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw order lines priced over five times, or under a fifth of, their product's median."""
-    return checks.price_outliers(snapshot_bronze(spark, data_dir).sales)
+    return checks.price_outliers(open_bronze(spark, data_dir).sales)
 
 
 def check_customer_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers that the ERP lookups multiply in the dimension."""
-    return checks.customer_fanout(snapshot_silver(spark, data_dir))
+    return checks.customer_fanout(open_silver(spark, data_dir))
 
 
 def check_product_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product numbers that stand on several rows of the dimension."""
-    return checks.product_fanout(CURRENT_PRODUCTS.rows(snapshot_silver(spark, data_dir)))
+    return checks.product_fanout(CURRENT_PRODUCTS.rows(open_silver(spark, data_dir)))
 
 
 def profile_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values of code, key and label columns with their counts, before and after cleaning."""
-    return profiles.domains(*_layers(spark, data_dir))
+    bronze, silver, _ = open_dataset(spark, data_dir)
+    return profiles.domains(bronze, silver)
+
+
+def profile_unmapped_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The codes that cleaning turns into ``n/a``, as candidates for the code lists."""
+    return profiles.unmapped_codes(open_bronze(spark, data_dir))
+
+
+def profile_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each key between two cleaned tables, how many rows match exactly, loosely or not."""
+    return key_coverage(open_silver(spark, data_dir))
 
 
 def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, distinct values, range and longest text of every raw column."""
-    return profiles.columns(snapshot_bronze(spark, data_dir))
+    return profiles.columns(open_bronze(spark, data_dir))
 
 
 def profile_gender_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the genders of the CRM and the ERP combine, and which one the dimension shows."""
-    return profiles.gender_combinations(snapshot_silver(spark, data_dir))
+    return profiles.gender_combinations(open_silver(spark, data_dir))
 
 
 def list_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned countries in ascending order, where missed spellings stand out."""
-    return profiles.countries(snapshot_silver(spark, data_dir).locations)
+    return profiles.countries(open_silver(spark, data_dir).locations)
 
 
 def rank_customer_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each id's raw records, numbered from the one that survives deduplication."""
-    return profiles.ranked_customer_records(snapshot_bronze(spark, data_dir).customers)
+    return profiles.ranked_customer_records(open_bronze(spark, data_dir).customers)
 
 
 def preview_latest_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw customer records that survive deduplication, before they are tidied."""
-    return profiles.surviving_customer_records(snapshot_bronze(spark, data_dir).customers)
+    return profiles.surviving_customer_records(open_bronze(spark, data_dir).customers)
 
 
 def compare_product_end_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product version's end according to the source and according to its successor."""
-    return profiles.product_end_dates(snapshot_bronze(spark, data_dir).products)
+    return profiles.product_end_dates(open_bronze(spark, data_dir).products)
 
 
 def map_erp_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The crosswalk from both ERP tables' raw keys to CRM customer numbers."""
-    return profiles.erp_key_crosswalk(snapshot_bronze(spark, data_dir))
+    return profiles.erp_key_crosswalk(open_bronze(spark, data_dir))

@@ -62,7 +62,7 @@ def source_checks(bronze: Layer, silver: Layer, as_of: date) -> Checks:
         "check_birthdates": lambda: checks.implausible_birthdates(bronze, silver, as_of),
         "check_sales_products": lambda: checks.sales_without_product(bronze.sales, silver.products),
         "check_sales_customers": lambda: checks.sales_without_customer(
-            bronze.sales, silver.customers
+            bronze.sales, silver.customer_ids
         ),
         "check_erp_customers": lambda: checks.demographics_without_customer(
             bronze.demographics, silver.customers

@@ -41,9 +41,13 @@ def product_sets(
     one_in: int = ONE_IN_ORDERS,
     max_size: int = MAX_SET_SIZE,
 ) -> DataFrame:
-    """Sets of 2 to ``max_size`` products in at least ``min_orders`` and one in ``one_in`` orders."""
+    """Sets of 2 to ``max_size`` products that enough orders hold.
+
+    Enough is ``min_orders``, or one in ``one_in`` of all orders if that is more.
+    """
     baskets = order_baskets(sales)
-    _, *levels = baskets.frequent_sets(max(min_orders, -(-baskets.count // one_in)), max_size)
-    sets = union_all(level.withColumn("set_size", F.lit(size)) for size, level in enumerate(levels, 2))
-    products = [F.col(name).alias(name.replace("item", "product")) for name in item_columns(max_size)]
-    return sets.select(*products, "set_size", F.col("support").alias("order_count"))
+    min_support = max(min_orders, (baskets.count + one_in - 1) // one_in)
+    _, *levels = baskets.frequent_sets(min_support, max_size)
+    sized = [level.withColumn("set_size", F.lit(size)) for size, level in enumerate(levels, 2)]
+    products = [f"{name} AS {name.replace('item', 'product')}" for name in item_columns(max_size)]
+    return union_all(sized).selectExpr(*products, "set_size", "support AS order_count")

@@ -1,22 +1,24 @@
 """Estimates from mergeable sketches, whose size does not grow with the number of order lines."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import month_start
-from starmart.functions.measures import total
 from starmart.functions.text import match_key
+from starmart.operators.skew import source_task
+from starmart.plans.marts import fact_orders
 from starmart.sources.tables import Table
 from starmart.warehouse.layers import Warehouse
 
+MERGE_GROUPS = 512
+
 # 2**15 HyperLogLog registers give a standard error of 0.6%.
 DISTINCT_SKETCH_BITS = 15
-MONTHLY_SKETCHES = {
-    "order_month": "date",
-    "line_count": "bigint",
-    "buyers": "binary",
-    "order_count": "binary",
-}
+SKETCHED = ("buyers", "order_count")
+MONTHLY_SKETCHES = {"order_month": "date", "line_count": "bigint"}
+MONTHLY_SKETCHES |= dict.fromkeys(SKETCHED, "binary")
 
 # A percentile's rank is off by at most one part in this many.
 QUANTILE_ACCURACY = 2_000
@@ -29,22 +31,31 @@ HOT_SHARE_MARGIN = 0.0005
 
 
 def monthly_sketches(warehouse: Warehouse) -> Table:
+    """Where the result of ``sketch_months`` is kept."""
     return Table(warehouse.root / "gold" / "monthly_sketches", MONTHLY_SKETCHES)
 
 
+def _in_merge_groups(df: DataFrame) -> DataFrame:
+    """Every scan task makes a sketch. Merging them in groups first keeps them from one task."""
+    return df.withColumn("merge_group", source_task() % MERGE_GROUPS)
+
+
 def sketch_months(sales: DataFrame) -> DataFrame:
     """Per order month, the exact number of lines and sketches of the buyers and the orders."""
+    lines = sales.where(F.col("sls_order_dt").isNotNull()).select(
+        month_start("sls_order_dt").alias("order_month"),
+        F.col("sls_cust_id").alias("buyers"),
+        # The sketch would skip an empty order number, which the prefix prevents.
+        F.concat(F.lit("#"), match_key("sls_ord_num")).alias("order_count"),
+    )
+    sketches = [F.hll_sketch_agg(name, DISTINCT_SKETCH_BITS).alias(name) for name in SKETCHED]
+    unions = [F.hll_union_agg(name).alias(name) for name in SKETCHED]
     return (
-        sales.where(F.col("sls_order_dt").isNotNull())
-        .groupBy(month_start("sls_order_dt").alias("order_month"))
-        .agg(
-            F.count("*").alias("line_count"),
-            F.hll_sketch_agg("sls_cust_id", DISTINCT_SKETCH_BITS).alias("buyers"),
-            # The sketch would skip an empty order number, which the prefix prevents.
-            F.hll_sketch_agg(
-                F.concat(F.lit("#"), match_key("sls_ord_num")), DISTINCT_SKETCH_BITS
-            ).alias("order_count"),
-        )
+        _in_merge_groups(lines)
+        .groupBy("order_month", "merge_group")
+        .agg(F.count("*").alias("line_count"), *sketches)
+        .groupBy("order_month")
+        .agg(F.sum("line_count").alias("line_count"), *unions)
     )
 
 
@@ -53,9 +64,7 @@ def distinct_buyers(sketches: DataFrame) -> DataFrame:
     periods = F.expr(
         "stack(3, 'month', order_month, 'year', trunc(order_month, 'year'), 'all', NULL)"
     )
-    estimates = [
-        F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in ("buyers", "order_count")
-    ]
+    estimates = [F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in SKETCHED]
     return (
         sketches.select("*", periods.alias("level", "period_start"))
         .groupBy("level", "period_start")
@@ -63,18 +72,14 @@ def distinct_buyers(sketches: DataFrame) -> DataFrame:
     )
 
 
-def order_value_quantiles(sales: DataFrame, percentiles: tuple[int, ...] = PERCENTILES) -> DataFrame:
+def order_value_quantiles(sales: DataFrame, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
     """Percentiles of the value of an order, per year of its earliest order date."""
-    orders = (
-        sales.where(F.col("sls_ord_num").isNotNull())
-        .groupBy(match_key("sls_ord_num"))
-        .agg(F.year(F.min("sls_order_dt")).alias("order_year"), total("sls_sales").alias("value"))
-        .where(F.col("order_year").isNotNull())
-    )
-    values = F.percentile_approx("value", [p / 100 for p in percentiles], QUANTILE_ACCURACY)
+    values = F.percentile_approx("sales_amount", [p / 100 for p in percentiles], QUANTILE_ACCURACY)
     by_percentile = F.explode(F.map_from_arrays(F.lit(list(percentiles)), "values"))
     return (
-        orders.groupBy("order_year")
+        fact_orders(sales)
+        .where(F.col("order_date").isNotNull())
+        .groupBy(F.year("order_date").alias("order_year"))
         .agg(F.count("*").alias("order_count"), values.alias("values"))
         .select("*", by_percentile.alias("percentile", "order_value"))
         .select("order_year", "percentile", "order_count", "order_value")
@@ -82,23 +87,32 @@ def order_value_quantiles(sales: DataFrame, percentiles: tuple[int, ...] = PERCE
 
 
 def hot_keys(sales: DataFrame) -> DataFrame:
-    """The customers and products with at least 1% of the lines, from one scan and no key shuffle."""
+    """The customers and products with at least 1% of the lines, from one scan of two columns."""
     keys = {"sls_cust_id": F.col("sls_cust_id"), "sls_prd_key": match_key("sls_prd_key")}
     share = HOT_SHARE - HOT_SHARE_MARGIN
     # No more values than this can reach the share; one further place is for null.
     places = int(1 / share) + 1
-    summaries = [
-        F.struct(
+
+    def partial_summary(name: str) -> Column:
+        sketch = f"approx_top_k_accumulate({name}, {TRACKED_VALUES})"
+        return F.expr(f"struct(count({name}) AS lines, {sketch} AS sketch)").alias(name)
+
+    def summary(name: str) -> Column:
+        sketch = f"approx_top_k_combine({name}.sketch, {TRACKED_VALUES})"
+        leaders = F.expr(f"approx_top_k_estimate({sketch}, {places})")
+        return F.struct(
             F.lit(name).alias("column_name"),
-            F.count(key).alias("total_lines"),
-            F.call_function("approx_top_k", key, F.lit(places), F.lit(TRACKED_VALUES))
-            .cast("array<struct<value: string, line_count: bigint>>")
-            .alias("leaders"),
+            F.sum(f"{name}.lines").alias("total_lines"),
+            leaders.cast("array<struct<value: string, line_count: bigint>>").alias("leaders"),
         )
-        for name, key in keys.items()
-    ]
+
     return (
-        sales.agg(F.array(*summaries).alias("summaries"))
+        _in_merge_groups(sales.select(*[key.alias(name) for name, key in keys.items()]))
+        .groupBy("merge_group")
+        .agg(*map(partial_summary, keys))
+        # With a group key, an empty table gives no row to estimate from.
+        .groupBy(F.lit("all"))
+        .agg(F.array(*map(summary, keys)).alias("summaries"))
         .select(F.inline("summaries"))
         .select("column_name", F.inline("leaders"), "total_lines")
         .where(F.col("value").isNotNull() & (F.col("line_count") >= F.col("total_lines") * share))

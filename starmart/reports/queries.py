@@ -1,101 +1,101 @@
-"""The reports, computed from the snapshot in ``data_dir``."""
+"""The reports, computed from the warehouse or snapshot in ``data_dir``."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.datasets import open_bronze, open_dataset, open_silver
 from starmart.plans import gold
-from starmart.plans.snapshot import snapshot_bronze, snapshot_silver
 from starmart.reports import baskets, customers, estimates, products, sales
-from starmart.sources.snapshot import AS_OF
 from starmart.warehouse.layers import scratch_warehouse
 
 
 def customer_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's lifetime orders, revenue and recency, also for those who never bought."""
-    records = snapshot_bronze(spark, data_dir).customers
-    return customers.lifetime_report(records, snapshot_silver(spark, data_dir).sales, AS_OF)
+    _, silver, as_of = open_dataset(spark, data_dir)
+    return customers.lifetime_report(silver.customer_ids, silver.sales, as_of)
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many customers of each first-order month come back in each later month."""
-    return customers.cohort_retention(snapshot_silver(spark, data_dir).sales)
+    return customers.cohort_retention(open_silver(spark, data_dir).sales)
 
 
 def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every buyer's recency, frequency and spend, scored from 1 to 5 against all others."""
-    return customers.rfm_scores(snapshot_silver(spark, data_dir).sales, AS_OF)
+    _, silver, as_of = open_dataset(spark, data_dir)
+    return customers.rfm_scores(silver.sales, as_of)
 
 
 def rolling_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily, weekly and monthly active customers for every calendar day."""
-    return customers.rolling_active(snapshot_silver(spark, data_dir).sales)
+    return customers.rolling_active(open_silver(spark, data_dir).sales)
 
 
 def product_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each current product's orders, buyers and revenue, also for those that never sold."""
-    silver = snapshot_silver(spark, data_dir)
+    silver = open_silver(spark, data_dir)
     return products.lifetime_report(gold.dim_products(silver), silver.sales)
 
 
 def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five products with the most revenue in each category and year."""
-    return products.best_sellers(snapshot_silver(spark, data_dir))
+    return products.best_sellers(open_silver(spark, data_dir))
 
 
 def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products that make the first 80% of revenue (A), the next 15% (B) and the rest (C)."""
-    silver = snapshot_silver(spark, data_dir)
+    silver = open_silver(spark, data_dir)
     return products.abc_classes(silver.sales, silver.products)
 
 
 def sales_margin_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order line's margin, at the cost that its product had on the order date."""
-    silver = snapshot_silver(spark, data_dir)
+    silver = open_silver(spark, data_dir)
     return products.line_margins(silver.sales, silver.products)
 
 
 def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, orders and customers by month, country and category, with every subtotal."""
-    return sales.sales_cube(snapshot_silver(spark, data_dir))
+    return sales.sales_cube(open_silver(spark, data_dir))
 
 
 def monthly_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue with its year-to-date total and its growth over the year before."""
-    return sales.monthly_trend(snapshot_silver(spark, data_dir).sales)
+    return sales.monthly_trend(open_silver(spark, data_dir).sales)
 
 
 def shipping_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long shipping took and how often it was late, per order month."""
-    return sales.shipping_performance(snapshot_silver(spark, data_dir).sales)
+    return sales.shipping_performance(open_silver(spark, data_dir).sales)
 
 
 def reconcile_sales_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly rows and amounts in bronze, silver and gold, to explain where they differ."""
-    raw_sales = snapshot_bronze(spark, data_dir).sales
-    return sales.reconcile_layers(raw_sales, snapshot_silver(spark, data_dir))
+    bronze, silver, _ = open_dataset(spark, data_dir)
+    return sales.reconcile_layers(bronze.sales, silver)
 
 
 def basket_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of products that at least three orders hold, with confidence and lift."""
-    return baskets.product_pairs(snapshot_bronze(spark, data_dir).sales)
+    return baskets.product_pairs(open_bronze(spark, data_dir).sales)
 
 
 def frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sets of two to four products that many orders hold, as candidates for bundles."""
-    return baskets.product_sets(snapshot_bronze(spark, data_dir).sales)
+    return baskets.product_sets(open_bronze(spark, data_dir).sales)
 
 
 def approx_distinct_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sketch per month; return estimated buyers and orders per month, year and overall."""
     sketches = estimates.monthly_sketches(scratch_warehouse(spark))
-    sketches.replace(estimates.sketch_months(snapshot_silver(spark, data_dir).sales))
+    sketches.replace(estimates.sketch_months(open_silver(spark, data_dir).sales))
     return estimates.distinct_buyers(sketches.read())
 
 
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated quartiles and upper percentiles of order value per year."""
-    return estimates.order_value_quantiles(snapshot_silver(spark, data_dir).sales)
+    return estimates.order_value_quantiles(open_silver(spark, data_dir).sales)
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers and products that dominate the order lines, with estimated counts."""
-    return estimates.hot_keys(snapshot_bronze(spark, data_dir).sales)
+    return estimates.hot_keys(open_bronze(spark, data_dir).sales)

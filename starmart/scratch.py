@@ -1,6 +1,9 @@
 """Intermediate tables in the shared checkpoint folder, where they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import partial
 from uuid import uuid4
 
@@ -12,6 +15,7 @@ from starmart.sources.folders import Folder
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _application_folders: dict[tuple[str, str], str] = {}
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -25,12 +29,34 @@ def shared_root(spark: SparkSession) -> str:
     raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
-    """An unused folder under the shared root, which lasts as long as the application."""
+def _application_folder(spark: SparkSession) -> str:
     application, root = spark.sparkContext.applicationId, shared_root(spark)
     if (application, root) not in _application_folders:
         _application_folders[application, root] = Folder(spark, root).until_exit("starmart").uri
-    return Folder(spark, _application_folders[application, root]) / f"{purpose}-{uuid4().hex}"
+    return _application_folders[application, root]
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
+    """An unused folder under the shared root.
+
+    It lasts as long as the surrounding ``scratch_scope``, or else the application.
+    """
+    parent = _scope_folder.get() or _application_folder(spark)
+    return Folder(spark, parent) / f"{purpose}-{uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders that are made within the block when it ends.
+
+    This keeps a long-lived application, such as a stream, from filling the shared folder.
+    """
+    with Folder(spark, _application_folder(spark)).staging() as folder:
+        token = _scope_folder.set(folder.uri)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(token)
 
 
 def materialize(df: DataFrame) -> DataFrame:

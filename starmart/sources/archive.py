@@ -3,7 +3,7 @@
 Spark cannot choose the names of the files it writes, so each extract becomes a folder whose name
 tells its table, its first line and its original name::
 
-    extract=crm_cust_info.1.source_crm~2Fcust_info.csv/part-*.txt
+    extract=crm_cust_info.1.source_crm~2Fcust_info_000001.csv/part-*.txt
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -34,9 +34,9 @@ def restore_extracts(
     )
 
 
-def restored_marker(table: str) -> str:
-    """A pattern that occurs in the paths of the table's restored extracts."""
-    return rf"/extract={table}\."
+def is_restored_for(folder_and_file: Column, table: str) -> Column:
+    """Whether the last two parts of a path name a restored extract of the table."""
+    return folder_and_file.startswith(f"extract={table}.")
 
 
 def restored_origin(path: Column) -> Column:

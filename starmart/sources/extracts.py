@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starmart import schemas
 from starmart.functions.text import without_final
 from starmart.scratch import materialize
-from starmart.sources.archive import restored_marker, restored_origin
+from starmart.sources.archive import is_restored_for, restored_origin
 
 # Where the source systems put each table's files. Case and any suffix before ".csv" are free.
 FILE_STEMS = {
@@ -22,18 +22,24 @@ MAX_WHOLE_FILE_BYTES = 32 * 2**20
 TEXT_OPTIONS = {"recursiveFileLookup": "true", "lineSep": "\n"}
 
 
+def _relative_name(path: Column) -> Column:
+    return F.substring_index(path, "/", -2)
+
+
 def _table_of(path: Column) -> Column:
     """The table that the file with this path feeds, null if none."""
+    name = F.lower(_relative_name(path))
     tables = [
-        F.when(path.rlike(rf"{restored_marker(table)}|(?i)/{stem}[^/]*\.csv$"), table)
+        F.when(is_restored_for(name, table) | name.startswith(stem) & name.endswith(".csv"), table)
         for table, stem in FILE_STEMS.items()
     ]
-    return F.coalesce(*tables).alias("source_table")
+    # At most one of these is not null. Unlike ``coalesce``, this computes the name only once.
+    return F.greatest(*tables).alias("source_table")
 
 
 def _origin(path: Column) -> Column:
     """The first line and the relative name of the file with this URL-encoded path."""
-    name = F.replace(F.substring_index(path, "/", -2), F.lit("+"), F.lit("%2B"))
+    name = F.replace(_relative_name(path), F.lit("+"), F.lit("%2B"))
     delivered = F.struct(
         F.lit(1).cast("bigint").alias("first_line"), F.url_decode(name).alias("file_name")
     )

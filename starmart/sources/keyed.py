@@ -26,22 +26,24 @@ class KeyedTable:
         self.compact_after = compact_after
         self._changes = Table(folder, self.schema | {"change_no": "int", "removed": "boolean"})
 
+    def exists(self) -> bool:
+        return self._changes.exists()
+
     def loads(self) -> list[str]:
         """The labels of the upserts since the last rewrite, that one included."""
         return self._changes.loads()
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """The current rows, or those of the keys in the one-column DataFrame ``keys``."""
-        rows = self._changes.read()
+        rows, load_count = self._changes.read(), len(self.loads())
         changed = rows.where("change_no > 0").select(self.key, "change_no")
         matches = same_key(self.key, "_key")
         is_outdated = F.col("change_no") < F.col("_newest")
-        if not self.loads():
-            return rows.select(*self.schema)
-        if keys is not None:
+        if keys is not None and load_count > 0:
+            # The wanted keys enter as change 0, so that one join both picks and updates.
             wanted = _newest_changes(changed.union(keys.select("*", F.lit(0)))).where("_oldest = 0")
             rows = rows.join(wanted, matches & ~is_outdated, "left_semi")
-        elif len(self.loads()) > 1:
+        elif load_count > 1:
             rows = rows.join(_newest_changes(changed), matches & is_outdated, "left_anti")
         return rows.where(~F.col("removed")).select(*self.schema)
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.predicates import is_among
-from starmart.operators.frames import empty_frame, union_all
+from starmart.operators.frames import conformed, empty_frame, union_all
 from starmart.schemas import Schema, ddl
 from starmart.scratch import observed
 from starmart.sources.folders import Folder
@@ -23,11 +23,22 @@ class PartitionedTable(VersionedTable):
 
     A version holds only the partitions that it rewrote, and an index of where the others are. So
     several partitions change together in one rename, and the rest are not touched.
+
+    With ``rebalance``, a shuffle gathers a small partition into one file and spreads a hot one over
+    many. A table with only a few partitions gets files of a fair size without it.
     """
 
-    def __init__(self, folder: Folder, schema: Schema, by: str, catalog_name: str | None = None):
+    def __init__(
+        self,
+        folder: Folder,
+        schema: Schema,
+        by: str,
+        catalog_name: str | None = None,
+        rebalance: bool = True,
+    ):
         super().__init__(folder, schema, catalog_name)
         self.by = by
+        self.rebalance = rebalance
 
     def partitions(self) -> dict[str, int]:
         """Each partition's folder name, with the version that holds it."""
@@ -47,12 +58,11 @@ class PartitionedTable(VersionedTable):
         return union_all(parts or [empty_frame(self.spark, self.schema)]).select(*self.schema)
 
     def write(self, df: DataFrame, files: Folder) -> int:
-        """Write rows for a later ``publish`` and return their number.
-
-        Rebalancing gathers a small partition into one file and spreads a hot one over many.
-        """
-        balanced = self._conform(df).hint("rebalance", self.by)
-        rows, observation = observed(balanced, rows=F.count("*"))
+        """Write rows for a later ``publish`` and return their number."""
+        rows = conformed(df, self.schema)
+        if self.rebalance:
+            rows = rows.hint("rebalance", self.by)
+        rows, observation = observed(rows, rows=F.count("*"))
         rows.write.partitionBy(self.by).parquet(files.uri)
         return observation.get["rows"]
 

@@ -15,9 +15,8 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from starmart.operators.frames import empty_frame
+from starmart.operators.frames import conformed, empty_frame
 from starmart.schemas import Schema, ddl
 from starmart.scratch import observed
 from starmart.sources.folders import Folder
@@ -64,11 +63,6 @@ class VersionedTable:
     def _next(self) -> Folder:
         return self._version(max(self._version_numbers(), default=0) + 1)
 
-    def _conform(self, df: DataFrame, notes: Schema | None = None) -> DataFrame:
-        """Pick the table's columns by name. A missing column or an unsafe cast is an error."""
-        schema = {**self.schema, **(notes or {})}
-        return df.select(*schema).to(StructType.fromDDL(ddl(schema)))
-
 
 class Table(VersionedTable):
     """A table that is replaced as a whole or appended to, one labelled load at a time.
@@ -94,7 +88,8 @@ class Table(VersionedTable):
 
     def write(self, df: DataFrame, files: Folder, notes: Schema | None = None) -> int:
         """Write rows for a later ``publish`` and return their number."""
-        rows, observation = observed(self._conform(df, notes), rows=F.count("*"))
+        schema = {**self.schema, **(notes or {})}
+        rows, observation = observed(conformed(df, schema), rows=F.count("*"))
         rows.write.parquet(files.uri)
         return observation.get["rows"]
 

@@ -6,38 +6,58 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starmart import schemas
 from starmart.incremental.products import RAW_VERSION, ProductHistory
-from starmart.plans.silver import latest_customer_records, tidy_customers
-from starmart.scratch import materialize
+from starmart.plans.silver import CUSTOMER_ATTRIBUTES, tidy_customers
 from starmart.sources.keyed import KeyedTable
-from starmart.streaming.runner import Inbox, for_each_batch
+from starmart.streaming.runner import Inbox, for_each_batch, stateful_session
 from starmart.warehouse.layers import Warehouse
 
 RAW_CUSTOMER = schemas.BRONZE[schemas.CUSTOMERS]
 
 
 def latest_customers(warehouse: Warehouse) -> KeyedTable:
-    """Each customer's valid record, tidy, with its ``raw`` form, which decides later ties."""
-    schema = RAW_CUSTOMER | {"raw": f"struct<{schemas.ddl(RAW_CUSTOMER)}>"}
-    return KeyedTable(warehouse.root / "silver" / "latest_customers", schema, "cst_id")
+    """Each customer's valid record, tidy."""
+    return KeyedTable(warehouse.root / "silver" / "latest_customers", RAW_CUSTOMER, key="cst_id")
 
 
 def track_customers(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:
-    """Upsert raw customer records. An older record never replaces a newer one."""
+    """Upsert raw customer records. An older record never replaces a newer one.
+
+    The stream's state holds each customer's valid raw record. So a batch costs only its own rows,
+    and the stored table is never searched.
+    """
     table = latest_customers(warehouse)
 
     def store(batch: DataFrame, label: str) -> None:
-        arrived = materialize(latest_customer_records(batch))
-        stored = table.read(arrived.select("cst_id")).select("raw.*")
-        winners = latest_customer_records(stored.unionByName(arrived))
-        table.upsert(tidy_customers(winners.withColumn("raw", F.struct(*RAW_CUSTOMER))), label)
-
-    records = inbox.rows(warehouse.spark, RAW_CUSTOMER)
-    return for_each_batch(warehouse, "latest_customers", inbox, records, store)
+        if label in table.loads():
+            # The state moves on only while a batch is read, so a repeated one is read too.
+            batch.write.format("noop").mode("append").save()
+        else:
+            table.upsert(batch, label)
+
+    created = F.col("cst_create_date")
+    # These structs sort as ``newest_record_first`` does: the least is the valid record.
+    ranked = F.struct(
+        created.isNull().alias("is_undated"),
+        (-F.unix_date(created)).alias("age"),
+        *CUSTOMER_ATTRIBUTES,
+        created,
+    )
+    winners = (
+        inbox.rows(stateful_session(warehouse.spark), RAW_CUSTOMER)
+        .where(F.col("cst_id").isNotNull())
+        .groupBy("cst_id")
+        .agg(F.min(ranked).alias("record"))
+        .select("cst_id", "record.*")
+        .transform(tidy_customers)
+    )
+    return for_each_batch(warehouse, "latest_customers", inbox, winners, store, "update")
 
 
 def track_product_versions(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:
     """Add raw product versions to the stored history, closing their predecessors."""
+
+    def store(batch: DataFrame, label: str) -> None:
+        ProductHistory(warehouse).add(batch, label)
+
     versions = inbox.rows(warehouse.spark, RAW_VERSION)
-    return for_each_batch(
-        warehouse, "product_history", inbox, versions, ProductHistory(warehouse).add
-    )
+    return for_each_batch(warehouse, "product_history", inbox, versions, store)

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart import schemas
+from starmart.datasets import open_silver
 from starmart.incremental.products import ProductHistory
 from starmart.plans.gold import build_dimensions
-from starmart.plans.snapshot import snapshot_silver
 from starmart.sources.snapshot import Snapshot
 from starmart.streaming import master_data, sales
 from starmart.streaming.bronze import watch_extracts
@@ -29,7 +29,7 @@ def stream_bronze_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link the feed's lines to the dimensions as they come; return the fact log."""
     warehouse = scratch_warehouse(spark)
-    stream = partial(sales.log_facts, warehouse, build_dimensions(snapshot_silver(spark, data_dir)))
+    stream = partial(sales.log_facts, warehouse, build_dimensions(open_silver(spark, data_dir)))
     replay_rows(Snapshot(spark, data_dir).sales_feed, stream)
     return sales.fact_log(warehouse)
 
@@ -60,7 +60,7 @@ def stream_latest_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshot, warehouse = Snapshot(spark, data_dir), scratch_warehouse(spark)
     records = snapshot.bronze.customers.unionByName(snapshot.next_customers)
     replay_rows(records, partial(master_data.track_customers, warehouse))
-    return master_data.latest_customers(warehouse).read().drop("raw")
+    return master_data.latest_customers(warehouse).read()
 
 
 def stream_product_versions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,9 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from starmart.schemas import Schema, ddl
+from starmart.scratch import scratch_scope
 from starmart.sources.folders import Folder
 from starmart.warehouse.layers import Warehouse
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class Inbox:
@@ -25,6 +34,7 @@ class Inbox:
     max_batch_bytes: int = 64 * 2**30
 
     def reader(self, spark: SparkSession) -> DataStreamReader:
+        """A reader for the folder's files, whatever their format and depth."""
         return spark.readStream.options(
             recursiveFileLookup=True, maxBytesPerTrigger=self.max_batch_bytes
         )
@@ -34,10 +44,25 @@ class Inbox:
         return self.reader(spark).schema(ddl(schema)).parquet(self.path)
 
     def start(self, writer: DataStreamWriter, checkpoint: Folder) -> StreamingQuery:
+        """Start the stream, or resume it from ``checkpoint``."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return writer.option("checkpointLocation", checkpoint.uri).trigger(**trigger).start()
 
 
+def stateful_session(spark: SparkSession, partitions: int | None = None) -> SparkSession:
+    """A session of its own for a stream that keeps state.
+
+    State of a few ``partitions`` stays on the heap. Otherwise it may outgrow memory, so it is kept
+    in RocksDB and spread like any shuffle of ``spark``. Both kinds are saved in the checkpoint.
+    """
+    session = spark.newSession()
+    session.conf.set(SHUFFLE_PARTITIONS, partitions or spark.conf.get(SHUFFLE_PARTITIONS))
+    if partitions is None:
+        for name, value in STATE_ON_DISK.items():
+            session.conf.set(name, value)
+    return session
+
+
 def checkpoint_folder(warehouse: Warehouse, name: str) -> Folder:
     """A stream's progress is kept with the tables that it fills, so that both move together."""
     return warehouse.root / "checkpoints" / name
@@ -60,6 +85,7 @@ def for_each_batch(
 
     def labelled(batch: DataFrame, batch_id: int) -> None:
         stream_id = json.loads(checkpoint.read_text("metadata"))["id"]
-        store(batch, f"{stream_id}-{batch_id:08d}")
+        with scratch_scope(warehouse.spark):
+            store(batch, f"{stream_id}-{batch_id:08d}")
 
     return inbox.start(rows.writeStream.outputMode(output_mode).foreachBatch(labelled), checkpoint)

@@ -16,7 +16,7 @@ from starmart.plans.silver import clean_sales
 from starmart.quality import checks
 from starmart.sources.keyed import KeyedTable
 from starmart.sources.tables import Table
-from starmart.streaming.runner import Inbox, checkpoint_folder, for_each_batch
+from starmart.streaming.runner import Inbox, checkpoint_folder, for_each_batch, stateful_session
 from starmart.warehouse.layers import Warehouse
 
 FACT_LOG = schemas.GOLD["fact_sales"] | schemas.DELIVERY
@@ -82,6 +82,7 @@ def _enter_in_ledger(warehouse: Warehouse, name: str, batch: DataFrame, label: s
 
 
 def current_orders(warehouse: Warehouse) -> KeyedTable:
+    """The table that ``track_orders`` keeps."""
     return KeyedTable(warehouse.root / "silver" / "current_orders", ORDERS, "order_number")
 
 
@@ -108,6 +109,7 @@ def track_orders(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:
 
 
 def daily_revenue(warehouse: Warehouse) -> Table:
+    """The table that ``track_daily_revenue`` keeps."""
     return Table(warehouse.root / "gold" / "daily_revenue", DAILY_REVENUE)
 
 
@@ -143,6 +145,7 @@ def track_daily_revenue(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:
 
 
 def quality_windows(warehouse: Warehouse) -> Table:
+    """The table that ``monitor_quality`` keeps."""
     return Table(warehouse.root / "gold" / "quality_windows", QUALITY_WINDOWS)
 
 
@@ -151,8 +154,7 @@ def monitor_quality(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:
 
     The state is four rows a day whatever the volume, so it needs no watermark and few partitions.
     """
-    session = warehouse.spark.newSession()
-    session.conf.set("spark.sql.shuffle.partitions", WINDOW_STATE_PARTITIONS)
+    session = stateful_session(warehouse.spark, WINDOW_STATE_PARTITIONS)
     defects = [F.count_if(rule()).alias(name) for name, rule in DEFECTS.items()]
     counts = (
         inbox.rows(session, schemas.SALES_FEED)

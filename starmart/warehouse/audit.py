@@ -56,6 +56,7 @@ class Run:
         self.folder = audit / self.id
 
     def entries(self) -> DataFrame:
+        """What this run has recorded so far."""
         return read_audit(self.folder)
 
     def finished(self, job: str) -> set[str]:
@@ -70,6 +71,7 @@ class Run:
         self.folder.write_text(f"_{job}.json", json.dumps(parameters))
 
     def recall(self, job: str) -> dict:
+        """The parameters that ``remember`` stored for the job."""
         return json.loads(self.folder.read_text(f"_{job}.json"))
 
     @contextmanager
@@ -85,9 +87,9 @@ class Run:
             entry["error"] = f"{type(error).__name__}: {error}"
             raise
         finally:
-            entry["seconds"] = time.monotonic() - start
+            entry["seconds"] = seconds = time.monotonic() - start
             self.folder.write_text(f"entry-{uuid4().hex}.json", json.dumps(entry))
-            log.info("%s %s: %s in %.1f s", job, table or "batch", entry["status"], entry["seconds"])
+            log.info("%s %s: %s in %.1f s", job, table or "batch", entry["status"], seconds)
 
     def steps(
         self, job: str, steps: Mapping[str, Callable[[], Counts]], workers: int | None = None

@@ -1,13 +1,16 @@
 """The star schema as stored tables for reporting tools, with the fact in folders by order year."""
 
+from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart import schemas
+from starmart.functions.dates import date_literal
 from starmart.layer import Layer
 from starmart.plans import gold
+from starmart.scratch import scratch_scope
 from starmart.sources.partitioned import PartitionedTable
 from starmart.sources.tables import Table
 from starmart.warehouse.audit import Counts, Run
@@ -30,10 +33,12 @@ def stored_fact(warehouse: Warehouse) -> PartitionedTable:
         schemas.GOLD["fact_sales"] | {"order_year": "int"},
         by="order_year",
         catalog_name=warehouse.catalog_name("gold", "stored_fact_sales"),
+        rebalance=False,
     )
 
 
 def stored_dimensions(warehouse: Warehouse) -> gold.Dimensions:
+    """Both dimensions as the latest export left them."""
     return gold.Dimensions(**{name: stored_dimension(warehouse, name).read() for name in BUILDERS})
 
 
@@ -59,7 +64,7 @@ def export_star(warehouse: Warehouse, silver: Layer | None = None, run: Run | No
         rows = _fact_by_year(source.sales, gold.Dimensions(**dimensions))
         return {"rows_written": fact.write(rows, stage / "fact_sales")}
 
-    with run.recording(JOB), fact.folder.staging() as stage:
+    with run.recording(JOB), scratch_scope(warehouse.spark), fact.folder.staging() as stage:
         source = silver or warehouse.read_silver()
         run.steps(JOB, {name: partial(write_dimension, name) for name in BUILDERS})
         run.steps(JOB, {"fact_sales": write_fact})
@@ -73,7 +78,15 @@ def reload_year(warehouse: Warehouse, year: int | None, silver: Layer | None = N
     """Rewrite the fact of one order year, or of undated sales, against the stored dimensions."""
     run = warehouse.run()
     with run.recording("reload_year", "fact_sales") as entry:
-        sales = (silver or warehouse.read_silver()).sales
+        sales = silver.sales if silver else warehouse.read_silver().sales.where(_is_in_year(year))
         rows = _fact_by_year(sales, stored_dimensions(warehouse))
         entry["rows_written"] = stored_fact(warehouse).replace(rows, only=[year])
     return run
+
+
+def _is_in_year(year: int | None) -> Column:
+    """The order year as a range of dates, by which a scan of stored sales skips other years."""
+    ordered = F.col("sls_order_dt")
+    if year is None:
+        return ordered.isNull()
+    return ordered.between(date_literal(date(year, 1, 1)), date_literal(date(year, 12, 31)))

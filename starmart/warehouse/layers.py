@@ -51,12 +51,21 @@ class Warehouse:
         }
 
     def catalog_name(self, layer: str, name: str) -> str | None:
+        """What SQL calls the layer's table or view; ``None`` without a catalog."""
         return None if self.catalog_prefix is None else f"{self.catalog_prefix}{layer}.{name}"
 
     def quarantine(self, name: str, schema: schemas.Schema) -> Table:
         """A table for rows that a job refused to pass on."""
         return Table(self.root / "quarantine" / name, schema)
 
+    def full_load_label(self, name: str) -> str:
+        """The label of the full load that the silver table goes back to."""
+        return min(self.silver[name].loads(), default="initial")
+
+    def working_folder(self, name: str) -> Folder:
+        """Where merges keep their copy of the silver table. After a full load they start anew."""
+        return self.root / "working" / name / self.full_load_label(name)
+
     def define_layers(self, reset: bool = False) -> None:
         """Create the three namespaces and the twelve typed tables where they are absent.
 

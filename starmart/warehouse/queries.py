@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from starmart import schemas
 from starmart.concurrency import concurrently
+from starmart.datasets import open_bronze, open_silver
 from starmart.functions.measures import total
 from starmart.operators.frames import tagged, union_all
 from starmart.operators.profiling import count_by
 from starmart.plans.silver import clean_customers, stamp_load_time
-from starmart.plans.snapshot import snapshot_bronze, snapshot_silver
 from starmart.scratch import scratch_folder
 from starmart.sources.archive import restore_extracts
 from starmart.sources.snapshot import AS_OF, LOADED_AT, NEXT_LOADED_AT, Snapshot
@@ -51,7 +51,7 @@ def define_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rehearse the setup on a filled bronze: each table's rows after a rerun and after a reset."""
     warehouse = scratch_warehouse(spark, in_catalog=True)
     warehouse.define_layers()
-    raw = snapshot_bronze(spark, data_dir)
+    raw = open_bronze(spark, data_dir)
     concurrently(spark, *[partial(warehouse.bronze[name].replace, raw[name]) for name in raw.names])
 
     def set_up(reset: bool) -> dict[tuple[str, str], DataFrame]:
@@ -107,7 +107,7 @@ def bronze_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh a silver layer that is already loaded; return the audit beside what is stored."""
-    warehouse, raw = scratch_warehouse(spark), snapshot_bronze(spark, data_dir)
+    warehouse, raw = scratch_warehouse(spark), open_bronze(spark, data_dir)
     silver.load_silver(warehouse, AS_OF, LOADED_AT, raw)
     refresh = silver.load_silver(warehouse, AS_OF, LOADED_AT, raw)
     stored_rows = F.col("row_count").alias("rows_written")
@@ -120,7 +120,7 @@ def load_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def strict_sales_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load silver sales in strict mode; return the lines that stop it, none if it succeeds."""
-    warehouse, raw = scratch_warehouse(spark), snapshot_bronze(spark, data_dir)
+    warehouse, raw = scratch_warehouse(spark), open_bronze(spark, data_dir)
     with suppress(silver.StrictLoadError):
         silver.load_silver(warehouse, AS_OF, LOADED_AT, raw, [schemas.SALES], strict=True)
     return silver.strict_rejects(warehouse).read()
@@ -128,7 +128,7 @@ def strict_sales_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _refreshed_silver_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     warehouse = scratch_warehouse(spark)
-    silver.load_silver(warehouse, AS_OF, LOADED_AT, snapshot_bronze(spark, data_dir), [name])
+    silver.load_silver(warehouse, AS_OF, LOADED_AT, open_bronze(spark, data_dir), [name])
     return warehouse.silver[name].read()
 
 
@@ -176,7 +176,7 @@ def publish_gold_views(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_fact_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the star and reload its last full year; return the stored fact's yearly totals."""
-    warehouse, cleaned = scratch_warehouse(spark), snapshot_silver(spark, data_dir)
+    warehouse, cleaned = scratch_warehouse(spark), open_silver(spark, data_dir)
     export.export_star(warehouse, cleaned)
     export.reload_year(warehouse, AS_OF.year - 1, cleaned)
     return (
@@ -195,7 +195,7 @@ def export_fact_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 def sample_customer_subset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy a repeatable tenth of the customers; return each one's copied records and lines."""
     copy = scratch_warehouse(spark)
-    copy_customer_sample(snapshot_bronze(spark, data_dir), copy)
+    copy_customer_sample(open_bronze(spark, data_dir), copy)
     records = count_by(copy.bronze[schemas.CUSTOMERS].read(), "cst_id")
     lines = count_by(copy.bronze[schemas.SALES].read(), "sls_cust_id")
     return (

@@ -2,7 +2,6 @@
 
 from datetime import date, datetime, time
 
-from starmart.sources.folders import Folder
 from starmart.warehouse import export
 from starmart.warehouse.audit import Run
 from starmart.warehouse.bronze import load_bronze
@@ -44,15 +43,3 @@ def attach(warehouse: Warehouse) -> Warehouse:
         for name in export.BUILDERS:
             export.stored_dimension(warehouse, name).create()
     return warehouse
-
-
-def superseded_folders(warehouse: Warehouse) -> list[Folder]:
-    """What earlier refreshes stored and no new reader uses. Nothing here deletes them."""
-    tables = [
-        *warehouse.bronze.values(),
-        *warehouse.rejected_lines.values(),
-        *warehouse.silver.values(),
-        *[export.stored_dimension(warehouse, name) for name in export.BUILDERS],
-        export.stored_fact(warehouse),
-    ]
-    return [folder for table in tables for folder in table.superseded()]

@@ -80,6 +80,14 @@ def resume_silver_load(
     return left
 
 
+def loaded_as_of(warehouse: Warehouse) -> date:
+    """The as-of date of the run that last loaded silver's sales in full."""
+    run = warehouse.run(warehouse.full_load_label(schemas.SALES))
+    if not run.folder.exists():
+        raise ValueError(f"no silver load has filled the sales in {warehouse.root.uri}")
+    return date.fromisoformat(run.recall(JOB)["as_of"])
+
+
 def strict_rejects(warehouse: Warehouse) -> Table:
     """The order lines that stopped the latest strict load, with their ``errors``."""
     return warehouse.quarantine("unconvertible_sales", UNCONVERTIBLE_SALES)

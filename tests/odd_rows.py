@@ -25,7 +25,8 @@ NUMBERS = ["", "  ", "k1", "K1 ", " K1", "NASK2", *[f"K{n}" for n in range(1, 40
 FIRST_NAMES = [None, "", "  ", "Ana", " Ana ", "ANA", "Anna", "Ana\t", "Añа", "An𠮷", "An～"]
 LAST_NAMES = [None, "Lo", "Lo", "Lo ", "Lo ", "Li", "L" * 50]
 DAYS = [None, date(2020, 1, 1), date(2020, 1, 2), date(2022, 2, 28), date(2024, 2, 29)]
-CUSTOMER = [IDS, NUMBERS, FIRST_NAMES, LAST_NAMES, [None, "S", " m", "Single"], [None, "F", "m "], DAYS]
+STATUSES, GENDERS = [None, "S", " m", "Single"], [None, "F", "m "]
+CUSTOMER = [IDS, NUMBERS, FIRST_NAMES, LAST_NAMES, STATUSES, GENDERS, DAYS]
 
 PRODUCT_NUMBERS = ["", "p-1", "P-1 ", " P-1", "P-𠮷", "P-～", *[f"P-{n}" for n in range(1, 8)]]
 PRODUCT_KEYS = ["AB", *[f"{c}-{n}" for c in ("AB-CD", "ab-cd", "EF-GH") for n in PRODUCT_NUMBERS]]

@@ -1,8 +1,12 @@
 import pytest
+from pyspark.errors import AnalysisException
 
+from starmart import schemas
 from starmart.catalog import QUERIES
 from starmart.cli import main
+from starmart.warehouse.layers import Warehouse
 from tests.extract_files import write_files
+from tests.support import bag, run_plain_sql
 
 
 @pytest.fixture
@@ -18,7 +22,7 @@ def test_from_extracts_to_answers(run, tmp_path):
     root, source = tmp_path / "warehouse", write_files(tmp_path / "source")
     assert "fact_sales" in run("refresh", root, source, "--as-of", "2025-01-01")
     assert "|27 " in run("sql", root, "SELECT sum(sales_amount) FROM cli_gold.fact_sales")
-    shown = run("show", root, "cli_silver.crm_cust_info", "--key", "cst_key", "k1 ")
+    shown = run("show", root, "silver.crm_cust_info", "--key", "cst_key", "k1 ")
     assert "Ana" in shown and "Bo" not in shown
     assert "check_sales_products" in run("check", root, status=1)
     run("export-gold", root, "--year", 2024)
@@ -26,6 +30,52 @@ def test_from_extracts_to_answers(run, tmp_path):
     assert "reload_year" in run("audit", root)
 
 
+def test_from_later_deliveries_to_answers(spark, run, odd, odd_dir, tmp_path):
+    root = tmp_path / "warehouse"
+    warehouse = Warehouse(spark, str(root), catalog_prefix=None)
+    for name, table in warehouse.bronze.items():
+        table.replace(odd.bronze[name])
+    run("load-silver", root, "--as-of", "2025-01-01")
+
+    def assert_as_stated(name, *command, without=()):
+        output = tmp_path / name
+        run(*command, "--output", output)
+        rows = spark.read.parquet(str(output)).drop(*without)
+        assert bag(rows) == bag(run_plain_sql(f"FROM {{{name}}}", odd_dir).select(rows.columns))
+
+    assert_as_stated("rfm_scores", "query", "rfm_scores", root)
+    assert "gate_sales" in run("gate", root)
+    assert_as_stated("quarantine_bad_sales", "show", root, "quarantine.bad_sales")
+
+    run("hold-placeholders", root)
+    assert "updated" in run("merge-customers", root, f"{odd_dir}/crm_cust_next.parquet")
+    assert_as_stated("late_arriving_customers", "show", root, "gold.customer_placeholders")
+    assert run("issue-keys", root) != run("issue-keys", root) == "0 keys issued\n"
+
+    feed = f"{odd_dir}/crm_sales_feed.parquet"
+    assert run("append-deliveries", root, feed) == f"{odd.sales_feed.count()} lines appended\n"
+    run("merge-orders", root, feed, "--aggregate")
+    run("merge-products", root, f"{odd_dir}/crm_prd_changes.parquet")
+    run("publish-merges", root)
+    assert "gold.monthly_sales" in run("tables", root)
+    assert_as_stated("refresh_monthly_sales", "show", root, "gold.monthly_sales")
+    published = {"merge_sales_orders": schemas.SALES, "merge_product_versions": schemas.PRODUCTS}
+    for name, table in published.items():
+        assert_as_stated(name, "show", root, f"silver.{table}", without=[schemas.LOAD_TIME])
+
+
+def test_an_input_with_other_columns_is_refused(run, odd_dir, tmp_path):
+    with pytest.raises(AnalysisException, match="delivered_at"):
+        run("merge-orders", tmp_path, f"{odd_dir}/crm_sales_details.parquet")
+
+
+def test_a_stream_takes_in_what_has_landed(run, tmp_path):
+    root, source = tmp_path / "warehouse", write_files(tmp_path / "source")
+    for _ in range(2):
+        run("stream", "extracts", root, source)
+    assert "|2 " in run("sql", root, "SELECT count(*) FROM cli_bronze.crm_cust_info")
+
+
 def test_a_named_query_is_written_to_a_new_folder(spark, run, odd_dir, tmp_path):
     assert all(name in run("list") for name in ("fact_sales", "list_countries"))
     run("query", "list_countries", odd_dir, "--output", tmp_path / "out")

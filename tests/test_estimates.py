@@ -24,7 +24,8 @@ def test_distinct_counts_are_within_five_percent(spark, data_dir):
         for period in (("month", month), ("year", month.replace(month=1)), ("all", None)):
             periods[period].append(members)
     estimates = queries.approx_distinct_buyers(spark, data_dir).collect()
-    assert bag([row[:3] for row in estimates]) == bag([(*p, len(held)) for p, held in periods.items()])
+    line_counts = [(*period, len(held)) for period, held in periods.items()]
+    assert bag([row[:3] for row in estimates]) == bag(line_counts)
     for row in estimates:
         for estimate, values in zip(row[3:], zip(*periods[row[:2]])):
             exact = len(set(values) - {None})

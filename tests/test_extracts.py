@@ -9,7 +9,9 @@ from tests.support import bag, frame
 
 
 @pytest.mark.parametrize("max_whole_bytes", [100, 2**20], ids=["in_blocks", "whole"])
-def test_lines_keep_their_numbers_however_a_file_is_read(spark, configure, tmp_path, max_whole_bytes):
+def test_lines_keep_their_numbers_however_a_file_is_read(
+    spark, configure, tmp_path, max_whole_bytes
+):
     configure({"spark.sql.files.maxPartitionBytes": 700})
     files = {
         "source_erp/loc_a101 a+b%.csv": [f"K{n},é\rx\r" if n % 7 else "" for n in range(1, 501)],
@@ -44,4 +46,5 @@ def test_a_bad_line_names_its_leftmost_bad_field(spark):
     }
     rows = [("file", number, "table", text) for number, text in enumerate(["header", *expected], 1)]
     typed = conform(frame(spark, schemas.EXTRACT_LINES, rows), schemas.BRONZE[schemas.DEMOGRAPHICS])
-    assert typed.orderBy("line_no").select("reason", "column_name").collect() == [*expected.values()]
+    verdicts = typed.orderBy("line_no").select("reason", "column_name")
+    assert verdicts.collect() == [*expected.values()]

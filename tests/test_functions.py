@@ -45,12 +45,14 @@ def test_codes_are_read_without_regard_to_case_and_spaces(applied):
 
 
 def test_unknown_countries_pass_untrimmed(applied):
-    expected = {" usa ": "United States", "de": "Germany", " ": "n/a", None: "n/a", " Peru": " Peru"}
+    expected = {" usa ": "United States", "de": "Germany", " Peru": " Peru"}
+    expected |= {" ": "n/a", None: "n/a"}
     assert applied(standardize(F.col("value"), silver.COUNTRIES), expected) == expected
 
 
 def test_a_prefix_is_stripped_once_and_only_from_the_very_start(applied):
-    expected = {"nas K1 ": "K1", "NASNASK": "NASK", " NASK": " NASK", "K ": "K ", "NAS": "", None: None}
+    expected = {"nas K1 ": "K1", "NASNASK": "NASK", "NAS": ""}
+    expected |= {unchanged: unchanged for unchanged in (" NASK", "K ", None)}
     assert applied(strip_prefix(F.col("value"), "NAS"), expected) == expected
 
 

@@ -39,14 +39,17 @@ def people(spark):
         add(customer_id, "Test", "Customer", FILLER)
     add(None, "Noor", "Haddad", None, key="TMP1")
     locations = [("K-1", "DE"), ("K-2", " "), ("Z-9", "US")]
-    bronze = bronze_of(spark, crm_cust_info=customers, erp_cust_az12=demographics, erp_loc_a101=locations)
+    bronze = bronze_of(
+        spark, crm_cust_info=customers, erp_cust_az12=demographics, erp_loc_a101=locations
+    )
     return golden.resolve_people(bronze, AS_OF)
 
 
 def test_exactly_the_planted_duplicates_are_merged(people):
     merged = people.where("party != master_id").select("party", "master_id").collect()
     planted = [(1, 2), *[(customer_id, customer_id + 5000) for customer_id in range(120, 1100, 40)]]
-    assert set(map(frozenset, merged)) == {frozenset(f"id:{one}" for one in pair) for pair in planted}
+    expected = {frozenset(f"id:{one}" for one in pair) for pair in planted}
+    assert set(map(frozenset, merged)) == expected
 
 
 def test_the_master_record_keeps_the_common_spelling_and_what_either_record_knows(people):

@@ -9,12 +9,16 @@ from starmart import schemas
 from starmart.functions.dates import timestamp_literal
 from starmart.incremental import customers, deliveries, orders
 from starmart.incremental.products import RAW_VERSION, ProductHistory
+from starmart.incremental.publishing import publish_merges
+from starmart.inventory import superseded_folders
 from starmart.plans.silver import clean_sales
 from starmart.sources.partitioned import PartitionedTable
 from starmart.sources.snapshot import AS_OF, LOADED_AT, NEXT_LOADED_AT
+from starmart.warehouse.refresh import full_refresh
 from starmart.warehouse.silver import load_silver
+from tests.extract_files import write_files
 from tests.odd_rows import DELIVERIES
-from tests.support import FAILURE, bag, failing, frame, run_plain_sql
+from tests.support import FAILURE, bag, bronze_of, failing, frame, run_plain_sql
 
 
 def store_sales_with_aggregate(warehouse, raw_sales):
@@ -47,7 +51,9 @@ def test_deliveries_merge_to_the_same_rows_in_any_order(warehouse, odd, odd_dir)
     assert bag(orders.unnumbered_lines(warehouse).read()) == bag(unnumbered)
 
 
-def test_a_redated_order_leaves_its_month_even_if_the_first_merge_fails(spark, warehouse, monkeypatch):
+def test_a_redated_order_leaves_its_month_even_if_the_first_merge_fails(
+    spark, warehouse, monkeypatch
+):
     def line(order, day):
         return {"sls_ord_num": order, "sls_order_dt": day, "delivered_at": NEXT_LOADED_AT}
 
@@ -93,17 +99,21 @@ def test_a_resolved_placeholder_stays_resolved(spark, warehouse):
     def extract(*records):
         return frame(spark, schemas.BRONZE[schemas.CUSTOMERS], list(records))
 
-    sales = frame(spark, schemas.BRONZE[schemas.SALES], [{"sls_cust_id": 1}, {"sls_cust_id": 2}, {}])
+    sales = bronze_of(spark, crm_sales_details=[{"sls_cust_id": 1}, {"sls_cust_id": 2}, {}]).sales
     assert customers.hold_placeholders(warehouse, clean_sales(sales), extract({})) == 2
     for later in (extract({"cst_id": 1, "cst_firstname": " Ana"}), extract()):
         customers.resolve_placeholders(warehouse, later)
-    stored = customers.placeholders(warehouse).read().select("customer_id", "resolved", "first_name")
+    shown = ["customer_id", "resolved", "first_name"]
+    stored = customers.placeholders(warehouse).read().select(*shown)
     assert bag(stored) == bag([(1, True, "Ana"), (2, False, None)])
 
 
 def test_a_version_corrected_to_another_key_leaves_its_product(spark, warehouse):
     def versions(*rows):
-        records = [{"prd_id": i, "prd_key": k, "prd_start_dt": datetime(y, 1, 1)} for i, k, y in rows]
+        records = [
+            {"prd_id": version, "prd_key": key, "prd_start_dt": datetime(year, 1, 1)}
+            for version, key, year in rows
+        ]
         return frame(spark, RAW_VERSION, records)
 
     history = ProductHistory(warehouse)
@@ -113,3 +123,26 @@ def test_a_version_corrected_to_another_key_leaves_its_product(spark, warehouse)
         stored = history.read().select("prd_id", "prd_key", "prd_end_dt")
         assert bag(stored) == bag([(1, "X", date(2022, 12, 31)), (2, "X", None)])
         assert history.unidentified.read().count() == 1
+
+
+def test_merges_reach_the_gold_views_and_start_anew_after_a_full_load(spark, cataloged, tmp_path):
+    def resend(order, quantity):
+        line = {"sls_ord_num": order, "sls_prd_key": "P7", "sls_quantity": quantity}
+        feed = frame(spark, schemas.SALES_FEED, [line | {"delivered_at": NEXT_LOADED_AT}])
+        orders.merge_orders(cataloged, feed)
+        publish_merges(cataloged, NEXT_LOADED_AT)
+        fact = spark.table(cataloged.catalog_name("gold", "fact_sales"))
+        return bag(fact.select("order_number", "product_number", "quantity"))
+
+    source = write_files(tmp_path / "source")
+    full_refresh(cataloged, source, AS_OF)
+    first_copy = cataloged.working_folder(schemas.SALES)
+    new_product = frame(spark, RAW_VERSION, [{"prd_id": 9, "prd_key": "AB-CD-P7"}])
+    ProductHistory(cataloged).merge(new_product)
+    assert resend("SO2", 5) == bag([("SO1", "P1", 2), ("SO2", "P7", 5)])
+    assert resend("SO3", 6) == bag([("SO1", "P1", 2), ("SO2", "P7", 5), ("SO3", "P7", 6)])
+    assert cataloged.working_folder(schemas.SALES).uri == first_copy.uri
+
+    full_refresh(cataloged, source, AS_OF)
+    assert resend("SO1", 7) == bag([("SO1", None, 7), ("SO2", None, 1)])
+    assert first_copy.uri in [folder.uri for folder in superseded_folders(cataloged)]

@@ -10,19 +10,20 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart import schemas
+from starmart.datasets import open_silver
 from starmart.functions.dates import timestamp_literal
 from starmart.models import queries
 from starmart.models.anomalies import score_deliveries
 from starmart.models.categories import classify_products
 from starmart.models.demand import forecast_demand
-from starmart.models.queries import FORECAST_FROM, HELD_OUT_FROM, HELD_OUT_THROUGH
 from starmart.models.recommendations import recommend_products
 from starmart.models.repeat_purchase import predict_repeat_purchase
 from starmart.models.segments import MEASURES, segment_customers
-from starmart.plans.snapshot import snapshot_silver
 from starmart.sources.snapshot import AS_OF, Snapshot
 from tests.support import bag, frame, run_plain_sql
 
+HELD_OUT_FROM, HELD_OUT_THROUGH = date(2024, 7, 1), date(2024, 12, 31)
+FORECAST_FROM = date(2024, 9, 30)
 WEEKLY = {"category": "string", "week": "int", "units": "bigint"}
 
 
@@ -74,7 +75,7 @@ def test_every_earlier_buyer_gets_a_probability_and_their_true_outcome(spark, od
     ids=["recommendations", "repeat_purchase"],
 )
 def test_later_lines_change_nothing_that_is_learned(spark, sample_dir, learn):
-    sales = snapshot_silver(spark, sample_dir).sales
+    sales = open_silver(spark, sample_dir).sales
     earlier = sales.where(sales.sls_order_dt < HELD_OUT_FROM)
     assert bag(learn(sales).drop("bought_again")) == bag(learn(earlier).drop("bought_again"))
 
@@ -107,13 +108,14 @@ def test_the_forecast_beats_the_yearly_mean(spark, sample_dir):
         WHERE order_date BETWEEN '2023-10-02' AND '2024-09-29' AND quantity > 0 GROUP BY 1"""
     weeks = queries.forecast_category_demand(spark, sample_dir).toPandas()
     plain = weeks.category.map(dict(bag(run_plain_sql(means, sample_dir)).keys()))
-    errors = [(guess - weeks.actual_quantity).abs().sum() for guess in (weeks.forecast_quantity, plain)]
-    assert errors[0] < 0.9 * errors[1]
+    sold = weeks.actual_quantity
+    assert (weeks.forecast_quantity - sold).abs().sum() < 0.9 * (plain - sold).abs().sum()
 
 
 def test_actual_demand_counts_multiplied_rows(spark, sample_dir):
     sold = """
-        SELECT lower(rtrim(category, ' ')), date_trunc('week', order_date)::DATE, sum(quantity)::BIGINT
+        SELECT lower(rtrim(category, ' ')), date_trunc('week', order_date)::DATE,
+            sum(quantity)::BIGINT
         FROM {flat_sales} WHERE order_date BETWEEN '2024-09-30' AND '2024-12-29' AND quantity > 0
             AND category IS NOT NULL GROUP BY 1, 2"""
     weeks = queries.forecast_category_demand(spark, sample_dir).drop("forecast_quantity")
@@ -147,7 +149,8 @@ def test_held_out_labels_and_the_spelling_of_names_are_ignored(spark):
 
     products = frame(spark, schemas.GOLD["dim_products"], [product(key) for key in range(1, 41)])
     predicted = classify_products(products).select("product_key", "predicted_category")
-    assert bag(predicted) == bag([(key, "shelter" if key % 2 else "kitchen") for key in range(1, 41)])
+    expected = [(key, "shelter" if key % 2 else "kitchen") for key in range(1, 41)]
+    assert bag(predicted) == bag(expected)
 
 
 def test_spoilt_deliveries_are_flagged_and_ordinary_ones_are_not(spark, sample_dir):

@@ -112,7 +112,8 @@ def test_the_cube_equals_the_built_in_one(spark, chance, names):
     ],
 )
 def test_orphans_and_unknown_keys(spark, parents, null_aware, expected):
-    child, parent = (frame(spark, {"key": "int"}, list(zip(keys))) for keys in ([1, 2, 2, None], parents))
+    child = frame(spark, {"key": "int"}, [(1,), (2,), (2,), (None,)])
+    parent = frame(spark, {"key": "int"}, list(zip(parents)))
     found = orphans(child, F.col("key"), parent, F.col("key"), null_aware)
     assert bag(found) == bag(list(zip(expected)))
 
@@ -151,11 +152,11 @@ def test_components_of_a_long_chain_a_hub_and_a_cycle(spark, chance):
     nodes = chance.sample(range(-300, 300), 600)
     chain, hub, cycle, alone = nodes[:300], nodes[300:590], nodes[590:598], nodes[598:]
     edges = [*pairwise(chain), *[(hub[0], node) for node in hub], *pairwise(cycle + cycle)]
-    clustered = with_clusters(
-        frame(spark, {"id": "int"}, list(zip(nodes))), "id", frame(spark, {"x": "int", "y": "int"}, edges)
-    )
+    links = frame(spark, {"x": "int", "y": "int"}, edges)
+    clustered = with_clusters(frame(spark, {"id": "int"}, list(zip(nodes))), "id", links)
     groups = [chain, hub, cycle, *zip(alone)]
-    assert bag(clustered) == bag([(node, min(group), len(group)) for group in groups for node in group])
+    expected = [(node, min(group), len(group)) for group in groups for node in group]
+    assert bag(clustered) == bag(expected)
 
 
 def test_near_texts_are_exactly_those_one_edit_apart(spark, chance):
@@ -165,7 +166,10 @@ def test_near_texts_are_exactly_those_one_edit_apart(spark, chance):
             return sum(x != y for x, y in zip(a, b)) == 1
         return any(b[:at] + b[at + 1 :] == a for at in range(len(b)))
 
-    rows = [(chance.randrange(2), "".join(chance.choices("aé𠮷 ", k=chance.randrange(7)))) for _ in range(400)]
+    rows = [
+        (chance.randrange(2), "".join(chance.choices("aé𠮷 ", k=chance.randrange(7))))
+        for _ in range(400)
+    ]
     expected = [
         (group, a, b)
         for (group, a), (other, b) in combinations(sorted(set(rows)), 2)
@@ -175,10 +179,19 @@ def test_near_texts_are_exactly_those_one_edit_apart(spark, chance):
     assert bag(found) == bag(expected)
 
 
-@pytest.mark.parametrize("max_ordinary_rows", [0, 8, 25, 1000], ids=["all", "some", "one", "no_bulk"])
-def test_frequent_sets_count_every_basket_in_full(spark, chance, max_ordinary_rows):
+@pytest.mark.parametrize(
+    "max_ordinary_rows, max_pruning_items",
+    [(0, 100), (8, 100), (8, 0), (25, 100), (1000, 100)],
+    ids=["all_bulk", "some_bulk", "unpruned_pairs", "one_bulk", "no_bulk"],
+)
+def test_frequent_sets_count_every_basket_in_full(
+    spark, monkeypatch, chance, max_ordinary_rows, max_pruning_items
+):
+    monkeypatch.setattr("starmart.operators.itemsets.MAX_PRUNING_ITEMS", max_pruning_items)
     sizes = [60, 14, 13, 12, 12, 11, *[chance.randint(1, 5) for _ in range(40)]]
-    rows = [(basket, chance.randrange(16)) for basket, size in enumerate(sizes) for _ in range(size)]
+    rows = [
+        (basket, chance.randrange(16)) for basket, size in enumerate(sizes) for _ in range(size)
+    ]
     contents = defaultdict(set)
     for basket, item in rows:
         contents[basket].add(item)
@@ -186,6 +199,8 @@ def test_frequent_sets_count_every_basket_in_full(spark, chance, max_ordinary_ro
     baskets = Baskets(frame(spark, {"basket": "int", "item": "int"}, rows), max_ordinary_rows)
     assert baskets.count == len(sizes)
     for size, level in enumerate(baskets.frequent_sets(min_support=3, max_size=4), 1):
-        counts = Counter(s for items in contents.values() for s in combinations(sorted(items), size))
+        counts = Counter(
+            subset for items in contents.values() for subset in combinations(sorted(items), size)
+        )
         expected = [(*items, count) for items, count in counts.items() if count >= 3]
         assert expected and bag(level) == bag(expected)

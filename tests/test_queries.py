@@ -13,7 +13,9 @@ STATED = [name for name in QUERIES if has_plain_sql(name)]
 UNSTATED = [name for name in QUERIES if name not in STATED]
 
 UNSCALABLE = re.compile("CartesianProduct|NestedLoopJoin|EvalPython")
-GLOBAL_WINDOW = re.compile(r"windowspecdefinition\(((?!span#)[^,]* (ASC|DESC) |specifiedwindowframe)")
+GLOBAL_WINDOW = re.compile(
+    r"windowspecdefinition\(((?!span#)[^,]* (ASC|DESC) |specifiedwindowframe)"
+)
 
 
 @pytest.fixture
@@ -71,5 +73,5 @@ def test_estimates_and_models_cope_with_odd_and_empty_tables(
 
 
 def test_a_global_window_would_be_noticed(spark):
-    assert GLOBAL_WINDOW.search(plan_of(spark.sql("SELECT rank() OVER (ORDER BY id) FROM range(3)")))
-    assert GLOBAL_WINDOW.search(plan_of(spark.sql("SELECT sum(id) OVER () FROM range(3)")))
+    for function in ("rank() OVER (ORDER BY id)", "sum(id) OVER ()"):
+        assert GLOBAL_WINDOW.search(plan_of(spark.range(3).selectExpr(function)))

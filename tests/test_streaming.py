@@ -8,8 +8,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from starmart.catalog import QUERIES
+from starmart.datasets import open_silver
 from starmart.plans.gold import build_dimensions
-from starmart.plans.snapshot import snapshot_silver
 from starmart.sources.tables import Table
 from starmart.streaming import replay, sales
 from starmart.streaming.bronze import watch_extracts
@@ -56,7 +56,7 @@ def test_a_repeated_batch_loses_and_doubles_nothing(spark, odd_dir, monkeypatch,
 
 
 def test_the_fact_log_ignores_a_batch_that_it_already_holds(spark, warehouse, odd, odd_dir):
-    dimensions = build_dimensions(snapshot_silver(spark, odd_dir))
+    dimensions = build_dimensions(open_silver(spark, odd_dir))
     commits = Path(urlparse(checkpoint_folder(warehouse, "fact_log").uri).path) / "commits"
 
     def after_a_lost_commit(inbox):

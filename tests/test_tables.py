@@ -4,7 +4,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import AnalysisException
 
-from starmart.scratch import materialize, shared_root
+from starmart.scratch import materialize, materialize_all, scratch_scope, shared_root
 from starmart.sources.folders import Folder
 from starmart.sources.keyed import KeyedTable
 from starmart.sources.partitioned import PartitionedTable
@@ -96,3 +96,15 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_root(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_scratch_scope_removes_its_own_tables_and_no_others(spark, rows):
+    def stored(df):
+        return Folder(spark, df.inputFiles()[0]).exists()
+
+    before = materialize(rows((1, "a")))
+    with scratch_scope(spark):
+        within = materialize_all(rows((2, "b")), rows((3, "c")))
+        assert all(map(stored, within))
+    assert not any(map(stored, within))
+    assert stored(before) and stored(materialize(rows((4, "d"))))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from starmart import schemas
 from starmart.layer import Layer
 from starmart.plans import gold
-from starmart.plans.silver import clean_layer
+from starmart.plans.silver import CleanedLayer
 from starmart.quality import gate, suites
 from starmart.sources.snapshot import AS_OF, LOADED_AT, NEXT_LOADED_AT, Snapshot
 from starmart.sources.tables import Table
@@ -24,12 +24,16 @@ FACT = [
 ]
 
 
+def with_failing_sales(layer):
+    return Layer(lambda name: failing(layer.sales) if name == schemas.SALES else layer[name])
+
+
 def outcomes(run, job):
     entries = run.entries().where(f"job = '{job}'").collect()
     return {entry.table_name: entry.status for entry in entries}
 
 
-def test_a_full_refresh_is_repeatable_audited_and_found_by_another_catalog(spark, cataloged, tmp_path):
+def test_a_full_refresh_is_repeatable_audited_and_can_be_reopened(spark, cataloged, tmp_path):
     source = write_files(tmp_path / "source")
     for _ in range(2):
         run = full_refresh(cataloged, source, AS_OF)
@@ -55,33 +59,39 @@ def test_a_failed_step_stops_the_refresh_and_keeps_the_old_rows(warehouse, tmp_p
 
 
 @pytest.mark.parametrize("max_errors, orders, refused", [(1, ["SO2"], 1), (2, ["SO1", "SO2"], 0)])
-def test_a_file_over_the_error_limit_is_refused_whole(warehouse, tmp_path, max_errors, orders, refused):
-    run = bronze.load_bronze(warehouse, write_files(tmp_path / "source"), max_errors, [schemas.SALES])
-    assert bag(warehouse.bronze[schemas.SALES].read().select("sls_ord_num")) == bag(list(zip(orders)))
+def test_a_file_over_the_error_limit_is_refused_whole(
+    warehouse, tmp_path, max_errors, orders, refused
+):
+    source = write_files(tmp_path / "source")
+    run = bronze.load_bronze(warehouse, source, max_errors, [schemas.SALES])
+    assert bag(warehouse.read_bronze().sales.select("sls_ord_num")) == bag(list(zip(orders)))
     entry = run.entries().dropna(subset=["table_name"]).first()
     assert (entry.rows_read, entry.rows_written, entry.files_refused) == (4, len(orders), refused)
 
 
 def test_a_stopped_silver_load_resumes_with_what_is_left(spark, warehouse, odd):
     silver.load_silver(warehouse, AS_OF, LOADED_AT, odd.bronze)
-    faulty = Layer(lambda name: failing(odd.bronze.sales) if name == schemas.SALES else odd.bronze[name])
+    faulty = with_failing_sales(odd.bronze)
     run = warehouse.run()
     with pytest.raises(Exception, match=FAILURE):
         silver.load_silver(warehouse, AS_OF, NEXT_LOADED_AT, faulty, workers=1, run=run)
     done, left = Layer.names[:2], Layer.names[2:]
-    assert outcomes(run, silver.JOB) == dict.fromkeys(done, "ok") | {schemas.SALES: "failed", None: "failed"}
+    failed = {schemas.SALES: "failed", None: "failed"}
+    assert outcomes(run, silver.JOB) == dict.fromkeys(done, "ok") | failed
     stopped = silver.silver_state(warehouse).collect()
     assert [table.load_time for table in stopped] == [NEXT_LOADED_AT] * 2 + [LOADED_AT] * 4
 
     restarted = Warehouse(spark, warehouse.root.uri, catalog_prefix=None)
     assert silver.resume_silver_load(restarted, run.id, odd.bronze) == list(left)
     assert silver.resume_silver_load(restarted, run.id, odd.bronze) == []
-    assert bag(silver.silver_state(restarted)) == bag([(*table[:-1], NEXT_LOADED_AT) for table in stopped])
+    reloaded = [(*table[:-1], NEXT_LOADED_AT) for table in stopped]
+    assert bag(silver.silver_state(restarted)) == bag(reloaded)
 
 
 def test_a_strict_load_replaces_the_sales_only_if_every_line_converts(spark, warehouse):
     def load(order_date, run):
-        raw = bronze_of(spark, crm_sales_details=[{"sls_order_dt": order_date}, {"sls_order_dt": 0}])
+        lines = [{"sls_order_dt": order_date}, {"sls_order_dt": 0}]
+        raw = bronze_of(spark, crm_sales_details=lines)
         silver.load_silver(warehouse, AS_OF, LOADED_AT, raw, [schemas.SALES], strict=True, run=run)
 
     load(20240229, warehouse.run())
@@ -91,7 +101,8 @@ def test_a_strict_load_replaces_the_sales_only_if_every_line_converts(spark, war
     stored = warehouse.silver[schemas.SALES].read().select("sls_order_dt")
     assert bag(stored) == bag([(date(2024, 2, 29),), (None,)])
     assert outcomes(stopped, silver.JOB)[schemas.SALES] == "failed"
-    assert bag(silver.strict_rejects(warehouse).read().select("errors")) == bag([("impossible_date",)])
+    rejects = silver.strict_rejects(warehouse).read()
+    assert bag(rejects.select("errors")) == bag([("impossible_date",)])
 
 
 def test_the_load_time_depends_on_no_time_zone(spark, configure, warehouse):
@@ -116,15 +127,14 @@ def test_the_views_give_the_rows_and_keys_of_the_star(request, spark, cataloged,
 
 
 def test_a_failed_export_publishes_no_part_of_the_star(warehouse, odd):
-    cleaned = clean_layer(odd.bronze, AS_OF)
-    faulty = Layer(lambda name: failing(cleaned.sales) if name == schemas.SALES else cleaned[name])
+    faulty = with_failing_sales(CleanedLayer(odd.bronze, AS_OF))
     with pytest.raises(Exception, match=FAILURE):
         export.export_star(warehouse, faulty)
     assert all(dimension.isEmpty() for dimension in export.stored_dimensions(warehouse))
 
 
 def test_reloading_a_year_leaves_the_other_folders_alone(warehouse, odd):
-    cleaned, fact = clean_layer(odd.bronze, AS_OF), export.stored_fact(warehouse)
+    cleaned, fact = CleanedLayer(odd.bronze, AS_OF), export.stored_fact(warehouse)
     export.export_star(warehouse, cleaned)
     before = fact.read()
     export.reload_year(warehouse, 2023, cleaned)
@@ -134,7 +144,7 @@ def test_reloading_a_year_leaves_the_other_folders_alone(warehouse, odd):
 
 
 def test_sound_and_quarantined_lines_are_exactly_the_input(warehouse, odd):
-    cleaned = clean_layer(odd.bronze, AS_OF)
+    cleaned = CleanedLayer(odd.bronze, AS_OF)
     gate.gate_sales(warehouse, cleaned)
     sound = bag(gate.sound_sales(warehouse).read())
     quarantined = bag(gate.quarantined_sales(warehouse).read().drop("reasons"))
@@ -145,12 +155,12 @@ def test_the_gate_publishes_nothing_if_lines_went_missing(warehouse, odd, monkey
     judge = gate.judge_sales
     monkeypatch.setattr(gate, "judge_sales", lambda layer: judge(layer).distinct())
     with pytest.raises(gate.ReconciliationError):
-        gate.gate_sales(warehouse, clean_layer(odd.bronze, AS_OF))
+        gate.gate_sales(warehouse, CleanedLayer(odd.bronze, AS_OF))
     assert not gate.sound_sales(warehouse).exists()
 
 
 def test_a_suite_stores_what_it_finds(warehouse, odd):
-    suite = suites.source_checks(odd.bronze, clean_layer(odd.bronze, AS_OF), AS_OF)
+    suite = suites.source_checks(odd.bronze, CleanedLayer(odd.bronze, AS_OF), AS_OF)
     findings = warehouse.root / "findings"
     suites.run_checks(suite, findings)
     offenders = suite["check_measures"]()
@@ -158,11 +168,13 @@ def test_a_suite_stores_what_it_finds(warehouse, odd):
 
 
 def test_large_dimensions_are_shuffled_and_hot_keys_are_split(spark, configure, sample_dir):
-    cleaned = clean_layer(Snapshot(spark, sample_dir).bronze, AS_OF)
+    cleaned = CleanedLayer(Snapshot(spark, sample_dir).bronze, AS_OF)
     dimensions = gold.build_dimensions(cleaned)
-    hot = {"sls_cust_id": "IF(sls_quantity = 1, 4500000000, sls_cust_id)"}
-    hot["sls_prd_key"] = "IF(sls_quantity = 1, NULL, sls_prd_key)"
-    sales = cleaned.sales.repartition(8).withColumns({name: F.expr(sql) for name, sql in hot.items()})
+    hot = {
+        "sls_cust_id": F.expr("IF(sls_quantity = 1, 4500000000, sls_cust_id)"),
+        "sls_prd_key": F.expr("IF(sls_quantity = 1, NULL, sls_prd_key)"),
+    }
+    sales = cleaned.sales.repartition(8).withColumns(hot)
     expected = bag(gold.fact_sales(sales, dimensions))
     configure(
         {
