@@ -9,7 +9,7 @@ from starmart import schemas
 from starmart.functions.measures import total
 from starmart.functions.predicates import names_where
 from starmart.operators.intervals import join_as_of, periods_in_force
-from starmart.operators.joins import orphans
+from starmart.operators.joins import join_on, orphans
 from starmart.operators.ordering import first_per_key, number_rows
 from starmart.plans.silver import (
     CUSTOMER_ATTRIBUTES,
@@ -153,12 +153,12 @@ def resolve_placeholders(warehouse: Warehouse, extract: DataFrame) -> None:
     """Fill in the placeholders whose id a later raw extract has. The others stay as they are."""
     table = placeholders(warehouse)
     waiting = table.read()
-    is_awaited = F.col("cst_id") == F.col("customer_id")
-    arrived = clean_customers(extract.join(waiting, is_awaited, "left_semi"))
-    found = F.col("cst_id").isNotNull()
+    sent_id, awaited_id = F.col("cst_id"), F.col("customer_id")
+    awaited = join_on(extract, sent_id, waiting, awaited_id).select(*extract.columns)
+    found = sent_id.isNotNull()
     filled = {
         name: F.when(found, F.col(source)).otherwise(F.col(name))
         for name, source in MASTER_DATA.items()
     }
-    joined = waiting.join(arrived, is_awaited, "left")
+    joined = waiting.join(clean_customers(awaited), sent_id == awaited_id, "left")
     table.replace(joined.withColumns(filled | {"resolved": F.col("resolved") | found}))

@@ -14,7 +14,7 @@ from starmart.concurrency import concurrently
 from starmart.functions.dates import month_start
 from starmart.functions.measures import total
 from starmart.functions.text import match_key
-from starmart.operators.joins import join_on
+from starmart.operators.joins import join_on, unmatched
 from starmart.plans.silver import clean_sales
 from starmart.scratch import materialize, materialize_with
 from starmart.sources.partitioned import PartitionedTable
@@ -66,8 +66,8 @@ def monthly_totals(sales: DataFrame) -> DataFrame:
     )
 
 
-def _join_orders(lines: DataFrame, orders: DataFrame, how: str = "inner") -> DataFrame:
-    return join_on(lines, match_key("sls_ord_num"), orders, F.col("order_number"), how)
+def _join_orders(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    return join_on(lines, match_key("sls_ord_num"), orders, F.col("order_number"))
 
 
 @dataclass(frozen=True)
@@ -81,7 +81,8 @@ class OrderChanges:
 
     def applied_to(self, sales: DataFrame) -> DataFrame:
         """The sales without the old lines of these orders, and with their new ones."""
-        return _join_orders(sales, self.orders, "left_anti").unionByName(self.lines)
+        kept = unmatched(sales, match_key("sls_ord_num"), self.orders, F.col("order_number"))
+        return kept.unionByName(self.lines)
 
 
 def find_changes(sales: DataFrame, feed: DataFrame) -> OrderChanges:

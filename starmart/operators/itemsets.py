@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.operators.joins import join_on
+from starmart.operators.joins import unmatched
 from starmart.scratch import materialize, materialize_with, observed
 
 MAX_ORDINARY_ROWS = 500
@@ -40,7 +40,7 @@ class Baskets:
         self._bulk_count = found["baskets"]
         if self._bulk_count:
             self._bulk = materialize(rows.join(bulk, "basket").distinct())
-            rows = join_on(rows, F.col("basket"), bulk, F.col("basket"), "left_anti")
+            rows = unmatched(rows, F.col("basket"), bulk, F.col("basket"))
         items = F.sort_array(F.collect_set("item")).alias("items")
         self._ordinary = materialize(rows.groupBy("basket").agg(items).select("items"))
 

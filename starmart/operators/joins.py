@@ -24,7 +24,7 @@ def same_key(left: str, right: str) -> Column:
 def join_on(
     left: DataFrame, left_key: Column, right: DataFrame, right_key: Column, how: str = "inner"
 ) -> DataFrame:
-    """Join a stored table that has few rows per key. Null matches nothing.
+    """An inner or left join to a stored table that has few rows per key. Null matches nothing.
 
     The keys go into columns of their own. So they are computed once, not in each comparison of a
     sort, and no later step can rely on the join's partitions, which would keep adaptive execution
@@ -34,6 +34,15 @@ def join_on(
     return left.join(right, F.expr("_left_key = _right_key"), how).drop("_left_key", "_right_key")
 
 
+def unmatched(df: DataFrame, key: Column, other: DataFrame, other_key: Column) -> DataFrame:
+    """The rows for which ``join_on`` finds no match.
+
+    Spark would push an anti join below the key's own column, so this filters an outer join.
+    """
+    joined = join_on(df, key, other.select(other_key.alias("_match")), F.col("_match"), "left")
+    return joined.where(F.col("_match").isNull()).drop("_match")
+
+
 def left_join(left: DataFrame, left_key: Column, right: DataFrame, right_key: Column) -> DataFrame:
     """A left outer join to a table in which a key may repeat any number of times.
 
@@ -72,7 +81,7 @@ def orphans(
     )
     if null_aware and found["keys"]:
         child = child.where(key.isNotNull() & F.lit(found["keys"] == found["non_null_keys"]))
-    return join_on(child, key, known, F.col("_known"), "left_anti")
+    return unmatched(child, key, known, F.col("_known"))
 
 
 def key_counts(df: DataFrame, key: Column, name: str) -> DataFrame:

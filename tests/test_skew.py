@@ -5,10 +5,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.intervals import close_validity
-from starmart.operators.joins import left_join
+from starmart.operators.joins import left_join, orphans
 from starmart.operators.ordering import number_rows, number_within
 from starmart.operators.skew import DEFAULT_ROWS_PER_TASK, ROWS_PER_TASK_SETTING, find_hot_keys
-from tests.support import failing, frame
+from tests.support import bag, failing, frame, plan_of
 
 ROWS = 19_200
 HOT_ROWS = ROWS // 3
@@ -64,3 +64,20 @@ def test_copies_are_numbered_by_many_tasks(configure, rows):
 def test_a_hot_key_of_a_lookup_is_joined_by_many_tasks(spark, rows):
     customers = frame(spark, {"number": "string"}, [("hot",), ("1",), ("absent",), (None,)])
     assert_spread(left_join(customers, F.col("number"), rows, F.col("key")))
+
+
+def test_a_hot_orphan_is_split_although_it_is_aggregated_next(spark, configure):
+    configure(
+        {
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": False,
+            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 2,
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        }
+    )
+    lines = spark.range(0, ROWS, 1, 8).selectExpr(KEY, "sha2(string(id), 512) AS payload")
+    known = frame(spark, {"key": "string"}, [("1",), ("2",)])
+    unknown = orphans(lines, F.col("key"), known, F.col("key"))
+    totals = unknown.groupBy("key").agg(F.count("*"), F.max("payload"))
+    assert sum(count for _, count, _ in bag(totals)) == ROWS - 2
+    assert "skew=true" in plan_of(totals)
