@@ -6,11 +6,23 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from starmart.catalog import QUERIES
+from starmart.operators.skew import ROWS_PER_TASK_SETTING
 from starmart.plain_sql import has_plain_sql, plain_sql
 from tests.support import bag, plan_of, run_plain_sql
 
 STATED = [name for name in QUERIES if has_plain_sql(name)]
 UNSTATED = [name for name in QUERIES if name not in STATED]
+# Together, these reach every place at which hot keys take a path of their own.
+SALTED = [
+    "flat_sales",
+    "sales_cube",
+    "gold_quality_report",
+    "rank_customer_records",
+    "compare_product_end_dates",
+    "stream_fact_sales",
+    "stream_product_versions",
+    "warehouse_full_refresh",
+]
 
 UNSCALABLE = re.compile("CartesianProduct|NestedLoopJoin|EvalPython")
 GLOBAL_WINDOW = re.compile(
@@ -53,6 +65,12 @@ def test_odd_snapshot(spark, odd_dir, name):
     assert_as_stated(QUERIES[name](spark, odd_dir), name, odd_dir)
 
 
+@pytest.mark.parametrize("name", SALTED)
+def test_odd_snapshot_when_nearly_every_key_is_hot(spark, configure, odd_dir, name):
+    configure({ROWS_PER_TASK_SETTING: 1, "spark.sql.autoBroadcastJoinThreshold": -1})
+    assert_as_stated(QUERIES[name](spark, odd_dir), name, odd_dir)
+
+
 @pytest.mark.parametrize("name", STATED)
 def test_empty_snapshot(spark, empty_dir, name):
     assert_as_stated(QUERIES[name](spark, empty_dir), name, empty_dir)
