@@ -12,6 +12,7 @@ compared AS (
 )
 SELECT sent.*, 'updated' AS action, changes AS changed_columns
 FROM sent JOIN compared USING (cst_id) WHERE changes <> ''
-UNION ALL SELECT stored.*, 'unchanged', NULL FROM stored JOIN compared USING (cst_id) WHERE changes = ''
+UNION ALL SELECT stored.*, 'unchanged', NULL FROM stored JOIN compared USING (cst_id)
+    WHERE changes = ''
 UNION ALL SELECT *, 'inserted', NULL FROM sent ANTI JOIN stored USING (cst_id)
 UNION ALL SELECT *, 'missing', NULL FROM stored ANTI JOIN sent USING (cst_id)

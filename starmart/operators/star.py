@@ -14,7 +14,7 @@ VIEW_SPAN_BITS = 10
 # A view cannot write sorted spans down as ``number_rows`` does. It takes the sort keys with the
 # lowest hashes as fences, which is an even sample that comes out the same on every evaluation,
 # and finds each row's span among them by binary search. Only the counts per span meet in one task.
-# A reader that doesn't ask for the key pays for none of this.
+# The join is outer and the span never null, so a reader that doesn't ask for the key pays nothing.
 NUMBERED_VIEW = """
 WITH fences AS (
     SELECT sort_array(collect_set(span_key)) AS span_keys

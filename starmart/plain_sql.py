@@ -22,4 +22,5 @@ def plain_sql(name: str) -> str:
 
 
 def has_plain_sql(name: str) -> bool:
+    """Whether a statement of that name exists. Estimates and models have none."""
     return name in _FILES

@@ -1,5 +1,6 @@
 WITH years AS (
-    SELECT DISTINCT year(unnest([sls_order_dt, sls_ship_dt, sls_due_dt])) AS used FROM {silver_sales}
+    SELECT DISTINCT year(unnest([sls_order_dt, sls_ship_dt, sls_due_dt])) AS used
+    FROM {silver_sales}
 ),
 days AS (
     SELECT unnest(

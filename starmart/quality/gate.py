@@ -39,11 +39,11 @@ def unconvertible_sales(raw: DataFrame) -> DataFrame:
     }
     # Behind a generator, the tests are not copied into the filter, which would make the generated
     # method too long for the JVM to compile.
-    judged = raw.withColumn("errors", F.explode(F.array(names_where(errors))))
-    return judged.where(F.col("errors").isNotNull())
+    tested = raw.withColumn("errors", F.explode(F.array(names_where(errors))))
+    return tested.where(F.col("errors").isNotNull())
 
 
-def judge_sales(silver: Layer) -> DataFrame:
+def screen_sales(silver: Layer) -> DataFrame:
     """Every cleaned order line with the ``reasons`` that bar it from gold, null if none does."""
     lines = with_matches(silver.sales, silver.products.select("prd_key"), silver.customer_ids)
     rules = {
@@ -72,7 +72,7 @@ def gate_sales(warehouse: Warehouse, silver: Layer | None = None) -> Run:
     sound = sound_sales(warehouse)
     with run.recording("gate_sales", schemas.SALES) as entry, sound.folder.staging() as stage:
         source = silver or warehouse.read_silver()
-        good, bad = split_write(judge_sales(source), F.col("reasons").isNotNull(), stage)
+        good, bad = split_write(screen_sales(source), F.col("reasons").isNotNull(), stage)
         staged = warehouse.spark.read.schema("reasons string").parquet(good.uri, bad.uri)
         written, rejected = staged.agg(F.count("*"), F.count("reasons")).first()
         read = source.sales.count()

@@ -5,7 +5,8 @@ UNPIVOT (
         distinct_count := count(DISTINCT COLUMNS(*)),
         min_value := min(COLUMNS(*))::VARCHAR,
         max_value := max(COLUMNS(*))::VARCHAR,
-        max_length := max(if(typeof(COLUMNS(*)) = 'VARCHAR', length(COLUMNS(*)::VARCHAR), NULL))::INTEGER
+        max_length :=
+            max(if(typeof(COLUMNS(*)) = 'VARCHAR', length(COLUMNS(*)::VARCHAR), NULL))::INTEGER
     )
     FROM profiled
 ) ON COLUMNS(*) INTO NAME column_name VALUE profile

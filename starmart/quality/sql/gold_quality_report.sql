@@ -8,5 +8,6 @@ FROM (
     UNION ALL SELECT 'product_without_category', count(*) FROM {dim_products} WHERE category IS NULL
     UNION ALL SELECT 'fact_without_product', count(*) FROM fact WHERE product_number IS NULL
     UNION ALL SELECT 'fact_without_customer', count(*) FROM fact WHERE customer_key IS NULL
-    UNION ALL SELECT 'fact_extra_rows', count(*) - (SELECT count(*) FROM crm_sales_details) FROM fact
+    UNION ALL SELECT 'fact_extra_rows', count(*) - (SELECT count(*) FROM crm_sales_details)
+        FROM fact
 ) results(check_name, findings)

@@ -18,7 +18,7 @@ parents(link, key) AS (
     UNION ALL SELECT 4, cid FROM {silver_locations}
     UNION ALL SELECT 5, id FROM {silver_categories}
 ),
-judged AS (
+tested AS (
     SELECT c.link, c.key,
         EXISTS (FROM parents p WHERE p.link = c.link AND p.key = c.key) AS is_exact,
         EXISTS (
@@ -33,5 +33,5 @@ SELECT child_table, child_column, parent_table, parent_column,
     count(*) FILTER (is_exact) AS exact_matches,
     count(*) FILTER (is_known AND NOT is_exact) AS loose_matches,
     count(key) FILTER (NOT is_known) AS orphans
-FROM links LEFT JOIN judged USING (link)
+FROM links LEFT JOIN tested USING (link)
 GROUP BY ALL

@@ -2,7 +2,8 @@ WITH RECURSIVE items AS MATERIALIZED (FROM {basket_items}),
 occurrences(order_number, products, order_count) AS (
     SELECT order_number, [product], count(*) OVER (PARTITION BY product) FROM items
     UNION ALL
-    SELECT order_number, products || [product], count(*) OVER (PARTITION BY products, product) AS held
+    SELECT order_number, products || [product],
+        count(*) OVER (PARTITION BY products, product) AS held
     FROM occurrences JOIN items USING (order_number)
     WHERE product > products[-1] AND len(products) < 4
     QUALIFY held >= 3 AND held * 10000 >= (SELECT count(DISTINCT order_number) FROM items)

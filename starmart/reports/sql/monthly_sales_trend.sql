@@ -12,5 +12,6 @@ months AS (
 SELECT m.*,
     (sum(m.revenue) OVER (PARTITION BY year(m.order_month) ORDER BY m.order_month))::BIGINT
         AS ytd_revenue,
-    p.revenue AS prior_year_revenue, if(p.revenue > 0, (m.revenue - p.revenue) / p.revenue, NULL) AS growth
+    p.revenue AS prior_year_revenue,
+    if(p.revenue > 0, (m.revenue - p.revenue) / p.revenue, NULL) AS growth
 FROM months m LEFT JOIN months p ON p.order_month = m.order_month - INTERVAL 12 MONTH

@@ -1,4 +1,6 @@
-WITH visits AS (SELECT DISTINCT buyer, day FROM {order_lines} WHERE buyer IS NOT NULL AND day IS NOT NULL),
+WITH visits AS (
+    SELECT DISTINCT buyer, day FROM {order_lines} WHERE buyer IS NOT NULL AND day IS NOT NULL
+),
 calendar(calendar_date) AS (
     SELECT unnest(generate_series(min(day), max(day), INTERVAL 1 DAY))::DATE FROM visits
 )

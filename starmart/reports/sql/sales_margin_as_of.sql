@@ -1,5 +1,6 @@
 SELECT sls_ord_num AS order_number, sls_prd_key AS product_number, sls_order_dt AS order_date,
-    sls_quantity AS quantity, sls_sales AS sales_amount, prd_id AS product_id, prd_cost AS unit_cost,
+    sls_quantity AS quantity, sls_sales AS sales_amount, prd_id AS product_id,
+    prd_cost AS unit_cost,
     sls_sales - sls_quantity::BIGINT * prd_cost AS margin
 FROM (SELECT *, row_number() OVER () AS line FROM {silver_sales})
 LEFT JOIN {silver_products}

@@ -46,6 +46,7 @@ class PartitionedTable(VersionedTable):
         return json.loads(current.read_text(INDEX)) if current.exists() else {}
 
     def read(self) -> DataFrame:
+        """The current rows. A filter on the partition column skips whole folders."""
         paths = defaultdict(list)
         for name, number in self.partitions().items():
             paths[number].append((self._version(number) / name).uri)

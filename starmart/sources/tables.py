@@ -72,6 +72,7 @@ class Table(VersionedTable):
     """
 
     def read(self, notes: Schema | None = None) -> DataFrame:
+        """The current rows; none if the table doesn't exist yet."""
         schema = {**self.schema, **(notes or {})}
         current = self._current()
         if not current.exists():

@@ -6,6 +6,7 @@ FROM (
 )
 JOIN (
     SELECT lower(rtrim(sls_ord_num, ' ')) AS order_number, count(*) AS line_count,
-        ifnull(sum(sls_quantity), 0)::BIGINT AS quantity, ifnull(sum(sls_sales), 0)::BIGINT AS revenue
+        ifnull(sum(sls_quantity), 0)::BIGINT AS quantity,
+        ifnull(sum(sls_sales), 0)::BIGINT AS revenue
     FROM {latest_deliveries} GROUP BY 1
 ) USING (order_number)

@@ -67,7 +67,7 @@ def load_lines(
         good, bad = split_write(typed, rejected, stage / "typed")
         counts = observation.get
         if max_errors is not None:
-            refused, counts["files_refused"] = _judge_files(
+            refused, counts["files_refused"] = _record_files(
                 warehouse, stage / "typed", label, max_errors
             )
             if counts["files_refused"]:
@@ -85,7 +85,7 @@ def load_lines(
     return counts
 
 
-def _judge_files(
+def _record_files(
     warehouse: Warehouse, typed: Folder, run_id: str, max_errors: int
 ) -> tuple[DataFrame, int]:
     """Record each staged file's outcome. Return the refused files and their number."""

@@ -1 +1 @@
-SELECT * EXCLUDE (cells) FROM {judged_lines} WHERE reason IS NOT NULL
+SELECT * EXCLUDE (cells) FROM {validated_lines} WHERE reason IS NOT NULL

@@ -4,5 +4,5 @@ SELECT source_table AS table_name,
     ifnull(sum(len(cells) - list_count(cells)) FILTER (reason IS NULL), 0)::BIGINT AS null_values,
     'ok' AS status,
     NULL::VARCHAR AS error
-FROM {bronze_columns} LEFT JOIN {judged_lines} USING (source_table)
+FROM {bronze_columns} LEFT JOIN {validated_lines} USING (source_table)
 GROUP BY source_table

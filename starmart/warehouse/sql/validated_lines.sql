@@ -10,7 +10,8 @@ split AS (
     FROM lines
 ),
 cells AS (
-    SELECT file_name, line_no, unnest(fields) AS field, unnest(names) AS name, unnest(kinds) AS kind,
+    SELECT file_name, line_no, unnest(fields) AS field, unnest(names) AS name,
+        unnest(kinds) AS kind,
         generate_subscripts(fields, 1) AS place
     FROM split WHERE len(fields) = len(names)
 ),
@@ -30,8 +31,10 @@ faults AS (
     END
     GROUP BY ALL
 )
-SELECT file_name, line_no, source_table, if(len(fields) = len(names), fault, 'field_count') AS reason,
+SELECT file_name, line_no, source_table,
+    if(len(fields) = len(names), fault, 'field_count') AS reason,
     column_name, line_text,
-    [nullif(if(kinds[i] = 'text', fields[i], trim(fields[i], ' ')), '') FOR i IN range(1, len(kinds) + 1)]
+    [nullif(if(kinds[i] = 'text', fields[i], trim(fields[i], ' ')), '')
+        FOR i IN range(1, len(kinds) + 1)]
         AS cells
 FROM split LEFT JOIN faults USING (file_name, line_no)

@@ -1,4 +1,6 @@
-WITH loaded AS MATERIALIZED (SELECT source_table, cells FROM {judged_lines} WHERE reason IS NULL),
+WITH loaded AS MATERIALIZED (
+    SELECT source_table, cells FROM {validated_lines} WHERE reason IS NULL
+),
 crm_cust_info(cst_id, cst_key, cst_firstname, cst_lastname, cst_marital_status, cst_gndr,
     cst_create_date) AS (
     SELECT try_cast(cells[1] AS BIGINT), cells[2], cells[3], cells[4], cells[5], cells[6],
@@ -6,7 +8,8 @@ crm_cust_info(cst_id, cst_key, cst_firstname, cst_lastname, cst_marital_status,
     FROM loaded WHERE source_table = 'crm_cust_info'
 ),
 crm_prd_info(prd_id, prd_key, prd_nm, prd_cost, prd_line, prd_start_dt, prd_end_dt) AS (
-    SELECT try_cast(cells[1] AS BIGINT), cells[2], cells[3], try_cast(cells[4] AS INTEGER), cells[5],
+    SELECT try_cast(cells[1] AS BIGINT), cells[2], cells[3], try_cast(cells[4] AS INTEGER),
+        cells[5],
         try_cast(cells[6] AS TIMESTAMP), try_cast(cells[7] AS TIMESTAMP)
     FROM loaded WHERE source_table = 'crm_prd_info'
 ),

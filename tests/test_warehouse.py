@@ -152,8 +152,8 @@ def test_sound_and_quarantined_lines_are_exactly_the_input(warehouse, odd):
 
 
 def test_the_gate_publishes_nothing_if_lines_went_missing(warehouse, odd, monkeypatch):
-    judge = gate.judge_sales
-    monkeypatch.setattr(gate, "judge_sales", lambda layer: judge(layer).distinct())
+    screen = gate.screen_sales
+    monkeypatch.setattr(gate, "screen_sales", lambda layer: screen(layer).distinct())
     with pytest.raises(gate.ReconciliationError):
         gate.gate_sales(warehouse, CleanedLayer(odd.bronze, AS_OF))
     assert not gate.sound_sales(warehouse).exists()
