@@ -7,14 +7,14 @@ are whole numbers, so the result does not depend on the order of additions.
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import date_literal
-from starmart.functions.measures import total
 from starmart.functions.text import match_key
 from starmart.operators.joins import same_key
 from starmart.operators.ordering import number_rows, top_per_key
+from starmart.operators.skew import find_hot_keys
 from starmart.reports.customers import dated_purchases
 from starmart.scratch import materialize, materialize_with
 
@@ -27,7 +27,7 @@ RANKS_PER_ROW = 10_000
 
 
 def _neighbours(purchases: DataFrame) -> DataFrame:
-    """Each ``product``'s closest companions with their ``share`` of its vote, and its ``doubt``.
+    """Each ``product``'s closest ``companions`` with their share of its vote, and its ``doubt``.
 
     Every product of an order is paired with one member drawn by hash. That weighs each possible
     pair by the inverse size of its order, at a cost that is linear in the lines.
@@ -45,35 +45,44 @@ def _neighbours(purchases: DataFrame) -> DataFrame:
     )
     evidence = pairs.groupBy("product").agg((F.sum("count") + PRIOR_COMPANIONS).alias("evidence"))
     closest = top_per_key(pairs, ["product"], [F.desc("count"), "companion"], NEIGHBOURS, "place")
-    return closest.join(evidence, "product").selectExpr(
-        "product",
-        "companion",
-        f"bigint(count / evidence * {VOTE}) AS share",
-        f"IF(place = 1, bigint({PRIOR_COMPANIONS} / evidence * {VOTE}), NULL) AS doubt",
+    share = F.expr(f"bigint(count / evidence * {VOTE})")
+    return (
+        closest.join(evidence, "product")
+        .groupBy("product", F.expr(f"bigint({PRIOR_COMPANIONS} / evidence * {VOTE}) AS doubt"))
+        .agg(F.collect_list(_choice("companion", share)).alias("companions"))
     )
 
 
-def _popularity_votes(
-    owned: DataFrame, neighbours: DataFrame, products: DataFrame, count: int
-) -> DataFrame:
-    """Votes for the most popular products: as many as a customer owns and ``count`` more.
+def _choice(product: str, share: Column) -> Column:
+    """An entry of a ballot's ``choices``. A null share strikes the product out."""
+    return F.struct(F.col(product).alias("product"), share.cast("bigint").alias("share"))
+
+
+def _companion_ballots(owned: DataFrame) -> DataFrame:
+    """One ballot per owned product, which votes for its companions and strikes itself out."""
+    struck_out = _choice("product", F.lit(None))
+    choices = F.coalesce(F.array_append("companions", struck_out), F.array(struck_out))
+    return owned.select("customer_id", F.col("days").alias("weight"), choices.alias("choices"))
+
+
+def _popularity_ballots(owned: DataFrame, products: DataFrame, count: int) -> DataFrame:
+    """Ballots for the most popular products: as many as a customer owns and ``count`` more.
 
     So at least ``count`` of them are new to the customer, unless the whole range has fewer.
     """
-    doubts = neighbours.where(F.col("doubt").isNotNull()).select("product", "doubt")
     # The ranks are listed in two steps, so that no array grows with what a customer owns.
     last_in_row = f"least(first_in_row + {RANKS_PER_ROW - 1}, depth)"
+    choice = _choice("product", F.col("doubt") * F.col("popularity"))
     return (
-        owned.join(doubts, "product", "left")
-        .groupBy("customer_id")
+        owned.groupBy("customer_id")
         .agg(
             (F.count("*") + count).alias("depth"),
-            F.sum(F.expr(f"decimal(days) * coalesce(doubt, {VOTE})")).alias("doubt"),
+            F.sum(F.expr(f"decimal(days) * coalesce(doubt, {VOTE})")).cast("double").alias("doubt"),
         )
         .selectExpr("*", f"explode(sequence(1L, depth, {RANKS_PER_ROW})) AS first_in_row")
         .selectExpr("*", f"explode(sequence(first_in_row, {last_in_row})) AS product")
         .join(products, "product")
-        .selectExpr("customer_id", "product", "bigint(double(doubt) * popularity) AS votes")
+        .select("customer_id", F.lit(1).alias("weight"), F.array(choice).alias("choices"))
     )
 
 
@@ -90,13 +99,14 @@ def _purchases_before(sales: DataFrame, cutoff: date) -> DataFrame:
     )
 
 
-def _best_new_products(votes: DataFrame, owned: DataFrame, count: int) -> DataFrame:
-    """Owned products enter the tally as null votes, which strikes them out without a join."""
+def _elect(ballots: DataFrame, count: int) -> DataFrame:
+    """Each customer's ``count`` products with the most votes, of those that are not struck out."""
+    votes = F.col("weight") * F.col("share")
     tally = (
-        votes.union(owned.selectExpr("customer_id", "product", "NULL"))
+        ballots.select("customer_id", "weight", F.inline("choices"))
         .groupBy("customer_id", "product")
-        .agg(total("votes").alias("votes"), F.bool_or(F.col("votes").isNull()).alias("is_owned"))
-        .where(~F.col("is_owned"))
+        .agg(F.sum(votes).alias("votes"), F.bool_or(votes.isNull()).alias("is_struck_out"))
+        .where(~F.col("is_struck_out"))
     )
     return top_per_key(tally, ["customer_id"], [F.desc("votes"), "product"], count, "position")
 
@@ -114,12 +124,14 @@ def recommend_products(sales: DataFrame, cutoff: date, count: int = RECOMMENDATI
         "popularity", F.col("count") / max(found["rows"], 1)
     )
     ranks = products.select("product_number", "product")
-    owned = bought.join(ranks, "product_number")
     neighbours = materialize(_neighbours(lines.join(ranks, "product_number")))
-    votes = (
-        owned.join(neighbours, "product")
-        .selectExpr("customer_id", "companion AS product", "days * share AS votes")
-        .union(_popularity_votes(owned, neighbours, products, count))
-    )
-    best = _best_new_products(votes, owned, count)
+    owned = bought.join(ranks, "product_number").join(neighbours, "product", "left")
+    ballots = _companion_ballots(owned).union(_popularity_ballots(owned, products, count))
+
+    # An ordinary customer's ballots are brought together first, which spares shuffling each vote.
+    customer = F.col("customer_id")
+    hot = find_hot_keys(bought, customer)
+    best = _elect(ballots.where(~hot.include(customer)).repartition(customer), count)
+    if hot:
+        best = best.union(_elect(ballots.where(hot.include(customer)), count))
     return best.join(ranks, "product").select("customer_id", "position", "product_number")

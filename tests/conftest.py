@@ -19,6 +19,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.driver.memory": "6g",
+        # The status tracker then sees every finished task at once.
+        "spark.ui.liveUpdate.period": "0",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")

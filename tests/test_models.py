@@ -19,6 +19,7 @@ from starmart.models.demand import forecast_demand
 from starmart.models.recommendations import recommend_products
 from starmart.models.repeat_purchase import predict_repeat_purchase
 from starmart.models.segments import MEASURES, segment_customers
+from starmart.operators.skew import ROWS_PER_TASK_SETTING
 from starmart.sources.snapshot import AS_OF, Snapshot
 from tests.support import bag, frame, run_plain_sql
 
@@ -102,6 +103,13 @@ def test_recommendations_are_new_complete_and_beat_popularity(request, spark, sn
     assert lead > 0 or len(owned) < 1000
 
 
+def test_hot_customers_get_the_same_recommendations(spark, configure, sample_dir):
+    sales = open_silver(spark, sample_dir).sales
+    ordinary = bag(recommend_products(sales, HELD_OUT_FROM))
+    configure({ROWS_PER_TASK_SETTING: 20})
+    assert bag(recommend_products(sales, HELD_OUT_FROM)) == ordinary
+
+
 def test_the_forecast_beats_the_yearly_mean(spark, sample_dir):
     means = """
         SELECT lower(rtrim(category, ' ')), sum(quantity) / 52 FROM {flat_sales}
