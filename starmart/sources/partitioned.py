@@ -71,7 +71,7 @@ class PartitionedTable(VersionedTable):
         """Make written files the table's rows, or the rows of the partitions in ``only``."""
         before = self.partitions()
         replaced = before if only is None else {self._folder_name(value) for value in only}
-        number = max(self._version_numbers(), default=0) + 1
+        number = self.version_number() + 1
         index = {name: held for name, held in before.items() if name not in replaced}
         index |= {name: number for name in files.names() if name.startswith(f"{self.by}=")}
         files.write_text(INDEX, json.dumps(index))

@@ -50,6 +50,10 @@ class VersionedTable:
     def exists(self) -> bool:
         return bool(self._version_numbers())
 
+    def version_number(self) -> int:
+        """The number of the current version, which rises with every replacement and reset."""
+        return max(self._version_numbers(), default=0)
+
     def _version_numbers(self) -> list[int]:
         matches = map(VERSION.fullmatch, self.folder.names())
         return sorted(int(match[1]) for match in matches if match)
@@ -58,10 +62,10 @@ class VersionedTable:
         return self.folder / f"v{number:06d}"
 
     def _current(self) -> Folder:
-        return self._version(max(self._version_numbers(), default=0))
+        return self._version(self.version_number())
 
     def _next(self) -> Folder:
-        return self._version(max(self._version_numbers(), default=0) + 1)
+        return self._version(self.version_number() + 1)
 
 
 class Table(VersionedTable):

@@ -59,8 +59,9 @@ class Warehouse:
         return Table(self.root / "quarantine" / name, schema)
 
     def full_load_label(self, name: str) -> str:
-        """The label of the full load that the silver table goes back to."""
-        return min(self.silver[name].loads(), default="initial")
+        """The label of the full load, or of the empty start, that the silver table goes back to."""
+        table = self.silver[name]
+        return min(table.loads(), default=f"empty-{table.version_number()}")
 
     def working_folder(self, name: str) -> Folder:
         """Where merges keep their copy of the silver table. After a full load they start anew."""

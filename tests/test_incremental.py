@@ -146,3 +146,10 @@ def test_merges_reach_the_gold_views_and_start_anew_after_a_full_load(spark, cat
     full_refresh(cataloged, source, AS_OF)
     assert resend("SO1", 7) == bag([("SO1", None, 7), ("SO2", None, 1)])
     assert first_copy.uri in [folder.uri for folder in superseded_folders(cataloged)]
+
+
+def test_a_reset_also_forgets_what_was_merged_into_empty_tables(warehouse, odd):
+    warehouse.define_layers()
+    assert orders.merge_orders(warehouse, odd.sales_feed).line_count > 0
+    warehouse.define_layers(reset=True)
+    assert orders.merged_sales(warehouse).read().isEmpty()
