@@ -92,8 +92,8 @@ def with_computed(
 
 def with_evaluated(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """Add costly columns so that Spark cannot copy their expressions into filters or lambdas."""
-    values = F.struct(*[column.alias(name) for name, column in columns.items()])
-    return _with_fields(df, F.explode_outer(F.array(values)), columns)
+    values = F.explode_outer(F.array(F.struct(*columns)))
+    return _with_fields(df.withColumns(dict(columns)), values, columns)
 
 
 def identified(docs: DataFrame) -> DataFrame:

@@ -3,12 +3,18 @@
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm.decontamination import find_contamination
+from starmart.llm.extraction import extract_text
 from starmart.llm.frames import single_spaced
 from starmart.llm.jaccard import jaccard_join
+from starmart.llm.quality import THRESHOLD, fit_quality, is_held_out, score_quality
+from starmart.llm.recipes import production_mixture
+from starmart.llm.search import quantised, top_k
+from starmart.llm.secret_patterns import BASE_KINDS, MODEL_KIND
+from starmart.llm.secret_scan import fit_secret_model, label_findings, scan_secrets
 from starmart.llm.substrings import remove_repeats
 from starmart.llm.token_counts import TokenizerFile, count_tokens, token_cache
 from starmart.scratch import scratch_folder
@@ -22,6 +28,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The production mixture's manifest: one row for each epoch in which a document is read."""
+    mixed = production_mixture(read_table(spark, data_dir, "documents"))
+    return mixed.select("doc_id", "domain", "lang", "source", "epoch", "n_tokens")
+
+
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's bytes and tokens, through a new cache, with a tokenizer of TOKENIZER_DIR."""
     tokenizer = TokenizerFile.read(Path(os.environ["TOKENIZER_DIR"], TOKENIZER))
@@ -30,6 +42,38 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
 
 
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth embedding, the five others with the highest quantised inner product."""
+    vectors = quantised(read_table(spark, data_dir, "embeddings"), scale=256)
+    return top_k(vectors.where("vec_id % 50 = 0"), vectors, k=5)
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's secrets: counts and a digest of the base kinds, and all spans."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("findings", lambda finding: finding["kind"].isin(*kinds))
+
+    def listed(findings: Column) -> Column:
+        named = F.transform(findings, lambda f: F.concat_ws(":", f["kind"], f["start"], f["end"]))
+        return F.array_join(named, ",")
+
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return scan_secrets(docs, fit_secret_model(label_findings(docs))).select(
+        "doc_id",
+        *[F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in BASE_KINDS],
+        F.sha2(listed(of_kinds(*BASE_KINDS)), 256).alias("base_sha256"),
+        listed(F.col("findings")).alias("spans"),
+        F.size(of_kinds(MODEL_KIND)).cast("long").alias("n_model"),
+    )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = extract_text(read_table(spark, data_dir, "pages"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group and links at a Jaccard similarity of 0.85 over four-word shingles."""
     return jaccard_join(read_table(spark, data_dir, "documents"), shingle_words=4, threshold=0.85)
@@ -48,6 +92,17 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality score, from rules that never saw the held-out fifth's labels."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    return score_quality(docs, fit_quality(docs, labels.where(~is_held_out()))).select(
+        "doc_id",
+        is_held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= THRESHOLD).cast("int").alias("predicted"),
+    )
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the 13-word windows that an earlier one holds."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
