@@ -117,6 +117,12 @@ def _windows(words: Words, hashes: np.ndarray, window: int) -> tuple[np.ndarray,
     return starts, anchors[starts]
 
 
+def _runs(words: Words, starts: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The bounds of the runs of windows that follow each other in one text and share a value."""
+    skips = changes(starts - np.arange(len(starts)))
+    return run_bounds(skips | changes(words.owners[starts]) | changes(values))
+
+
 def _anchor_sets(texts: pa.Array, window: int) -> list[np.ndarray]:
     words = Words(texts)
     starts, anchors = _windows(words, words.hashes(), window)
@@ -173,9 +179,8 @@ def _cut_passages(window: int, hot: HotKeys, block: pa.RecordBatch) -> list:
     starts, routes = starts[wanted], routes[wanted]
 
     # Periodic text keeps one anchor for ever, so its runs are cut to the longest ordinary length.
-    numbers = np.arange(len(starts))
-    runs = run_bounds(changes(routes) | changes(starts - numbers))
-    within_run = numbers - np.repeat(runs[:-1], np.diff(runs))
+    runs = _runs(words, starts, routes)
+    within_run = np.arange(len(starts)) - np.repeat(runs[:-1], np.diff(runs))
     bounds = run_bounds(within_run % (window // 2 + 1) == 0)
     begins, ends = starts[bounds[:-1]], starts[bounds[1:] - 1] + window
     owners = words.owners[begins]
@@ -196,7 +201,7 @@ def _search_shard(shard: pa.Table, window: int) -> pa.Table:
     lengths, rows = index.matching_statistics(symbols, words.first)
     starts = np.flatnonzero(lengths >= window)
     sources = index.earliest_owner(rows[starts])
-    bounds = run_bounds(changes(sources) | changes(starts - np.arange(len(starts))))
+    bounds = _runs(words, starts, sources)
     begins, ends = starts[bounds[:-1]], starts[bounds[1:] - 1] + window
     passages = words.owners[begins]
     return pa.table(
