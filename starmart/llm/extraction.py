@@ -19,6 +19,8 @@ SMOOTHING_LINES = 1.0
 OUTSIDE_WEIGHT = 0.05
 # A region near the densest one is kept if it has this share of that region's dense text.
 NEIGHBOUR_SHARE = 0.25
+# A line with less than this share of its text outside links is navigation, wherever it stands.
+MIN_PLAIN_SHARE = 0.2
 
 
 def extract_text(pages: DataFrame, smoothing: float = SMOOTHING_LINES) -> DataFrame:
@@ -83,12 +85,11 @@ def _content(lines: list[Line], dense_chars: np.ndarray) -> list[Line]:
         if (chars >= NEIGHBOUR_SHARE * most and _are_near(region, densest))
         or (chars > 0 and region.parent is densest)
     }
+    if any(line.in_article and line.region is densest for line in lines):
+        lines = [line for line in lines if line.in_article]
     places = [place for place, line in enumerate(lines) if line.region in chosen]
-    return [
-        line
-        for line in lines[places[0] : places[-1] + 1]
-        if not line.in_furniture and not _is_link_list(line, line.region in chosen)
-    ]
+    between = lines[places[0] : places[-1] + 1]
+    return [line for line in between if not line.in_furniture and not _is_only_links(line)]
 
 
 def _are_near(one: Region, other: Region) -> bool:
@@ -96,6 +97,5 @@ def _are_near(one: Region, other: Region) -> bool:
     return one.parent is other.parent or one.parent is other or other.parent is one
 
 
-def _is_link_list(line: Line, in_chosen_region: bool) -> bool:
-    """Linked words belong to an article's prose, but not to a line that has little else."""
-    return line.plain_chars < (0.1 if in_chosen_region and line.in_article else 0.4) * len(line.text)
+def _is_only_links(line: Line) -> bool:
+    return line.plain_chars < MIN_PLAIN_SHARE * len(line.text)

@@ -13,10 +13,10 @@ UNSEEN = set(
     "video".split()
 )
 FURNITURE = set("aside dialog footer form header menu nav".split())
-CONTAINERS = FURNITURE | set("article body center div main section table".split())
+CONTAINERS = FURNITURE | set("article body center div main section table td".split())
 BLOCKS = CONTAINERS | set(
     "address blockquote br caption dd details dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 "
-    "hr li ol p pre summary td th tr ul".split()
+    "hr li ol p pre summary th tr ul".split()
 )
 # The open elements that a start tag ends without an end tag, innermost first.
 IMPLIED_ENDS = {
@@ -76,7 +76,7 @@ class _Element(NamedTuple):
 def read_lines(html: str) -> list[Line]:
     """The page's visible lines in order. Broken markup is read as far as it makes sense."""
     reader = _LineReader()
-    reader.feed(_OVERLONG_ENTITY.sub("�", html))
+    reader.feed(_OVERLONG_ENTITY.sub("\N{REPLACEMENT CHARACTER}", html))
     reader.close()
     return reader.lines
 
