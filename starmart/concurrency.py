@@ -3,7 +3,8 @@
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
-from threading import Event
+from functools import cache
+from threading import Event, Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -37,3 +38,14 @@ def concurrently(
             for action in actions
         ]
     return [future.result() for future in futures]
+
+
+def once(action: Callable[[], T]) -> Callable[[], T]:
+    """A shared step for concurrent actions: the first to ask runs it, and the others wait."""
+    lock, remembered = Lock(), cache(action)
+
+    def result() -> T:
+        with lock:
+            return remembered()
+
+    return result

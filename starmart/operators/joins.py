@@ -5,10 +5,14 @@ only if its true size allows. Otherwise both sides are shuffled. Adaptive execut
 hot key of the left side, and ``left_join`` salts one of the right side.
 """
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.skew import find_hot_keys, source_task
+from starmart.concurrency import concurrently
+from starmart.operators.skew import COPIES, counted, expanded, find_hot_keys, shuffle_partitions
 from starmart.scratch import materialize, materialize_with
 
 
@@ -44,24 +48,41 @@ def unmatched(df: DataFrame, key: Column, other: DataFrame, other_key: Column) -
 
 
 def left_join(left: DataFrame, left_key: Column, right: DataFrame, right_key: Column) -> DataFrame:
-    """A left outer join to a table in which a key may repeat any number of times.
+    """A left outer join to a table in which a key, or a whole row, may repeat any number of times."""
+    return left_joins(left, [(left_key, right, right_key)])
+
+
+def left_joins(left: DataFrame, joins: Sequence[tuple[Column, DataFrame, Column]]) -> DataFrame:
+    """One ``left_join`` after another. Their tables are sampled for hot keys side by side."""
+    samples = [partial(find_hot_keys, right.where(key.isNotNull()), key) for _, right, key in joins]
+    for (left_key, right, right_key), hot in zip(joins, concurrently(left.sparkSession, *samples)):
+        if not hot:
+            left = join_on(left, left_key, right, right_key, "left")
+            continue
+        left_hot, right_hot = hot.include(left_key), hot.include(right_key)
+        plain = join_on(left.where(~left_hot), left_key, right.where(~right_hot), right_key, "left")
+        salted = _salted_join(left.where(left_hot), left_key, right.where(right_hot), right_key)
+        left = plain.union(salted)
+    return left
+
+
+def _salted_join(
+    left: DataFrame, left_key: Column, right: DataFrame, right_key: Column
+) -> DataFrame:
+    """Deal a key's distinct right rows out to salts, which its left rows then meet one by one.
 
-    The right rows of a hot key are dealt out to several salts, and its left rows meet every salt.
+    Copies of a right row are joined as one, so they are never sorted or broadcast.
     """
-    hot = find_hot_keys(right.where(right_key.isNotNull()), right_key)
-    if not hot:
-        return join_on(left, left_key, right, right_key, "left")
-    every_salt = F.explode(F.sequence(F.lit(0), hot.tasks_for(left_key) - 1))
-    own_salt = source_task() % hot.tasks_for(right_key)
-    left = left.withColumns({"_left_key": left_key, "_left_salt": every_salt})
-    right = right.withColumns({"_right_key": right_key, "_right_salt": own_salt})
-    # A hot key does have matches, so a salt that happens to be empty must not add a row.
-    is_real = F.col("_right_key").isNotNull() | ~hot.include(F.col("_left_key"))
-    return (
-        left.join(right, F.expr("_left_key = _right_key AND _left_salt = _right_salt"), "left")
-        .where(is_real)
-        .drop("_left_key", "_left_salt", "_right_key", "_right_salt")
-    )
+    salt = F.pmod(F.hash(*right.columns), F.lit(shuffle_partitions(right.sparkSession)))
+    slot = F.struct(right_key.alias("key"), salt.alias("salt"))
+    distinct = materialize(counted(right.withColumn("_slot", slot)))
+    slots = materialize(distinct.select(F.col("_slot").alias("_wanted")).distinct())
+    routed = join_on(left, left_key, slots, F.col("_wanted.key"), "left")
+    # Unmatched rows keep their own key, or they would all be sent to the task for null.
+    wanted = F.coalesce("_wanted", F.struct(left_key.alias("key"), F.lit(0).alias("salt")))
+    joined = join_on(routed, wanted, distinct, F.col("_slot"), "left")
+    once_at_least = joined.withColumn(COPIES, F.coalesce(COPIES, F.lit(1)))
+    return expanded(once_at_least).drop("_wanted", "_slot", COPIES, "copy")
 
 
 def orphans(
@@ -85,8 +106,12 @@ def orphans(
 
 
 def key_counts(df: DataFrame, key: Column, name: str) -> DataFrame:
-    """The number of rows per key in a column ``name``, written down for ``with_match_count``."""
-    return materialize(df.groupBy(key.alias("_known")).agg(F.count("*").alias(name)))
+    """The number of rows per key in a column ``name``, written down for ``with_match_count``.
+
+    A row counts once, or as often as its ``copies`` column says.
+    """
+    rows = F.sum(COPIES) if COPIES in df.columns else F.count("*")
+    return materialize(df.groupBy(key.alias("_known")).agg(rows.alias(name)))
 
 
 def with_match_count(df: DataFrame, key: Column, counts: DataFrame) -> DataFrame:

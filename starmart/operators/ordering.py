@@ -10,7 +10,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from starmart.operators.skew import find_hot_keys, source_task
+from starmart.operators.skew import COPIES, counted, expanded, find_hot_keys, with_row_salt
 from starmart.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -23,7 +23,7 @@ def _sort_into_spans(df: DataFrame, order: Order) -> DataFrame:
     """
     places = {"_span": F.spark_partition_id(), "_slot": F.monotonically_increasing_id()}
     return materialize(
-        df.withColumn("_salt", source_task())
+        with_row_salt(df, "_salt")
         .repartitionByRange(*order, "_salt")
         .sortWithinPartitions(*order)
         .withColumns(places)
@@ -67,18 +67,19 @@ def running_totals(df: DataFrame, order: Order, values: Mapping[str, Column]) ->
 def number_within(df: DataFrame, key: Column, order: Order, name: str) -> DataFrame:
     """Add a 64-bit column that numbers the rows of each key from 1. Null keys are one group.
 
-    Ordinary keys go through a window. The rows of hot keys are numbered across tasks.
+    Ordinary keys go through a window. The distinct rows of hot keys are numbered across tasks.
     """
     position = F.row_number().over(Window.partitionBy(key).orderBy(*order)).cast("bigint")
     hot = find_hot_keys(df, key)
     if not hot:
         return df.withColumn(name, position)
 
-    numbered = number_rows(df.where(hot.include(key)), [key, *order], "_place")
-    # One row per hot key, of which there are at most ``MAX_HOT_KEYS``.
-    starts = numbered.groupBy(key.alias("_hot")).agg(F.min("_place").alias("_first"))
-    spread = numbered.join(F.broadcast(starts), key.eqNullSafe(F.col("_hot"))).select(
-        *df.columns, (F.col("_place") - F.col("_first") + 1).alias(name)
+    distinct = counted(df.where(hot.include(key)))
+    placed = materialize(running_totals(distinct, [key, *order], {"_through": F.col(COPIES)}))
+    before = F.col("_through") - F.col(COPIES)
+    starts = materialize(placed.groupBy(key.alias("_hot")).agg(F.min(before).alias("_start")))
+    spread = expanded(placed.join(starts, key.eqNullSafe(F.col("_hot")))).select(
+        *df.columns, (before - F.col("_start") + F.col("copy")).alias(name)
     )
     return df.where(~hot.include(key)).withColumn(name, position).unionByName(spread)
 
@@ -86,20 +87,21 @@ def number_within(df: DataFrame, key: Column, order: Order, name: str) -> DataFr
 def lead_within(df: DataFrame, key: Column, order: Order, value: Column, name: str) -> DataFrame:
     """Add the ``value`` of the key's next row, null for its last. Null keys are one group.
 
-    Ordinary keys go through a window. The rows of hot keys are numbered across tasks, and each is
-    joined to the next number.
+    Ordinary keys go through a window. The distinct rows of hot keys are numbered across tasks, and
+    each is joined to the next number.
     """
     following = F.lead(value).over(Window.partitionBy(key).orderBy(*order))
     hot = find_hot_keys(df, key)
     if not hot:
         return df.withColumn(name, following)
 
-    numbered = number_rows(df.where(hot.include(key)), [key, *order], "_place")
+    numbered = number_rows(counted(df.where(hot.include(key))), [key, *order], "_place")
     successors = numbered.select(
         (F.col("_place") - 1).alias("_follows"), key.alias("_hot"), value.alias(name)
     )
     is_next = (F.col("_place") == F.col("_follows")) & key.eqNullSafe(F.col("_hot"))
-    spread = numbered.join(successors, is_next, "left").select(*df.columns, name)
+    next_value = F.when(F.col("copy") < F.col(COPIES), value).otherwise(F.col(name)).alias(name)
+    spread = expanded(numbered.join(successors, is_next, "left")).select(*df.columns, next_value)
     return df.where(~hot.include(key)).withColumn(name, following).unionByName(spread)
 
 

@@ -1,14 +1,13 @@
-"""Finding the keys whose rows are too many for one task.
+"""Finding the keys whose rows are too many for one task, and handling rows that are all alike.
 
-The answer only steers how rows are spread over tasks. No result depends on it, so it may rest on
-a sample.
+Which keys are hot only steers how rows are spread over tasks. No result depends on it, so it may
+rest on a sample. The sample counts rows: bytes say nothing, because copies compress to nothing.
 """
 
-from collections.abc import Mapping
-from dataclasses import dataclass, field
-from math import ceil
+from collections.abc import Collection
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.predicates import is_among
@@ -18,58 +17,80 @@ DEFAULT_ROWS_PER_TASK = 1_000_000
 
 # A key that just fills a task shows up this often in the sample.
 SAMPLED_ROWS_PER_TASK = 100
-# Any key beyond this many of the hottest holds under a thousandth of the rows.
-MAX_HOT_KEYS = 1_000
-# Stored rows take no less than this, so a table of few bytes needs no sample.
-MIN_BYTES_PER_ROW = 4
+# With more hot keys than this, they are not listed and every key is taken as hot.
+MAX_LISTED_KEYS = 1_000
+PIECES_PER_TASK = 10
+
+COPIES = "copies"
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hot values of a key, null among them, each with the number of tasks that it needs."""
+    """The hot ``values`` of a key, null among them; ``None`` stands for all values."""
 
-    tasks: Mapping[object, int] = field(default_factory=dict)
+    values: Collection | None
 
     def __bool__(self) -> bool:
-        return bool(self.tasks)
+        return self.values is None or bool(self.values)
 
     def include(self, key: Column) -> Column:
         """Whether the key is hot; never null."""
-        return F.coalesce(is_among(key, self.tasks), F.lit(False))
+        if self.values is None:
+            return F.lit(True)
+        return F.coalesce(is_among(key, self.values), F.lit(False))
+
+
+def rows_per_task(spark: SparkSession) -> int:
+    """How many rows of one key a task may get."""
+    return int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
 
-    def tasks_for(self, key: Column) -> Column:
-        """The number of tasks that a non-null key needs, 1 unless it is hot."""
-        values = [value for value in self.tasks if value is not None]
-        needed = F.map_from_arrays(F.lit(values), F.lit([self.tasks[value] for value in values]))
-        return F.when(key.isin(values), needed[key]).otherwise(1)
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Over how many tasks the session spreads a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def find_hot_keys(df: DataFrame, key: Column) -> HotKeys:
     """The values of ``key`` on more rows than the session's ``spark.starmart.rowsPerTask``."""
-    rows_per_task = int(df.sparkSession.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
-    if _estimated_bytes(df) <= rows_per_task * MIN_BYTES_PER_ROW:
-        return HotKeys()
-    full_task = min(SAMPLED_ROWS_PER_TASK, rows_per_task)
+    limit = rows_per_task(df.sparkSession)
+    full_task = min(SAMPLED_ROWS_PER_TASK, limit)
     hottest = (
-        df.sample(full_task / rows_per_task, seed=0)
+        df.sample(full_task / limit, seed=0)
         .groupBy(key.alias("value"))
-        .agg(F.count("*").alias("rows"))
-        .where(F.col("rows") > full_task)
-        .orderBy(F.desc("rows"))
-        .take(MAX_HOT_KEYS)
+        .count()
+        .where(f"count > {full_task}")
+        .orderBy("count")
+        .take(MAX_LISTED_KEYS + 1)
     )
-    return HotKeys({value: ceil(rows / full_task) for value, rows in hottest})
+    return HotKeys({row.value for row in hottest} if len(hottest) <= MAX_LISTED_KEYS else None)
 
 
-def source_task() -> Column:
-    """A salt that parts even identical rows: the number of the task that holds them.
+def counted(df: DataFrame) -> DataFrame:
+    """The distinct rows, with the number of their ``copies``. Copies are counted where they lie."""
+    return df.groupBy(*df.columns).agg(F.count("*").alias(COPIES))
 
-    Unlike a random number or a row's position, it does not depend on the order of the rows. So a
-    task that is repeated after an executor's loss sends every row where it sent it before.
-    """
-    return F.spark_partition_id()
 
+def expanded(counted_rows: DataFrame) -> DataFrame:
+    """Each row as often as its ``copies`` say, numbered from 1 in ``copy``, made by many tasks."""
+    spark = counted_rows.sparkSession
+    size = max(rows_per_task(spark) // PIECES_PER_TASK, 1)
+    return (
+        counted_rows.selectExpr("*", f"explode(sequence(1L, {COPIES}, {size})) AS _from")
+        .repartition(shuffle_partitions(spark), F.hash("_from", *_comparable(counted_rows)))
+        .selectExpr("*", f"explode(sequence(_from, least(_from + {size - 1}, {COPIES}))) AS copy")
+        .drop("_from")
+    )
 
-def _estimated_bytes(df: DataFrame) -> int:
-    """The size that ``explain("cost")`` shows, which Spark derives from the input files."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+def _comparable(df: DataFrame) -> list[str]:
+    """The columns that can be named: after a join, two may have the same name."""
+    return [name for name in df.columns if df.columns.count(name) == 1]
+
+
+def with_row_salt(df: DataFrame, name: str) -> DataFrame:
+    """Add a number that parts even identical rows of one file.
+
+    Each task sorts its rows first, so the numbers don't depend on the order in which they came. A
+    task that is repeated after an executor's loss thus sends every row where it sent it before.
+    """
+    return df.sortWithinPartitions(*df.columns).withColumn(name, F.monotonically_increasing_id())

@@ -1,55 +1,67 @@
 """Dimensions and facts, declared once and available both as DataFrames and as view text."""
 
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.joins import left_join
+from starmart.operators.joins import left_joins
 from starmart.operators.ordering import number_rows
+from starmart.operators.skew import COPIES
+from starmart.scratch import materialize_all
 
-VIEW_SPAN_BITS = 10
+COPIES_PER_ARRAY = 100_000
 
 # A view cannot write sorted spans down as ``number_rows`` does. It takes the sort keys with the
 # lowest hashes as fences, which is an even sample that comes out the same on every evaluation,
 # and finds each row's span among them by binary search. Only the counts per span meet in one task.
-# The join is outer and the span never null, so a reader that doesn't ask for the key pays nothing.
+# Equal rows are joined, sorted and numbered as one, and become many again last.
 NUMBERED_VIEW = """
-WITH fences AS (
-    SELECT sort_array(collect_set(span_key)) AS span_keys
-    FROM (
-        SELECT xxhash64({span_key}) AS draw, {span_key} AS span_key FROM ({base_rows})
-        ORDER BY draw, span_key LIMIT {fence_count}
-    )
+WITH members AS (
+    SELECT {columns}, struct({order}) AS span_key, sum(copies) AS copies
+    FROM ({rows}) GROUP BY {columns}
 ),
-keyed AS (
-    SELECT *, {span_key} AS span_key, (SELECT span_keys FROM fences) AS fences FROM ({rows})
+fences AS (
+    SELECT sort_array(collect_set(span_key)) AS span_keys
+    FROM (SELECT xxhash64(span_key, copies) AS draw, span_key FROM members
+          ORDER BY draw, span_key LIMIT {fence_count})
 ),
 placed AS (
-    SELECT {columns}, coalesce(aggregate(
+    SELECT {columns}, copies, coalesce(aggregate(
         array({steps}), 0,
         (passed, step) -> IF(get(fences, passed + step - 1) <= span_key, passed + step, passed)
     ), 0) AS span
-    FROM keyed
+    FROM (SELECT *, (SELECT span_keys FROM fences) AS fences FROM members)
 ),
 spans AS (
-    SELECT span, sum(count(*)) OVER (ORDER BY span) - count(*) AS rows_before
+    SELECT span, sum(sum(copies)) OVER (ORDER BY span) - sum(copies) AS rows_before
     FROM placed GROUP BY span
+),
+numbered AS (
+    SELECT /*+ BROADCAST(spans) */ {columns}, copies,
+        rows_before + sum(copies) OVER (PARTITION BY span ORDER BY {order}) - copies AS keys_before
+    FROM placed LEFT JOIN spans USING (span)
 )
-SELECT /*+ BROADCAST(spans) */
-    rows_before + row_number() OVER (PARTITION BY span ORDER BY {order}) AS {key}, {columns}
-FROM placed LEFT JOIN spans USING (span)
+SELECT keys_before + copy AS {key}, {columns}
+FROM numbered
+LATERAL VIEW explode(sequence(1L, copies, {piece})) AS first_copy
+LATERAL VIEW explode(sequence(first_copy, least(first_copy + {piece} - 1, copies))) AS copy
 """
 
 
 @dataclass(frozen=True)
 class Lookup:
-    """A ``table`` whose rows match where its SQL ``key`` equals the base table's ``base_key``."""
+    """A ``table`` whose rows match where its SQL ``key`` equals the base table's ``base_key``.
+
+    ``offers`` names the columns that may be taken from it.
+    """
 
     table: str
     key: str
     base_key: str
+    offers: Sequence[str]
 
 
 @dataclass(frozen=True)
@@ -69,16 +81,21 @@ class Enrichment:
         """The same joins with other output columns."""
         return replace(self, columns=columns)
 
+    def only(self, *names: str) -> "Enrichment":
+        """The same joins with fewer output columns."""
+        return self.showing({name: self.columns[name] for name in names})
+
     def _select_list(self) -> list[str]:
         return [f"{expression} AS {name}" for name, expression in self.columns.items()]
 
     def rows(self, tables: Mapping[str, DataFrame]) -> DataFrame:
         """The joined rows over the given DataFrames. The base may be a stream."""
-        joined = tables[self.base].alias(self.base).where(self.where)
-        for lookup in self.lookups:
-            looked_up = tables[lookup.table].alias(lookup.table)
-            joined = left_join(joined, F.expr(lookup.base_key), looked_up, F.expr(lookup.key))
-        return joined.selectExpr(*self._select_list())
+        joins = [
+            (F.expr(each.base_key), tables[each.table].alias(each.table), F.expr(each.key))
+            for each in self.lookups
+        ]
+        base = tables[self.base].alias(self.base).where(self.where)
+        return left_joins(base, joins).selectExpr(*self._select_list())
 
     def sql(self, tables: Mapping[str, str]) -> str:
         """The same rows as a query over the given catalog names."""
@@ -90,37 +107,69 @@ class Enrichment:
         source = f"{tables[self.base]} AS {self.base} {joins}"
         return f"SELECT {columns} FROM {source} WHERE {self.where}"
 
+    def weighted_rows(self, tables: Mapping[str, DataFrame]) -> DataFrame:
+        """Like ``rows``, but each row stands for ``copies`` equal ones, which are never made.
+
+        Lookup rows that agree in the key and in all that is shown are counted before the join.
+        """
+        counts = [
+            tables[each.table]
+            .alias(each.table)
+            .groupBy(F.expr(each.key).alias(f"{each.table}_key"), *self._shown(each))
+            .agg(F.count("*").alias(f"{each.table}_rows"))
+            for each in self.lookups
+        ]
+        stored = {each.table: rows for each, rows in zip(self.lookups, materialize_all(*counts))}
+        return self._over_counts().rows({self.base: tables[self.base], **stored})
+
+    def weighted_sql(self, tables: Mapping[str, str]) -> str:
+        """``weighted_rows`` as a query over the given catalog names."""
+
+        def counts(lookup: Lookup) -> str:
+            kept = ", ".join([f"{lookup.key} AS {lookup.table}_key", *self._shown(lookup)])
+            source = f"{tables[lookup.table]} AS {lookup.table}"
+            return f"(SELECT {kept}, count(*) AS {lookup.table}_rows FROM {source} GROUP BY ALL)"
+
+        subqueries = {each.table: counts(each) for each in self.lookups}
+        return self._over_counts().sql({self.base: tables[self.base], **subqueries})
+
+    def _shown(self, lookup: Lookup) -> list[str]:
+        mentioned = re.findall(r"\w+", " ".join(self.columns.values()))
+        return [name for name in lookup.offers if name in mentioned]
+
+    def _over_counts(self) -> "Enrichment":
+        lookups = [replace(each, key=f"{each.table}_key") for each in self.lookups]
+        copies = " * ".join(f"coalesce({each.table}_rows, 1)" for each in self.lookups)
+        return replace(self, lookups=lookups, columns={**self.columns, COPIES: copies})
+
 
 @dataclass(frozen=True)
 class Dimension:
     """Enriched rows with a surrogate ``key`` that numbers them from 1.
 
-    ``order`` and ``tiebreak`` are SQL over the output columns. ``order`` may use only those that
-    come from the base table, which ``base_columns`` names, and must tell most rows apart.
+    ``order`` is SQL over the output columns. Rows that tie in it must be equal in every column.
     """
 
     members: Enrichment
     key: str
-    base_columns: Sequence[str]
     order: Sequence[str]
-    tiebreak: Sequence[str]
+
+    def sort_keys(self) -> list[Column]:
+        """The ``order`` as columns."""
+        return [F.expr(expression) for expression in self.order]
 
     def rows(self, tables: Mapping[str, DataFrame]) -> DataFrame:
         """The numbered rows. They are written down, so their keys stay fixed for every reader."""
-        order = [F.expr(expression) for expression in (*self.order, *self.tiebreak)]
-        return number_rows(self.members.rows(tables), order, self.key)
+        return number_rows(self.members.rows(tables), self.sort_keys(), self.key)
 
-    def sql(self, tables: Mapping[str, str]) -> str:
-        """The same rows as a query that numbers them anew on each read."""
-        own_columns = {name: self.members.columns[name] for name in self.base_columns}
-        base_rows = replace(self.members, lookups=(), columns=own_columns).sql(tables)
+    def sql(self, tables: Mapping[str, str], spans: int) -> str:
+        """The same rows as a query that numbers them anew on each read, in ``spans`` parts."""
         return NUMBERED_VIEW.format(
-            base_rows=base_rows,
-            fence_count=2**VIEW_SPAN_BITS - 1,
-            span_key=f"struct({', '.join(self.order)})",
-            steps=", ".join(str(2**bit) for bit in reversed(range(VIEW_SPAN_BITS))),
-            rows=self.members.sql(tables),
+            rows=self.members.weighted_sql(tables),
             columns=", ".join(self.members.columns),
-            order=", ".join((*self.order, *self.tiebreak)),
+            order=", ".join(dict.fromkeys([*self.order, *self.members.columns])),
+            fence_count=spans - 1,
+            steps=", ".join(str(2**bit) for bit in reversed(range(spans.bit_length()))),
+            piece=COPIES_PER_ARRAY,
             key=self.key,
         )

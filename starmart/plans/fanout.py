@@ -15,6 +15,8 @@ from starmart.functions.measures import total
 from starmart.functions.text import match_key
 from starmart.layer import Layer
 from starmart.operators.joins import left_join
+from starmart.operators.skew import COPIES
+from starmart.operators.star import Enrichment
 from starmart.plans import gold
 from starmart.scratch import materialize
 
@@ -49,18 +51,19 @@ def weighted_sales(
     their compared form and null without a match. With customer labels comes ``customer_id``.
     """
 
-    def copies(members: DataFrame, name: str, labels: Sequence[str], *exact: str) -> DataFrame:
+    def copies(members: Enrichment, name: str, labels: Sequence[str], *exact: str) -> DataFrame:
         compared = [match_key(label).alias(label) for label in labels]
-        return materialize(members.groupBy(*exact, *compared).agg(F.count("*").alias(name)))
+        rows = members.weighted_rows(silver)
+        return materialize(rows.groupBy(*exact, *compared).agg(F.sum(COPIES).alias(name)))
 
     def products() -> DataFrame:
-        members = gold.CURRENT_PRODUCTS.rows(silver)
+        members = gold.CURRENT_PRODUCTS.only("product_number", *product_labels)
         return copies(members, "product_copies", ["product_number", *product_labels])
 
     def customers() -> DataFrame:
         if not customer_labels:
             return materialize(multiplied_customers(silver).toDF("customer_id", "customer_copies"))
-        members = gold.DIM_CUSTOMERS.members.rows(silver)
+        members = gold.DIM_CUSTOMERS.members.only("customer_id", *customer_labels)
         return copies(members, "customer_copies", customer_labels, "customer_id")
 
     sales = silver.sales if sales is None else sales

@@ -4,6 +4,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from starmart import schemas
 from starmart.concurrency import concurrently
 from starmart.functions.text import UNKNOWN, match_key_sql
 from starmart.layer import Layer
@@ -16,7 +17,8 @@ RESOLVED_GENDER = f"coalesce(nullif(cst_gndr, '{UNKNOWN}'), gen, '{UNKNOWN}')"
 
 def _by_text(table: str, key: str, base_key: str) -> Lookup:
     """A lookup by text keys, which match whatever their case and trailing spaces."""
-    return Lookup(table, match_key_sql(f"{table}.{key}"), match_key_sql(base_key))
+    columns = tuple((schemas.CLEANED | schemas.GOLD)[table])
+    return Lookup(table, match_key_sql(f"{table}.{key}"), match_key_sql(base_key), columns)
 
 
 # In each definition, ``columns`` gives the business names that consumers know, and their sources.
@@ -37,9 +39,7 @@ DIM_CUSTOMERS = Dimension(
         },
     ),
     key="customer_key",
-    base_columns=["customer_id"],
-    order=["customer_id"],
-    tiebreak=["country", "gender", "birthdate"],
+    order=["customer_id", "country", "gender", "birthdate"],
 )
 
 CURRENT_PRODUCTS = Enrichment(
@@ -63,16 +63,18 @@ CURRENT_PRODUCTS = Enrichment(
 DIM_PRODUCTS = Dimension(
     members=CURRENT_PRODUCTS,
     key="product_key",
-    base_columns=["start_date", "product_number"],
-    order=["start_date", match_key_sql("product_number")],
-    tiebreak=[name for name in CURRENT_PRODUCTS.columns if name != "start_date"],
+    order=[
+        "start_date",
+        match_key_sql("product_number"),
+        *[name for name in CURRENT_PRODUCTS.columns if name != "start_date"],
+    ],
 )
 
 FACT_SALES = Enrichment(
     base=SALES,
     lookups=[
         _by_text("dim_products", "product_number", "sls_prd_key"),
-        Lookup("dim_customers", "customer_id", "sls_cust_id"),
+        Lookup("dim_customers", "customer_id", "sls_cust_id", tuple(schemas.GOLD["dim_customers"])),
     ],
     columns={
         "order_number": "sls_ord_num",

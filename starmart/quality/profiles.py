@@ -10,7 +10,8 @@ from starmart.functions.text import UNKNOWN, decode, match_key
 from starmart.layer import Layer
 from starmart.operators.frames import tagged, union_all
 from starmart.operators.ordering import first_per_key, lead_within, number_rows, number_within
-from starmart.operators.profiling import column_statistics, count_by, value_counts
+from starmart.operators.profiling import column_statistics, value_counts
+from starmart.operators.skew import COPIES
 from starmart.plans import gold
 from starmart.plans import silver as rules
 
@@ -108,16 +109,17 @@ def erp_key_crosswalk(bronze: Layer) -> DataFrame:
 
 
 def gender_sources(silver: Layer) -> DataFrame:
-    """Each row of the customer dimension with its CRM, ERP and resolved gender."""
+    """Each customer's CRM, ERP and resolved gender, and on how many dimension rows (``copies``)."""
     genders = {
         "cst_id": "cst_id",
         "crm_gender": "cst_gndr",
         "erp_gender": "gen",
         "resolved_gender": gold.RESOLVED_GENDER,
     }
-    return gold.DIM_CUSTOMERS.members.showing(genders).rows(silver)
+    return gold.DIM_CUSTOMERS.members.showing(genders).weighted_rows(silver)
 
 
 def gender_combinations(silver: Layer) -> DataFrame:
     """How often each pair of CRM and ERP gender occurs, and which value wins."""
-    return count_by(gender_sources(silver), "crm_gender", "erp_gender", "resolved_gender")
+    combinations = gender_sources(silver).groupBy("crm_gender", "erp_gender", "resolved_gender")
+    return combinations.agg(F.sum(COPIES).alias("row_count"))

@@ -2,19 +2,22 @@
 
 from collections.abc import Callable
 from datetime import date
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.concurrency import concurrently
+from starmart import schemas
+from starmart.concurrency import concurrently, once
 from starmart.functions.measures import total
+from starmart.functions.text import is_padded
 from starmart.layer import Layer
-from starmart.operators.profiling import duplicate_keys
+from starmart.operators.skew import COPIES
 from starmart.plans.gold import CURRENT_PRODUCTS
 from starmart.quality import checks
 from starmart.quality.profiles import gender_sources
-from starmart.scratch import materialize, materialize_all, observed
+from starmart.scratch import materialize, observed
 from starmart.sources.folders import Folder
 from starmart.sources.tables import Table
 
@@ -44,25 +47,37 @@ def run_checks(suite: Checks, findings: Folder) -> DataFrame:
     )
 
 
+def _suspect_lines(raw_sales: DataFrame, silver: Layer) -> DataFrame:
+    """The raw order lines that some check may report, found in one scan of the largest table."""
+    lines = checks.with_matches(raw_sales, silver.products.select("prd_key"), silver.customer_ids)
+    flags = [
+        F.expr("products = 0 OR customers = 0"),
+        *[is_padded(F.col(name)) for name in checks.UNPADDED_COLUMNS[schemas.SALES]],
+        checks.has_short_order_date(),
+        checks.has_misordered_dates(),
+        checks.has_bad_measure(),
+    ]
+    return materialize(lines.where(reduce(or_, flags)).select(*raw_sales.columns))
+
+
 def source_checks(bronze: Layer, silver: Layer, as_of: date) -> Checks:
-    """The checks on the raw extracts and on what the cleaning makes of them."""
-    # One scan of the largest table serves the three checks that look at a raw line alone.
-    suspects = materialize(
-        bronze.sales.where(
-            checks.has_short_order_date() | checks.has_misordered_dates() | checks.has_bad_measure()
-        )
-    )
+    """The checks on the raw extracts and on what the cleaning makes of them.
+
+    Together they scan the raw sales once and the cleaned sales once.
+    """
+    suspects = once(lambda: _suspect_lines(bronze.sales, silver))
+    screened = Layer(lambda name: suspects() if name == schemas.SALES else bronze[name])
     return {
         "check_duplicate_customer_ids": lambda: checks.duplicate_customer_ids(bronze.customers),
         "check_product_ids": lambda: checks.bad_product_ids(bronze.products),
         "check_missing_first_names": lambda: checks.missing_first_names(bronze.customers),
-        "check_whitespace": lambda: checks.padded_values(bronze),
+        "check_whitespace": lambda: checks.padded_values(screened),
         "check_product_cost": lambda: checks.bad_product_costs(bronze.products),
         "check_validity_order": lambda: checks.inverted_validity(bronze.products),
         "check_birthdates": lambda: checks.implausible_birthdates(bronze, silver, as_of),
-        "check_sales_products": lambda: checks.sales_without_product(bronze.sales, silver.products),
+        "check_sales_products": lambda: checks.sales_without_product(suspects(), silver.products),
         "check_sales_customers": lambda: checks.sales_without_customer(
-            bronze.sales, silver.customer_ids
+            suspects(), silver.customer_ids
         ),
         "check_erp_customers": lambda: checks.demographics_without_customer(
             bronze.demographics, silver.customers
@@ -70,9 +85,9 @@ def source_checks(bronze: Layer, silver: Layer, as_of: date) -> Checks:
         "check_unused_categories": lambda: checks.unused_categories(
             bronze.categories, silver.products
         ),
-        "check_order_dates": lambda: checks.short_order_dates(suspects),
-        "check_date_order": lambda: checks.misordered_dates(suspects),
-        "check_measures": lambda: checks.bad_measures(suspects),
+        "check_order_dates": lambda: checks.short_order_dates(suspects()),
+        "check_date_order": lambda: checks.misordered_dates(suspects()),
+        "check_measures": lambda: checks.bad_measures(suspects()),
         "check_amount_identity": lambda: checks.inconsistent_amounts(silver.sales),
     }
 
@@ -81,11 +96,13 @@ def gold_checks(silver: Layer) -> Checks:
     """The checks on the star's joins: do they keep its grain, agree and find their keys?"""
     # Each dimension is joined once and the sales are scanned once, for all seven checks.
     shown = ["product_id", "product_number", "category_id", "category"]
-    customers, products = materialize_all(
-        gender_sources(silver), CURRENT_PRODUCTS.rows(silver).select(*shown)
+    customers, products = concurrently(
+        silver.sales.sparkSession,
+        lambda: materialize(gender_sources(silver)),
+        lambda: materialize(CURRENT_PRODUCTS.only(*shown).rows(silver)),
     )
     lines = checks.with_matches(
-        silver.sales, products.select("product_number"), customers.select("cst_id")
+        silver.sales, products.select("product_number"), customers.select("cst_id", COPIES)
     )
     suspects = materialize(checks.irregular_sales_keys(lines))
     fact_rows = F.expr("lines * greatest(products, 1) * greatest(customers, 1)")
@@ -94,10 +111,12 @@ def gold_checks(silver: Layer) -> Checks:
         offenders = suspects.where(offends)
         return offenders.select("sls_prd_key", "sls_cust_id", count.alias(OCCURRENCES))
 
+    rows_per_customer = customers.groupBy("cst_id").agg(F.sum(COPIES).alias("row_count"))
+    conflicts = checks.gender_conflicts(customers)
     return {
-        "customer_fanout": lambda: duplicate_keys(customers, "cst_id"),
+        "customer_fanout": lambda: rows_per_customer.where("row_count > 1"),
         "product_fanout": lambda: checks.product_fanout(products),
-        "gender_conflict": lambda: checks.gender_conflicts(customers),
+        "gender_conflict": lambda: conflicts.withColumnRenamed(COPIES, OCCURRENCES),
         "product_without_category": lambda: checks.products_without_category(products),
         "fact_without_product": lambda: fact_findings("products = 0"),
         "fact_without_customer": lambda: fact_findings("customers = 0"),

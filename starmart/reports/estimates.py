@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import month_start
 from starmart.functions.text import match_key
-from starmart.operators.skew import source_task
 from starmart.plans.marts import fact_orders
 from starmart.sources.tables import Table
 from starmart.warehouse.layers import Warehouse
@@ -37,7 +36,7 @@ def monthly_sketches(warehouse: Warehouse) -> Table:
 
 def _in_merge_groups(df: DataFrame) -> DataFrame:
     """Every scan task makes a sketch. Merging them in groups first keeps them from one task."""
-    return df.withColumn("merge_group", source_task() % MERGE_GROUPS)
+    return df.withColumn("merge_group", F.spark_partition_id() % MERGE_GROUPS)
 
 
 def sketch_months(sales: DataFrame) -> DataFrame:

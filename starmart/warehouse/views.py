@@ -3,16 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart import schemas
 from starmart.operators.frames import tagged, union_all
 from starmart.plans import gold
 from starmart.scratch import materialize_all
 from starmart.warehouse.layers import Warehouse
 
-VIEWS = {
-    "dim_customers": gold.DIM_CUSTOMERS,
-    "dim_products": gold.DIM_PRODUCTS,
-    "fact_sales": gold.FACT_SALES,
-}
+SPANS_SETTING = "spark.starmart.viewSpans"
+DEFAULT_SPANS = 1_000
 
 # Per view: the column that is null where a lookup found nothing, and the surrogate key.
 WATCHED_COLUMNS = {
@@ -31,9 +29,15 @@ def publish_views(warehouse: Warehouse) -> None:
     if warehouse.catalog_prefix is None:
         raise ValueError("views need a warehouse that is entered in the catalog")
     names = {name: table.catalog_name for name, table in warehouse.silver.items()}
-    names |= {name: warehouse.catalog_name("gold", name) for name in VIEWS}
-    for name, definition in VIEWS.items():
-        warehouse.spark.sql(f"CREATE OR REPLACE VIEW {names[name]} AS {definition.sql(names)}")
+    names |= {name: warehouse.catalog_name("gold", name) for name in schemas.GOLD}
+    spans = int(warehouse.spark.conf.get(SPANS_SETTING, str(DEFAULT_SPANS)))
+    definitions = {
+        "dim_customers": gold.DIM_CUSTOMERS.sql(names, spans),
+        "dim_products": gold.DIM_PRODUCTS.sql(names, spans),
+        "fact_sales": gold.FACT_SALES.sql(names),
+    }
+    for name, definition in definitions.items():
+        warehouse.spark.sql(f"CREATE OR REPLACE VIEW {names[name]} AS {definition}")
 
 
 def view_state(warehouse: Warehouse) -> DataFrame:

@@ -10,6 +10,7 @@ from starmart.session import build_session
 from starmart.sources.snapshot import Snapshot
 from starmart.warehouse.layers import Warehouse
 from tests import odd_rows
+from tests.task_log import logged_tasks
 
 
 @pytest.fixture(scope="session")
@@ -52,8 +53,16 @@ def many_tasks(configure) -> None:
     configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
 
 
+@pytest.fixture
+def tasks_of(spark, tmp_path_factory):
+    """Opens a block whose tasks are recorded."""
+    return lambda: logged_tasks(spark, tmp_path_factory.mktemp("events"))
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample snapshots", False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

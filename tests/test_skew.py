@@ -1,14 +1,25 @@
 """A group of copies that holds a third of all rows must never meet in one task."""
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart import schemas
+from starmart.layer import Layer
+from starmart.operators import skew
 from starmart.operators.intervals import close_validity
 from starmart.operators.joins import left_join, orphans
 from starmart.operators.ordering import number_rows, number_within
 from starmart.operators.skew import DEFAULT_ROWS_PER_TASK, ROWS_PER_TASK_SETTING, find_hot_keys
-from tests.support import bag, failing, frame, plan_of
+from starmart.plans import gold
+from starmart.plans.silver import CleanedLayer
+from starmart.quality import profiles, suites
+from starmart.reports.sales import sales_cube
+from starmart.scratch import materialize
+from starmart.sources.snapshot import AS_OF, LOADED_AT
+from starmart.warehouse.silver import load_silver
+from starmart.warehouse.views import SPANS_SETTING, publish_views
+from tests.support import bag, bronze_of, frame, plan_of
 
 ROWS = 19_200
 HOT_ROWS = ROWS // 3
@@ -21,49 +32,78 @@ def large_cluster(configure, many_tasks) -> None:
     configure({ROWS_PER_TASK_SETTING: 200, "spark.sql.autoBroadcastJoinThreshold": -1})
 
 
+def one_file(df: DataFrame) -> DataFrame:
+    stored = materialize(df.coalesce(1))
+    assert len(stored.inputFiles()) == 1
+    return stored
+
+
 @pytest.fixture
 def rows(spark) -> DataFrame:
     start = "date_add(DATE '2024-01-01', int(id % 3)) AS start"
-    return spark.range(0, ROWS, 1, 64).selectExpr(KEY, start)
+    return one_file(spark.range(ROWS).selectExpr(KEY, start))
+
+
+@pytest.fixture
+def spread(tasks_of, configure):
+    """Computes a result, and requires that no task is sent half as many rows as the hot key has."""
+    configure({"spark.sql.shuffle.partitions": 16})
 
+    def compute(build):
+        with tasks_of() as tasks:
+            result = bag(build())
+        assert 0 < max(task.received for task in tasks) < HOT_ROWS / 2
+        return result
 
-def assert_spread(result: DataFrame, expected_rows: int = HOT_ROWS) -> None:
-    tasks = result.withColumn("task", F.spark_partition_id()).groupBy("task")
-    hot_rows = [task[1] for task in tasks.agg(F.count_if(F.col("key") == "hot")).collect()]
-    assert sum(hot_rows) == expected_rows
-    assert max(hot_rows) < expected_rows / 3
+    return compute
 
 
-def test_hot_keys_are_found_with_the_tasks_that_they_need(rows):
-    hot = find_hot_keys(rows, F.when(F.day("start") < 3, F.col("key")))
-    assert hot.tasks == pytest.approx(dict.fromkeys(["hot", None], HOT_ROWS / 200), rel=0.2)
+def test_hot_keys_are_found_null_included(rows):
+    assert find_hot_keys(rows, F.when(F.day("start") < 3, F.col("key"))).values == {"hot", None}
 
 
-def test_a_small_table_is_not_sampled(configure, rows):
+def test_copies_are_found_however_small_their_file_is(spark, configure):
     configure({ROWS_PER_TASK_SETTING: DEFAULT_ROWS_PER_TASK})
-    assert not find_hot_keys(failing(rows), F.col("key"))
+    copies = one_file(spark.range(3 * DEFAULT_ROWS_PER_TASK).selectExpr("'hot' AS key"))
+    assert find_hot_keys(copies, F.col("key")).values == {"hot"}
+
 
+def test_with_too_many_hot_keys_to_list_all_keys_are_spread(spark, rows, spread, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_LISTED_KEYS", 0)
+    places = rows.withColumn("n", F.row_number().over(Window.partitionBy("key").orderBy("start")))
+    assert spread(lambda: number_within(rows, F.col("key"), ["start"], "n")) == bag(places)
+    left = frame(spark, {"number": "string"}, [("hot",), ("1",), ("absent",), (None,)])
+    joined = spread(lambda: left_join(left, F.col("number"), rows, F.col("key")))
+    assert joined == bag(left.join(rows, F.expr("number = key"), "left"))
 
-def test_copies_of_one_version_stay_spread_over_tasks(rows):
-    closed = close_validity(rows, F.col("key"), "start", [], "end")
-    assert_spread(closed.where("end IS NOT NULL"), HOT_ROWS - 1)
 
+def test_copies_of_one_version_are_closed_as_one(rows, spread):
+    ends = spread(lambda: close_validity(rows, F.col("key"), "start", [], "end").dropna())
+    assert list(ends.values()) == [HOT_ROWS - 1]
 
-def test_versions_of_one_product_stay_spread_over_tasks(spark):
-    versions = spark.range(0, ROWS, 1, 64).selectExpr(KEY, "date_from_unix_date(int(id)) AS start")
-    closed = close_validity(versions, F.col("key"), "start", [], "end")
-    assert_spread(closed.where("end = start + 2"), HOT_ROWS - 1)
 
+def test_versions_of_one_product_stay_spread_over_tasks(spark, spread):
+    versions = one_file(spark.range(ROWS).selectExpr(KEY, "date_from_unix_date(int(id)) AS start"))
+    closed = spread(lambda: close_validity(versions, F.col("key"), "start", [], "end").dropna())
+    assert [(end - start).days for _, start, end in closed] == [2] * (HOT_ROWS - 1)
 
-def test_copies_are_numbered_by_many_tasks(configure, rows):
-    configure({"spark.sql.shuffle.partitions": 24, "spark.sql.files.minPartitionNum": 24})
-    assert_spread(number_rows(rows, ["key"], "place"))
-    assert_spread(number_within(rows, F.col("key"), ["start"], "place").where("place > 0"))
 
+def test_copies_are_numbered_by_many_tasks(rows, spread):
+    numbered = spread(lambda: number_rows(rows, ["key"], "place").select("place", "key"))
+    assert numbered == bag(list(enumerate(sorted(row.key for row in rows.collect()), 1)))
+    within = spread(lambda: number_within(rows, F.col("key"), ["start"], "place"))
+    assert sorted(place for key, _, place in within if key == "hot") == [*range(1, HOT_ROWS + 1)]
 
-def test_a_hot_key_of_a_lookup_is_joined_by_many_tasks(spark, rows):
+
+def test_a_hot_key_of_a_lookup_is_joined_by_many_tasks(spark, rows, spread):
     customers = frame(spark, {"number": "string"}, [("hot",), ("1",), ("absent",), (None,)])
-    assert_spread(left_join(customers, F.col("number"), rows, F.col("key")))
+
+    def tasks_of_hot_rows() -> DataFrame:
+        joined = left_join(customers, F.col("number"), rows, F.col("key"))
+        return joined.select("key", F.spark_partition_id()).where("key = 'hot'")
+
+    per_task = spread(tasks_of_hot_rows)
+    assert per_task.total() == HOT_ROWS and max(per_task.values()) < HOT_ROWS / 3
 
 
 def test_a_hot_orphan_is_split_although_it_is_aggregated_next(spark, configure):
@@ -81,3 +121,40 @@ def test_a_hot_orphan_is_split_although_it_is_aggregated_next(spark, configure):
     totals = unknown.groupBy("key").agg(F.count("*"), F.max("payload"))
     assert sum(count for _, count, _ in bag(totals)) == ROWS - 2
     assert "skew=true" in plan_of(totals)
+
+
+def with_rows(layer: Layer, **added: DataFrame) -> Layer:
+    return Layer(lambda name: layer[name].union(added[name]) if name in added else layer[name])
+
+
+def test_a_key_that_repeats_in_both_erp_tables_is_counted_not_multiplied(spark, warehouse):
+    copies = spark.range(50_000)
+    customer = {"cst_id": 1, "cst_key": "K1", "cst_gndr": "M"}
+    raw = with_rows(
+        bronze_of(spark, crm_cust_info=[customer], crm_sales_details=[{"sls_cust_id": 1}]),
+        erp_cust_az12=copies.selectExpr("'NASK1'", "DATE '1980-01-01'", "'F'"),
+        erp_loc_a101=copies.selectExpr("'K-1'", "'DE'"),
+    )
+    silver, multiplied = CleanedLayer(raw, AS_OF), 50_000**2
+    assert bag(profiles.gender_combinations(silver)) == bag([("Male", "Female", "Male", multiplied)])
+    assert {row.line_count for row in sales_cube(silver).collect()} == {multiplied}
+    report = suites.run_checks(suites.gold_checks(silver), warehouse.root / "findings")
+    findings = dict(report.drop("passed").collect())
+    assert (findings["gender_conflict"], findings["fact_extra_rows"]) == (multiplied, multiplied - 1)
+
+
+def test_the_customer_view_numbers_a_hot_lookup_key_in_many_tasks(
+    spark, configure, cataloged, odd, spread
+):
+    raw = with_rows(
+        odd.bronze,
+        crm_cust_info=bronze_of(spark, crm_cust_info=[{"cst_id": 99, "cst_key": "H"}]).customers,
+        erp_cust_az12=spark.range(160).selectExpr("'H'", "date_from_unix_date(int(id))", "'F'"),
+        erp_loc_a101=spark.range(400).selectExpr("'h '", "concat('Land ', id % 40)"),
+    )
+    load_silver(cataloged, AS_OF, LOADED_AT, raw)
+    configure({SPANS_SETTING: 200})
+    publish_views(cataloged)
+    view = spark.table(cataloged.catalog_name("gold", "dim_customers"))
+    assert view.dtypes == list(schemas.GOLD["dim_customers"].items())
+    assert spread(lambda: view) == bag(gold.dim_customers(cataloged.read_silver()))
