@@ -1,169 +1,170 @@
 """Flagging deliveries whose volume, product mix or defect rates depart from normal sales.
 
-The unit of evidence is the order, because the lines of one order share their dates, customer and
-taste. Every score is on the scale of a standard normal deviate.
+Normal rates, weekday and season factors and the spread between days are learned from the whole
+history. The schedule and the current level come from the deliveries before the one that is judged.
+Every score is on the scale of a standard normal deviate.
 """
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart import schemas
 from starmart.concurrency import concurrently
-from starmart.functions.dates import date_literal, int_to_date
+from starmart.functions.dates import int_to_date, month_start
 from starmart.functions.predicates import names_where
-from starmart.functions.text import match_key
-from starmart.quality import checks
+from starmart.models.signals import (
+    normal_rates,
+    period_totals,
+    product_categories,
+    product_weights,
+    signals,
+)
 from starmart.scratch import materialize, materialize_with
 
 ALARM_SCORE = 4.0
-# A delivery never weighs more than this many orders, or any slight drift would raise an alarm.
-MAX_EVIDENCE = 500
-
-HISTORY_WEEKS = 8
-DELIVERIES_PER_DAY = 4
-# The level follows earlier deliveries at the same time of day, once there are enough of them.
-RECENT_DELIVERIES, MIN_RECENT_DELIVERIES = 14, 4
-# The usual spread of the logarithm of volume, with and without a level from earlier deliveries.
-VOLUME_SPREAD, FIRST_VOLUME_SPREAD = 0.15, 0.5
-
-MIX_LEADERS, MIX_BUCKETS = 8, 8
-
-DEFECTS = {
-    "no_order_number": lambda: F.col("sls_ord_num").isNull(),
-    "no_customer": lambda: F.col("sls_cust_id").isNull(),
-    "no_product": lambda: F.col("sls_prd_key").isNull(),
-    "no_order_date": lambda: int_to_date("sls_order_dt").isNull(),
-    "misordered_dates": checks.has_misordered_dates,
-    "bad_measure": checks.has_bad_measure,
-    "inconsistent_amount": checks.has_inconsistent_amount,
-}
-
-
-def _orders(raw_lines: DataFrame, *keys: str) -> DataFrame:
-    """Per order: its day, its lines, one of its products drawn by hash, and its defects."""
-    order, product = match_key("sls_ord_num"), match_key("sls_prd_key")
-    defects = [(F.count_if(rule()) > 0).alias(name) for name, rule in DEFECTS.items()]
-    return (
-        raw_lines.groupBy(*keys, order, "sls_cust_id")
-        .agg(
-            F.min(int_to_date("sls_order_dt")).alias("day"),
-            F.count("*").alias("lines"),
-            F.min_by(F.xxhash64(product), F.xxhash64(order, product)).alias("product"),
-            *defects,
-        )
-        .select(*keys, "day", "lines", "product", *DEFECTS)
-    )
+# The current level is the median of this many earlier deliveries, once there are enough of them.
+RECENT_DELIVERIES, MIN_RECENT_DELIVERIES = 14, 3
+# A week of deliveries must show a signal before it counts as the new normal.
+RECENT_SIGNALS, MIN_RECENT_SIGNALS = 56, 28
 
 
-def _evidence(orders: Column) -> Column:
-    return orders / (1 + orders / MAX_EVIDENCE)
+def score_deliveries(raw_sales: DataFrame, feed: DataFrame, raw_products: DataFrame) -> DataFrame:
+    """One row per delivery, and per one that was due but never came, with its scores.
 
-
-def _excess_score(count: Column, orders: Column, normal: float) -> Column:
-    """The root of the binomial deviance where the rate is above ``normal``, else 0."""
-    rate = count / (orders + 0.5)
-    divergence = rate * F.log(rate / normal) + (1 - rate) * F.log((1 - rate) / (1 - normal))
-    return F.when(rate > normal, F.sqrt(2 * _evidence(orders) * F.abs(divergence))).otherwise(0.0)
+    ``reasons`` says why it ``is_anomalous``. Scores depend on no later delivery, so they can be
+    given before a merge. The first few deliveries at an hour of the day have no volume score.
+    """
+    day = F.coalesce(*map(int_to_date, schemas.SALES_DATES))
+    history, delivered, categories = concurrently(
+        feed.sparkSession,
+        lambda: product_weights(raw_sales, day),
+        lambda: product_weights(feed, F.col("delivered_at")),
+        lambda: product_categories(raw_products),
+    )
+    delays = feed.groupBy(F.col("delivered_at").alias("period")).agg(
+        F.median(F.datediff("delivered_at", day)).alias("delay")
+    )
+    volumes, rates = concurrently(
+        feed.sparkSession,
+        lambda: _volume_scores(period_totals(history), period_totals(delivered).join(delays, "period")),
+        lambda: _rate_scores(signals(delivered, categories), normal_rates(history, categories)),
+    )
+    alarms = {
+        "missing": F.col("line_count") == 0,
+        "low_volume": (F.col("line_count") > 0) & (F.col("volume_score") < -ALARM_SCORE),
+        "high_volume": F.col("volume_score") > ALARM_SCORE,
+        "extra_lines": F.col("line_score") > ALARM_SCORE,
+        "product_mix": F.col("mix_score") > ALARM_SCORE,
+        "defects": F.col("defect_score") > ALARM_SCORE,
+    }
+    names = {"period": "delivered_at", "lines": "line_count", "orders": "order_count"}
+    return (
+        volumes.join(rates, "period", "left")
+        .withColumnsRenamed(names)
+        .withColumn("reasons", names_where(alarms))
+        .withColumn("is_anomalous", F.col("reasons").isNotNull())
+    )
 
 
-def _product_groups(history: DataFrame) -> tuple[DataFrame, list[float]]:
-    """Each known product's ``group``, and the normal share of each group.
+def _rate_scores(observed: DataFrame, normal: DataFrame) -> DataFrame:
+    """Per delivery and kind, the signal that exceeds its normal rate most, by binomial deviance.
 
-    A leading product is a group of its own, and the others are hashed into buckets. The last share
-    is that of products never seen, estimated from those seen only once.
+    However many orders a delivery has, they say no more than the learned drift allows.
     """
-    sold = materialize(history.dropna(subset=["product"]).groupBy("product").count())
-    leaders = [row.product for row in sold.orderBy(F.desc("count"), "product").take(MIX_LEADERS)]
-    place = F.array_position(F.lit(leaders).cast("array<bigint>"), F.col("product"))
-    bucket = F.pmod("product", F.lit(MIX_BUCKETS))
-    grouped = sold.withColumn("group", F.when(place > 0, MIX_BUCKETS - 1 + place).otherwise(bucket))
-    groups = grouped.groupBy("group").agg(F.sum("count"), F.count_if(F.col("count") == 1))
-    smoothed = [1] * (MIX_BUCKETS + len(leaders) + 1)
-    for group, orders, seen_once in groups.collect():
-        smoothed[group] += orders
-        smoothed[-1] += seen_once
-    return grouped.select("product", "group"), [count / sum(smoothed) for count in smoothed]
-
-
-def _mix_scores(history: DataFrame, delivered: DataFrame) -> DataFrame:
-    """Per delivery, a G-test of its product groups against the history's."""
-    known, shares = _product_groups(history)
-    freedom = unseen_group = len(shares) - 1
-    counts = (
-        delivered.join(known, "product", "left")
-        .groupBy("delivered_at", F.expr(f"int(coalesce(group, {unseen_group})) AS group"))
-        .count()
-    )
-    count, orders, normal_share = F.col("count"), F.sum("count"), F.lit(shares)[F.col("group")]
-    divergence = F.sum(count * F.log(count / normal_share)) / orders - F.log(orders)
-    # The cube root of a chi-square variable is close to normal (Wilson and Hilferty, 1931).
-    variance = 2 / (9 * freedom)
-    score = (F.cbrt(2 * _evidence(orders) * divergence / freedom) - 1 + variance) / variance**0.5
-    return counts.groupBy("delivered_at").agg(F.bround(score, 6).alias("mix_score"))
-
-
-def _with_volume_scores(deliveries: DataFrame, orders_by_weekday: list[int]) -> DataFrame:
-    """Expect the history's orders for the weekday, at the level of the deliveries before."""
-    daily = [(orders + 1) / HISTORY_WEEKS for orders in orders_by_weekday]
-    usual = F.lit(daily)[F.weekday("delivered_at")] / DELIVERIES_PER_DAY
-    time_of_day = F.floor(F.hour("delivered_at") * DELIVERIES_PER_DAY / 24)
-    in_order = Window.partitionBy(time_of_day).orderBy("delivered_at")
-    before = in_order.rowsBetween(-RECENT_DELIVERIES, -1)
-    level = F.when(
-        F.count("*").over(before) >= MIN_RECENT_DELIVERIES,
-        F.percentile(F.col("order_count") / usual, 0.5).over(before),
+    seen, usual, orders = F.col("seen"), F.col("usual"), F.col("orders")
+    before = Window.partitionBy("signal").orderBy("period").rowsBetween(-RECENT_SIGNALS, -1)
+    lately = F.when(
+        F.count("*").over(before) >= MIN_RECENT_SIGNALS,
+        F.percentile((F.col("weight") - 1) / orders, 0.5).over(before),
     )
-    spread = F.when(F.col("level").isNull(), FIRST_VOLUME_SPREAD).otherwise(VOLUME_SPREAD)
-    seen, expected = F.col("order_count"), F.col("expected_orders")
+    learned = F.coalesce(F.try_element_at("by_month", F.month("period")), "rate", 0.5 / (orders + 1))
+    divergence = seen * F.log(seen / usual) + (1 - seen) * F.log((1 - seen) / (1 - usual))
+    evidence = orders / (1 + orders * F.zeroifnull("drift"))
+    score = F.when(seen > usual, F.bround(F.sqrt(2 * evidence * F.abs(divergence)), 4))
+
+    def worst(kind: str) -> Column:
+        return F.max(F.when((F.col("kind") == kind) & (score > 0), F.struct("score", "signal")))
+
     return (
-        deliveries.withColumn("level", level)
-        .withColumn("expected_orders", usual * F.coalesce("level", F.lit(1.0)))
-        .withColumn(
-            "volume_score", F.log(seen / expected) / F.sqrt(spread**2 + 1 / F.sqrt(seen * expected))
+        observed.join(normal, "signal", "left")
+        .withColumn("seen", F.col("weight").cast("double") / (orders + 0.5))
+        .withColumn("usual", F.greatest(learned, lately))
+        .withColumn("score", score)
+        .groupBy("period")
+        .agg(
+            F.zeroifnull(worst("line")["score"]).alias("line_score"),
+            F.zeroifnull(worst("mix")["score"]).alias("mix_score"),
+            worst("mix")["signal"].alias("leans_on"),
+            F.zeroifnull(worst("defect")["score"]).alias("defect_score"),
+            worst("defect")["signal"].alias("worst_defect"),
         )
     )
 
 
-def score_deliveries(raw_sales: DataFrame, feed: DataFrame, as_of: date) -> DataFrame:
-    """One row per delivery with its three scores, and the ``reasons`` if it ``is_anomalous``.
+def _learn_calendar(daily: DataFrame) -> tuple[list[float], list[float], float]:
+    """Orders by weekday and by month relative to the mean, and the relative variance of a day.
 
-    Normal is learned from ``raw_sales``, which end on ``as_of``. A verdict depends on no later
-    delivery, so it can be given before the delivery is merged.
+    Days weigh by their orders, so stray dates far from the history hardly count.
     """
-    is_recent = F.datediff(date_literal(as_of), "day").between(1, 7 * HISTORY_WEEKS)
-    weekdays = F.array(*[F.count_if(is_recent & (F.weekday("day") == day)) for day in range(7)])
-    defect_counts = {name: F.count_if(name) for name in DEFECTS}
-    (history, normal), delivered = concurrently(
-        feed.sparkSession,
-        lambda: materialize_with(
-            _orders(raw_sales), orders=F.count("*"), weekdays=weekdays, **defect_counts
-        ),
-        lambda: materialize(_orders(feed, "delivered_at")),
+    days = materialize(daily.where(F.col("period").isNotNull()))
+    orders = F.col("orders")
+
+    def factors(part: Column, count: int) -> list[float]:
+        typical = F.sum(orders.cast("decimal(18)") * orders) / F.sum(orders)
+        means = dict(days.groupBy(part).agg(typical.cast("double")).collect())
+        mean = sum(sorted(means.values())) / max(len(means), 1)
+        return [means[number] / mean if number in means else 1.0 for number in range(count)]
+
+    weekdays, months = factors(F.weekday("period"), 7), factors(F.month("period") - 1, 12)
+    even = orders / F.lit(weekdays)[F.weekday("period")]
+    beyond_chance = F.bround((F.var_samp(even) - F.avg(even)) / F.avg(even) ** 2, 6)
+    variance = (
+        days.groupBy(month_start("period"))
+        .agg(beyond_chance.alias("variance"), F.sum(orders).alias("orders"))
+        .agg(F.greatest(F.percentile("variance", 0.5, orders), F.lit(0.0)))
     )
-    deliveries = delivered.groupBy("delivered_at").agg(
-        F.sum("lines").alias("line_count"),
-        F.count("*").alias("order_count"),
-        *[count.alias(name) for name, count in defect_counts.items()],
+    return weekdays, months, variance.first()[0]
+
+
+def _with_missing(deliveries: DataFrame) -> DataFrame:
+    """Add empty deliveries for the days on which an hour that had become regular brought none."""
+    deliveries, found = materialize_with(deliveries, last=F.max("period").cast("string"))
+    last = F.lit(found["last"]).cast("timestamp_ntz")
+    in_order = Window.partitionBy(F.hour("period")).orderBy("period")
+    is_regular = F.datediff("period", F.lag("period", MIN_RECENT_DELIVERIES).over(in_order)) < 7
+    gap = F.coalesce(
+        F.datediff(F.lead("period").over(in_order), "period") - 1,
+        F.timestamp_diff("DAY", F.col("period"), last),
     )
+    missing = (
+        deliveries.withColumn("gap", F.when(is_regular, gap))
+        .where("gap > 0")
+        .withColumn("days", F.explode(F.sequence(F.lit(1), "gap")))
+        .select(F.timestamp_add("DAY", "days", "period").alias("period"))
+        .withColumns({"lines": F.lit(0), "orders": F.lit(0)})
+    )
+    return deliveries.unionByName(missing, allowMissingColumns=True)
 
-    def excess(name: str) -> Column:
-        normal_rate = (normal[name] + 1) / (normal["orders"] + 2)
-        score = _excess_score(F.col(name), F.col("order_count"), normal_rate)
-        return F.struct(score.alias("defect_score"), F.when(score > 0, name).alias("worst_defect"))
 
-    alarms = {
-        "low_volume": F.col("volume_score") < -ALARM_SCORE,
-        "high_volume": F.col("volume_score") > ALARM_SCORE,
-        "product_mix": F.col("mix_score") > ALARM_SCORE,
-        "defects": F.col("defect_score") > ALARM_SCORE,
-    }
+def _volume_scores(daily: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Expect the calendar's share of orders, at the level of the deliveries before at that hour."""
+    weekdays, months, day_variance = _learn_calendar(daily)
+    in_order = Window.partitionBy(F.hour("period")).orderBy("period")
+    before = in_order.rowsBetween(-RECENT_DELIVERIES, -1)
+    delay = F.coalesce(F.percentile("delay", 0.5).over(before), "delay", F.lit(0))
+    ordered_on = F.date_sub("period", delay.cast("int"))
+    factor = F.lit(weekdays)[F.weekday(ordered_on)] * F.lit(months)[F.month(ordered_on) - 1]
+    own_level = F.nullif("orders", F.lit(0)) / F.col("factor")
+    known = F.count(own_level).over(before)
+    level = F.when(known >= MIN_RECENT_DELIVERIES, F.percentile(own_level, 0.5).over(before))
+
+    # Counts scatter evenly on the scale of their roots. The level, a median, is itself uncertain.
+    expected = F.col("expected_orders")
+    variance = (1 + expected * day_variance) * (1 + F.pi() / 2 / F.greatest(known, F.lit(1)))
+    score = 2 * (F.sqrt("orders") - F.sqrt(expected)) / F.sqrt(variance)
     return (
-        _with_volume_scores(deliveries, normal["weekdays"])
-        .join(_mix_scores(history, delivered), "delivered_at")
-        .withColumn("worst", F.greatest(*map(excess, DEFECTS)))
-        .select("*", "worst.*")
-        .drop("worst", "level", *DEFECTS)
-        .withColumn("reasons", names_where(alarms))
-        .withColumn("is_anomalous", F.col("reasons").isNotNull())
+        _with_missing(deliveries)
+        .withColumn("factor", factor)
+        .withColumn("expected_orders", F.bround(level * F.col("factor"), 2))
+        .select("period", "lines", "orders", expected, F.bround(score, 4).alias("volume_score"))
     )

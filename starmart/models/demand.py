@@ -21,7 +21,6 @@ LEVEL_HALF_LIFE_WEEKS = 9
 SEASON_SMOOTHING_WEEKS = 6
 # A season that rests on few sales is drawn toward "no season", which weighs this many units.
 SEASON_PRIOR_UNITS = 20
-# A week counts as no more than this many times the upper quartile of the half-year around it.
 SPIKE_FACTOR = 2
 
 
@@ -36,7 +35,7 @@ def weekly_demand(silver: Layer, start: date) -> DataFrame:
     )
 
 
-def _history(weekly: DataFrame) -> DataFrame:
+def _history(weekly: DataFrame, spike_factor: float | None) -> DataFrame:
     """Each category's weeks before week 0 without gaps or spikes, with their yearly ``trend``."""
     past = weekly.where(F.col("week") < 0)
     in_order = Window.partitionBy("category").orderBy("week")
@@ -48,7 +47,7 @@ def _history(weekly: DataFrame) -> DataFrame:
         past.withColumn("weeks", F.sequence("week", last_empty))
         .select("category", "units", F.posexplode("weeks").alias("since_sale", "week"))
         .withColumn("units", F.when(F.col("since_sale") == 0, F.col("units")).otherwise(0))
-        .withColumn("units", F.least("units", usual * SPIKE_FACTOR))
+        .withColumn("units", F.least("units", usual * F.lit(spike_factor)))
         .withColumn(
             "trend", F.when(F.count("*").over(year) == WEEKS_PER_YEAR, F.avg("units").over(year))
         )
@@ -68,13 +67,20 @@ def _seasons(history: DataFrame) -> DataFrame:
     )
 
 
-def forecast_demand(weekly: DataFrame, start: date, weeks: int = FORECAST_WEEKS) -> DataFrame:
+def forecast_demand(
+    weekly: DataFrame,
+    start: date,
+    weeks: int = FORECAST_WEEKS,
+    spike_factor: float | None = SPIKE_FACTOR,
+) -> DataFrame:
     """Forecast ``weekly_demand`` from week 0 on, using earlier weeks only, beside what was sold.
 
-    With less than a year of history no season is known, and the forecast is flat.
+    With less than a year of history no season is known, and the forecast is flat. In learning, a
+    week counts as at most ``spike_factor`` times the upper quartile of the half-year around it, so
+    that one bulk order doesn't become a season. ``None`` takes every week as it is.
     """
     weekly = materialize(weekly)
-    history = materialize(_history(weekly))
+    history = materialize(_history(weekly, spike_factor))
     seasons = _seasons(history)
 
     def with_season(rows: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from starmart.models import (
 )
 from starmart.plans.gold import dim_products
 from starmart.reports.customers import rfm_measures
-from starmart.sources.snapshot import AS_OF, Snapshot
+from starmart.sources.snapshot import Snapshot
 
 # The time before the as-of date that is held out, to show how well the models do.
 HELD_OUT = timedelta(days=184)
@@ -53,6 +53,8 @@ def classify_product_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def detect_delivery_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each delivery of a snapshot's feed, scored against the volume, mix and defects before."""
+    """Each delivery of a snapshot's feed and inbox, scored against normal volume, mix and defects."""
     snapshot = Snapshot(spark, data_dir)
-    return anomalies.score_deliveries(snapshot.bronze.sales, snapshot.sales_feed, AS_OF)
+    deliveries = snapshot.sales_feed.union(snapshot.sales_inbox)
+    products = snapshot.bronze.products.union(snapshot.product_changes)
+    return anomalies.score_deliveries(snapshot.bronze.sales, deliveries, products)

@@ -1,137 +1,121 @@
-"""Product recommendations from a nearest-neighbour model over what is ordered together.
+"""Product recommendations from a customer's affinity to learned product families.
 
-Each product that a customer bought casts one vote per purchase day. The vote is shared among the
-product's closest companions, and what their evidence leaves of it goes to popular products. Votes
-are whole numbers, so the result does not depend on the order of additions.
+Families are found by label propagation between customers and products (after Barber and Clark,
+2009), in which every purchase is one vote per pass and no pair of products is ever formed. A
+product's score is the customer's purchases in its family times its share of that family, plus a
+little of its share of all purchases. Only whole numbers are added up, so the result does not depend
+on the order of the rows.
 """
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import date_literal
 from starmart.functions.text import match_key
 from starmart.operators.joins import same_key
-from starmart.operators.ordering import number_rows, top_per_key
-from starmart.operators.skew import find_hot_keys
+from starmart.operators.ordering import number_rows, number_within, top_per_key
 from starmart.reports.customers import dated_purchases
 from starmart.scratch import materialize, materialize_with
 
 RECOMMENDATIONS = 5
-NEIGHBOURS = 10
-# Popularity weighs as much as this many observed companions.
-PRIOR_COMPANIONS = 5
-VOTE = 10**9
+PASSES = 6
+# A family must be bought this many times as often as by chance for purchases to speak for it.
+RESOLUTION = 2
+# Popularity weighs as much as this many of a customer's own purchases.
+PRIOR_PURCHASES = 8
 RANKS_PER_ROW = 10_000
+# Stands for the whole range where a family is expected. Real families count from 1.
+WHOLE_RANGE = 0
 
 
-def _neighbours(purchases: DataFrame) -> DataFrame:
-    """Each ``product``'s closest ``companions`` with their share of its vote, and its ``doubt``.
-
-    Every product of an order is paired with one member drawn by hash. That weighs each possible
-    pair by the inverse size of its order, at a cost that is linear in the lines.
-    """
-    lines = purchases.where(F.col("order").isNotNull())
-    drawn = lines.groupBy(F.col("order").alias("drawn_from")).agg(
-        F.min_by("product", F.xxhash64("order", "product")).alias("drawn")
-    )
-    pairs = materialize(
-        lines.join(drawn, same_key("order", "drawn_from"))
-        .where("product != drawn")
-        .selectExpr("stack(2, product, drawn, drawn, product) AS (product, companion)")
-        .groupBy("product", "companion")
-        .count()
+def recommend_products(sales: DataFrame, cutoff: date, count: int = RECOMMENDATIONS) -> DataFrame:
+    """For each buyer before ``cutoff``, the ``count`` best products that they had not bought."""
+    bought, found = materialize_with(
+        dated_purchases(sales)
+        .where((F.col("sls_order_dt") < date_literal(cutoff)) & F.col("sls_prd_key").isNotNull())
+        .select("customer_id", match_key("sls_prd_key").alias("product_number"))
+        .distinct(),
+        purchases=F.count("*"),
     )
-    evidence = pairs.groupBy("product").agg((F.sum("count") + PRIOR_COMPANIONS).alias("evidence"))
-    closest = top_per_key(pairs, ["product"], [F.desc("count"), "companion"], NEIGHBOURS, "place")
-    share = F.expr(f"bigint(count / evidence * {VOTE})")
-    return (
-        closest.join(evidence, "product")
-        .groupBy("product", F.expr(f"bigint({PRIOR_COMPANIONS} / evidence * {VOTE}) AS doubt"))
-        .agg(F.collect_list(_choice("companion", share)).alias("companions"))
+    total = max(found["purchases"], 1)
+    buyers = bought.groupBy("product_number").agg(F.count("*").alias("buyers"))
+    # From here on, a product is known by its rank in popularity.
+    products = number_rows(buyers, [F.desc("buyers"), "product_number"], "product")
+    ranks = products.select("product_number", "product")
+    baskets = bought.groupBy(F.col("customer_id").alias("owner")).agg(F.count("*").alias("owned"))
+    purchases = materialize(
+        bought.join(ranks, "product_number")
+        .join(baskets, same_key("customer_id", "owner"))
+        .select("customer_id", "owned", "product")
     )
+    families = products.selectExpr("product", "buyers", "product AS family", "buyers AS size")
+    for number in range(PASSES):
+        families = _regrouped(purchases, families, total, number)
+    scored = _scored_candidates(purchases, families, total, count)
+    best = top_per_key(scored, ["customer_id"], [F.desc("score"), "product"], count, "position")
+    return best.join(ranks, "product").select("customer_id", "position", "product_number")
 
 
-def _choice(product: str, share: Column) -> Column:
-    """An entry of a ballot's ``choices``. A null share strikes the product out."""
-    return F.struct(F.col(product).alias("product"), share.cast("bigint").alias("share"))
-
-
-def _companion_ballots(owned: DataFrame) -> DataFrame:
-    """One ballot per owned product, which votes for its companions and strikes itself out."""
-    struck_out = _choice("product", F.lit(None))
-    choices = F.coalesce(F.array_append("companions", struck_out), F.array(struck_out))
-    return owned.select("customer_id", F.col("days").alias("weight"), choices.alias("choices"))
-
-
-def _popularity_ballots(owned: DataFrame, products: DataFrame, count: int) -> DataFrame:
-    """Ballots for the most popular products: as many as a customer owns and ``count`` more.
+def _regrouped(purchases: DataFrame, families: DataFrame, total: int, number: int) -> DataFrame:
+    """One pass: each product joins the family that its buyers like best, apart from itself.
 
-    So at least ``count`` of them are new to the customer, unless the whole range has fewer.
+    A family's ``size`` is the number of its purchases.
     """
-    # The ranks are listed in two steps, so that no array grows with what a customer owns.
-    last_in_row = f"least(first_in_row + {RANKS_PER_ROW - 1}, depth)"
-    choice = _choice("product", F.col("doubt") * F.col("popularity"))
-    return (
-        owned.groupBy("customer_id")
-        .agg(
-            (F.count("*") + count).alias("depth"),
-            F.sum(F.expr(f"decimal(days) * coalesce(doubt, {VOTE})")).cast("double").alias("doubt"),
-        )
-        .selectExpr("*", f"explode(sequence(1L, depth, {RANKS_PER_ROW})) AS first_in_row")
-        .selectExpr("*", f"explode(sequence(first_in_row, {last_in_row})) AS product")
-        .join(products, "product")
-        .select("customer_id", F.lit(1).alias("weight"), F.array(choice).alias("choices"))
+    labelled = purchases.join(families, "product")
+    likings = labelled.groupBy("customer_id", "owned", "family", "size").agg(
+        (F.count("*") - F.col("size") / total * F.col("owned") * RESOLUTION).alias("liking")
     )
-
-
-def _purchases_before(sales: DataFrame, cutoff: date) -> DataFrame:
-    return (
-        dated_purchases(sales)
-        .where((F.col("sls_order_dt") < date_literal(cutoff)) & F.col("sls_prd_key").isNotNull())
-        .select(
-            "customer_id",
-            "sls_order_dt",
-            match_key("sls_ord_num").alias("order"),
-            match_key("sls_prd_key").alias("product_number"),
-        )
+    liked = F.struct("liking", "family", "size")
+    favourites = (
+        top_per_key(likings, ["customer_id"], [F.desc("liking"), "family"], 2, "place")
+        .groupBy(F.col("customer_id").alias("voter"))
+        .agg(*[F.max(F.when(F.col("place") == n, liked)).alias(f"choice_{n}") for n in (1, 2)])
     )
-
-
-def _elect(ballots: DataFrame, count: int) -> DataFrame:
-    """Each customer's ``count`` products with the most votes, of those that are not struck out."""
-    votes = F.col("weight") * F.col("share")
-    tally = (
-        ballots.select("customer_id", "weight", F.inline("choices"))
-        .groupBy("customer_id", "product")
-        .agg(F.sum(votes).alias("votes"), F.bool_or(votes.isNull()).alias("is_struck_out"))
-        .where(~F.col("is_struck_out"))
+    rests_on_this_purchase = F.expr(
+        "family = choice_1.family AND choice_1.liking - 1 < coalesce(choice_2.liking, 0.5)"
     )
-    return top_per_key(tally, ["customer_id"], [F.desc("votes"), "product"], count, "position")
+    choice = F.when(rests_on_this_purchase, F.col("choice_2")).otherwise(F.col("choice_1"))
+    support = F.col("count") - F.col("choice.size") / total * F.col("buyers") * RESOLUTION
+    elected = F.max(F.when(support.isNotNull(), F.struct(support, "choice.family")))["family"]
+    # If all could move at once, two products would swap families for ever.
+    may_move = (elected < F.col("family")) | ((F.col("product") + number) % 2 == 0)
+    moved = materialize(
+        labelled.join(favourites, same_key("customer_id", "voter"))
+        .groupBy("product", "buyers", "family", choice.dropFields("liking").alias("choice"))
+        .count()
+        .groupBy("product", "buyers", "family")
+        .agg(F.coalesce(F.when(may_move, elected), "family").alias("joined"))
+        .selectExpr("product", "buyers", "joined AS family")
+    )
+    sizes = moved.groupBy(F.col("family").alias("sized")).agg(F.sum("buyers").alias("size"))
+    return materialize(moved.join(sizes, same_key("family", "sized")).drop("sized"))
 
 
-def recommend_products(sales: DataFrame, cutoff: date, count: int = RECOMMENDATIONS) -> DataFrame:
-    """For each buyer before ``cutoff``, the ``count`` best products that they had not bought."""
-    lines = _purchases_before(sales, cutoff)
-    days = F.count_distinct("sls_order_dt").alias("days")
-    bought, found = materialize_with(
-        lines.groupBy("customer_id", "product_number").agg(days), rows=F.count("*")
+def _scored_candidates(
+    purchases: DataFrame, families: DataFrame, total: int, count: int
+) -> DataFrame:
+    """All new products that can be among a customer's best ``count``.
+
+    Within a family, and among all products of untouched families, scores follow popularity. So of
+    each such list, as many products as the customer owns there and ``count`` more are enough.
+    """
+    listed = number_within(families, F.col("family"), ["product"], "rank").unionByName(
+        families.withColumns({"family": F.lit(WHOLE_RANGE), "rank": F.col("product")})
     )
-    buyers = bought.groupBy("product_number").count()
-    # From here on, a product is known by its rank in popularity.
-    products = number_rows(buyers, [F.desc("count"), "product_number"], "product").withColumn(
-        "popularity", F.col("count") / max(found["rows"], 1)
+    # The ranks are listed in two steps, so that no array grows with what a customer owns.
+    last_in_row = f"least(first_in_row + {RANKS_PER_ROW - 1}, count + {count})"
+    affinity = F.when(F.col("family") != WHOLE_RANGE, F.col("count") / F.col("size")).otherwise(0)
+    return (
+        purchases.join(families, "product")
+        .selectExpr("customer_id", f"explode(array(family, {WHOLE_RANGE})) AS family")
+        .groupBy("customer_id", "family")
+        .count()
+        .selectExpr("*", f"explode(sequence(1L, count + {count}, {RANKS_PER_ROW})) AS first_in_row")
+        .selectExpr("*", f"explode(sequence(first_in_row, {last_in_row})) AS rank")
+        .join(materialize(listed), ["family", "rank"])
+        .groupBy("customer_id", "product")
+        .agg(F.max(F.col("buyers") * (affinity + PRIOR_PURCHASES / total)).alias("score"))
+        .join(purchases, ["customer_id", "product"], "left_anti")
     )
-    ranks = products.select("product_number", "product")
-    neighbours = materialize(_neighbours(lines.join(ranks, "product_number")))
-    owned = bought.join(ranks, "product_number").join(neighbours, "product", "left")
-    ballots = _companion_ballots(owned).union(_popularity_ballots(owned, products, count))
-
-    # An ordinary customer's ballots are brought together first, which spares shuffling each vote.
-    customer = F.col("customer_id")
-    hot = find_hot_keys(bought, customer)
-    best = _elect(ballots.where(~hot.include(customer)).repartition(customer), count)
-    if hot:
-        best = best.union(_elect(ballots.where(hot.include(customer)), count))
-    return best.join(ranks, "product").select("customer_id", "position", "product_number")

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart import schemas
 from starmart.layer import Layer
+from starmart.operators.frames import empty_frame
+from starmart.sources.folders import Folder
 
 # When the snapshot's extracts were taken and loaded, and when the next customer extract was.
 AS_OF = date(2025, 1, 1)
@@ -40,6 +42,13 @@ class Snapshot:
         """Delivered order lines. Lines with one ``delivered_at`` are one delivery."""
         return self._read("crm_sales_feed", schemas.SALES_FEED)
 
+    @property
+    def sales_inbox(self) -> DataFrame:
+        """Deliveries after the feed's that nobody has screened yet; none if the table is absent."""
+        if not (Folder(self.spark, self.data_dir) / "crm_sales_inbox.parquet").exists():
+            return empty_frame(self.spark, schemas.SALES_FEED)
+        return self._read("crm_sales_inbox", schemas.SALES_FEED)
+
     @property
     def extract_lines(self) -> DataFrame:
         """Archived CSV extracts, one row per line."""

@@ -12,16 +12,18 @@ from pyspark.sql import functions as F
 from starmart import schemas
 from starmart.datasets import open_silver
 from starmart.functions.dates import timestamp_literal
-from starmart.models import queries
+from starmart.models import queries, recommendations
 from starmart.models.anomalies import score_deliveries
 from starmart.models.categories import classify_products
 from starmart.models.demand import forecast_demand
 from starmart.models.recommendations import recommend_products
 from starmart.models.repeat_purchase import predict_repeat_purchase
 from starmart.models.segments import MEASURES, segment_customers
+from starmart.models.signals import product_categories
 from starmart.operators.skew import ROWS_PER_TASK_SETTING
-from starmart.sources.snapshot import AS_OF, Snapshot
-from tests.support import bag, frame, run_plain_sql
+from starmart.scratch import materialize
+from starmart.sources.snapshot import Snapshot
+from tests.support import bag, bronze_of, frame, run_plain_sql
 
 HELD_OUT_FROM, HELD_OUT_THROUGH = date(2024, 7, 1), date(2024, 12, 31)
 FORECAST_FROM = date(2024, 9, 30)
@@ -110,6 +112,32 @@ def test_hot_customers_get_the_same_recommendations(spark, configure, sample_dir
     assert bag(recommend_products(sales, HELD_OUT_FROM)) == ordinary
 
 
+def test_recommendations_are_the_best_of_all_products(spark, monkeypatch):
+    random, learned, score = np.random.default_rng(0), {}, recommendations._scored_candidates
+    owned = {
+        customer: {f"p{(customer % 6 * 12 + step) % 72}" for step in random.geometric(0.2, 7)}
+        for customer in range(150)
+    }
+
+    def recording(purchases, families, *others):
+        learned.update({row.product: row for row in families.collect()})
+        return score(purchases, families, *others)
+
+    monkeypatch.setattr(recommendations, "_scored_candidates", recording)
+    lines = [("A", product, buyer, date(2024, 1, 1)) for buyer in owned for product in owned[buyer]]
+    result = recommend_products(frame(spark, schemas.CLEANED[schemas.SALES], lines), HELD_OUT_FROM)
+    buyers = Counter(line[1] for line in lines)
+    popular = sorted(buyers, key=lambda product: (-buyers[product], product))
+    known = {product: learned[rank] for rank, product in enumerate(popular, 1)}
+    prior, expected = recommendations.PRIOR_PURCHASES / len(lines), []
+    for customer, products in owned.items():
+        liked = Counter(known[product].family for product in products)
+        scores = {p: row.buyers * (liked[row.family] / row.size + prior) for p, row in known.items()}
+        best = sorted((p for p in popular if p not in products), key=scores.get, reverse=True)
+        expected += [(customer, *choice) for choice in enumerate(best[:5], 1)]
+    assert bag(result) == bag(expected)
+
+
 def test_the_forecast_beats_the_yearly_mean(spark, sample_dir):
     means = """
         SELECT lower(rtrim(category, ' ')), sum(quantity) / 52 FROM {flat_sales}
@@ -163,27 +191,54 @@ def test_held_out_labels_and_the_spelling_of_names_are_ignored(spark):
 
 def test_spoilt_deliveries_are_flagged_and_ordinary_ones_are_not(spark, sample_dir):
     snapshot = Snapshot(spark, sample_dir)
-    feed = snapshot.sales_feed
+    feed = snapshot.sales_feed.where(F.month("delivered_at") < 3)
+    products = snapshot.bronze.products.union(snapshot.product_changes)
+    category = product_categories(products).groupBy("category").agg(F.collect_list("known"))
+    name, numbers = max(category.collect(), key=lambda row: (len(row[1]), str(row[0])))
 
     def on(day):
         return F.col("delivered_at") == timestamp_literal(datetime(2025, 2, day, 12, 15))
 
-    # The three faults are made up for the test.
-    flood = feed.where(on(15)).withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(9))))
-    flood = flood.withColumn("sls_ord_num", F.concat("sls_ord_num", "copy")).drop("copy")
-    spoilt = feed.union(flood).withColumns(
-        {
-            "sls_price": F.when(~on(1), F.col("sls_price")),
-            "sls_prd_key": F.when(on(8), "DEFAULT").otherwise(F.col("sls_prd_key")),
-        }
+    def nine_more(day):
+        return feed.where(on(day)).withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(9))))
+
+    # The six faults are made up for the test.
+    flood = nine_more(15).withColumn("sls_ord_num", F.concat("sls_ord_num", "copy"))
+    one_category = F.lit(numbers)[F.pmod(F.hash("sls_ord_num", "sls_prd_key"), F.lit(len(numbers)))]
+    product = F.when(on(8), "DEFAULT").when(on(9), one_category).otherwise(F.col("sls_prd_key"))
+    spoilt = (
+        feed.where(~on(22))
+        .union(flood.union(nine_more(16)).drop("copy"))
+        .withColumns({"sls_price": F.when(~on(1), F.col("sls_price")), "sls_prd_key": product})
     )
-    scored = score_deliveries(snapshot.bronze.sales, spoilt, AS_OF)
-    flagged = {row.delivered_at.date(): row for row in scored.where("is_anomalous").collect()}
-    assert flagged.keys() == {date(2025, 2, day) for day in (1, 8, 15)}
-    assert flagged[date(2025, 2, 1)].worst_defect == "bad_measure"
-    assert flagged[date(2025, 2, 8)].reasons == "product_mix"
-    assert "high_volume" in flagged[date(2025, 2, 15)].reasons
+    scored = materialize(score_deliveries(snapshot.bronze.sales, spoilt, products))
+    flagged = {row.delivered_at: row for row in scored.where("is_anomalous").collect()}
+    reasons = {1: "defects", 8: "product_mix", 9: "product_mix", 15: "high_volume"}
+    reasons |= {16: "extra_lines", 22: "missing"}
+    by_day = {day: flagged.pop(datetime(2025, 2, day, 12, 15)) for day in reasons}
+    assert all(reason in by_day[day].reasons for day, reason in reasons.items())
+    # At the sample's volume, a delivery now and then has no line at all. No other may be flagged.
+    assert flagged.keys().isdisjoint(row[0] for row in feed.select("delivered_at").collect())
+    assert by_day[1].worst_defect == "bad_measure"
+    assert (by_day[8].leans_on, by_day[9].leans_on) == ("unknown_product", name)
 
     january = F.month("delivered_at") == 1
-    in_time = score_deliveries(snapshot.bronze.sales, feed.where(january), AS_OF)
+    in_time = score_deliveries(snapshot.bronze.sales, feed.where(january), products)
     assert bag(in_time) == bag(scored.where(january))
+
+
+def test_a_huge_delivery_is_held_to_the_drift_between_days(spark):
+    def lines(days, orders, percent):
+        day = f"date_add(DATE '2024-01-01', int(id div {orders}))"
+        return spark.range(days * orders).selectExpr(
+            "string(id) AS sls_ord_num",
+            "'P' AS sls_prd_key",
+            f"IF(id % 100 < array({percent})[id div {orders} % 2], NULL, id) AS sls_cust_id",
+            *[f"int(date_format({day}, 'yyyyMMdd')) AS {name}" for name in schemas.SALES_DATES],
+            *[f"1 AS {name}" for name in schemas.SALES_MEASURES],
+            f"CAST({day} AS timestamp_ntz) AS delivered_at",
+        )
+
+    history, feed = lines(30, 1_000, "4, 8"), lines(2, 50_000, "9, 30")
+    scored = score_deliveries(history, feed, bronze_of(spark).products).orderBy("delivered_at")
+    assert [row.reasons for row in scored.collect()] == [None, "defects"]
