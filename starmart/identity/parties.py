@@ -86,19 +86,18 @@ def _erp_facts(bronze: Layer, as_of: date) -> DataFrame:
 
 
 def gather_parties(bronze: Layer, as_of: date) -> DataFrame:
-    """One row per ``party``, with the latest known value of each attribute."""
+    """One row per ``party``, with the latest known value of each attribute.
+
+    The ERP rows of a number that several ids hold go to just one of them, the one seen last.
+    """
+    crm, erp = materialize_all(_crm_parties(bronze.customers), _erp_facts(bronze, as_of))
+    holders = crm.groupBy(F.col("customer_number").alias("erp_number")).agg(
+        best_known("party", "last_seen")
+    )
+    unheld = F.concat(F.lit("number:"), "erp_number")
+    assigned = erp.join(holders, "erp_number", "left").withColumn("party", F.coalesce("party", unheld))
     filled = {
-        "party": F.coalesce("party", F.concat(F.lit("number:"), "erp_number")),
         "customer_number": F.coalesce("customer_number", "erp_number"),
         "gender": F.coalesce("crm_gender", "erp_gender"),
     }
-    crm, erp = materialize_all(_crm_parties(bronze.customers), _erp_facts(bronze, as_of))
-    holds_number = F.col("customer_number") == F.col("erp_number")
-    # A full outer join could not split a number that very many ids hold.
-    erp_only = erp.join(crm.select("customer_number").distinct(), holds_number, "left_anti")
-    return (
-        crm.join(erp, holds_number, "left")
-        .unionByName(erp_only, allowMissingColumns=True)
-        .withColumns(filled)
-        .drop("erp_number")
-    )
+    return crm.join(assigned, "party", "full").withColumns(filled).drop("erp_number")

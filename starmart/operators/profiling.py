@@ -3,7 +3,7 @@
 from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.frames import union_all
@@ -39,6 +39,12 @@ def column_statistics(df: DataFrame) -> DataFrame:
     return union_all(_statistics(df, names, kind) for kind, names in columns_by_type.items())
 
 
+def _as_text(value: Column, kind: str) -> Column:
+    """Timestamps lose their fractions of a second. Formatting them would pass through a time zone."""
+    text = value.cast("string")
+    return F.substring_index(text, ".", 1) if kind.startswith("timestamp") else text
+
+
 def _statistics(df: DataFrame, columns: Sequence[str], kind: str) -> DataFrame:
     value = F.col("value")
     no_rows = df.sparkSession.range(1, numPartitions=1).select(
@@ -52,8 +58,8 @@ def _statistics(df: DataFrame, columns: Sequence[str], kind: str) -> DataFrame:
             F.sum("row_count").alias("row_count"),
             F.sum(F.when(value.isNull(), F.col("row_count"))).alias("null_count"),
             F.count(value).alias("distinct_count"),
-            F.min(value).cast("string").alias("min_value"),
-            F.max(value).cast("string").alias("max_value"),
+            _as_text(F.min(value), kind).alias("min_value"),
+            _as_text(F.max(value), kind).alias("max_value"),
             longest.alias("max_length"),
         )
     )

@@ -17,7 +17,6 @@ from starmart.operators.profiling import count_by, duplicate_keys, value_counts
 from starmart.operators.quantiles import cumulative_histogram, median
 from starmart.plans import silver as rules
 from starmart.plans.fanout import multiplied_customers
-from starmart.quality.profiles import gender_sources
 from starmart.scratch import materialize
 
 EARLIEST_BIRTHDATE = date(1924, 1, 1)
@@ -141,8 +140,14 @@ def repeated_lines(raw_sales: DataFrame) -> DataFrame:
 
 
 def conflicting_orders(silver_sales: DataFrame) -> DataFrame:
-    """Orders whose lines disagree on what they should share, with those columns' names."""
-    differing = {name: F.min(name) < F.max(name) for name in ORDER_HEADER}
+    """Orders whose lines disagree on what they should share, with those columns' names.
+
+    Null is a value of its own: a line without a customer disagrees with a line that has one.
+    """
+    differing = {
+        name: (F.min(name) < F.max(name)) | F.count(name).between(1, F.count("*") - 1)
+        for name in ORDER_HEADER
+    }
     return (
         silver_sales.where(F.col("sls_ord_num").isNotNull())
         .groupBy(match_key("sls_ord_num").alias("order_number"))
@@ -214,7 +219,7 @@ def product_fanout(current_products: DataFrame, max_count: int = 1) -> DataFrame
 
 
 def gender_conflicts(gender_sources: DataFrame) -> DataFrame:
-    """Customer dimension rows on which the CRM and the ERP state opposite genders."""
+    """The ``gender_sources`` in which the CRM and the ERP state opposite genders."""
     crm, erp = F.col("crm_gender"), F.col("erp_gender")
     return gender_sources.where((crm != erp) & (crm != UNKNOWN) & (erp != UNKNOWN))
 
@@ -228,7 +233,7 @@ def products_without_category(current_products: DataFrame) -> DataFrame:
 def with_matches(sales: DataFrame, product_numbers: DataFrame, ids: DataFrame) -> DataFrame:
     """Add to each order line how many ``products`` and ``customers`` it matches.
 
-    Both lookups have one column, in which a key may repeat.
+    Both lookups have their key, which may repeat, in their first column.
     """
     number, customer_id = match_key(product_numbers.columns[0]), F.col(ids.columns[0])
     products, customers = concurrently(

@@ -3,8 +3,8 @@ UNPIVOT (
         row_count := count(*),
         null_count := count(*) - count(COLUMNS(*)),
         distinct_count := count(DISTINCT COLUMNS(*)),
-        min_value := min(COLUMNS(*))::VARCHAR,
-        max_value := max(COLUMNS(*))::VARCHAR,
+        min_value := (min(COLUMNS(*))::VARCHAR)[:if(typeof(min(COLUMNS(*))) = 'TIMESTAMP', 19, -1)],
+        max_value := (max(COLUMNS(*))::VARCHAR)[:if(typeof(max(COLUMNS(*))) = 'TIMESTAMP', 19, -1)],
         max_length :=
             max(if(typeof(COLUMNS(*)) = 'VARCHAR', length(COLUMNS(*)::VARCHAR), NULL))::INTEGER
     )

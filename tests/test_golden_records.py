@@ -7,6 +7,8 @@ from datetime import date, timedelta
 import pytest
 
 from starmart.identity import golden, queries
+from starmart.identity.parties import repaired_number
+from starmart.plans.silver import CleanedLayer
 from starmart.sources.snapshot import AS_OF
 from tests.support import bag, bronze_of, run_plain_sql
 
@@ -61,9 +63,13 @@ def test_the_master_record_keeps_the_common_spelling_and_what_either_record_know
     assert masters["number:Z9"].country == "United States"
 
 
-def test_no_crm_record_is_lost_or_counted_twice(spark, odd, odd_dir):
+def test_no_record_is_lost_or_counted_twice(spark, odd, odd_dir):
     masters = queries.golden_customer_records(spark, odd_dir).collect()
     assert sum(master.crm_records for master in masters) == odd.bronze.customers.count()
+    silver = CleanedLayer(odd.bronze, AS_OF)
+    keys = silver.demographics.select("cid").union(silver.locations.select("cid"))
+    keyed = keys.where(repaired_number("cid").isNotNull()).count()
+    assert sum(master.erp_records for master in masters) == keyed
 
 
 def test_the_model_agrees_with_the_exact_rule_where_that_applies(spark, sample_dir):
