@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.datasets import open_bronze, open_dataset, open_silver
 from starmart.plans import gold
-from starmart.reports import baskets, customers, estimates, products, sales
+from starmart.reports import backlog, baskets, bridge, customers, estimates, products, sales
 from starmart.warehouse.layers import scratch_warehouse
 
 
@@ -74,6 +74,17 @@ def reconcile_sales_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.reconcile_layers(bronze.sales, silver)
 
 
+def open_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every day: the orders not yet shipped, their value, and how much of it is overdue."""
+    _, silver, as_of = open_dataset(spark, data_dir)
+    return backlog.open_order_backlog(silver.sales, as_of)
+
+
+def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's yearly change in revenue, as volume, price, new and lost products."""
+    return bridge.revenue_bridge(open_silver(spark, data_dir))
+
+
 def basket_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of products that at least three orders hold, with confidence and lift."""
     return baskets.product_pairs(open_bronze(spark, data_dir).sales)
