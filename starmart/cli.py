@@ -13,6 +13,9 @@ OPTIONS = {
     "root": {"help": "the warehouse's folder"},
     "source": {"help": "the folder that holds source_crm/ and source_erp/"},
     "input": {"help": "a Parquet file or folder with the raw rows"},
+    "customers": {"help": "the next full customer extract, as Parquet"},
+    "products": {"help": "new and corrected product versions, as Parquet"},
+    "sales": {"help": "delivered order lines, as Parquet"},
     "inbox": {"help": "the folder in which files land"},
     "stream": {"choices": list(commands.STREAMS)},
     "run_id": {"help": "the stopped run, as the audit names it"},
@@ -23,6 +26,7 @@ OPTIONS = {
     "--reset": {"action": "store_true", "help": "empty the bronze and silver tables"},
     "--as-of": {"type": date.fromisoformat, "default": date.today(), "help": "default: today"},
     "--max-errors": {"type": int, "help": "refuse a file with more bad lines than this"},
+    "--allow-absent": {"action": "store_true", "help": "empty a table that has no extract"},
     "--strict": {"action": "store_true", "help": "fail on unconvertible order lines"},
     "--year": {"type": int, "help": "rewrite only this order year"},
     "--aggregate": {"action": "store_true", "help": "from now on, keep gold.monthly_sales too"},
@@ -34,8 +38,11 @@ OPTIONS = {
 
 COMMANDS: dict[Callable, tuple[str, ...]] = {
     commands.init: ("root", "--reset"),
-    commands.refresh: ("root", "source", "--as-of", "--max-errors"),
-    commands.load_bronze: ("root", "source", "--max-errors"),
+    commands.refresh: ("root", "source", "--as-of", "--max-errors", "--allow-absent"),
+    commands.update: ("root", "customers", "products", "sales"),
+    commands.curate: ("root",),
+    commands.erase: ("root", "input"),
+    commands.load_bronze: ("root", "source", "--max-errors", "--allow-absent"),
     commands.load_silver: ("root", "--as-of", "--strict"),
     commands.resume: ("root", "run_id"),
     commands.export_gold: ("root", "--year"),

@@ -6,10 +6,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from starmart import schemas
+from starmart import erasure, schemas
 from starmart.catalog import QUERIES
-from starmart.incremental import customers, deliveries, orders, publishing
+from starmart.incremental import curated, customers, deliveries, orders, publishing
 from starmart.incremental.products import ProductHistory
+from starmart.incremental.refresh import Changes, incremental_refresh
 from starmart.inventory import stored_tables, superseded_folders
 from starmart.operators.frames import conformed
 from starmart.operators.profiling import count_by
@@ -41,12 +42,14 @@ STREAMS = {
 
 
 def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
-    return attach(Warehouse(spark, args.root, args.catalog_prefix))
+    warehouse = attach(Warehouse(spark, args.root, args.catalog_prefix))
+    curated.curated_star(warehouse).register()
+    return warehouse
 
 
-def _read_input(spark: SparkSession, args: Namespace, schema: schemas.Schema) -> DataFrame:
+def _read_input(spark: SparkSession, path: str, schema: schemas.Schema) -> DataFrame:
     """The Parquet input. A column that it lacks is an error, not a column of nulls."""
-    return conformed(spark.read.parquet(args.input), schema)
+    return conformed(spark.read.parquet(path), schema)
 
 
 def _show_audit(entries: DataFrame) -> None:
@@ -67,14 +70,39 @@ def init(spark: SparkSession, args: Namespace) -> None:
 
 def refresh(spark: SparkSession, args: Namespace) -> None:
     """Load the CSV extracts through bronze and silver into gold."""
-    warehouse = _warehouse(spark, args)
-    run = full_refresh(warehouse, args.source, args.as_of, datetime.now(), args.max_errors)
+    warehouse, now, require_all = _warehouse(spark, args), datetime.now(), not args.allow_absent
+    run = full_refresh(warehouse, args.source, args.as_of, now, args.max_errors, require_all)
     _show_audit(run.entries())
 
 
+def update(spark: SparkSession, args: Namespace) -> None:
+    """Merge customer, product and order changes into silver, and publish gold as one release."""
+    changes = Changes(
+        _read_input(spark, args.customers, schemas.BRONZE[schemas.CUSTOMERS]),
+        _read_input(spark, args.products, schemas.BRONZE[schemas.PRODUCTS]),
+        _read_input(spark, args.sales, schemas.SALES_FEED),
+    )
+    _show_audit(incremental_refresh(_warehouse(spark, args), changes, datetime.now()).entries())
+
+
+def curate(spark: SparkSession, args: Namespace) -> None:
+    """Publish the curated star: gated lines, lasting keys and placeholders."""
+    _show_audit(curated.publish_curated_star(_warehouse(spark, args)).entries())
+
+
+def erase(spark: SparkSession, args: Namespace) -> None:
+    """Erase the input's cst_id values from all tables, and list the folders left to purge."""
+    warehouse, ids = _warehouse(spark, args), _read_input(spark, args.input, {"cst_id": "bigint"})
+    erasure.erase_customers(warehouse, ids, datetime.now())
+    for folder in erasure.files_to_purge(warehouse):
+        print(folder.uri)
+
+
 def load_bronze(spark: SparkSession, args: Namespace) -> None:
     """Replace the bronze tables with the CSV extracts."""
-    _show_audit(bronze.load_bronze(_warehouse(spark, args), args.source, args.max_errors).entries())
+    warehouse, require_all = _warehouse(spark, args), not args.allow_absent
+    run = bronze.load_bronze(warehouse, args.source, args.max_errors, require_all=require_all)
+    _show_audit(run.entries())
 
 
 def load_silver(spark: SparkSession, args: Namespace) -> None:
@@ -100,20 +128,20 @@ def export_gold(spark: SparkSession, args: Namespace) -> None:
 
 def append_deliveries(spark: SparkSession, args: Namespace) -> None:
     """Append raw sales deliveries to bronze, each only once."""
-    feed = _read_input(spark, args, schemas.SALES_FEED)
+    feed = _read_input(spark, args.input, schemas.SALES_FEED)
     print(f"{deliveries.append_deliveries(_warehouse(spark, args), feed)} lines appended")
 
 
 def merge_orders(spark: SparkSession, args: Namespace) -> None:
     """Merge new, resent and corrected orders into the working copy of silver's sales."""
-    feed = _read_input(spark, args, schemas.SALES_FEED)
+    feed = _read_input(spark, args.input, schemas.SALES_FEED)
     changes = orders.merge_orders(_warehouse(spark, args), feed, args.aggregate)
     print(f"{changes.line_count} lines merged, {len(changes.months)} months rewritten")
 
 
 def merge_products(spark: SparkSession, args: Namespace) -> None:
     """Merge new and corrected versions into the working copy of silver's products."""
-    changes = _read_input(spark, args, schemas.BRONZE[schemas.PRODUCTS])
+    changes = _read_input(spark, args.input, schemas.BRONZE[schemas.PRODUCTS])
     ProductHistory(_warehouse(spark, args)).merge(changes)
 
 
@@ -125,7 +153,7 @@ def publish_merges(spark: SparkSession, args: Namespace) -> None:
 def merge_customers(spark: SparkSession, args: Namespace) -> None:
     """Upsert a customer extract into silver, and fill in any placeholders from it."""
     warehouse = _warehouse(spark, args)
-    extract = _read_input(spark, args, schemas.BRONZE[schemas.CUSTOMERS])
+    extract = _read_input(spark, args.input, schemas.BRONZE[schemas.CUSTOMERS])
     count_by(customers.merge_customers(warehouse, extract, datetime.now()), "action").show()
     if customers.placeholders(warehouse).exists():
         customers.resolve_placeholders(warehouse, extract)

@@ -1,6 +1,6 @@
 """Conditions that treat null as a value, and naming the conditions that hold."""
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,6 +12,14 @@ def is_among(column: Column, values: Collection) -> Column:
     return listed | column.isNull() if None in values else listed
 
 
+def equals_any(column: Column, values: Sequence) -> Column:
+    """Like ``is_among``, as a tree of tests. Parquet skips pages for those, but not for a long list."""
+    if len(values) < 2:
+        return column.eqNullSafe(values[0]) if values else F.lit(False)
+    half = len(values) // 2
+    return equals_any(column, values[:half]) | equals_any(column, values[half:])
+
+
 def is_negative_or_null(name: str) -> Column:
     """Whether the number is below zero or missing. Zero passes."""
     return (F.col(name) < 0) | F.col(name).isNull()

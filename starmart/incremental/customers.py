@@ -19,6 +19,7 @@ from starmart.plans.silver import (
     tidy_customers,
 )
 from starmart.sources.tables import Table
+from starmart.warehouse.audit import Run
 from starmart.warehouse.layers import Warehouse
 
 MERGE_OUTCOME = {"action": "string", "changed_columns": "string"}
@@ -38,14 +39,16 @@ PLACEHOLDERS = {
 } | dict.fromkeys(MASTER_DATA, "string")
 
 
-def merge_customers(warehouse: Warehouse, extract: DataFrame, load_time: datetime) -> DataFrame:
+def merge_customers(
+    warehouse: Warehouse, extract: DataFrame, load_time: datetime, run: Run | None = None
+) -> DataFrame:
     """Upsert a raw extract into the silver customers. Return them with what happened to each.
 
     ``action`` is inserted, updated, unchanged or missing; missing customers stay. Only inserted
     and updated rows take ``load_time``.
     """
     table = warehouse.silver[schemas.CUSTOMERS]
-    with warehouse.run().recording("merge_customers", schemas.CUSTOMERS) as entry:
+    with (run or warehouse.run()).recording("merge_customers", schemas.CUSTOMERS) as entry:
         merged = _merged(table.read(), stamp_load_time(clean_customers(extract), load_time))
         entry["rows_written"] = table.replace(merged, notes=MERGE_OUTCOME)
     return table.read(MERGE_OUTCOME)

@@ -1,13 +1,19 @@
-"""Appending sales deliveries to bronze, each exactly once however often it is offered."""
+"""Appending sales deliveries to bronze, each exactly once however often it is offered.
+
+Each append commits, in its own folder, the list of all deliveries stored so far. The next one reads
+that list and no stored line.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart import schemas
-from starmart.scratch import materialize
 from starmart.sources.tables import Table
 from starmart.warehouse.layers import Warehouse
 
+# Readers of the table skip a folder whose name begins with an underscore.
+DELIVERY_LIST = "_deliveries/all"
+
 
 def delivered_sales(warehouse: Warehouse) -> Table:
     """Raw order lines with the delivery that brought them and the run that stored them."""
@@ -18,14 +24,35 @@ def delivered_sales(warehouse: Warehouse) -> Table:
 def start_deliveries(warehouse: Warehouse, raw_sales: DataFrame) -> int:
     """Start the table anew from a full extract, as run 0. Return the number of lines."""
     lines = raw_sales.withColumns({"delivered_at": F.lit(None), "run_no": F.lit(0)})
-    return delivered_sales(warehouse).replace(lines)
+    return delivered_sales(warehouse).replace(lines, _label(0))
 
 
 def append_deliveries(warehouse: Warehouse, feed: DataFrame) -> int:
     """Append the deliveries that are not stored yet, all or none. Return the number of lines."""
     table = delivered_sales(warehouse)
-    with warehouse.run().recording("append_deliveries", schemas.SALES) as entry:
-        stored = materialize(table.read().select("delivered_at").dropna().distinct())
-        fresh = feed.join(stored, "delivered_at", "left_anti")
-        entry["rows_written"] = table.append(fresh.withColumn("run_no", F.lit(len(table.loads()))))
+    recording = warehouse.run().recording("append_deliveries", schemas.SALES)
+    with recording as entry, table.folder.staging() as files:
+        run_no = len(table.loads())
+        stored = _stored_deliveries(table, run_no - 1)
+        fresh = feed.join(stored, "delivered_at", "left_anti").withColumn("run_no", F.lit(run_no))
+        entry["rows_written"] = table.write(fresh, files)
+        listed = stored.union(_deliveries_in(table, files.uri)).distinct()
+        listed.write.parquet((files / DELIVERY_LIST).uri)
+        table.publish(files, _label(run_no), append=True)
     return entry["rows_written"]
+
+
+def _label(run_no: int) -> str:
+    return f"run-{run_no:08d}"
+
+
+def _stored_deliveries(table: Table, last_run: int) -> DataFrame:
+    """The last run's list. A full extract or a rewrite has none, so the lines are asked then."""
+    listed = table.load_folder(_label(last_run)) / DELIVERY_LIST
+    if listed.exists():
+        return _deliveries_in(table, listed.uri)
+    return table.read().select("delivered_at").where("delivered_at IS NOT NULL").distinct()
+
+
+def _deliveries_in(table: Table, path: str) -> DataFrame:
+    return table.spark.read.schema(schemas.ddl(schemas.DELIVERY)).parquet(path)

@@ -19,6 +19,7 @@ from starmart.plans.silver import clean_sales
 from starmart.scratch import materialize, materialize_with
 from starmart.sources.partitioned import PartitionedTable
 from starmart.sources.tables import Table
+from starmart.warehouse.audit import Run
 from starmart.warehouse.layers import Warehouse
 
 MERGED_SALES = schemas.CLEANED[schemas.SALES] | schemas.DELIVERY | {"order_month": "date"}
@@ -123,14 +124,16 @@ def refresh_months(warehouse: Warehouse, sales: DataFrame, changes: OrderChanges
     monthly_sales(warehouse).replace(monthly_totals(changes.applied_to(sales)), changes.months)
 
 
-def merge_orders(warehouse: Warehouse, feed: DataFrame, aggregate: bool = False) -> OrderChanges:
+def merge_orders(
+    warehouse: Warehouse, feed: DataFrame, aggregate: bool = False, run: Run | None = None
+) -> OrderChanges:
     """Replace or add each delivered order as a whole. The first merge starts from silver's sales.
 
     ``aggregate`` creates ``monthly_sales``, which every later merge then refreshes. The sales
     change last, so a merge that fails anywhere is completed by running it again.
     """
     table, monthly = merged_sales(warehouse), monthly_sales(warehouse)
-    with warehouse.run().recording("merge_orders", schemas.SALES) as entry:
+    with (run or warehouse.run()).recording("merge_orders", schemas.SALES) as entry:
         if not table.exists():
             table.replace(undelivered(warehouse.silver[schemas.SALES].read()))
         sales = table.read()

@@ -10,6 +10,7 @@ from starmart.plans.silver import close_product_versions, tidy_products
 from starmart.scratch import materialize, scratch_scope
 from starmart.sources.keyed import KeyedTable
 from starmart.sources.tables import Table
+from starmart.warehouse.audit import Run
 from starmart.warehouse.layers import Warehouse
 
 RAW_VERSION = schemas.BRONZE[schemas.PRODUCTS]
@@ -45,13 +46,13 @@ class ProductHistory:
         versions = self.table.read(touched).select(*RAW_VERSION).unionByName(raw_versions)
         self.table.upsert(_closed(versions), label)
 
-    def merge(self, raw_changes: DataFrame) -> None:
+    def merge(self, raw_changes: DataFrame, run: Run | None = None) -> None:
         """Let changes replace the versions with their id, or add them if the id is new.
 
         Identical changes count once, and changes without an id are quarantined.
         """
         has_id = F.col("prd_id").isNotNull()
-        spark, run = self.warehouse.spark, self.warehouse.run()
+        spark, run = self.warehouse.spark, run or self.warehouse.run()
         with run.recording("merge_products", schemas.PRODUCTS) as entry, scratch_scope(spark):
             self._start_from_bronze()
             unidentified = raw_changes.where(~has_id).exceptAll(self.unidentified.read())
@@ -60,7 +61,7 @@ class ProductHistory:
                 lambda: materialize(raw_changes.where(has_id).distinct()),
                 lambda: self.unidentified.append(unidentified),
             )
-            ids = changes.select("prd_id")
+            ids, entry["rows_written"] = changes.select("prd_id"), changes.count()
             corrected = self.table.read().join(ids, "prd_id", "left_semi")
             touched = _products(changes.select("prd_key").union(corrected.select("prd_key")))
             kept = self.table.read(touched).join(ids, "prd_id", "left_anti").select(*RAW_VERSION)

@@ -19,7 +19,7 @@ from starmart.warehouse.layers import Warehouse
 JOB = "publish_merges"
 
 
-def publish_merges(warehouse: Warehouse, load_time: datetime) -> Run:
+def publish_merges(warehouse: Warehouse, load_time: datetime, run: Run | None = None) -> Run:
     """Replace silver's sales and products with their working tables, where those exist."""
     working = {schemas.SALES: merged_sales(warehouse), schemas.PRODUCTS: ProductHistory(warehouse)}
     merged = {name: table.read() for name, table in working.items() if table.exists()}
@@ -27,10 +27,11 @@ def publish_merges(warehouse: Warehouse, load_time: datetime) -> Run:
     def publish(name: str, rows: DataFrame) -> Counts:
         # Under the label of the full load, later merges carry on with the same working table.
         label = warehouse.full_load_label(name)
-        written = warehouse.silver[name].replace(stamp_load_time(rows, load_time), label)
+        notes = schemas.DELIVERY if name == schemas.SALES else None
+        written = warehouse.silver[name].replace(stamp_load_time(rows, load_time), label, notes)
         return {"rows_written": written}
 
-    run = warehouse.run()
+    run = run or warehouse.run()
     with run.recording(JOB):
         run.steps(JOB, {name: partial(publish, name, rows) for name, rows in merged.items()})
     return run

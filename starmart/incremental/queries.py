@@ -1,21 +1,24 @@
 """The incremental loads: the snapshot's first extracts are stored, then the later ones applied."""
 
+from collections.abc import Iterable
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart import schemas
+from starmart import erasure, schemas
 from starmart.concurrency import concurrently
 from starmart.datasets import open_bronze, open_dataset
 from starmart.functions.dates import timestamp_literal
 from starmart.functions.measures import total
-from starmart.incremental import customers, deliveries, orders
+from starmart.incremental import curated, customers, deliveries, orders, refresh
 from starmart.incremental.products import ProductHistory
 from starmart.operators.ordering import number_rows
 from starmart.plans.silver import clean_sales
 from starmart.sources.snapshot import AS_OF, LOADED_AT, NEXT_LOADED_AT, Snapshot
-from starmart.warehouse.layers import scratch_warehouse
+from starmart.warehouse import export
+from starmart.warehouse.layers import Warehouse, scratch_warehouse
 from starmart.warehouse.silver import load_silver
 
 FIRST_APPEND_AT = datetime(2025, 2, 1)
@@ -115,3 +118,44 @@ def merge_product_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     history.replace(snapshot.bronze.products)
     history.merge(snapshot.product_changes)
     return history.read()
+
+
+def _first_load(snapshot: Snapshot, raw_tables: Iterable[str]) -> Warehouse:
+    """A scratch warehouse with the snapshot's silver, and with the given bronze tables."""
+    warehouse, raw = scratch_warehouse(snapshot.spark), snapshot.bronze
+    stores = [partial(warehouse.bronze[name].replace, raw[name]) for name in raw_tables]
+    concurrently(snapshot.spark, partial(load_silver, warehouse, AS_OF, LOADED_AT, raw), *stores)
+    return warehouse
+
+
+def _changes(snapshot: Snapshot) -> refresh.Changes:
+    return refresh.Changes(snapshot.next_customers, snapshot.product_changes, snapshot.sales_feed)
+
+
+def warehouse_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store silver and gold, apply all later changes in one run and return the flat table."""
+    snapshot = Snapshot(spark, data_dir)
+    warehouse = _first_load(snapshot, [schemas.PRODUCTS])
+    export.export_star(warehouse)
+    refresh.incremental_refresh(warehouse, _changes(snapshot), NEXT_LOADED_AT)
+    return export.stored_star(warehouse).read()[export.FLAT].drop("order_year")
+
+
+def publish_curated_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the curated star before and after the later changes; return its second fact."""
+    snapshot = Snapshot(spark, data_dir)
+    warehouse = _first_load(snapshot, [schemas.PRODUCTS])
+    curated.publish_curated_star(warehouse)
+    refresh.merge_changes(warehouse, _changes(snapshot), NEXT_LOADED_AT)
+    curated.publish_curated_star(warehouse)
+    return curated.curated_sales(warehouse)
+
+
+def erase_departed_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store all layers, erase the ids that the next extract lacks and return the audited counts."""
+    snapshot = Snapshot(spark, data_dir)
+    warehouse = _first_load(snapshot, schemas.BRONZE)
+    export.export_star(warehouse)
+    departed = snapshot.bronze.customer_ids.join(snapshot.next_customers, "cst_id", "left_anti")
+    erasure.erase_customers(warehouse, departed, LOADED_AT)
+    return erasure.erasure_audit(warehouse).read().drop("run_id")

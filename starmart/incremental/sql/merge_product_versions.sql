@@ -1,5 +1,2 @@
-WITH merged AS (
-    FROM crm_prd_info ANTI JOIN crm_prd_changes USING (prd_id)
-    UNION ALL SELECT DISTINCT * FROM crm_prd_changes WHERE prd_id IS NOT NULL
-)
+WITH merged AS {merged_raw_products}
 SELECT * EXCLUDE (dwh_create_date) FROM (WITH crm_prd_info AS (FROM merged) FROM {silver_products})

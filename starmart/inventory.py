@@ -1,19 +1,24 @@
 """Every table that the library's jobs keep in a warehouse, for browsing and for retention."""
 
 from starmart import schemas
-from starmart.incremental import customers, deliveries, orders
+from starmart.incremental import curated, customers, deliveries, orders
 from starmart.incremental.products import ProductHistory
 from starmart.quality import gate
 from starmart.reports import estimates
 from starmart.sources.folders import Folder
 from starmart.sources.keyed import KeyedTable
 from starmart.sources.partitioned import PartitionedTable
+from starmart.sources.releases import Release, ReleasedTable
 from starmart.sources.tables import Table
 from starmart.streaming import master_data, sales
 from starmart.warehouse import export, silver
 from starmart.warehouse.layers import Warehouse
 
-StoredTable = Table | PartitionedTable | KeyedTable
+StoredTable = Table | PartitionedTable | KeyedTable | ReleasedTable
+
+
+def _tables_of(release: Release, prefix: str) -> dict[str, ReleasedTable]:
+    return {f"{prefix}_{name}": ReleasedTable(release, name) for name in release.schemas}
 
 
 def stored_tables(warehouse: Warehouse) -> dict[str, StoredTable]:
@@ -29,9 +34,8 @@ def stored_tables(warehouse: Warehouse) -> dict[str, StoredTable]:
             "current_orders": sales.current_orders(warehouse),
         },
         "gold": {
-            "stored_dim_customers": export.stored_dimension(warehouse, "dim_customers"),
-            "stored_dim_products": export.stored_dimension(warehouse, "dim_products"),
-            "stored_fact_sales": export.stored_fact(warehouse),
+            **_tables_of(export.stored_star(warehouse), "stored"),
+            **_tables_of(curated.curated_star(warehouse), "curated"),
             "sound_sales": gate.sound_sales(warehouse),
             "monthly_sales": orders.monthly_sales(warehouse),
             "monthly_sketches": estimates.monthly_sketches(warehouse),
@@ -47,6 +51,7 @@ def stored_tables(warehouse: Warehouse) -> dict[str, StoredTable]:
             "unnumbered_sales": orders.unnumbered_lines(warehouse),
             "product_changes": history.unidentified,
         },
+        "audit": {"source_files": warehouse.source_files, "files": warehouse.file_audit},
     }
     return {
         f"{group}.{name}": table

@@ -43,17 +43,23 @@ def unconvertible_sales(raw: DataFrame) -> DataFrame:
     return tested.where(F.col("errors").isNotNull())
 
 
-def screen_sales(silver: Layer) -> DataFrame:
-    """Every cleaned order line with the ``reasons`` that bar it from gold, null if none does."""
-    lines = with_matches(silver.sales, silver.products.select("prd_key"), silver.customer_ids)
+def broken_rules(has_unknown_product: Column, has_unknown_customer: Column) -> Column:
+    """The reasons that bar a cleaned order line from gold, null if none does."""
     rules = {
         "no_order_date": F.col("sls_order_dt").isNull(),
         "date_order": has_misordered_dates(),
         "bad_amount": F.col("sls_sales").isNull() | has_inconsistent_amount(),
-        "unknown_product": F.col("products") == 0,
-        "unknown_customer": F.col("customers") == 0,
+        "unknown_product": has_unknown_product,
+        "unknown_customer": has_unknown_customer,
     }
-    return lines.withColumn("reasons", names_where(rules)).select(*QUARANTINED_SALES)
+    return names_where(rules)
+
+
+def screen_sales(silver: Layer) -> DataFrame:
+    """Every cleaned order line with its ``broken_rules`` as ``reasons``."""
+    lines = with_matches(silver.sales, silver.products.select("prd_key"), silver.customer_ids)
+    reasons = broken_rules(F.col("products") == 0, F.col("customers") == 0)
+    return lines.withColumn("reasons", reasons).select(*QUARANTINED_SALES)
 
 
 def sound_sales(warehouse: Warehouse) -> Table:

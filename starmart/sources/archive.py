@@ -4,13 +4,24 @@ Spark cannot choose the names of the files it writes, so each extract becomes a
 tells its table, its first line and its original name::
 
     extract=crm_cust_info.1.source_crm~2Fcust_info_000001.csv/part-*.txt
+
+``restore_source_folder`` then gives the files their real paths where that is safe.
 """
 
+import re
+from collections import Counter
+from urllib.parse import unquote_plus
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.sources.folders import Folder
+from starmart.sources.routing import feeds
+
 MAX_LINES_PER_PIECE = 250_000
 RESTORED_PATH = r"/extract=\w+\.(-?\d+)\.([^/]*)/[^/]+$"
+# A name comes from the data, so only one that stays inside the folder may become a path.
+PLAIN_PATH = re.compile(r"([A-Za-z0-9][\w-]*/)*[A-Za-z0-9][\w-]*\.(?i:csv)", re.ASCII)
 
 
 def restore_extracts(
@@ -34,9 +45,31 @@ def restore_extracts(
     )
 
 
-def is_restored_for(folder_and_file: Column, table: str) -> Column:
-    """Whether the last two parts of a path name a restored extract of the table."""
-    return folder_and_file.startswith(f"extract={table}.")
+def restore_source_folder(lines: DataFrame, target: Folder) -> None:
+    """Write the lines under ``target`` as the source systems laid them out.
+
+    An extract stays in its ``extract=`` folders if it came in pieces, or if its name is not a plain
+    path that leads to its table.
+    """
+    with target.staging() as stage:
+        restore_extracts(lines, stage.uri)
+        folders = [name for name in stage.names() if name.startswith("extract=")]
+        described = [name.removeprefix("extract=").split(".", 2) for name in folders]
+        pieces = Counter(escaped for *_, escaped in described)
+        for folder, (table, first_line, escaped) in zip(folders, described):
+            path = unquote_plus(escaped.replace("~", "%"))
+            is_whole = first_line == "1" and pieces[escaped] == 1
+            if is_whole and PLAIN_PATH.fullmatch(path) and feeds(path, table):
+                [part] = (stage / folder).names()
+                (target / path.rpartition("/")[0]).make()
+                (stage / folder / part).move_to(target / path)
+            else:
+                (stage / folder).move_to(target / folder)
+
+
+def is_restored_for(table: str) -> str:
+    """The pattern of the paths of the table's restored extracts."""
+    return rf"(^|/)extract={table}\.[^/]*/[^/]+$"
 
 
 def restored_origin(path: Column) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.text import without_final
-from starmart.schemas import EXTRACT_LINES, MAX_TEXT_LENGTH, Schema
+from starmart.schemas import MAX_TEXT_LENGTH, Schema
 
 REJECTED_LINES = {
     "file_name": "string",
@@ -42,7 +42,7 @@ def _value(field: str, kind: str) -> str:
 
 
 def conform(lines: DataFrame, schema: Schema) -> DataFrame:
-    """Type the lines below the header: the columns of ``schema``, then of ``REJECTED_LINES``.
+    """Type the lines below the header: add the columns of ``schema`` and of ``REJECTED_LINES``.
 
     A line that fits has no ``reason`` and keeps no ``line_text``. Otherwise the reason is
     ``field_count``, or ``too_long`` or ``bad_value`` with the leftmost bad ``column_name``.
@@ -59,14 +59,12 @@ def conform(lines: DataFrame, schema: Schema) -> DataFrame:
         lines.where(F.col("line_no") > 1)
         .withColumn("line_text", without_final(F.col("line_text"), "\r"))
         .withColumn("fields", F.split("line_text", ","))
-        .selectExpr(*EXTRACT_LINES, "size(fields) AS field_count", *fields)
+        .selectExpr(*lines.columns, "size(fields) AS field_count", *fields)
         .selectExpr("*", *values)
         .selectExpr("*", f"{fault} AS fault")
         .selectExpr(
             *schema,
-            "file_name",
-            "line_no",
-            "source_table",
+            *[name for name in lines.columns if name != "line_text"],
             "fault[0] AS reason",
             "fault[1] AS column_name",
             "IF(fault IS NULL, NULL, line_text) AS line_text",

@@ -1,104 +1,132 @@
-"""Reading folders of CSV extracts as numbered lines, with the columns of ``EXTRACT_LINES``."""
+"""Reading folders of CSV extracts as numbered lines, each line once.
+
+A small file is read whole. A large one is read in blocks by many tasks, none of which knows how
+many lines lie before its own. Such lines carry their ``block`` and are numbered as if it came first.
+``with_true_line_numbers`` mends that for the few lines whose number matters.
+"""
+
+from functools import cached_property
+from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starmart import schemas
 from starmart.functions.text import without_final
-from starmart.scratch import materialize
 from starmart.sources.archive import is_restored_for, restored_origin
-
-# Where the source systems put each table's files. Case and any suffix before ".csv" are free.
-FILE_STEMS = {
-    schemas.CUSTOMERS: "source_crm/cust_info",
-    schemas.PRODUCTS: "source_crm/prd_info",
-    schemas.SALES: "source_crm/sales_details",
-    schemas.DEMOGRAPHICS: "source_erp/cust_az12",
-    schemas.LOCATIONS: "source_erp/loc_a101",
-    schemas.CATEGORIES: "source_erp/px_cat_g1v2",
-}
+from starmart.sources.folders import Folder
+from starmart.sources.routing import COMPRESSED, PATH_PATTERNS
 
 MAX_WHOLE_FILE_BYTES = 32 * 2**20
 TEXT_OPTIONS = {"recursiveFileLookup": "true", "lineSep": "\n"}
+BLOCK = {"block": "struct<first_line: bigint, start: bigint>"}
 
-
-def _relative_name(path: Column) -> Column:
-    return F.substring_index(path, "/", -2)
+_BLOCK_BYTES = "spark.sql.files.maxPartitionBytes"
+# The lower 33 bits of ``monotonically_increasing_id`` count a task's rows.
+_ROWS_PER_TASK = 2**33
 
 
-def _table_of(path: Column) -> Column:
-    """The table that the file with this path feeds, null if none."""
-    name = F.lower(_relative_name(path))
-    tables = [
-        F.when(is_restored_for(name, table) | name.startswith(stem) & name.endswith(".csv"), table)
-        for table, stem in FILE_STEMS.items()
-    ]
-    # At most one of these is not null. Unlike ``coalesce``, this computes the name only once.
-    return F.greatest(*tables).alias("source_table")
-
-
-def _origin(path: Column) -> Column:
-    """The first line and the relative name of the file with this URL-encoded path."""
-    name = F.replace(_relative_name(path), F.lit("+"), F.lit("%2B"))
-    delivered = F.struct(
-        F.lit(1).cast("bigint").alias("first_line"), F.url_decode(name).alias("file_name")
-    )
-    return F.coalesce(restored_origin(path), delivered).alias("origin")
+class SourceFolder:
+    """The files at any depth under one folder. Spark sees no empty and no hidden files."""
 
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+        root = urlparse(Folder(spark, path).qualified().uri, allow_fragments=False).path
+        self._root_pattern = rf"^[^/]*(//[^/]*)?(/[^/]+){{{root.count('/')}}}/"
 
-def _numbered(rows: DataFrame, lines_before: Column) -> DataFrame:
-    line_no = (F.col("origin.first_line") + lines_before).alias("line_no")
-    return rows.select("origin.file_name", line_no, "source_table", "line_text")
-
+    def files(self) -> DataFrame:
+        """Each file's whole relative path, size and ``source_table``, which is null if it has none."""
+        return self._binary.select(
+            self._origin()["file_name"].alias("file_name"),
+            self._table(),
+            F.col("length").alias("bytes"),
+            self._is_read_in_blocks().alias("in_blocks"),
+        )
 
-def with_blocks(text: DataFrame) -> DataFrame:
-    """Note on each line of a text scan or stream the file and the block it was read from."""
-    return text.select(
-        "_metadata.file_path", "_metadata.file_block_start", F.col("value").alias("line_text")
+    def whole_lines(self) -> DataFrame:
+        """The lines of the small plain files. A filter on ``source_table`` skips whole files."""
+        texts = F.split(without_final(F.col("content").cast("string"), "\n"), "\n")
+        lines = (
+            self._binary.where(~self._is_read_in_blocks())
+            .select(self._table(), self._origin(), "content")
+            .select("source_table", "origin", F.posexplode(texts).alias("position", "line_text"))
+        )
+        return _numbered(lines.withColumn("start", F.lit(0).cast("bigint")))
+
+    def block_lines(self, table: str) -> DataFrame:
+        """The lines of the table's large and compressed files."""
+        text = block_session(self.spark).read.options(**TEXT_OPTIONS).text(self.path)
+        return self.lines_of(text.where(self._is_read_in_blocks() & (self._table() == table)))
+
+    def lines_of(self, text: DataFrame) -> DataFrame:
+        """The lines of a text scan or stream of this folder that a ``block_session`` made."""
+        lines = text.select(
+            self._table(),
+            self._origin(),
+            F.col("_metadata.file_block_start").alias("start"),
+            (F.monotonically_increasing_id() % _ROWS_PER_TASK).alias("position"),
+            F.col("value").alias("line_text"),
+        )
+        return _numbered(lines)
+
+    @cached_property
+    def _binary(self) -> DataFrame:
+        return self.spark.read.format("binaryFile").load(self.path, recursiveFileLookup=True)
+
+    def _is_read_in_blocks(self) -> Column:
+        is_large = F.col("_metadata.file_size") > MAX_WHOLE_FILE_BYTES
+        return is_large | F.col("_metadata.file_path").rlike(f"{COMPRESSED}$")
+
+    def _relative_path(self) -> Column:
+        return F.regexp_replace("_metadata.file_path", self._root_pattern, "")
+
+    def _table(self) -> Column:
+        path = self._relative_path()
+        tables = [
+            F.when(path.rlike(f"{pattern}|{is_restored_for(table)}"), table)
+            for table, pattern in PATH_PATTERNS.items()
+        ]
+        # At most one of these is not null. Unlike ``coalesce``, this computes the path only once.
+        return F.greatest(*tables).alias("source_table")
+
+    def _origin(self) -> Column:
+        """The first line and the relative path of the file, whose own path is URL-encoded."""
+        name = F.url_decode(F.replace(self._relative_path(), F.lit("+"), F.lit("%2B")))
+        delivered = F.struct(F.lit(1).cast("bigint").alias("first_line"), name.alias("file_name"))
+        return F.coalesce(restored_origin(F.col("_metadata.file_path")), delivered).alias("origin")
+
+
+def block_session(spark: SparkSession) -> SparkSession:
+    """A session whose file scans give each task just one block of one file."""
+    session = spark.newSession()
+    for name in (_BLOCK_BYTES, "spark.sql.shuffle.partitions"):
+        session.conf.set(name, spark.conf.get(name))
+    session.conf.set("spark.sql.files.openCostInBytes", spark.conf.get(_BLOCK_BYTES))
+    session.conf.unset("spark.sql.files.maxPartitionNum")
+    return session
+
+
+def _numbered(lines: DataFrame) -> DataFrame:
+    after_header = F.when(F.col("start") > 0, 2)
+    return lines.select(
+        "origin.file_name",
+        (F.greatest("origin.first_line", after_header) + F.col("position")).alias("line_no"),
+        "source_table",
+        "line_text",
+        F.struct("origin.first_line", "start").alias("block"),
     )
 
 
-def number_block_lines(block_lines: DataFrame) -> DataFrame:
-    """Number the lines from ``with_blocks``, which must still be in the order they were read.
-
-    A file may have been read by many tasks, so each block learns how many lines precede it.
-    """
-    path, slot = F.col("file_path"), F.monotonically_increasing_id().alias("slot")
-    lines = materialize(block_lines.select("*", slot, _table_of(path)))
-    block = ["file_path", "file_block_start"]
-    through = F.sum("lines").over(Window.partitionBy("file_path").orderBy("file_block_start"))
+def with_true_line_numbers(lines: DataFrame, all_data_lines: DataFrame) -> DataFrame:
+    """Correct the ``line_no`` of some lines, given the ``block`` of every line below a header."""
+    in_file = Window.partitionBy("file_name", "block.first_line").orderBy("block.start")
     blocks = (
-        lines.groupBy(*block)
-        .agg(F.count("*").alias("lines"), F.min("slot").alias("first_slot"))
-        .select(
-            *block,
-            _origin(path),
-            (through - F.col("lines") - F.col("first_slot")).alias("shift"),
-        )
+        all_data_lines.groupBy("file_name", "block")
+        .count()
+        .select("file_name", "block", (F.sum("count").over(in_file) - F.col("count")).alias("before"))
     )
-    return _numbered(lines.join(materialize(blocks), block), F.col("slot") + F.col("shift"))
-
-
-def read_extracts(
-    spark: SparkSession, source_dir: str, max_whole_bytes: int = MAX_WHOLE_FILE_BYTES
-) -> DataFrame:
-    """Every line of every file under ``source_dir``, empty lines included.
-
-    A file of up to ``max_whole_bytes`` is read by one task, which numbers its lines at no cost.
-    A larger one is read in blocks. Files of no known table get a null ``source_table``, and a
-    filter on that column skips whole files.
-    """
-    is_large = F.col("_metadata.file_size") > max_whole_bytes
-    files = spark.read.format("binaryFile").load(source_dir, recursiveFileLookup=True)
-    texts = F.split(without_final(F.col("content").cast("string"), "\n"), "\n")
-    path = F.col("_metadata.file_path")
-    exploded = (
-        files.where(~is_large)
-        .select(_table_of(path), _origin(path), "content")
-        .select("source_table", "origin", F.posexplode(texts).alias("position", "line_text"))
+    return (
+        lines.join(blocks, ["file_name", "block"])
+        .withColumn("line_no", F.col("line_no") + F.col("before"))
+        .select(*lines.columns)
     )
-    lines = _numbered(exploded, F.col("position"))
-    if files.where(is_large).isEmpty():
-        return lines
-    large = spark.read.options(**TEXT_OPTIONS).text(source_dir).where(is_large)
-    return lines.unionByName(number_block_lines(with_blocks(large)))

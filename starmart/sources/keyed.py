@@ -3,24 +3,29 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.functions.predicates import equals_any
 from starmart.operators.joins import same_key
 from starmart.schemas import Schema
 from starmart.sources.folders import Folder
 from starmart.sources.tables import Table
 
 COMPACT_AFTER = 32
+# Up to this many wanted keys are named in the scan, which then skips the pages of all others.
+MAX_NAMED_KEYS = 256
 
 
 class KeyedTable:
     """Rows grouped by a key, where an upsert replaces all rows of the keys that it brings.
 
     Upserts are appended under a rising change number, and a read hides the rows that a later
-    change replaced. Every ``compact_after`` upserts, the table is rewritten without them.
+    change replaced. Files are sorted by key. Every ``compact_after`` upserts the table is rewritten
+    if a third of its rows are new, so all rewrites together cost at most three times the upserts.
     """
 
     def __init__(
         self, folder: Folder, schema: Schema, key: str, compact_after: int = COMPACT_AFTER
     ):
+        self.folder = folder
         self.schema = dict(schema)
         self.key = key
         self.compact_after = compact_after
@@ -33,9 +38,15 @@ class KeyedTable:
         """The labels of the upserts since the last rewrite, that one included."""
         return self._changes.loads()
 
+    def holds(self, label: str) -> bool:
+        """Whether the upsert with that label is in the table."""
+        return self._changes.holds(label)
+
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """The current rows, or those of the keys in the one-column DataFrame ``keys``."""
         rows, load_count = self._changes.read(), len(self.loads())
+        if keys is not None and len(few := keys.take(MAX_NAMED_KEYS + 1)) <= MAX_NAMED_KEYS:
+            rows = rows.where(equals_any(F.col(self.key), [row[0] for row in few]))
         changed = rows.where("change_no > 0").select(self.key, "change_no")
         matches = same_key(self.key, "_key")
         is_outdated = F.col("change_no") < F.col("_newest")
@@ -49,7 +60,8 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
         """Start anew with these rows."""
-        self._changes.replace(self._marked(rows, 0, removed=False), label)
+        in_order = rows.orderBy(self.key, F.hash(*self.schema))
+        self._changes.replace(self._marked(in_order, 0, removed=False), label)
 
     def upsert(
         self, rows: DataFrame, label: str | None = None, clear: DataFrame | None = None
@@ -65,9 +77,10 @@ class KeyedTable:
         if clear is not None:
             markers = self._marked(clear.toDF(self.key), len(loads), removed=True)
             change = change.unionByName(markers, allowMissingColumns=True)
-        self._changes.append(change, label)
-        if len(loads) >= self.compact_after:
-            self.replace(self.read(), label)
+        self._changes.append(change.sortWithinPartitions(self.key), label)
+        if loads and len(loads) % self.compact_after == 0:
+            if self._changes.read().selectExpr("3 * count_if(change_no > 0) >= count(*)").first()[0]:
+                self.replace(self.read(), label)
 
     def superseded(self) -> list[Folder]:
         """Folders that no new reader uses, for a retention job to remove."""

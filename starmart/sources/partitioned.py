@@ -1,44 +1,34 @@
 """A table with one folder per year or month, of which any can be replaced alone."""
 
 import json
-from collections import defaultdict
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.predicates import is_among
-from starmart.operators.frames import conformed, empty_frame, union_all
-from starmart.schemas import Schema, ddl
+from starmart.operators.frames import conformed, empty_frame
+from starmart.schemas import Schema
 from starmart.scratch import observed
 from starmart.sources.folders import Folder
-from starmart.sources.tables import VersionedTable, sql_string
+from starmart.sources.tables import VersionedFolder, partition_folder, read_partitions
 
-NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 INDEX = "_partitions.json"
 
 
-class PartitionedTable(VersionedTable):
+class PartitionedTable(VersionedFolder):
     """A table partitioned by an integer or date column of its schema.
 
     A version holds only the partitions that it rewrote, and an index of where the others are. So
     several partitions change together in one rename, and the rest are not touched.
 
-    With ``rebalance``, a shuffle gathers a small partition into one file and spreads a hot one over
-    many. A table with only a few partitions gets files of a fair size without it.
+    Before a write, a shuffle gathers a small partition into one file and spreads a hot one.
     """
 
-    def __init__(
-        self,
-        folder: Folder,
-        schema: Schema,
-        by: str,
-        catalog_name: str | None = None,
-        rebalance: bool = True,
-    ):
-        super().__init__(folder, schema, catalog_name)
+    def __init__(self, folder: Folder, schema: Schema, by: str):
+        super().__init__(folder)
+        self.schema = dict(schema)
         self.by = by
-        self.rebalance = rebalance
 
     def partitions(self) -> dict[str, int]:
         """Each partition's folder name, with the version that holds it."""
@@ -47,22 +37,14 @@ class PartitionedTable(VersionedTable):
 
     def read(self) -> DataFrame:
         """The current rows. A filter on the partition column skips whole folders."""
-        paths = defaultdict(list)
-        for name, number in self.partitions().items():
-            paths[number].append((self._version(number) / name).uri)
-        parts = [
-            self.spark.read.schema(ddl(self.schema))
-            .option("basePath", self._version(number).uri)
-            .parquet(*folders)
-            for number, folders in paths.items()
-        ]
-        return union_all(parts or [empty_frame(self.spark, self.schema)]).select(*self.schema)
+        parents = {name: self._version(number) for name, number in self.partitions().items()}
+        if not parents:
+            return empty_frame(self.spark, self.schema)
+        return read_partitions(parents, self.schema)
 
     def write(self, df: DataFrame, files: Folder) -> int:
         """Write rows for a later ``publish`` and return their number."""
-        rows = conformed(df, self.schema)
-        if self.rebalance:
-            rows = rows.hint("rebalance", self.by)
+        rows = conformed(df, self.schema).hint("rebalance", self.by)
         rows, observation = observed(rows, rows=F.count("*"))
         rows.write.partitionBy(self.by).parquet(files.uri)
         return observation.get["rows"]
@@ -70,13 +52,12 @@ class PartitionedTable(VersionedTable):
     def publish(self, files: Folder, only: Collection | None = None) -> None:
         """Make written files the table's rows, or the rows of the partitions in ``only``."""
         before = self.partitions()
-        replaced = before if only is None else {self._folder_name(value) for value in only}
+        replaced = before if only is None else {partition_folder(self.by, one) for one in only}
         number = self.version_number() + 1
         index = {name: held for name, held in before.items() if name not in replaced}
         index |= {name: number for name in files.names() if name.startswith(f"{self.by}=")}
         files.write_text(INDEX, json.dumps(index))
         files.move_to(self._version(number))
-        self.register()
 
     def replace(self, df: DataFrame, only: Collection | None = None) -> int:
         """Replace all rows, or those of the partitions in ``only``; an emptied one disappears."""
@@ -95,28 +76,3 @@ class PartitionedTable(VersionedTable):
             for name in self._version(number).names()
             if name.startswith(f"{self.by}=") and live.get(name) != number
         ]
-
-    def register(self) -> None:
-        """Point the catalog's partitions at the current folders."""
-        if not self.catalog_name:
-            return
-        table, sql = self.catalog_name, self.spark.sql
-        sql(
-            f"CREATE TABLE IF NOT EXISTS {table} ({ddl(self.schema)}) USING parquet "
-            f"PARTITIONED BY ({self.by}) LOCATION {sql_string(self._version(0).uri)}"
-        )
-        known = {row.partition for row in sql(f"SHOW PARTITIONS {table}").collect()}
-        live = self.partitions()
-        for name in known - live.keys():
-            sql(f"ALTER TABLE {table} DROP {self._spec(name)}")
-        for name, number in live.items():
-            change = f"{self._spec(name)} SET" if name in known else f"ADD {self._spec(name)}"
-            location = sql_string((self._version(number) / name).uri)
-            sql(f"ALTER TABLE {table} {change} LOCATION {location}")
-
-    def _folder_name(self, value: object) -> str:
-        return f"{self.by}={NULL_FOLDER if value is None else value}"
-
-    def _spec(self, folder_name: str) -> str:
-        value = folder_name.partition("=")[2]
-        return f"PARTITION ({self.by} = {'NULL' if value == NULL_FOLDER else sql_string(value)})"

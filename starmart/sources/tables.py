@@ -11,17 +11,20 @@ and a file system with atomic folder renames, as streaming checkpoints do.
 """
 
 import re
+from collections import defaultdict
+from collections.abc import Collection, Mapping
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.frames import conformed, empty_frame
+from starmart.operators.frames import conformed, empty_frame, union_all
 from starmart.schemas import Schema, ddl
 from starmart.scratch import observed
 from starmart.sources.folders import Folder
 
 VERSION = re.compile(r"v(\d+)")
+NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
 def sql_string(text: str) -> str:
@@ -29,23 +32,36 @@ def sql_string(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def split_write(df: DataFrame, set_aside: Column, stage: Folder) -> tuple[Folder, Folder]:
+def partition_folder(column: str, value: object) -> str:
+    """The name that Spark gives the folder of an integer or date partition."""
+    return f"{column}={NULL_FOLDER if value is None else value}"
+
+
+def read_partitions(parents: Mapping[str, Folder], schema: Schema) -> DataFrame:
+    """The rows of one or more partition folders, each named with the folder that holds it."""
+    paths = defaultdict(list)
+    for name, parent in parents.items():
+        paths[parent.uri].append((parent / name).uri)
+    reader = next(iter(parents.values())).spark.read.schema(ddl(schema))
+    parts = (reader.option("basePath", base).parquet(*folders) for base, folders in paths.items())
+    return union_all(parts).select(*schema)
+
+
+def split_write(df: DataFrame, set_aside: Column, stage: Folder, *by: str) -> tuple[Folder, Folder]:
     """Write the rows in one pass to two folders: those to keep, and those to set aside."""
-    df.withColumn("set_aside", set_aside).write.partitionBy("set_aside").parquet(stage.uri)
+    df.withColumn("set_aside", set_aside).write.partitionBy("set_aside", *by).parquet(stage.uri)
     folders = stage / "set_aside=false", stage / "set_aside=true"
     for folder in folders:
         folder.make()
     return folders
 
 
-class VersionedTable:
-    """What all tables share: a schema, numbered versions and an optional catalog name."""
+class VersionedFolder:
+    """What all tables share: numbered versions, of which the highest counts."""
 
-    def __init__(self, folder: Folder, schema: Schema, catalog_name: str | None = None):
+    def __init__(self, folder: Folder):
         self.spark = folder.spark
         self.folder = folder
-        self.schema = dict(schema)
-        self.catalog_name = catalog_name
 
     def exists(self) -> bool:
         return bool(self._version_numbers())
@@ -68,24 +84,51 @@ class VersionedTable:
         return self._version(self.version_number() + 1)
 
 
-class Table(VersionedTable):
+class Table(VersionedFolder):
     """A table that is replaced as a whole or appended to, one labelled load at a time.
 
     Besides the table's own columns, a load's files may hold ``notes``, such as where a row came
-    from. Only readers that ask for them see them.
+    from. Only readers that ask for them see them. ``subfolders`` is a name and a SQL expression by
+    whose values each load's files are laid out.
     """
 
-    def read(self, notes: Schema | None = None) -> DataFrame:
-        """The current rows; none if the table doesn't exist yet."""
+    def __init__(
+        self,
+        folder: Folder,
+        schema: Schema,
+        catalog_name: str | None = None,
+        subfolders: tuple[str, str] | None = None,
+    ):
+        super().__init__(folder)
+        self.schema = dict(schema)
+        self.catalog_name = catalog_name
+        self.subfolders = subfolders
+
+    def read(self, notes: Schema | None = None, only: Collection | None = None) -> DataFrame:
+        """The current rows; none if there is no table yet. ``only`` skips all other subfolders."""
         schema = {**self.schema, **(notes or {})}
         current = self._current()
         if not current.exists():
             return empty_frame(self.spark, schema)
-        return self.spark.read.schema(ddl(schema)).parquet(current.uri, recursiveFileLookup=True)
+        rows = self.spark.read.schema(ddl(schema)).parquet(current.uri, recursiveFileLookup=True)
+        if only is None:
+            return rows
+        name, _ = self.subfolders
+        subfolder = F.regexp_extract("_metadata.file_path", f"/({name}=[^/]*)/[^/]*$", 1)
+        return rows.where(subfolder.isin("", *[partition_folder(name, value) for value in only]))
+
+    def load_folder(self, label: str) -> Folder:
+        """Where the files of one load lie."""
+        return self._current() / label
 
     def read_load(self, label: str) -> DataFrame:
         """The rows that one load brought."""
-        return self.spark.read.schema(ddl(self.schema)).parquet((self._current() / label).uri)
+        reader = self.spark.read.schema(ddl(self.schema))
+        return reader.parquet(self.load_folder(label).uri, recursiveFileLookup=True)
+
+    def holds(self, label: str | None) -> bool:
+        """Whether the table holds that load. This lists no other loads."""
+        return label is not None and self.load_folder(label).exists()
 
     def loads(self) -> list[str]:
         """The labels of the loads whose rows the table holds."""
@@ -95,7 +138,11 @@ class Table(VersionedTable):
         """Write rows for a later ``publish`` and return their number."""
         schema = {**self.schema, **(notes or {})}
         rows, observation = observed(conformed(df, schema), rows=F.count("*"))
-        rows.write.parquet(files.uri)
+        if self.subfolders:
+            name, value = self.subfolders
+            rows.withColumn(name, F.expr(value)).write.partitionBy(name).parquet(files.uri)
+        else:
+            rows.write.parquet(files.uri)
         return observation.get["rows"]
 
     def publish(self, files: Folder, label: str, append: bool = False) -> None:
@@ -105,7 +152,7 @@ class Table(VersionedTable):
                 version.make()
                 files.move_to(version / label)
                 version.move_to(self._next())
-        elif label not in self.loads():
+        elif not self.holds(label):
             current = self._current()
             current.make()
             files.move_to(current / label)
@@ -120,7 +167,7 @@ class Table(VersionedTable):
 
     def append(self, df: DataFrame, label: str | None = None) -> int:
         """Add all rows or none and return their number. A label is only ever added once."""
-        if label in self.loads():
+        if self.holds(label):
             return 0
         with self.folder.staging() as files:
             rows = self.write(df, files)

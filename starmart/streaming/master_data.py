@@ -8,7 +8,7 @@ from starmart import schemas
 from starmart.incremental.products import RAW_VERSION, ProductHistory
 from starmart.plans.silver import CUSTOMER_ATTRIBUTES, tidy_customers
 from starmart.sources.keyed import KeyedTable
-from starmart.streaming.runner import Inbox, for_each_batch, stateful_session
+from starmart.streaming.runner import Inbox, for_each_batch, stateful_session, unless_held
 from starmart.warehouse.layers import Warehouse
 
 RAW_CUSTOMER = schemas.BRONZE[schemas.CUSTOMERS]
@@ -26,14 +26,7 @@ def track_customers(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:
     and the stored table is never searched.
     """
     table = latest_customers(warehouse)
-
-    def store(batch: DataFrame, label: str) -> None:
-        if label in table.loads():
-            # The state moves on only while a batch is read, so a repeated one is read too.
-            batch.write.format("noop").mode("append").save()
-        else:
-            table.upsert(batch, label)
-
+    store = unless_held(table, table.upsert)
     created = F.col("cst_create_date")
     # These structs sort as ``newest_record_first`` does: the least is the valid record.
     ranked = F.struct(

@@ -10,6 +10,8 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQ
 from starmart.schemas import Schema, ddl
 from starmart.scratch import scratch_scope
 from starmart.sources.folders import Folder
+from starmart.sources.keyed import KeyedTable
+from starmart.sources.tables import Table
 from starmart.warehouse.layers import Warehouse
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
@@ -89,3 +91,18 @@ def for_each_batch(
             store(batch, f"{stream_id}-{batch_id:08d}")
 
     return inbox.start(rows.writeStream.outputMode(output_mode).foreachBatch(labelled), checkpoint)
+
+
+def unless_held(
+    table: Table | KeyedTable, store: Callable[[DataFrame, str], object]
+) -> Callable[[DataFrame, str], None]:
+    """Make a stateful stream's ``store`` pass over a repeated batch that the table already holds."""
+
+    def once(batch: DataFrame, label: str) -> None:
+        if table.holds(label):
+            # The state moves on only while a batch is read, so a repeated one is read too.
+            batch.write.format("noop").mode("append").save()
+        else:
+            store(batch, label)
+
+    return once

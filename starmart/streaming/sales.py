@@ -1,10 +1,10 @@
 """Streaming loads over the feed of delivered order lines.
 
-An order can be corrected at any later time, so no watermark could close it. What the loads must
-remember about orders is therefore kept in tables, not in the executors' state store.
+An order can be corrected at any later time, so no watermark could close it. Each order's sums stay
+in the state store, on disk, where a batch finds those of its own orders without reading others.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -16,13 +16,17 @@ from starmart.plans.silver import clean_sales
 from starmart.quality import checks
 from starmart.sources.keyed import KeyedTable
 from starmart.sources.tables import Table
-from starmart.streaming.runner import Inbox, checkpoint_folder, for_each_batch, stateful_session
+from starmart.streaming.runner import (
+    Inbox,
+    checkpoint_folder,
+    for_each_batch,
+    stateful_session,
+    unless_held,
+)
 from starmart.warehouse.layers import Warehouse
 
 FACT_LOG = schemas.GOLD["fact_sales"] | schemas.DELIVERY
 ORDER_SUMS = {"line_count": "bigint", "quantity": "bigint", "revenue": "bigint"}
-LEDGER = {"order_number": "string", "order_date": "date", "load": "string"}
-LEDGER |= schemas.DELIVERY | ORDER_SUMS
 ORDERS = {
     "order_number": "string",
     "delivery_count": "bigint",
@@ -40,6 +44,8 @@ QUALITY_WINDOWS = {"window_start": "timestamp_ntz", "line_count": "bigint"}
 QUALITY_WINDOWS |= dict.fromkeys(DEFECTS, "bigint")
 WINDOW_LENGTH, WINDOW_SLIDE = "24 hours", "6 hours"
 WINDOW_STATE_PARTITIONS = 2
+# Spark refuses chained aggregations lest a watermark drop rows between them. There is none here.
+LATE_ROW_CHECK = "spark.sql.streaming.statefulOperator.checkCorrectness.enabled"
 
 
 def _fact_log_path(warehouse: Warehouse) -> str:
@@ -59,26 +65,45 @@ def log_facts(warehouse: Warehouse, dimensions: gold.Dimensions, inbox: Inbox) -
     return inbox.start(writer, checkpoint_folder(warehouse, "fact_log"))
 
 
-def _enter_in_ledger(warehouse: Warehouse, name: str, batch: DataFrame, label: str) -> DataFrame:
-    """Append the batch's sums per order, delivery and date; return all entries of its orders."""
-    ledger = Table(warehouse.root / "silver" / f"{name}_ledger", LEDGER)
-    ledger.append(
-        clean_sales(batch.where(F.col("sls_ord_num").isNotNull()))
+def _changed_orders(warehouse: Warehouse, inbox: Inbox) -> DataFrame:
+    """A stream of the orders that each batch touches, with all their ``entries`` so far.
+
+    An entry is the running total of one delivery and order date after one batch. Lines are summed
+    before they are shuffled, so even a huge order adds only a few entries.
+    """
+    session = stateful_session(warehouse.spark)
+    session.conf.set(LATE_ROW_CHECK, "false")
+    sums = F.struct(
+        F.count("*").alias("line_count"),
+        total("sls_quantity").alias("quantity"),
+        total("sls_sales").alias("revenue"),
+    )
+    return (
+        clean_sales(inbox.rows(session, schemas.SALES_FEED).where("sls_ord_num IS NOT NULL"))
         .groupBy(
             match_key("sls_ord_num").alias("order_number"),
             F.col("sls_order_dt").alias("order_date"),
             "delivered_at",
         )
+        .agg(sums.alias("sums"))
+        # In a stream this is the batch's own time, which stays the same if the batch is repeated.
+        .withColumn("batch", F.current_timestamp())
+        .groupBy("order_number")
+        .agg(F.collect_list(F.struct("order_date", "delivered_at", "sums", "batch")).alias("entries"))
+        .withColumn("this_batch", F.current_timestamp())
+    )
+
+
+def _order_parts(changed_orders: DataFrame) -> DataFrame:
+    """Per order, delivery and order date: the sums ``now``, and ``before`` this batch if any."""
+    return (
+        changed_orders.select("order_number", "this_batch", F.inline("entries"))
+        .groupBy("order_number", "delivered_at", "order_date")
         .agg(
-            F.count("*").alias("line_count"),
-            total("sls_quantity").alias("quantity"),
-            total("sls_sales").alias("revenue"),
+            F.max("sums").alias("now"),
+            F.max(F.when(F.expr("batch != this_batch"), F.col("sums"))).alias("before"),
         )
-        .withColumn("load", F.lit(label)),
-        label,
     )
-    touched = ledger.read_load(label).select("order_number")
-    return ledger.read().join(touched, "order_number", "left_semi")
 
 
 def current_orders(warehouse: Warehouse) -> KeyedTable:
@@ -88,12 +113,13 @@ def current_orders(warehouse: Warehouse) -> KeyedTable:
 
 def track_orders(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:
     """Keep one row per order: how often it was delivered, and the sums of its latest delivery."""
+    table = current_orders(warehouse)
 
     def store(batch: DataFrame, label: str) -> None:
         orders = (
-            _enter_in_ledger(warehouse, "current_orders", batch, label)
+            _order_parts(batch)
             .groupBy("order_number", "delivered_at")
-            .agg(*[F.sum(name).alias(name) for name in ORDER_SUMS])
+            .agg(*[F.sum(f"now.{name}").alias(name) for name in ORDER_SUMS])
             .groupBy("order_number")
             .agg(
                 F.count("*").alias("delivery_count"),
@@ -102,10 +128,10 @@ def track_orders(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:
                 *[F.max_by(name, "delivered_at").alias(name) for name in ORDER_SUMS],
             )
         )
-        current_orders(warehouse).upsert(orders, label)
+        table.upsert(orders, label)
 
-    lines = inbox.rows(warehouse.spark, schemas.SALES_FEED)
-    return for_each_batch(warehouse, "current_orders", inbox, lines, store)
+    changed, once = _changed_orders(warehouse, inbox), unless_held(table, store)
+    return for_each_batch(warehouse, "current_orders", inbox, changed, once, "update")
 
 
 def daily_revenue(warehouse: Warehouse) -> Table:
@@ -117,20 +143,15 @@ def track_daily_revenue(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:
     """Keep lines and revenue per order date, taking back what superseded deliveries added."""
     totals = daily_revenue(warehouse)
 
+    def counting(state: str, measure: str) -> Column:
+        """What the part adds to the totals if it belongs to the order's latest delivery."""
+        delivered = F.when(F.col(state).isNotNull(), F.col("delivered_at"))
+        is_latest = delivered == F.max(delivered).over(Window.partitionBy("order_number"))
+        return F.when(is_latest, F.col(state)[measure]).otherwise(0)
+
     def store(batch: DataFrame, label: str) -> None:
-        if label in totals.loads():
-            return
-        order, delivered = Window.partitionBy("order_number"), F.col("delivered_at")
-        delivered_before = F.when(F.col("load") != label, delivered)
-        counts_now, counted_before = (
-            F.when(time == F.max(time).over(order), 1).otherwise(0)
-            for time in (delivered, delivered_before)
-        )
-        changes = (
-            _enter_in_ledger(warehouse, "daily_revenue", batch, label)
-            .withColumn("sign", counts_now - counted_before)
-            .selectExpr("order_date", "sign * line_count", "sign * revenue")
-        )
+        gains = [counting("now", name) - counting("before", name) for name in ("line_count", "revenue")]
+        changes = _order_parts(batch).select("order_date", *gains)
         totals.replace(
             totals.read()
             .union(changes)
@@ -140,8 +161,8 @@ def track_daily_revenue(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:
             label,
         )
 
-    lines = inbox.rows(warehouse.spark, schemas.SALES_FEED)
-    return for_each_batch(warehouse, "daily_revenue", inbox, lines, store)
+    changed, once = _changed_orders(warehouse, inbox), unless_held(totals, store)
+    return for_each_batch(warehouse, "daily_revenue", inbox, changed, once, "update")
 
 
 def quality_windows(warehouse: Warehouse) -> Table:

@@ -3,7 +3,7 @@
 import json
 import logging
 import time
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import datetime, timezone
 from functools import partial
@@ -77,13 +77,13 @@ class Run:
     @contextmanager
     def recording(self, job: str, table: str | None = None) -> Iterator[dict]:
         """Time the block and store its outcome, with any counts put into the yielded entry."""
-        entry = {"run_id": self.id, "job": job, "table_name": table, "status": "failed"}
+        entry = {"run_id": self.id, "job": job, "table_name": table, "status": "ok"}
         entry["started_at"] = datetime.now(timezone.utc).isoformat()
         start = time.monotonic()
         try:
             yield entry
-            entry["status"] = "ok"
         except BaseException as error:
+            entry["status"] = "failed"
             entry["error"] = f"{type(error).__name__}: {error}"
             raise
         finally:
@@ -91,6 +91,12 @@ class Run:
             self.folder.write_text(f"entry-{uuid4().hex}.json", json.dumps(entry))
             log.info("%s %s: %s in %.1f s", job, table or "batch", entry["status"], seconds)
 
+    def skip(self, job: str, tables: Iterable[str]) -> None:
+        """Record that the job does not get to these tables."""
+        for table in tables:
+            with self.recording(job, table) as entry:
+                entry["status"] = "skipped"
+
     def steps(
         self, job: str, steps: Mapping[str, Callable[[], Counts]], workers: int | None = None
     ) -> None:

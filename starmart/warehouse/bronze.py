@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable
 from functools import partial
+from itertools import takewhile
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,10 +10,11 @@ from pyspark.sql import functions as F
 from starmart import schemas
 from starmart.functions.measures import total
 from starmart.operators.frames import tagged, union_all
-from starmart.scratch import materialize_with, observed
-from starmart.sources.conform import conform
-from starmart.sources.extracts import read_extracts
+from starmart.scratch import materialize_with, observed, scratch_scope
+from starmart.sources.conform import REJECTED_LINES, conform
+from starmart.sources.extracts import BLOCK, SourceFolder, with_true_line_numbers
 from starmart.sources.folders import Folder
+from starmart.sources.routing import expected_files
 from starmart.sources.tables import split_write
 from starmart.warehouse.audit import Counts, Run
 from starmart.warehouse.layers import Warehouse
@@ -20,8 +22,13 @@ from starmart.warehouse.layers import Warehouse
 JOB = "load_bronze"
 CUSTOMARY_ERROR_LIMIT = 10
 
-# Stored beside every bronze row, outside the table's own columns.
-LINEAGE = {"file_name": "string", "line_no": "bigint", "source_table": "string"}
+# Stored beside every bronze row, outside the table's own columns. In a file that was read in
+# blocks, ``with_true_line_numbers`` turns these into the line's place in the whole file.
+LINEAGE = {"file_name": "string", "line_no": "bigint", "source_table": "string"} | BLOCK
+
+
+class AbsentExtractError(Exception):
+    """A table whose extract is required has no file."""
 
 
 def load_bronze(
@@ -30,20 +37,49 @@ def load_bronze(
     max_errors: int | None = None,
     tables: Iterable[str] = tuple(schemas.BRONZE),
     run: Run | None = None,
+    require_all: bool = False,
 ) -> Run:
-    """Replace the bronze tables with the extracts under ``source_dir``.
+    """Replace the bronze tables with the extracts at any depth under ``source_dir``.
 
-    Bad lines are quarantined. A file with more than ``max_errors`` of them is refused as a whole.
-    A failure is recorded and raised, and leaves the table it hit as it was.
+    Every file is entered in ``source_files``, also one that feeds no table. Bad lines are
+    quarantined, and a file with more than ``max_errors`` of them is refused as a whole. A table
+    without files is emptied, unless ``require_all`` makes the load fail there and skip the rest. A
+    failure is recorded and raised, and leaves the table it hit as it was.
     """
-    run = run or warehouse.run()
-    with run.recording(JOB):
-        lines = read_extracts(warehouse.spark, source_dir)
-        load = partial(load_lines, warehouse, lines, label=run.id, max_errors=max_errors)
-        run.steps(JOB, {name: partial(load, name) for name in tables})
+    run, tables = run or warehouse.run(), list(tables)
+
+    def load(name: str) -> Counts:
+        lines = whole_lines
+        if name in found["in_blocks"]:
+            lines = lines.unionByName(source.block_lines(name))
+        return load_lines(warehouse, lines, name, run.id, max_errors)
+
+    with run.recording(JOB), scratch_scope(warehouse.spark):
+        source = SourceFolder(warehouse.spark, source_dir)
+        found, whole_lines = _enter_source_files(warehouse, source, run.id), source.whole_lines()
+        present = list(takewhile(lambda name: not require_all or name in found["tables"], tables))
+        run.steps(JOB, {name: partial(load, name) for name in present})
+        if present != tables:
+            absent, *skipped = tables[len(present) :]
+            run.skip(JOB, skipped)
+            with run.recording(JOB, absent):
+                raise AbsentExtractError(f"no extract of {absent} ({expected_files(absent)})")
     return run
 
 
+def _enter_source_files(warehouse: Warehouse, source: SourceFolder, run_id: str) -> dict[str, list]:
+    """Record all files. Return the ``tables`` that have any, and those with some ``in_blocks``."""
+    files, observation = observed(
+        tagged(source.files(), run_id=run_id),
+        tables=F.collect_set("source_table"),
+        in_blocks=F.collect_set(F.when(F.col("in_blocks"), F.col("source_table"))),
+    )
+    with warehouse.source_files.folder.staging() as stage:
+        warehouse.source_files.write(files, stage)
+        warehouse.source_files.publish(stage, run_id, append=True)
+    return observation.get
+
+
 def load_lines(
     warehouse: Warehouse,
     lines: DataFrame,
@@ -56,16 +92,20 @@ def load_lines(
     table = warehouse.bronze[name]
     rejected = F.col("reason").isNotNull()
     nulls = F.expr(" + ".join(f"int({column} IS NULL)" for column in table.schema))
+    is_in_later_block = F.expr("block.start > 0" if "block" in lines.columns else "false")
     typed, observation = observed(
         conform(lines.where(F.col("source_table") == name), table.schema),
         rows_read=F.count("*"),
         rows_written=F.count_if(~rejected),
         rows_rejected=F.count_if(rejected),
         null_values=total(F.when(~rejected, nulls)),
+        misnumbered=F.count_if(rejected & is_in_later_block),
     )
     with table.folder.staging() as stage:
         good, bad = split_write(typed, rejected, stage / "typed")
         counts = observation.get
+        if counts.pop("misnumbered"):
+            bad = _renumbered(bad, stage / "typed", stage / "renumbered")
         if max_errors is not None:
             refused, counts["files_refused"] = _record_files(
                 warehouse, stage / "typed", label, max_errors
@@ -85,6 +125,14 @@ def load_lines(
     return counts
 
 
+def _renumbered(rejects: Folder, all_lines: Folder, target: Folder) -> Folder:
+    """Write the rejects again, with their line numbers in the whole file."""
+    reader = target.spark.read.schema(schemas.ddl(REJECTED_LINES | BLOCK))
+    numbered = with_true_line_numbers(reader.parquet(rejects.uri), reader.parquet(all_lines.uri))
+    numbered.write.parquet(target.uri)
+    return target
+
+
 def _record_files(
     warehouse: Warehouse, typed: Folder, run_id: str, max_errors: int
 ) -> tuple[DataFrame, int]:

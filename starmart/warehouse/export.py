@@ -1,92 +1,102 @@
-"""The star schema as stored tables for reporting tools, with the fact in folders by order year."""
+"""The star schema as stored tables for reporting tools, with the fact in folders by order year.
+
+Surrogate keys shift between exports, so the tables are one release: readers see all of the old star
+or all of the new one.
+"""
 
-from datetime import date
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart import schemas
-from starmart.functions.dates import date_literal
 from starmart.layer import Layer
 from starmart.plans import gold
 from starmart.scratch import scratch_scope
-from starmart.sources.partitioned import PartitionedTable
-from starmart.sources.tables import Table
+from starmart.sources.folders import Folder
+from starmart.sources.releases import Release
 from starmart.warehouse.audit import Counts, Run
 from starmart.warehouse.layers import Warehouse
 
 JOB = "export_star"
 BUILDERS = {"dim_customers": gold.dim_customers, "dim_products": gold.dim_products}
+FACT, FLAT = "fact_sales", "flat_sales"
 
-
-def stored_dimension(warehouse: Warehouse, name: str) -> Table:
-    """The exported dimension, which the catalog knows as ``gold.stored_<name>``."""
-    catalog_name = warehouse.catalog_name("gold", f"stored_{name}")
-    return Table(warehouse.root / "gold" / name, schemas.GOLD[name], catalog_name)
+ORDER_YEAR = {"order_year": "int"}
+_ATTRIBUTE_TYPES = schemas.GOLD["dim_customers"] | schemas.GOLD["dim_products"]
+_FLAT_ATTRIBUTES = {name: _ATTRIBUTE_TYPES[name] for name in gold.FLAT_ATTRIBUTES}
+STORED_STAR = schemas.GOLD | {
+    FACT: schemas.GOLD[FACT] | ORDER_YEAR,
+    FLAT: schemas.GOLD[FACT] | _FLAT_ATTRIBUTES | schemas.DELIVERY | ORDER_YEAR,
+}
 
 
-def stored_fact(warehouse: Warehouse) -> PartitionedTable:
-    """The exported fact, which the catalog knows as ``gold.stored_fact_sales``."""
-    return PartitionedTable(
-        warehouse.root / "gold" / "fact_sales",
-        schemas.GOLD["fact_sales"] | {"order_year": "int"},
-        by="order_year",
-        catalog_name=warehouse.catalog_name("gold", "stored_fact_sales"),
-        rebalance=False,
-    )
+def stored_star(warehouse: Warehouse) -> Release:
+    """The exported tables, which the catalog knows as ``gold.stored_<name>``."""
+    prefix = warehouse.catalog_name("gold", "stored_")
+    return Release(warehouse.root / "gold" / "star", STORED_STAR, "order_year", prefix)
 
 
 def stored_dimensions(warehouse: Warehouse) -> gold.Dimensions:
     """Both dimensions as the latest export left them."""
-    return gold.Dimensions(**{name: stored_dimension(warehouse, name).read() for name in BUILDERS})
-
-
-def _fact_by_year(sales: DataFrame, dimensions: gold.Dimensions) -> DataFrame:
-    return gold.fact_sales(sales, dimensions).withColumn("order_year", F.year("order_date"))
+    return gold.Dimensions(**stored_star(warehouse).read(*BUILDERS))
 
 
-def export_star(warehouse: Warehouse, silver: Layer | None = None, run: Run | None = None) -> Run:
-    """Store both dimensions and the fact from one state of silver, by default the warehouse's.
+def export_star(
+    warehouse: Warehouse, silver: Layer | None = None, run: Run | None = None, flat: bool = False
+) -> Run:
+    """Publish both dimensions and the fact from one state of silver, by default the warehouse's.
 
-    Surrogate keys shift between exports, so nothing is published until all three are written.
+    ``flat`` adds the flat table of sales, which every later export then keeps.
     """
-    run = run or warehouse.run()
-    fact = stored_fact(warehouse)
-    dimensions = {}
+    run, star = run or warehouse.run(), stored_star(warehouse)
 
     def write_dimension(name: str) -> Counts:
-        dimensions[name] = BUILDERS[name](source)
-        table = stored_dimension(warehouse, name)
-        return {"rows_written": table.write(dimensions[name], stage / name)}
+        return {"rows_written": star.write(name, BUILDERS[name](source), stage)}
 
-    def write_fact() -> Counts:
-        rows = _fact_by_year(source.sales, gold.Dimensions(**dimensions))
-        return {"rows_written": fact.write(rows, stage / "fact_sales")}
-
-    with run.recording(JOB), scratch_scope(warehouse.spark), fact.folder.staging() as stage:
-        source = silver or warehouse.read_silver()
+    with run.recording(JOB), scratch_scope(warehouse.spark), star.folder.staging() as stage:
+        source = silver or warehouse.read_silver(deliveries=True)
         run.steps(JOB, {name: partial(write_dimension, name) for name in BUILDERS})
-        run.steps(JOB, {"fact_sales": write_fact})
-        for name in BUILDERS:
-            stored_dimension(warehouse, name).publish(stage / name, run.id)
-        fact.publish(stage / "fact_sales")
+        dimensions = gold.Dimensions(*[star.staged(name, stage) for name in BUILDERS])
+        _write_sales(run, JOB, star, stage, source.sales, dimensions, flat)
+        star.publish(stage)
     return run
 
 
 def reload_year(warehouse: Warehouse, year: int | None, silver: Layer | None = None) -> Run:
-    """Rewrite the fact of one order year, or of undated sales, against the stored dimensions."""
-    run = warehouse.run()
-    with run.recording("reload_year", "fact_sales") as entry:
-        sales = silver.sales if silver else warehouse.read_silver().sales.where(_is_in_year(year))
-        rows = _fact_by_year(sales, stored_dimensions(warehouse))
-        entry["rows_written"] = stored_fact(warehouse).replace(rows, only=[year])
+    """Rewrite the sales of one order year, or the undated ones, against the stored dimensions.
+
+    Of the warehouse's own silver, only that year's folder is read.
+    """
+    run, star = warehouse.run(), stored_star(warehouse)
+    with run.recording("reload_year"), scratch_scope(warehouse.spark), star.folder.staging() as stage:
+        if not star.exists():
+            raise ValueError("a year can only be reloaded after an export")
+        stored = warehouse.silver[schemas.SALES]
+        sales = silver.sales if silver else stored.read(schemas.DELIVERY, only=[year])
+        in_year = sales.where(F.year("sls_order_dt").eqNullSafe(year))
+        _write_sales(run, "reload_year", star, stage, in_year, stored_dimensions(warehouse))
+        star.publish(stage, only=[year])
     return run
 
 
-def _is_in_year(year: int | None) -> Column:
-    """The order year as a range of dates, by which a scan of stored sales skips other years."""
-    ordered = F.col("sls_order_dt")
-    if year is None:
-        return ordered.isNull()
-    return ordered.between(date_literal(date(year, 1, 1)), date_literal(date(year, 12, 31)))
+def _write_sales(
+    run: Run,
+    job: str,
+    star: Release,
+    stage: Folder,
+    sales: DataFrame,
+    dimensions: gold.Dimensions,
+    flat: bool = False,
+) -> None:
+    """Stage the fact and any flat table. The fact is then cut from that, to join only once."""
+    if "delivered_at" not in sales.columns:
+        sales = sales.withColumn("delivered_at", F.lit(None))
+    rows = gold.fact_sales(sales, dimensions, *gold.FLAT_ATTRIBUTES, "delivered_at")
+    rows = rows.withColumn("order_year", F.year("order_date"))
+    if flat or FLAT in star.names():
+        with run.recording(job, FLAT) as entry:
+            entry["rows_written"] = star.write(FLAT, rows, stage)
+        rows = star.staged(FLAT, stage)
+    with run.recording(job, FACT) as entry:
+        entry["rows_written"] = star.write(FACT, rows, stage)

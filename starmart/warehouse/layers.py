@@ -15,6 +15,16 @@ from starmart.warehouse.audit import Run, read_audit
 
 LAYERS = ("bronze", "silver", "gold")
 
+# Silver's sales lie in a folder per order year, so that one year can be read alone.
+SUBFOLDERS = {("silver", schemas.SALES): ("order_year", "year(sls_order_dt)")}
+
+# A file that feeds no table has a null ``source_table``.
+SOURCE_FILES = {
+    "run_id": "string",
+    "file_name": "string",
+    "source_table": "string",
+    "bytes": "bigint",
+}
 FILE_AUDIT = {
     "run_id": "string",
     "file_name": "string",
@@ -42,11 +52,17 @@ class Warehouse:
         self.rejected_lines = {
             name: self.quarantine(f"{name}_lines", REJECTED_LINES) for name in schemas.BRONZE
         }
+        self.source_files = Table(self.root / "audit" / "source_files", SOURCE_FILES)
         self.file_audit = Table(self.root / "audit" / "files", FILE_AUDIT)
 
     def _tables(self, layer: str, tables: Mapping[str, schemas.Schema]) -> dict[str, Table]:
         return {
-            name: Table(self.root / layer / name, schema, self.catalog_name(layer, name))
+            name: Table(
+                self.root / layer / name,
+                schema,
+                self.catalog_name(layer, name),
+                SUBFOLDERS.get((layer, name)),
+            )
             for name, schema in tables.items()
         }
 
@@ -86,9 +102,14 @@ class Warehouse:
         """Bronze as it is now. Later loads don't change what the result shows."""
         return Layer({name: table.read() for name, table in self.bronze.items()}.__getitem__)
 
-    def read_silver(self) -> Layer:
-        """Silver as it is now. Later loads don't change what the result shows."""
-        return Layer({name: table.read() for name, table in self.silver.items()}.__getitem__)
+    def read_silver(self, deliveries: bool = False) -> Layer:
+        """Silver as it is now. Later loads don't change what the result shows.
+
+        With ``deliveries``, the sales have a ``delivered_at``, null unless a merge brought them.
+        """
+        notes = {schemas.SALES: schemas.DELIVERY} if deliveries else {}
+        tables = {name: table.read(notes.get(name)) for name, table in self.silver.items()}
+        return Layer(tables.__getitem__)
 
     def run(self, run_id: str | None = None) -> Run:
         """A new audited run, or the one with the given id."""

@@ -15,7 +15,7 @@ from starmart.operators.frames import tagged, union_all
 from starmart.operators.profiling import count_by
 from starmart.plans.silver import clean_customers, stamp_load_time
 from starmart.scratch import scratch_folder
-from starmart.sources.archive import restore_extracts
+from starmart.sources.archive import restore_source_folder
 from starmart.sources.snapshot import AS_OF, LOADED_AT, NEXT_LOADED_AT, Snapshot
 from starmart.warehouse import bronze, export, silver, views
 from starmart.warehouse.layers import scratch_warehouse
@@ -27,10 +27,10 @@ def _restored_extracts(
     spark: SparkSession, data_dir: str, tables: Collection[str] = tuple(schemas.BRONZE)
 ) -> str:
     """A source folder with the snapshot's archived CSV files for these tables."""
-    source_dir = scratch_folder(spark, "extracts").uri
+    source = scratch_folder(spark, "extracts")
     lines = Snapshot(spark, data_dir).extract_lines
-    restore_extracts(lines.where(F.col("source_table").isin(*tables)), source_dir)
-    return source_dir
+    restore_source_folder(lines.where(F.col("source_table").isin(*tables)), source)
+    return source.uri
 
 
 def warehouse_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,11 +38,10 @@ def warehouse_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = scratch_warehouse(spark, in_catalog=True)
     full_refresh(warehouse, _restored_extracts(spark, data_dir), AS_OF)
     attributes = ["country", "gender", "birthdate"]
-    customers = export.stored_dimension(warehouse, "dim_customers").read()
+    star = export.stored_star(warehouse).read("fact_sales", "dim_customers")
     return (
-        export.stored_fact(warehouse)
-        .read()
-        .join(customers.select("customer_key", *attributes), "customer_key", "left")
+        star["fact_sales"]
+        .join(star["dim_customers"].select("customer_key", *attributes), "customer_key", "left")
         .select(*schemas.GOLD["fact_sales"], *attributes)
     )
 
@@ -180,8 +179,8 @@ def export_fact_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     export.export_star(warehouse, cleaned)
     export.reload_year(warehouse, AS_OF.year - 1, cleaned)
     return (
-        export.stored_fact(warehouse)
-        .read()
+        export.stored_star(warehouse)
+        .read()["fact_sales"]
         .groupBy("order_year")
         .agg(
             F.count("*").alias("row_count"),

@@ -16,6 +16,7 @@ def full_refresh(
     as_of: date,
     load_time: datetime | None = None,
     max_errors: int | None = None,
+    require_all: bool = False,
 ) -> Run:
     """Load the CSV extracts under ``source_dir`` into bronze, silver and gold.
 
@@ -25,7 +26,7 @@ def full_refresh(
     run = warehouse.run()
     with run.recording("full_refresh"):
         warehouse.define_layers()
-        load_bronze(warehouse, source_dir, max_errors, run=run)
+        load_bronze(warehouse, source_dir, max_errors, run=run, require_all=require_all)
         load_silver(warehouse, as_of, load_time or datetime.combine(as_of, time()), run=run)
         export.export_star(warehouse, run=run)
         if warehouse.catalog_prefix is not None:
@@ -37,9 +38,5 @@ def attach(warehouse: Warehouse) -> Warehouse:
     """Enter the layers, the views and any exported star into the session's catalog."""
     warehouse.define_layers()
     publish_views(warehouse)
-    fact = export.stored_fact(warehouse)
-    if fact.exists():
-        fact.register()
-        for name in export.BUILDERS:
-            export.stored_dimension(warehouse, name).create()
+    export.stored_star(warehouse).register()
     return warehouse

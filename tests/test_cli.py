@@ -4,8 +4,9 @@ from pyspark.errors import AnalysisException
 from starmart import schemas
 from starmart.catalog import QUERIES
 from starmart.cli import main
+from starmart.warehouse.bronze import AbsentExtractError
 from starmart.warehouse.layers import Warehouse
-from tests.extract_files import write_files
+from tests.extract_files import FILES, write_files
 from tests.support import bag, run_plain_sql
 
 
@@ -64,6 +65,26 @@ def test_from_later_deliveries_to_answers(spark, run, odd, odd_dir, tmp_path):
         assert_as_stated(name, "show", root, f"silver.{table}", without=[schemas.LOAD_TIME])
 
 
+def test_a_refresh_requires_every_extract(run, tmp_path):
+    rest = {name: text for name, text in FILES.items() if "prd_info" not in name}
+    with pytest.raises(AbsentExtractError):
+        run("refresh", tmp_path / "warehouse", write_files(tmp_path / "source", rest))
+
+
+def test_update_curate_and_erase(spark, run, odd_dir, tmp_path):
+    root = tmp_path / "warehouse"
+    run("refresh", root, write_files(tmp_path / "source"), "--as-of", "2025-01-01")
+    inputs = ["crm_cust_next", "crm_prd_changes", "crm_sales_feed"]
+    assert "flat_sales" in run("update", root, *[f"{odd_dir}/{name}.parquet" for name in inputs])
+    run("curate", root)
+    first = "SELECT count(*) FROM cli_gold.curated_dim_customers WHERE customer_id = 1"
+    assert "|1 " in run("sql", root, first)
+    spark.sql("SELECT 1L AS cst_id").write.parquet(str(tmp_path / "ids"))
+    assert "bronze/crm_cust_info/v000001" in run("erase", root, tmp_path / "ids")
+    assert "|0 " in run("sql", root, first)
+    assert "|2 " in run("sql", root, "SELECT count(*) FROM cli_gold.stored_flat_sales")
+
+
 def test_an_input_with_other_columns_is_refused(run, odd_dir, tmp_path):
     with pytest.raises(AnalysisException, match="delivered_at"):
         run("merge-orders", tmp_path, f"{odd_dir}/crm_sales_details.parquet")

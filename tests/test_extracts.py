@@ -1,40 +1,113 @@
+"""Real folders of CSV files. All their content, the corrupted lines included, is made up."""
+
+import gzip
+
 import pytest
 
 from starmart import schemas
-from starmart.sources.archive import restore_extracts
+from starmart.operators.frames import union_all
+from starmart.sources import extracts
+from starmart.sources.archive import restore_extracts, restore_source_folder
 from starmart.sources.conform import conform
-from starmart.sources.extracts import read_extracts
-from tests.extract_files import write_files
+from starmart.sources.extracts import SourceFolder, with_true_line_numbers
+from starmart.sources.folders import Folder
+from starmart.warehouse import bronze
+from tests.extract_files import FILES, write_files
 from tests.support import bag, frame
 
+SALE = "SO1,P1,1,20230105,20230107,20230110,20,2,10\n"
 
-@pytest.mark.parametrize("max_whole_bytes", [100, 2**20], ids=["in_blocks", "whole"])
-def test_lines_keep_their_numbers_however_a_file_is_read(
-    spark, configure, tmp_path, max_whole_bytes
-):
-    configure({"spark.sql.files.maxPartitionBytes": 700})
+
+def data_lines(spark, source_dir):
+    """All lines below the headers, with the numbers that they have in their files."""
+    source = SourceFolder(spark, str(source_dir))
+    lines = union_all([source.whole_lines(), *map(source.block_lines, schemas.BRONZE)])
+    lines = lines.where("line_no > 1")
+    return with_true_line_numbers(lines, lines).drop("block")
+
+
+@pytest.fixture(params=[100, 2**20], ids=["in_blocks", "whole"])
+def either_way(request, configure, monkeypatch):
+    configure({"spark.sql.files.maxPartitionBytes": 700, "spark.sql.files.openCostInBytes": 0})
+    monkeypatch.setattr(extracts, "MAX_WHOLE_FILE_BYTES", request.param)
+
+
+def test_lines_keep_their_numbers_however_a_file_is_read(spark, tmp_path, either_way):
     files = {
         "source_erp/loc_a101 a+b%.csv": [f"K{n},é\rx\r" if n % 7 else "" for n in range(1, 501)],
         "source_erp/LOC_A101.CSV": ["CID,CNTRY", "", "K1, "],
+        **{f"source_erp/loc_a101_{n}.csv": ["CID,CNTRY", *["K1,DE"] * 20] for n in range(3)},
     }
-    source = write_files(tmp_path, {name: "\n".join(lines) + "\n" for name, lines in files.items()})
+    texts = {name: "\n".join(lines) + "\n" for name, lines in files.items()}
     expected = [
         (name, number, schemas.LOCATIONS, text)
         for name, lines in files.items()
-        for number, text in enumerate(lines, 1)
+        for number, text in enumerate(lines[1:], 2)
     ]
-    assert bag(read_extracts(spark, source, max_whole_bytes)) == bag(expected)
+    assert bag(data_lines(spark, write_files(tmp_path / "my #1 source", texts))) == bag(expected)
 
 
-@pytest.mark.parametrize("max_whole_bytes", [500, 2**20], ids=["in_blocks", "whole"])
-def test_archived_lines_come_back_exactly(spark, odd, tmp_path, max_whole_bytes):
+def test_archived_lines_come_back_exactly(spark, odd, tmp_path, either_way):
     lines = odd.extract_lines.where("source_table != 'no_such_table'")
     restore_extracts(lines, str(tmp_path / "restored"), max_lines=40)
-    assert bag(read_extracts(spark, str(tmp_path / "restored"), max_whole_bytes)) == bag(lines)
+    assert bag(data_lines(spark, tmp_path / "restored")) == bag(lines.where("line_no > 1"))
+
+
+def test_restored_files_get_their_real_paths_only_where_that_is_safe(spark, tmp_path):
+    names = ["source_erp/2025/loc_a101.csv", "../source_erp/loc_a101.csv", "source_crm/prd_info.csv"]
+    rows = [(name, number, schemas.LOCATIONS, "K,DE") for name in names for number in (1, 2)]
+    source = tmp_path / "source"
+    restore_source_folder(frame(spark, schemas.EXTRACT_LINES, rows), Folder(spark, str(source)))
+    assert [path for path in tmp_path.rglob("*.csv") if path.is_file()] == [source / names[0]]
+    assert bag(data_lines(spark, source)) == bag(rows[1::2])
+
+
+def test_a_large_file_is_written_once_and_its_rejects_know_their_lines(
+    warehouse, tmp_path, either_way, tasks_of
+):
+    lines = ["cut\n" if number % 100 == 0 else SALE for number in range(1, 401)]
+    source = write_files(tmp_path / "source", {"source_crm/sales_details.csv": "".join(lines)})
+    with tasks_of() as tasks:
+        bronze.load_bronze(warehouse, source, tables=[schemas.SALES])
+    assert sum(task.written for task in tasks) < 410
+    assert warehouse.read_bronze().sales.count() == 395
+    rejects = bronze.rejected_lines(warehouse).select("line_no")
+    assert bag(rejects) == bag([(100,), (200,), (300,), (400,)])
+
+
+def test_every_file_is_accounted_for_under_its_whole_path(warehouse, tmp_path):
+    files = {
+        "a/source_crm/sales_details.csv": "header\n" + SALE,
+        "b/source_crm/sales_details.csv": "header\n" + SALE + "garbled\n" * 11,
+        "source_crm/2025-01-01/sales_details_2.csv": "header\n" + SALE * 2,
+    }
+    strays = ["source_crm/notes.txt", "sales_details.csv", "source_crm/sales_details.csv.zip"]
+    source = write_files(tmp_path / "source", files | dict.fromkeys(strays, "header\n" + SALE))
+    packed = "source_crm/sales_details_1.csv.gz"
+    (tmp_path / "source" / packed).write_bytes(gzip.compress(f"header\n{SALE * 4}".encode()))
+
+    run = bronze.load_bronze(warehouse, source, max_errors=10, tables=[schemas.SALES])
+    loaded = dict(warehouse.file_audit.read().select("file_name", "rows_loaded").collect())
+    assert loaded == dict(zip([*files, packed], [1, 0, 2, 4]))
+    routes = dict(warehouse.source_files.read_load(run.id).select("file_name", "source_table").collect())
+    assert routes == dict.fromkeys(loaded, schemas.SALES) | dict.fromkeys(strays)
+    assert warehouse.read_bronze().sales.count() == 7
+
+
+def test_an_absent_extract_stops_the_load_if_all_are_required(warehouse, tmp_path):
+    bronze.load_bronze(warehouse, write_files(tmp_path / "first"), require_all=True)
+    rest = {name: text for name, text in FILES.items() if "sales" not in name}
+    second, run = write_files(tmp_path / "second", rest), warehouse.run()
+    with pytest.raises(bronze.AbsentExtractError, match="source_crm/sales_details"):
+        bronze.load_bronze(warehouse, second, run=run, require_all=True)
+    statuses = dict(run.entries().select("table_name", "status").collect())
+    assert [statuses[name] for name in schemas.BRONZE] == ["ok", "ok", "failed", *["skipped"] * 3]
+    assert warehouse.read_bronze().sales.count() == 2
+    bronze.load_bronze(warehouse, second)
+    assert warehouse.read_bronze().sales.isEmpty()
 
 
 def test_a_bad_line_names_its_leftmost_bad_field(spark):
-    # The corrupted lines are made up for the test.
     expected = {
         "K1, 2024-02-29 ,F\r": (None, None),
         " ,  ,": (None, None),

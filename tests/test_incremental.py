@@ -36,6 +36,17 @@ def test_a_delivery_is_appended_whole_and_once(warehouse, odd):
     assert appended == [odd.sales_feed.count(), 0]
 
 
+def test_an_append_reads_no_stored_line(spark, warehouse, tasks_of):
+    def delivery(day, lines):
+        return frame(spark, schemas.SALES_FEED, [{"delivered_at": datetime(2025, 1, day)}] * lines)
+
+    for day in (1, 2):
+        deliveries.append_deliveries(warehouse, delivery(day, 5_000))
+    with tasks_of() as tasks:
+        assert deliveries.append_deliveries(warehouse, delivery(1, 2).union(delivery(3, 3))) == 3
+    assert sum(task.scanned for task in tasks) < 20
+
+
 def test_deliveries_merge_to_the_same_rows_in_any_order(warehouse, odd, odd_dir):
     store_sales_with_aggregate(warehouse, odd.bronze.sales)
     is_late = F.col("delivered_at") > timestamp_literal(DELIVERIES[1])

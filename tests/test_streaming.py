@@ -7,12 +7,14 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from starmart import schemas
 from starmart.catalog import QUERIES
 from starmart.datasets import open_silver
 from starmart.plans.gold import build_dimensions
 from starmart.sources.tables import Table
 from starmart.streaming import replay, sales
 from starmart.streaming.bronze import watch_extracts
+from starmart.streaming.master_data import track_product_versions
 from starmart.streaming.runner import Inbox, checkpoint_folder
 from starmart.warehouse.bronze import rows_per_file
 from tests.extract_files import write_files
@@ -83,3 +85,31 @@ def test_a_running_stream_picks_up_files_as_they_land(warehouse, tmp_path):
     finally:
         stream.stop()
     assert bag(rows_per_file(warehouse)) == bag([(name, "erp_loc_a101", 1, 1) for name in names])
+
+
+HISTORY_ROWS = 300_000
+ORDER_LINE = (
+    *("string(id) AS sls_ord_num", "'P' AS sls_prd_key", "id AS sls_cust_id"),
+    *[f"20250101 AS {name}" for name in (*schemas.SALES_DATES, *schemas.SALES_MEASURES[:1])],
+    *[f"1 AS {name}" for name in schemas.SALES_MEASURES[1:]],
+)
+
+
+@pytest.mark.parametrize(
+    ("stream", "most_rows"),
+    [(sales.track_orders, 20), (sales.track_daily_revenue, 20), (track_product_versions, 100_000)],
+)
+def test_a_small_batch_does_not_read_a_long_history(
+    spark, warehouse, tmp_path, tasks_of, stream, most_rows
+):
+    def land(rows: int, day: int) -> None:
+        time = f"TIMESTAMP_NTZ '2025-01-0{day}'"
+        version = "concat('AB-CD-', id) AS prd_key", f"{time} AS prd_start_dt"
+        batch = spark.range(rows).selectExpr(*ORDER_LINE, f"{time} AS delivered_at", *version)
+        batch.write.mode("append").parquet(str(tmp_path / "inbox"))
+        stream(warehouse, Inbox(str(tmp_path / "inbox"))).awaitTermination()
+
+    land(HISTORY_ROWS, 1)
+    with tasks_of() as tasks:
+        land(1, 2)
+    assert sum(task.scanned for task in tasks) < most_rows

@@ -58,15 +58,14 @@ def test_a_labelled_load_is_appended_once(folder, rows):
     assert bag(table.read()) == bag([(1, "a"), (1, "b")])
 
 
-def test_only_the_named_partitions_change(spark, cataloged, rows):
-    name = cataloged.catalog_name("gold", "parts")
-    table = PartitionedTable(cataloged.root / "gold" / "parts", SCHEMA, "key", name)
+def test_only_the_named_partitions_change(folder, rows):
+    table = PartitionedTable(folder, SCHEMA, "key")
     table.replace(rows((1, "kept"), (2, "emptied"), (None, "old")))
     untouched = {path for path in table.read().inputFiles() if "key=1" in path}
 
     table.replace(rows((1, "ignored"), (None, "new"), (3, "added")), only=[2, 3, None])
     expected = bag([(1, "kept"), (None, "new"), (3, "added")])
-    assert bag(table.read()) == bag(spark.table(name).select(*SCHEMA)) == expected
+    assert bag(table.read()) == expected
     assert untouched and untouched < set(table.read().inputFiles())
     assert len(table.superseded()) == 2
 

@@ -9,6 +9,7 @@ from starmart.layer import Layer
 from starmart.plans import gold
 from starmart.plans.silver import CleanedLayer
 from starmart.quality import gate, suites
+from starmart.scratch import materialize
 from starmart.sources.snapshot import AS_OF, LOADED_AT, NEXT_LOADED_AT, Snapshot
 from starmart.sources.tables import Table
 from starmart.warehouse import bronze, export, silver
@@ -133,16 +134,6 @@ def test_a_failed_export_publishes_no_part_of_the_star(warehouse, odd):
     assert all(dimension.isEmpty() for dimension in export.stored_dimensions(warehouse))
 
 
-def test_reloading_a_year_leaves_the_other_folders_alone(warehouse, odd):
-    cleaned, fact = CleanedLayer(odd.bronze, AS_OF), export.stored_fact(warehouse)
-    export.export_star(warehouse, cleaned)
-    before = fact.read()
-    export.reload_year(warehouse, 2023, cleaned)
-    changed = set(before.inputFiles()) ^ set(fact.read().inputFiles())
-    assert changed and all("order_year=2023" in path for path in changed)
-    assert bag(fact.read()) == bag(before)
-
-
 def test_sound_and_quarantined_lines_are_exactly_the_input(warehouse, odd):
     cleaned = CleanedLayer(odd.bronze, AS_OF)
     gate.gate_sales(warehouse, cleaned)
@@ -167,6 +158,17 @@ def test_a_suite_stores_what_it_finds(warehouse, odd):
     assert bag(Table(findings / "check_measures", dict(offenders.dtypes)).read()) == bag(offenders)
 
 
+def test_the_source_suite_scans_the_sales_twice(spark, warehouse, tasks_of):
+    sound = ("A", "P", 1, 20240105, 20240106, 20240107, 10, 1, 10)
+    few = bronze_of(spark, crm_cust_info=[(1,)], crm_prd_info=[(1, "AB-CD-P")])
+    sales = materialize(bronze_of(spark, crm_sales_details=[sound] * 10_000).sales)
+    raw = Layer(lambda name: sales if name == schemas.SALES else few[name])
+    with tasks_of() as tasks:
+        suite = suites.source_checks(raw, CleanedLayer(raw, AS_OF), AS_OF)
+        suites.run_checks(suite, warehouse.root / "findings")
+    assert sum(task.scanned for task in tasks) // 10_000 == 2
+
+
 def test_large_dimensions_are_shuffled_and_hot_keys_are_split(spark, configure, sample_dir):
     cleaned = CleanedLayer(Snapshot(spark, sample_dir).bronze, AS_OF)
     dimensions = gold.build_dimensions(cleaned)
