@@ -31,6 +31,7 @@ from starmart.warehouse.silver import load_silver, loaded_as_of
 
 JOB = "erase_customers"
 ID_COLUMNS = {"cst_id", "sls_cust_id", "customer_id"}
+ERP_NUMBERS = {schemas.DEMOGRAPHICS: demographics_key, schemas.LOCATIONS: location_key}
 # The column that is null on a sale without a buyer.
 BUYER_COLUMNS = {schemas.SALES: "sls_cust_id", export.FACT: "customer_key"}
 ERASURE_AUDIT = {
@@ -94,7 +95,7 @@ def _erase_from_bronze(warehouse: Warehouse, ids: DataFrame, run: Run) -> None:
     )
     remaining = {
         name: unmatched(raw[name], match_key(key()), numbers, F.col("number"))
-        for name, key in {schemas.DEMOGRAPHICS: demographics_key, schemas.LOCATIONS: location_key}.items()
+        for name, key in ERP_NUMBERS.items()
     }
     remaining[schemas.SALES] = _anonymised(raw[schemas.SALES], "sls_cust_id", ids)
     remaining[schemas.CUSTOMERS] = records.where(F.col("erased").isNull())
@@ -103,7 +104,7 @@ def _erase_from_bronze(warehouse: Warehouse, ids: DataFrame, run: Run) -> None:
         return {"rows_written": warehouse.bronze[name].replace(remaining[name], run.id, LINEAGE)}
 
     # The customer records go last: a second attempt needs them to find the numbers again.
-    for names in ([schemas.DEMOGRAPHICS, schemas.LOCATIONS, schemas.SALES], [schemas.CUSTOMERS]):
+    for names in ([*ERP_NUMBERS, schemas.SALES], [schemas.CUSTOMERS]):
         run.steps(JOB, {name: partial(rewrite, name) for name in names})
 
 

@@ -13,7 +13,7 @@ def is_among(column: Column, values: Collection) -> Column:
 
 
 def equals_any(column: Column, values: Sequence) -> Column:
-    """Like ``is_among``, as a tree of tests. Parquet skips pages for those, but not for a long list."""
+    """Like ``is_among``, as a tree of tests. Parquet skips pages by those, but not by a list."""
     if len(values) < 2:
         return column.eqNullSafe(values[0]) if values else F.lit(False)
     half = len(values) // 2

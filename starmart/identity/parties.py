@@ -94,8 +94,8 @@ def gather_parties(bronze: Layer, as_of: date) -> DataFrame:
     holders = crm.groupBy(F.col("customer_number").alias("erp_number")).agg(
         best_known("party", "last_seen")
     )
-    unheld = F.concat(F.lit("number:"), "erp_number")
-    assigned = erp.join(holders, "erp_number", "left").withColumn("party", F.coalesce("party", unheld))
+    party = F.coalesce("party", F.concat(F.lit("number:"), "erp_number"))
+    assigned = erp.join(holders, "erp_number", "left").withColumn("party", party)
     filled = {
         "customer_number": F.coalesce("customer_number", "erp_number"),
         "gender": F.coalesce("crm_gender", "erp_gender"),

@@ -29,9 +29,7 @@ from starmart.warehouse.layers import Warehouse
 
 JOB = "publish_curated_star"
 
-_LINE_COLUMNS = {
-    name: source for name, source in gold.FACT_SALES.columns.items() if source != name
-}
+_LINE_COLUMNS = {name: source for name, source in gold.FACT_SALES.columns.items() if source != name}
 CURATED_STAR = {
     "dim_customers": schemas.GOLD["dim_customers"] | {"is_placeholder": "boolean"},
     "dim_products": schemas.GOLD["dim_products"],
@@ -109,17 +107,19 @@ class _Load:
     def products(self) -> Counts:
         """One row per product number."""
         number = match_key("product_number")
-        members = _last_members(gold.DIM_PRODUCTS, self._silver, number).withColumn("product", number)
+        current = _last_members(gold.DIM_PRODUCTS, self._silver, number)
+        members = current.withColumn("product", number)
         known, order = self._known_keys["product_keys"], gold.DIM_PRODUCTS.sort_keys()
         return self._write_keyed("dim_products", members, "product_keys", known, order)
 
     def _write_keyed(
         self, name: str, members: DataFrame, key_map: str, known: DataFrame, order: Sequence[Column]
     ) -> Counts:
-        """Extend the key map by the new members, in order, and store all members with their keys."""
+        """Extend the key map by the new members, in order, and store all with their keys."""
         key, identity = known.columns
         members = materialize(members)
-        added = number_rows(members.join(known, identity, "left_anti"), order, key, known.count() + 1)
+        new = members.join(known, identity, "left_anti")
+        added = number_rows(new, order, key, start=known.count() + 1)
         self._star.write(key_map, known.union(added.select(key, identity)), self._stage)
         keyed = members.join(self._staged(key_map), identity)
         return {"rows_written": self._star.write(name, keyed, self._stage)}

@@ -32,7 +32,8 @@ def merge_changes(
 ) -> Run:
     """Merge all three inputs, side by side, into the stored silver tables."""
     run = run or warehouse.run()
-    if warehouse.silver[schemas.PRODUCTS].loads() and not warehouse.bronze[schemas.PRODUCTS].loads():
+    raw, cleaned = warehouse.bronze[schemas.PRODUCTS], warehouse.silver[schemas.PRODUCTS]
+    if cleaned.loads() and not raw.loads():
         raise ValueError("product changes are merged into bronze's versions, and bronze has none")
     with scratch_scope(warehouse.spark):
         concurrently(

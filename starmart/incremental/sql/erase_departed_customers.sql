@@ -1,5 +1,6 @@
 WITH departed AS (
-    SELECT cst_id FROM crm_cust_info WHERE cst_id IS NOT NULL EXCEPT SELECT cst_id FROM crm_cust_next
+    SELECT cst_id FROM crm_cust_info WHERE cst_id IS NOT NULL
+    EXCEPT SELECT cst_id FROM crm_cust_next
 ),
 kept_customers AS MATERIALIZED (FROM crm_cust_info ANTI JOIN departed USING (cst_id)),
 given_up AS (

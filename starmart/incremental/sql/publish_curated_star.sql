@@ -1,6 +1,7 @@
 WITH lines AS MATERIALIZED (FROM {merge_sales_orders}),
 customers AS MATERIALIZED (
-    FROM {merged_dim_customers} QUALIFY customer_key = max(customer_key) OVER (PARTITION BY customer_id)
+    FROM {merged_dim_customers}
+    QUALIFY customer_key = max(customer_key) OVER (PARTITION BY customer_id)
 ),
 customer_keys AS (
     SELECT id, row_number() OVER (ORDER BY min(load), id) AS lasting_key

@@ -44,9 +44,10 @@ def score_deliveries(raw_sales: DataFrame, feed: DataFrame, raw_products: DataFr
     delays = feed.groupBy(F.col("delivered_at").alias("period")).agg(
         F.median(F.datediff("delivered_at", day)).alias("delay")
     )
+    sizes = period_totals(delivered).join(delays, "period")
     volumes, rates = concurrently(
         feed.sparkSession,
-        lambda: _volume_scores(period_totals(history), period_totals(delivered).join(delays, "period")),
+        lambda: _volume_scores(period_totals(history), sizes),
         lambda: _rate_scores(signals(delivered, categories), normal_rates(history, categories)),
     )
     alarms = {
@@ -77,7 +78,8 @@ def _rate_scores(observed: DataFrame, normal: DataFrame) -> DataFrame:
         F.count("*").over(before) >= MIN_RECENT_SIGNALS,
         F.percentile((F.col("weight") - 1) / orders, 0.5).over(before),
     )
-    learned = F.coalesce(F.try_element_at("by_month", F.month("period")), "rate", 0.5 / (orders + 1))
+    never_seen = 0.5 / (orders + 1)
+    learned = F.coalesce(F.try_element_at("by_month", F.month("period")), "rate", never_seen)
     divergence = seen * F.log(seen / usual) + (1 - seen) * F.log((1 - seen) / (1 - usual))
     evidence = orders / (1 + orders * F.zeroifnull("drift"))
     score = F.when(seen > usual, F.bround(F.sqrt(2 * evidence * F.abs(divergence)), 4))

@@ -53,7 +53,7 @@ def classify_product_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def detect_delivery_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each delivery of a snapshot's feed and inbox, scored against normal volume, mix and defects."""
+    """Each delivery of a snapshot's feed and inbox, scored for volume, mix and defects."""
     snapshot = Snapshot(spark, data_dir)
     deliveries = snapshot.sales_feed.union(snapshot.sales_inbox)
     products = snapshot.bronze.products.union(snapshot.product_changes)

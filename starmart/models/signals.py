@@ -26,6 +26,8 @@ DEFECTS = {
     "bad_measure": checks.has_bad_measure,
     "inconsistent_amount": checks.has_inconsistent_amount,
 }
+# Of a product's ``lines`` in an order of some ``size``: its repeats, and the order's further lines.
+EXTRA_LINES = {"repeated_lines": "lines - 1", "long_orders": "lines - lines / size"}
 # A month's own rate and the whole history's weigh the same when the month has this many orders.
 SEASON_PRIOR_ORDERS = 500
 
@@ -51,15 +53,12 @@ def product_weights(raw_lines: DataFrame, period: Column) -> DataFrame:
         )
     )
     sizes = items.groupBy(F.col("order").alias("sized")).agg(F.sum("lines").alias("size"))
-    counts = {"weight": "lines", "repeated_lines": "lines - 1", "long_orders": "lines - lines / size"}
-    weights = counts | {name: name for name in DEFECTS}
+    counts = {"weight": "lines"} | EXTRA_LINES | {name: name for name in DEFECTS}
+    weights = [_exact_sum(F.expr(f"({sql}) / size")).alias(name) for name, sql in counts.items()]
     return materialize(
         join_on(items, F.col("order"), materialize(sizes), F.col("sized"))
         .groupBy("period", "product")
-        .agg(
-            F.sum("lines").alias("lines"),
-            *[_exact_sum(F.expr(f"({count}) / size")).alias(name) for name, count in weights.items()],
-        )
+        .agg(F.sum("lines").alias("lines"), *weights)
     )
 
 
@@ -70,7 +69,7 @@ def period_totals(weights: DataFrame) -> DataFrame:
 
 
 def signals(weights: DataFrame, categories: DataFrame) -> DataFrame:
-    """Per period, the ``weight`` of each ``signal`` that occurs, its ``kind``, and all ``orders``."""
+    """Per period, each ``signal`` that occurs, its ``kind`` and ``weight``, and all ``orders``."""
 
     def summed(kind: str, *names: str) -> DataFrame:
         sums = weights.groupBy("period").agg(*[F.sum(name).alias(name) for name in names])
@@ -86,7 +85,7 @@ def signals(weights: DataFrame, categories: DataFrame) -> DataFrame:
         F.lit("leading_product").alias("signal"), F.max("weight").alias("weight")
     )
     mix = by_category.unionByName(leader).withColumn("kind", F.lit("mix"))
-    parts = [summed("defect", *DEFECTS), summed("line", "repeated_lines", "long_orders"), mix]
+    parts = [summed("defect", *DEFECTS), summed("line", *EXTRA_LINES), mix]
     return union_all(parts).where("weight > 0").join(period_totals(weights).drop("lines"), "period")
 
 
@@ -105,11 +104,11 @@ def normal_rates(daily_weights: DataFrame, categories: DataFrame) -> DataFrame:
     season = F.coalesce(F.month("month"), F.lit(0))
     orders_by_season = dict(months.groupBy(season).agg(F.sum("orders")).collect())
     season_orders = F.lit([orders_by_season.get(number, 0) for number in range(13)])
-    weight = F.col("weight").cast("double")
+    square = F.col("weight").cast("double") ** 2 / F.col("orders")
     monthly = materialize(
         signals(daily_weights, categories)
         .groupBy("signal", month)
-        .agg(F.sum("weight").alias("weight"), _exact_sum(weight**2 / F.col("orders")).alias("square"))
+        .agg(F.sum("weight").alias("weight"), _exact_sum(square).alias("square"))
         .withColumn("season", season)
     )
     overall = monthly.groupBy("signal").agg(

@@ -48,7 +48,7 @@ def unmatched(df: DataFrame, key: Column, other: DataFrame, other_key: Column) -
 
 
 def left_join(left: DataFrame, left_key: Column, right: DataFrame, right_key: Column) -> DataFrame:
-    """A left outer join to a table in which a key, or a whole row, may repeat any number of times."""
+    """A left outer join to a table in which a key, or a whole row, may repeat without limit."""
     return left_joins(left, [(left_key, right, right_key)])
 
 

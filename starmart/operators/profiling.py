@@ -40,7 +40,7 @@ def column_statistics(df: DataFrame) -> DataFrame:
 
 
 def _as_text(value: Column, kind: str) -> Column:
-    """Timestamps lose their fractions of a second. Formatting them would pass through a time zone."""
+    """Timestamps lose their fractions of a second. Formatting would involve a time zone."""
     text = value.cast("string")
     return F.substring_index(text, ".", 1) if kind.startswith("timestamp") else text
 

@@ -39,18 +39,15 @@ def open_order_backlog(sales: DataFrame, as_of: date) -> DataFrame:
     # Under a null order, all lines together show which order date is the oldest open one.
     covers = _first_cover(union_all([orders, spells.select("opens", "closes")]))
     is_order = F.col("order").isNotNull()
+    oldest_day = F.when(~is_order, F.unix_date("ordered"))
     changes = [
         _changes(spells, {"open_lines": F.col("lines"), "open_amount": F.col("amount")}),
         _changes(late, {"overdue_lines": F.col("lines"), "overdue_amount": F.col("amount")}),
-        _changes(
-            covers,
-            {"open_orders": is_order.cast("int"), "oldest": F.when(~is_order, F.unix_date("ordered"))},
-        ),
+        _changes(covers, {"open_orders": is_order.cast("int"), "oldest": oldest_day}),
     ]
     summed = (*MEASURES, "oldest")
-    daily = materialize(
-        union_all(changes).groupBy("snapshot_date").agg(*[F.sum(name).alias(name) for name in summed])
-    )
+    sums = [F.sum(name).alias(name) for name in summed]
+    daily = materialize(union_all(changes).groupBy("snapshot_date").agg(*sums))
     first, last = F.min("snapshot_date"), date_literal(as_of)
     calendar = daily.agg(F.when(first <= last, F.sequence(first, last)).alias("days")).select(
         F.explode("days").alias("snapshot_date")
@@ -69,7 +66,8 @@ def _first_cover(spells: DataFrame) -> DataFrame:
 
     An order has at most one spell per calendar day, which bounds the window.
     """
-    earlier = Window.partitionBy("order").orderBy("ordered").rowsBetween(Window.unboundedPreceding, -1)
+    in_order = Window.partitionBy("order").orderBy("ordered")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     return (
         spells.groupBy("order", F.col("opens").alias("ordered"))
         .agg(F.max("closes").alias("closes"))

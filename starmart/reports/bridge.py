@@ -17,10 +17,11 @@ def revenue_bridge(silver: Layer) -> DataFrame:
     price, truncated toward zero, and the price effect is the rest. So the parts add up exactly.
     """
     lines = silver.sales.dropna(subset=["sls_order_dt", "sls_prd_key", "sls_sales"])
+    sold = F.struct(F.sum("sls_quantity").alias("units"), F.sum("sls_sales").alias("amount"))
     yearly, years = materialize_with(
         lines.where("sls_quantity > 0")
         .groupBy(match_key("sls_prd_key").alias("product"), F.year("sls_order_dt").alias("year"))
-        .agg(F.struct(F.sum("sls_quantity").alias("units"), F.sum("sls_sales").alias("amount")).alias("sold")),
+        .agg(sold.alias("sold")),
         first=F.min("year"),
         last=F.max("year"),
     )
@@ -30,11 +31,10 @@ def revenue_bridge(silver: Layer) -> DataFrame:
         .groupBy(match_key("product_number").alias("product"))
         .agg(F.min(match_key("category")).alias("category"))
     )
-    volume = F.expr("(CAST(this.units - prior.units AS decimal(19)) * prior.amount) div prior.units")
+    in_two_years = "stack(2, year, sold, NULL, year + 1, NULL, sold) AS (order_year, this, prior)"
+    volume = F.expr("CAST(this.units - prior.units AS decimal(19)) * prior.amount div prior.units")
     return (
-        yearly.selectExpr(
-            "product", "stack(2, year, sold, NULL, year + 1, NULL, sold) AS (order_year, this, prior)"
-        )
+        yearly.selectExpr("product", in_two_years)
         .where((F.col("order_year") > years["first"]) & (F.col("order_year") <= years["last"]))
         .groupBy("product", "order_year")
         .agg(F.max("this").alias("this"), F.max("prior").alias("prior"))

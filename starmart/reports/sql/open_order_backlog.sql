@@ -1,6 +1,7 @@
 WITH lines AS (FROM {silver_sales} WHERE sls_ship_dt > sls_order_dt),
 days AS (
-    SELECT unnest(generate_series(min(sls_order_dt), DATE '2025-01-01', INTERVAL 1 DAY))::DATE AS day
+    SELECT unnest(generate_series(min(sls_order_dt), DATE '2025-01-01', INTERVAL 1 DAY))::DATE
+        AS day
     FROM lines
 )
 SELECT day AS snapshot_date, count(sls_order_dt) AS open_lines,

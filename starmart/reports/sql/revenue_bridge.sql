@@ -7,14 +7,16 @@ WITH sold AS (
     GROUP BY ALL
 ),
 categories AS (
-    SELECT lower(rtrim(product_number, ' ')) AS product, min(lower(rtrim(category, ' '))) AS category
+    SELECT lower(rtrim(product_number, ' ')) AS product,
+        min(lower(rtrim(category, ' '))) AS category
     FROM {dim_products} GROUP BY ALL
 ),
 compared AS (
     SELECT order_year, category, b.amount AS earlier, a.amount AS later,
         (a.units - b.units) * b.amount // b.units AS volume
     FROM sold a
-    FULL JOIN (SELECT * REPLACE (order_year + 1 AS order_year) FROM sold) b USING (product, order_year)
+    FULL JOIN (SELECT * REPLACE (order_year + 1 AS order_year) FROM sold) b
+        USING (product, order_year)
     LEFT JOIN categories USING (product)
 )
 SELECT order_year, category,
@@ -25,5 +27,6 @@ SELECT order_year, category,
     ifnull(sum(later) FILTER (earlier IS NULL), 0)::BIGINT AS new_revenue,
     ifnull(sum(earlier) FILTER (later IS NULL), 0)::BIGINT AS lost_revenue
 FROM compared
-WHERE order_year > (SELECT min(order_year) FROM sold) AND order_year <= (SELECT max(order_year) FROM sold)
+WHERE order_year > (SELECT min(order_year) FROM sold)
+    AND order_year <= (SELECT max(order_year) FROM sold)
 GROUP BY ALL

@@ -1,8 +1,8 @@
 """Reading folders of CSV extracts as numbered lines, each line once.
 
 A small file is read whole. A large one is read in blocks by many tasks, none of which knows how
-many lines lie before its own. Such lines carry their ``block`` and are numbered as if it came first.
-``with_true_line_numbers`` mends that for the few lines whose number matters.
+many lines lie before its own. Such lines carry their ``block`` and are numbered as if it came
+first. ``with_true_line_numbers`` mends that for the few lines whose number matters.
 """
 
 from functools import cached_property
@@ -35,7 +35,7 @@ class SourceFolder:
         self._root_pattern = rf"^[^/]*(//[^/]*)?(/[^/]+){{{root.count('/')}}}/"
 
     def files(self) -> DataFrame:
-        """Each file's whole relative path, size and ``source_table``, which is null if it has none."""
+        """Each file's whole relative path, size and ``source_table``, if it feeds one."""
         return self._binary.select(
             self._origin()["file_name"].alias("file_name"),
             self._table(),
@@ -120,11 +120,8 @@ def _numbered(lines: DataFrame) -> DataFrame:
 def with_true_line_numbers(lines: DataFrame, all_data_lines: DataFrame) -> DataFrame:
     """Correct the ``line_no`` of some lines, given the ``block`` of every line below a header."""
     in_file = Window.partitionBy("file_name", "block.first_line").orderBy("block.start")
-    blocks = (
-        all_data_lines.groupBy("file_name", "block")
-        .count()
-        .select("file_name", "block", (F.sum("count").over(in_file) - F.col("count")).alias("before"))
-    )
+    before = F.sum("count").over(in_file) - F.col("count")
+    blocks = all_data_lines.groupBy("file_name", "block").count().withColumn("before", before)
     return (
         lines.join(blocks, ["file_name", "block"])
         .withColumn("line_no", F.col("line_no") + F.col("before"))

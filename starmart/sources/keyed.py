@@ -79,7 +79,8 @@ class KeyedTable:
             change = change.unionByName(markers, allowMissingColumns=True)
         self._changes.append(change.sortWithinPartitions(self.key), label)
         if loads and len(loads) % self.compact_after == 0:
-            if self._changes.read().selectExpr("3 * count_if(change_no > 0) >= count(*)").first()[0]:
+            has_grown = self._changes.read().selectExpr("3 * count_if(change_no > 0) >= count(*)")
+            if has_grown.first()[0]:
                 self.replace(self.read(), label)
 
     def superseded(self) -> list[Folder]:

@@ -83,12 +83,13 @@ class Release(VersionedFolder):
         return read_partitions({WHOLE_TABLE: stage / name}, self.schemas[name])
 
     def publish(self, stage: Folder, only: Collection | None = None) -> None:
-        """Make the staged tables the release, or make their rows those of the partitions ``only``."""
+        """Make the staged tables the release, or just its partitions in ``only``."""
         number = self.version_number() + 1
         replaced = {partition_folder(self.by, value) for value in only or ()}
         index = {} if only is None else self._index()
         for name in filter(self.schemas.__contains__, stage.names()):
-            kept = {part: held for part, held in index.get(name, {}).items() if part not in replaced}
+            held = index.get(name, {})
+            kept = {part: held[part] for part in held if part not in replaced}
             parts = [part for part in (stage / name).names() if part.startswith(f"{self.by}=")]
             written = parts if self._partitioning(name) else [WHOLE_TABLE]
             index[name] = kept | dict.fromkeys(written, number)
@@ -96,15 +97,14 @@ class Release(VersionedFolder):
         stage.move_to(self._version(number))
         self.register()
 
-    def superseded(self) -> list[Folder]:
-        """Folders that no new reader uses, for a retention job to remove."""
-        live = self._index()
+    def superseded(self, name: str) -> list[Folder]:
+        """The table's folders that no new reader uses, for a retention job to remove."""
+        live = self._index().get(name, {})
         return [
             self._version(number) / name / part
             for number in self._version_numbers()
-            for name, parts in self._index(number).items()
-            for part, held in parts.items()
-            if held == number != live.get(name, {}).get(part)
+            for part, held in self._index(number).get(name, {}).items()
+            if held == number != live.get(part)
         ]
 
     def register(self) -> None:
@@ -152,7 +152,8 @@ class Release(VersionedFolder):
             f"{layout} LOCATION {location(WHOLE_TABLE)}"
         )
         if layout and parts:
-            self.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {' '.join(map(partition, parts))}")
+            partitions = " ".join(map(partition, parts))
+            self.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {partitions}")
         return table
 
     def _partitioning(self, name: str) -> list[str]:
@@ -172,4 +173,4 @@ class ReleasedTable(NamedTuple):
         return self.release.read(self.name)[self.name]
 
     def superseded(self) -> list[Folder]:
-        return [folder for folder in self.release.superseded() if f"/{self.name}/" in f"{folder.uri}/"]
+        return self.release.superseded(self.name)

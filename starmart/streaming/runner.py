@@ -96,7 +96,7 @@ def for_each_batch(
 def unless_held(
     table: Table | KeyedTable, store: Callable[[DataFrame, str], object]
 ) -> Callable[[DataFrame, str], None]:
-    """Make a stateful stream's ``store`` pass over a repeated batch that the table already holds."""
+    """Make a stateful stream's ``store`` pass over a repeated batch that the table holds."""
 
     def once(batch: DataFrame, label: str) -> None:
         if table.holds(label):

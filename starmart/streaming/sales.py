@@ -78,6 +78,7 @@ def _changed_orders(warehouse: Warehouse, inbox: Inbox) -> DataFrame:
         total("sls_quantity").alias("quantity"),
         total("sls_sales").alias("revenue"),
     )
+    entry = F.struct("order_date", "delivered_at", "sums", "batch")
     return (
         clean_sales(inbox.rows(session, schemas.SALES_FEED).where("sls_ord_num IS NOT NULL"))
         .groupBy(
@@ -89,7 +90,7 @@ def _changed_orders(warehouse: Warehouse, inbox: Inbox) -> DataFrame:
         # In a stream this is the batch's own time, which stays the same if the batch is repeated.
         .withColumn("batch", F.current_timestamp())
         .groupBy("order_number")
-        .agg(F.collect_list(F.struct("order_date", "delivered_at", "sums", "batch")).alias("entries"))
+        .agg(F.collect_list(entry).alias("entries"))
         .withColumn("this_batch", F.current_timestamp())
     )
 
@@ -150,7 +151,8 @@ def track_daily_revenue(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:
         return F.when(is_latest, F.col(state)[measure]).otherwise(0)
 
     def store(batch: DataFrame, label: str) -> None:
-        gains = [counting("now", name) - counting("before", name) for name in ("line_count", "revenue")]
+        measures = ("line_count", "revenue")
+        gains = [counting("now", name) - counting("before", name) for name in measures]
         changes = _order_parts(batch).select("order_date", *gains)
         totals.replace(
             totals.read()

@@ -18,7 +18,7 @@ from starmart.sources.releases import Release
 from starmart.warehouse.audit import Counts, Run
 from starmart.warehouse.layers import Warehouse
 
-JOB = "export_star"
+JOB, RELOAD_JOB = "export_star", "reload_year"
 BUILDERS = {"dim_customers": gold.dim_customers, "dim_products": gold.dim_products}
 FACT, FLAT = "fact_sales", "flat_sales"
 
@@ -69,13 +69,13 @@ def reload_year(warehouse: Warehouse, year: int | None, silver: Layer | None = N
     Of the warehouse's own silver, only that year's folder is read.
     """
     run, star = warehouse.run(), stored_star(warehouse)
-    with run.recording("reload_year"), scratch_scope(warehouse.spark), star.folder.staging() as stage:
+    with run.recording(RELOAD_JOB), scratch_scope(warehouse.spark), star.folder.staging() as stage:
         if not star.exists():
             raise ValueError("a year can only be reloaded after an export")
         stored = warehouse.silver[schemas.SALES]
         sales = silver.sales if silver else stored.read(schemas.DELIVERY, only=[year])
         in_year = sales.where(F.year("sls_order_dt").eqNullSafe(year))
-        _write_sales(run, "reload_year", star, stage, in_year, stored_dimensions(warehouse))
+        _write_sales(run, RELOAD_JOB, star, stage, in_year, stored_dimensions(warehouse))
         star.publish(stage, only=[year])
     return run
 

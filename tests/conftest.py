@@ -1,11 +1,13 @@
 import os
 from collections.abc import Iterator
 from pathlib import Path
+from threading import Event, Thread
 from uuid import uuid4
 
 import pytest
 from pyspark.sql import SparkSession
 
+from starmart.operators.skew import ROWS_PER_TASK_SETTING
 from starmart.session import build_session
 from starmart.sources.snapshot import Snapshot
 from starmart.warehouse.layers import Warehouse
@@ -91,3 +93,37 @@ def cataloged(spark, tmp_path) -> Warehouse:
     warehouse = Warehouse(spark, str(tmp_path / "sales warehouse"), f"test_{uuid4().hex}_")
     warehouse.define_layers()
     return warehouse
+
+
+@pytest.fixture
+def struck_stages(spark, configure, many_tasks) -> Iterator[set[int]]:
+    """Makes Spark forget all shuffle output once per job, when a stage is partly done.
+
+    The losses are made up for the tests. Gives the stages that were running at such a moment.
+    """
+    context = spark.sparkContext
+    configure(
+        {
+            "spark.sql.shuffle.partitions": 4 * context.defaultParallelism,
+            "spark.sql.autoBroadcastJoinThreshold": -1,
+            ROWS_PER_TASK_SETTING: 2,
+        }
+    )
+    status, environment = context.statusTracker(), context._jsc.sc().env()
+    jobs, stages, finished = set(), set(), Event()
+
+    def strike() -> None:
+        while not finished.wait(0.02):
+            running = [status.getStageInfo(stage) for stage in status.getActiveStageIds()]
+            begun = {stage.stageId for stage in running if stage and stage.numCompletedTasks}
+            spared = set(status.getActiveJobsIds()) - jobs
+            if begun and spared:
+                jobs.update(spared)
+                stages.update(begun)
+                environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    striker = Thread(target=strike)
+    striker.start()
+    yield stages
+    finished.set()
+    striker.join()

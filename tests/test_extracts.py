@@ -54,7 +54,7 @@ def test_archived_lines_come_back_exactly(spark, odd, tmp_path, either_way):
 
 
 def test_restored_files_get_their_real_paths_only_where_that_is_safe(spark, tmp_path):
-    names = ["source_erp/2025/loc_a101.csv", "../source_erp/loc_a101.csv", "source_crm/prd_info.csv"]
+    names = ["source_erp/May/loc_a101.csv", "../source_erp/loc_a101.csv", "source_crm/prd_info.csv"]
     rows = [(name, number, schemas.LOCATIONS, "K,DE") for name in names for number in (1, 2)]
     source = tmp_path / "source"
     restore_source_folder(frame(spark, schemas.EXTRACT_LINES, rows), Folder(spark, str(source)))
@@ -89,7 +89,8 @@ def test_every_file_is_accounted_for_under_its_whole_path(warehouse, tmp_path):
     run = bronze.load_bronze(warehouse, source, max_errors=10, tables=[schemas.SALES])
     loaded = dict(warehouse.file_audit.read().select("file_name", "rows_loaded").collect())
     assert loaded == dict(zip([*files, packed], [1, 0, 2, 4]))
-    routes = dict(warehouse.source_files.read_load(run.id).select("file_name", "source_table").collect())
+    entered = warehouse.source_files.read_load(run.id)
+    routes = dict(entered.select("file_name", "source_table").collect())
     assert routes == dict.fromkeys(loaded, schemas.SALES) | dict.fromkeys(strays)
     assert warehouse.read_bronze().sales.count() == 7
 

@@ -132,7 +132,7 @@ def test_recommendations_are_the_best_of_all_products(spark, monkeypatch):
     prior, expected = recommendations.PRIOR_PURCHASES / len(lines), []
     for customer, products in owned.items():
         liked = Counter(known[product].family for product in products)
-        scores = {p: row.buyers * (liked[row.family] / row.size + prior) for p, row in known.items()}
+        scores = {p: of.buyers * (liked[of.family] / of.size + prior) for p, of in known.items()}
         best = sorted((p for p in popular if p not in products), key=scores.get, reverse=True)
         expected += [(customer, *choice) for choice in enumerate(best[:5], 1)]
     assert bag(result) == bag(expected)

@@ -8,7 +8,7 @@ from urllib.parse import unquote, urlparse
 import pytest
 from pyspark.sql import SparkSession
 
-from starmart import erasure, schemas
+from starmart import erasure
 from starmart.incremental import curated, customers, deliveries, refresh
 from starmart.plans.silver import CleanedLayer
 from starmart.quality.gate import ReconciliationError
@@ -39,7 +39,8 @@ def sale(order: str, product: str, customer: int, day: int = 20240105) -> tuple:
 
 @pytest.fixture
 def release(cataloged) -> Release:
-    return Release(cataloged.root / "gold" / "r", TABLES, "year", cataloged.catalog_name("gold", "r_"))
+    prefix = cataloged.catalog_name("gold", "tried_")
+    return Release(cataloged.root / "gold" / "tried", TABLES, "year", prefix)
 
 
 def publish(release: Release, only=None, **tables: list) -> None:
@@ -92,7 +93,7 @@ def test_only_the_named_partitions_of_a_release_change(spark, release):
     expected = bag([("kept", 1), ("new", None), ("added", 3)])
     assert bag(release.read()["facts"]) == bag(facts) == expected
     assert bag(spark.table(f"{release.catalog_prefix}names")) == bag([("a",)])
-    assert len(release.superseded()) == 2
+    assert len(release.superseded("facts")) == 2
     plan = plan_of(facts.where("year = 3"))
     assert plan.count("FileScan") == 1 and "PartitionFilters: [isnotnull(year" in plan
 
@@ -108,7 +109,8 @@ def test_a_failed_export_never_gives_a_sale_to_another_customer(spark, cataloged
         export_with(10, 20)
     names = ["fact_sales", "dim_customers"]
     in_catalog = [spark.table(cataloged.catalog_name("gold", f"stored_{name}")) for name in names]
-    for key, (fact, buyers) in enumerate([in_catalog, export.stored_star(cataloged).read(*names).values()], 1):
+    on_disk = export.stored_star(cataloged).read(*names).values()
+    for key, (fact, buyers) in enumerate([in_catalog, on_disk], 1):
         joined = fact.join(buyers, "customer_key").select("customer_key", "customer_id")
         assert bag(joined) == bag([(key, 20)])
 

@@ -136,11 +136,12 @@ def test_a_key_that_repeats_in_both_erp_tables_is_counted_not_multiplied(spark,
         erp_loc_a101=copies.selectExpr("'K-1'", "'DE'"),
     )
     silver, multiplied = CleanedLayer(raw, AS_OF), 50_000**2
-    assert bag(profiles.gender_combinations(silver)) == bag([("Male", "Female", "Male", multiplied)])
+    genders = profiles.gender_combinations(silver)
+    assert bag(genders) == bag([("Male", "Female", "Male", multiplied)])
     assert {row.line_count for row in sales_cube(silver).collect()} == {multiplied}
     report = suites.run_checks(suites.gold_checks(silver), warehouse.root / "findings")
     findings = dict(report.drop("passed").collect())
-    assert (findings["gender_conflict"], findings["fact_extra_rows"]) == (multiplied, multiplied - 1)
+    assert findings["gender_conflict"] == findings["fact_extra_rows"] + 1 == multiplied
 
 
 def test_the_customer_view_numbers_a_hot_lookup_key_in_many_tasks(
