@@ -7,6 +7,7 @@ shuffle: they are known to be shared. The sample thus steers the work and change
 """
 
 from collections.abc import Callable
+from math import ceil
 from typing import NamedTuple
 
 import numpy as np
@@ -21,12 +22,16 @@ from starmart.llm.frames import arrow_schema, group_count, map_blocks
 KeySets = Callable[[pa.Array], list[np.ndarray]]
 
 POSTINGS_PER_BUCKET = 1_000_000
+# One shuffle deals a block out to at most this many buckets, or its arrays would be too short.
+MAX_FAN_OUT = 16_384
 HOT_DOCUMENTS = 20_000
 # A key that is just hot shows up this often in the sample.
 SAMPLED_PER_HOT_KEY = 20
 # At most 16 MB go to every task. Any further key holds under a millionth of the postings.
 MAX_HOT_KEYS = 1_000_000
 
+_PACKED = "bucket long, keys array<long>, gaps array<long>"
+
 
 class HotKeys(NamedTuple):
     """Ascending keys, each with an estimate of the number of documents that hold it."""
@@ -70,8 +75,8 @@ def reduce_shared(
     ddl: str,
 ) -> DataFrame:
     """The columns that ``reduce`` makes of each bucket's keys with two or more documents."""
-    buckets = group_count(docs.sparkSession, expected_postings, POSTINGS_PER_BUCKET)
-    schema = arrow_schema(ddl)
+    needed = group_count(docs.sparkSession, expected_postings, POSTINGS_PER_BUCKET)
+    buckets, schema = min(needed, MAX_FAN_OUT), arrow_schema(ddl)
 
     def deal(block: pa.RecordBatch) -> list:
         sets = key_sets(block["text"])
@@ -83,8 +88,24 @@ def reduce_shared(
     def gather(bucket: pa.Table) -> pa.Table:
         return pa.table(reduce(_shared(*_unpack(bucket))), schema=schema)
 
-    dealt = map_blocks(docs, deal, "bucket long, keys array<long>, gaps array<long>")
-    return dealt.groupBy("bucket").applyInArrow(gather, ddl)
+    dealt = map_blocks(docs, deal, _PACKED).withColumn("lane", F.spark_partition_id())
+    return _refined(dealt, buckets, needed).groupBy("bucket").applyInArrow(gather, ddl)
+
+
+def _refined(dealt: DataFrame, buckets: int, needed: int) -> DataFrame:
+    """Split buckets until there are enough. One that is too large is worked on in several lanes."""
+    lanes = ceil(needed / buckets)
+    if lanes == 1:
+        return dealt.drop("lane")
+    finer, ddl = buckets * min(lanes, MAX_FAN_OUT), f"{_PACKED}, lane int"
+    schema = arrow_schema(ddl)
+
+    def deal_again(rows: pa.Table) -> pa.Table:
+        packed = _pack(*_unpack(rows), finer)
+        return pa.table([*packed, pa.repeat(rows["lane"][0], len(packed[0]))], schema=schema)
+
+    in_lanes = dealt.withColumn("lane", F.col("lane") % lanes).groupBy("bucket", "lane")
+    return _refined(in_lanes.applyInArrow(deal_again, ddl), finer, needed)
 
 
 def _pack(keys: np.ndarray, doc_ids: np.ndarray, buckets: int) -> list:

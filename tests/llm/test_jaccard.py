@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from starmart.llm import jaccard, prefix_tree
+from starmart.llm import jaccard, postings, prefix_tree
 from starmart.llm.jaccard import drop_near_duplicates, jaccard_join
 from starmart.llm.prefix_tree import OrderedSet, PrefixTree
 from tests.llm.samples import ODD_TEXTS, by_id, edited, words
@@ -94,6 +94,12 @@ def test_the_join_equals_brute_force(docs_of, families, width, threshold, spread
     assert by_id(result, "n_shingles", "component_id", "n_links") == expected
 
 
+def test_buckets_that_take_several_shuffles_give_the_same(docs_of, families, monkeypatch):
+    monkeypatch.setattr(postings, "MAX_FAN_OUT", 3)
+    result = by_id(jaccard_join(docs_of(families)), "n_shingles", "component_id", "n_links")
+    assert result == brute_force(families, 5, Fraction(4, 5))
+
+
 def test_a_similarity_of_exactly_the_threshold_links(docs_of):
     numbers = [str(number) for number in range(20)]
     texts = [" ".join(numbers), " ".join(numbers[:17]), " ".join(numbers[4:])]
