@@ -1,7 +1,6 @@
 """What the operators share on the Spark side: blocks of texts, added columns and stored steps."""
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from contextlib import contextmanager
 from itertools import pairwise
 from math import ceil
 
@@ -15,6 +14,8 @@ from pyspark.sql.types import StructType
 
 from starmart.llm.arrays import changes, run_bounds
 from starmart.operators.ordering import first_per_key
+from starmart.operators.skew import shuffle_partitions
+from starmart.scratch import scratch_folder, scratch_scope
 
 # Tasks work on about this much text at a time, which bounds their arrays. No text is ever split.
 BLOCK_BYTES = 2 << 20
@@ -111,18 +112,21 @@ def identified(docs: DataFrame) -> DataFrame:
 
 def group_count(spark: SparkSession, size: int, size_per_group: int) -> int:
     """Into how many groups to hash some work: enough to bound each and to even out the tasks."""
-    return max(ceil(size / size_per_group), 4 * int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return max(ceil(size / size_per_group), 4 * shuffle_partitions(spark))
 
 
-@contextmanager
-def shuffles_released(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free the shuffle files of each table written in the block once it is complete.
+def stored_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Write what ``build`` returns to the shared folder, and keep nothing else that it stored.
 
-    Later steps read the table, so executors then need disk for one step and not for all of them.
+    Spark frees the shuffle files of each table on the way as soon as that table is complete. Later
+    steps read the table, so executors need disk for one step and not for all of them.
     """
-    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    path, before = scratch_folder(spark, "table").uri, spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
     spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
     try:
-        yield
+        with scratch_scope(spark):
+            result = build()
+            result.write.parquet(path)
     finally:
         spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+    return spark.read.schema(result.schema).parquet(path)

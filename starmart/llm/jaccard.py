@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from starmart.llm.arrays import changes, gram_hashes, locate, run_bounds, scrambled, sorted_set
-from starmart.llm.frames import identified, map_blocks, shuffles_released, text_of
+from starmart.llm.frames import identified, map_blocks, stored_result, text_of
 from starmart.llm.postings import (
     HOT_DOCUMENTS,
     HotKeys,
@@ -41,6 +41,7 @@ TOKENS_PER_SET = 100
 
 _PROFILE = """doc_id long, n_shingles long, digest binary,
     hot array<struct<holders: long, token: long, weight: long>>"""
+_TOKENS = "set_id long, holders long, token long, weight long"
 
 
 def jaccard_join(
@@ -60,7 +61,8 @@ def jaccard_join(
     document, with the greatest of their texts; rows without an id take no part. An empty table
     gives an empty result. ``block_tokens`` and ``hot_documents`` only spread the work.
     """
-    return _join(identified(docs), shingle_words, threshold, block_tokens, hot_documents)
+    join = partial(_join, identified(docs), shingle_words, threshold, block_tokens, hot_documents)
+    return stored_result(docs.sparkSession, join)
 
 
 def drop_near_duplicates(
@@ -71,8 +73,12 @@ def drop_near_duplicates(
     Documents without words and rows without an id are nobody's duplicates, so they all stay.
     """
     known = identified(docs)
-    components = _join(known, shingle_words, threshold, BLOCK_TOKENS, HOT_DOCUMENTS)
-    later = materialize(components.where("doc_id != component_id").select("doc_id"))
+
+    def later_copies() -> DataFrame:
+        components = _join(known, shingle_words, threshold, BLOCK_TOKENS, HOT_DOCUMENTS)
+        return components.where("doc_id != component_id").select("doc_id")
+
+    later = stored_result(docs.sparkSession, later_copies)
     kept = known.join(later, known["doc_id"] == later["doc_id"], "left_anti")
     return kept.union(docs.where(F.col("doc_id").isNull()))
 
@@ -98,22 +104,13 @@ def _join(
     texts = docs.select(F.col("doc_id").cast("long"), text_of())
     shingles = partial(shingle_sets, width=width)
     hot = find_hot_keys(texts, shingles, hot_documents)
-    with shuffles_released(docs.sparkSession):
-        profiles, total = materialize_with(
-            map_blocks(texts, partial(_profile, shingles, hot), _PROFILE),
-            shingles=F.sum("n_shingles"),
-        )
-        distinct = materialize(_distinct_sets(profiles))
-        shared = reduce_shared(
-            texts,
-            shingles,
-            hot,
-            total["shingles"] or 0,
-            _weighted_tokens,
-            "set_id long, holders long, token long, weight long",
-        )
-        sets = materialize(_ordered_sets(distinct, shared, least))
-        linked = materialize(_search_blocks(sets, _visits(sets, block_tokens), least))
+    profiles, total = materialize_with(
+        map_blocks(texts, partial(_profile, shingles, hot), _PROFILE), shingles=F.sum("n_shingles")
+    )
+    distinct = materialize(_distinct_sets(profiles))
+    shared = reduce_shared(texts, shingles, hot, total["shingles"] or 0, _weighted_tokens, _TOKENS)
+    sets = materialize(_ordered_sets(distinct, shared, least))
+    linked = materialize(_search_blocks(sets, _visits(sets, block_tokens), least))
     return _per_document(profiles, distinct, linked)
 
 

@@ -27,7 +27,7 @@ from starmart.llm.frames import (
     group_count,
     identified,
     map_blocks,
-    shuffles_released,
+    stored_result,
     text_of,
     unused_name,
     with_computed,
@@ -65,12 +65,8 @@ def remove_repeats(
     docs = identified(docs)
     texts = docs.select(F.col("doc_id").cast("long"), text_of())
     spans = unused_name(docs, "_spans")
-    with shuffles_released(docs.sparkSession):
-        repeats = materialize(
-            _repeated_intervals(texts, window_words, hot_documents)
-            .groupBy("doc_id")
-            .agg(F.collect_list(F.struct("start", "end")).alias(spans))
-        )
+    find = partial(_repeated_spans, texts, window_words, hot_documents)
+    repeats = stored_result(docs.sparkSession, find).toDF("doc_id", spans)
     return with_computed(
         docs.join(repeats, "doc_id", "left"),
         _cut,
@@ -80,8 +76,8 @@ def remove_repeats(
     ).drop(spans)
 
 
-def _repeated_intervals(texts: DataFrame, window: int, hot_documents: int) -> DataFrame:
-    """Spans of words, possibly overlapping, all of whose windows an earlier document holds."""
+def _repeated_spans(texts: DataFrame, window: int, hot_documents: int) -> DataFrame:
+    """Per document, spans of words all of whose windows an earlier one holds. They may overlap."""
     passages, total = materialize_with(
         _shared_passages(texts, window, hot_documents).withColumn("variant", F.xxhash64("text")),
         words=F.sum("n_words"),
@@ -103,6 +99,8 @@ def _repeated_intervals(texts: DataFrame, window: int, hot_documents: int) -> Da
         .where("source < doc_id")
         .selectExpr("doc_id", "position + start AS start", "position + end AS end")
         .repartition("doc_id")
+        .groupBy("doc_id")
+        .agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     )
 
 

@@ -7,7 +7,7 @@ shuffle digests only. Texts are read a second time just for the distinct misses.
 import json
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 from hashlib import sha256
 from importlib.metadata import version
 from itertools import repeat
@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from starmart.llm.frames import shuffles_released, single_spaced, text_blocks, text_of
+from starmart.llm.frames import single_spaced, stored_result, text_blocks, text_of
 from starmart.llm.words import Words
 from starmart.operators.joins import same_key
+from starmart.operators.ordering import first_per_key
 from starmart.scratch import materialize, materialize_with
 from starmart.sources.folders import Folder
 from starmart.sources.tables import Table
@@ -144,28 +145,29 @@ def count_tokens(docs: DataFrame, tokenizer: TokenizerFile, cache: Table) -> Dat
     an id, each get their own result. An empty table gives an empty result and leaves the cache
     alone. The misses are appended all or none, and two jobs that append the same ones do no harm.
     """
-    texts = docs.select("doc_id", text_of()).withColumn("fingerprint", F.xxhash64("text"))
-    digest = F.unhex(F.sha2(tokenizer.normalised(F.col("text")), 256))
-    place = F.struct("doc_id", "fingerprint")
+    return stored_result(docs.sparkSession, partial(_counts, docs, tokenizer, cache))
+
 
+def _counts(docs: DataFrame, tokenizer: TokenizerFile, cache: Table) -> DataFrame:
     def stored() -> DataFrame:
         return cache.read().where(F.col("tokenizer") == tokenizer.digest)
 
-    with shuffles_released(docs.sparkSession):
-        n_bytes = F.octet_length("text").cast("long")
-        keyed = materialize(texts.withColumns({"n_bytes": n_bytes, "digest": digest}).drop("text"))
-        distinct = keyed.groupBy("digest").agg(F.min(place).alias("place"))
-        misses, found = materialize_with(
-            distinct.join(stored(), "digest", "left_anti"), misses=F.count("*")
-        )
-        if found["misses"]:
-            # The join is on a text's place, not on its digest, so copies don't meet in one task.
-            wanted = texts.select(place.alias("place"), "text").join(misses, "place")
-            cache.append(_encoded(wanted.select("digest", "text"), tokenizer))
+    texts = docs.select(F.struct("doc_id", F.xxhash64("text")).alias("place"), text_of())
+    digest = F.unhex(F.sha2(tokenizer.normalised(F.col("text")), 256))
+    n_bytes = F.octet_length("text").cast("long")
+    keyed = materialize(texts.select("place", digest.alias("digest"), n_bytes.alias("n_bytes")))
+    distinct = keyed.groupBy("digest").agg(F.min("place").alias("place"))
+    misses, found = materialize_with(
+        distinct.join(stored(), "digest", "left_anti"), misses=F.count("*")
+    )
+    if found["misses"]:
+        # A text is fetched by its place and not by its digest, so copies don't meet in one task.
+        wanted = first_per_key(texts.join(misses, "place"), ["place"], ["place"])
+        cache.append(_encoded(wanted.select("digest", "text"), tokenizer))
 
     counts = stored().groupBy(F.col("digest").alias("known")).agg(F.min("n_tokens").alias("n"))
     return keyed.join(counts, same_key("digest", "known")).select(
-        "doc_id", "n_bytes", F.col("n").alias("n_tokens")
+        "place.doc_id", "n_bytes", F.col("n").alias("n_tokens")
     )
 
 
@@ -177,4 +179,4 @@ def _encoded(texts: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
             yield pa.record_batch({"digest": block["digest"], "n_tokens": count(block["text"])})
 
     counts = texts.mapInArrow(encode, "digest binary, n_tokens long")
-    return counts.distinct().withColumn("tokenizer", F.lit(tokenizer.digest))
+    return counts.withColumn("tokenizer", F.lit(tokenizer.digest))
