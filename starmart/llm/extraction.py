@@ -19,7 +19,7 @@ SMOOTHING_LINES = 1.0
 OUTSIDE_WEIGHT = 0.05
 # A region near the densest one is kept if it has this share of that region's dense text.
 NEIGHBOUR_SHARE = 0.25
-# A line with less than this share of its text outside links is navigation, wherever it stands.
+# A line with less than this share of its text outside links is a link line.
 MIN_PLAIN_SHARE = 0.2
 
 
@@ -89,7 +89,7 @@ def _content(lines: list[Line], dense_chars: np.ndarray) -> list[Line]:
         lines = [line for line in lines if line.in_article]
     places = [place for place, line in enumerate(lines) if line.region in chosen]
     between = lines[places[0] : places[-1] + 1]
-    return [line for line in between if not line.in_furniture and not _is_only_links(line)]
+    return _without_navigation([line for line in between if not line.in_furniture])
 
 
 def _are_near(one: Region, other: Region) -> bool:
@@ -97,5 +97,9 @@ def _are_near(one: Region, other: Region) -> bool:
     return one.parent is other.parent or one.parent is other or other.parent is one
 
 
-def _is_only_links(line: Line) -> bool:
-    return line.plain_chars < MIN_PLAIN_SHARE * len(line.text)
+def _without_navigation(lines: list[Line]) -> list[Line]:
+    """Drop link lines that stand next to another, or at an end of an undeclared article."""
+    at_the_ends = not lines[0].in_article
+    links = [line.plain_chars < MIN_PLAIN_SHARE * len(line.text) for line in lines]
+    neighbours = zip([at_the_ends, *links], [*links[1:], at_the_ends])
+    return [line for line, link, near in zip(lines, links, neighbours) if not (link and any(near))]

@@ -30,12 +30,14 @@ IMPLIED_ENDS = {
 # Words in a class, id or role that mark what surrounds an article.
 FURNITURE_WORDS = set(
     "ad ads advert adverts advertisement alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies dialog footer masthead menu modal nav navbar "
-    "navigation newsletter notice pagination popup promo related replies share sidebar social "
-    "sponsor sponsored subscribe toolbar".split()
+    "complementary consent contentinfo cookie cookies dialog footer header masthead menu modal nav "
+    "navbar navigation newsletter notice pagination popup promo related replies share sidebar "
+    "social sponsor sponsored subscribe toolbar".split()
 )
+# Of those elements and words, the ones that some sites also put around a whole page.
+WRAPPERS = {"form", "sidebar"}
 # Words that make a class, such as "has-sidebar", describe the element's surroundings or topic.
-QUALIFIERS = set("category has no tag with without".split())
+QUALIFIERS = set("category closed has layout no open tag with without".split())
 
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -71,6 +73,7 @@ class _Element(NamedTuple):
     in_article: bool = False
     in_link: bool = False
     unseen: bool = False
+    may_wrap_page: bool = True
 
 
 def read_lines(html: str) -> list[Line]:
@@ -105,6 +108,8 @@ class _LineReader(HTMLParser):
                 if self._stack[self._stack[-1].block].tag == ended:
                     self._close(ended)
         self._tags += 1
+        if tag == "h1":
+            self._clear_wrappers()
         if tag not in VOID:
             self._stack.append(self._element(tag, dict(attrs)))
             self._open[tag] += 1
@@ -135,12 +140,9 @@ class _LineReader(HTMLParser):
         parent = self._stack[-1]
         is_main = tag == "main" or attributes.get("role") == "main"
         names = _names(attributes) if attributes and tag not in ("html", "body") else set()
-        is_header = tag == "header" or "header" in names
-        is_furniture = (
-            bool(names & FURNITURE_WORDS)
-            or (tag in FURNITURE and tag != "header")
-            or (is_header and not parent.in_article)
-        )
+        marks = (names & FURNITURE_WORDS) | ({tag} & FURNITURE)
+        if parent.in_article:
+            marks.discard("header")
         is_hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or "")
         # Everything inside an article element is one region, however the article is subdivided.
         opens_region = tag in CONTAINERS and not self._open["article"]
@@ -148,12 +150,18 @@ class _LineReader(HTMLParser):
             tag,
             block=len(self._stack) if tag in BLOCKS else parent.block,
             region=Region(parent.region) if opens_region else parent.region,
-            in_furniture=(parent.in_furniture or is_furniture) and not is_main,
+            in_furniture=(parent.in_furniture or bool(marks)) and not is_main,
             in_article=parent.in_article or is_main or tag == "article",
             in_link=parent.in_link or (tag == "a" and "href" in attributes),
             unseen=parent.unseen or tag in UNSEEN or bool(is_hidden),
+            may_wrap_page=parent.may_wrap_page and marks <= WRAPPERS,
         )
 
+    def _clear_wrappers(self) -> None:
+        """What only seemed to be furniture, and holds the page's title, is its frame."""
+        if self._stack[-1].in_furniture and self._stack[-1].may_wrap_page:
+            self._stack = [element._replace(in_furniture=False) for element in self._stack]
+
     def _close(self, tag: str) -> None:
         closed = None
         while closed != tag:

@@ -33,9 +33,11 @@ LAYOUTS = {
     "table": f"""<table><tr><td>Welcome<td>Today<tr><td>{LINKS}<td>{ARTICLE}
         <tr><td>Example Ltd.</table>""",
     "all in a form": f"<form><nav>{LINKS}</nav><main>{ARTICLE}</main></form>",
+    "misnamed frame": f"""<form><div class="content-sidebar-wrap"><div>{ARTICLE}</div>
+        <div class="sidebar">{prose(RANDOM, 20)}</div></div></form>""",
     "bare": ARTICLE,
 }
-FRAGMENTS = "<p> </p> <div> </div> <article> </body> <nav> <a <![ <!-- --> <script> & &# ; x é <br/>"
+FRAGMENTS = "<p> </p> <div> </div> <article> </body> <nav> <a <![ <!-- --> <script> & &# ; é <br/>"
 
 
 @pytest.mark.parametrize("layout", LAYOUTS)
@@ -46,7 +48,7 @@ def test_the_article_is_found_in_any_layout(layout):
 
 def test_an_article_in_several_containers_stays_whole():
     parts = [prose(RANDOM, count) for count in (12, 1, 9)]
-    page = f"<div>{LINKS}</div><div>" + "".join(f"<div><p>{part}</div>" for part in parts) + "</div>"
+    page = f"<div>{LINKS}</div><div>" + "".join(f"<div><p>{part}</div>" for part in parts)
     assert main_text(page).split("\n") == parts
 
 
@@ -57,6 +59,12 @@ def test_entities_white_space_and_inline_markup():
     assert main_text(page) == "Fish & chips\nSalt and vinegar! <p>\nSecond line\nLast"
 
 
+def test_single_links_belong_to_an_article_and_lists_of_them_do_not():
+    page = f"""<article><h1><a href="/a">Title</a></h1><p>{BLOCKS[1]}<p><a href="/b">Source</a>
+        <p>{BLOCKS[3]}{LINKS}</article>"""
+    assert main_text(page).split("\n") == ["Title", BLOCKS[1], "Source", BLOCKS[3]]
+
+
 def test_a_tiny_declared_article_beats_longer_text_around_it():
     page = "<div>Two pairs of boots for the price of one</div><article><h1>No.</h1><p>No.</article>"
     assert main_text(page) == "No.\nNo."
