@@ -167,7 +167,7 @@ def format_chats(
 
 
 def read_back(chats: DataFrame, template: Template = Template()) -> DataFrame:
-    """Add the ``turns`` that a formatted text holds, and the unescaped ``loss_text`` of its mask."""
+    """Add the ``turns`` that a formatted text holds, and its masked ``loss_text``, unescaped."""
 
     # Finding a code point means reading up to it, so spans are cut from short pages.
     def masked(span: Column) -> Column:

@@ -171,7 +171,7 @@ def _last_ranks(ranked: DataFrame) -> DataFrame:
 
 
 def _crossing(rows: DataFrame, step: str) -> DataFrame:
-    """Per leaf, the step in which the tokens reach ``needed``, and how many it still has to give."""
+    """Per leaf, the step in which the tokens reach ``needed``, and how many it has to give."""
     so_far = F.sum("tokens").over(Window.partitionBy("path").orderBy(step))
     return (
         rows.groupBy("path", "needed", step)

@@ -88,6 +88,6 @@ def score_quality(docs: DataFrame, model: RuleEnsemble) -> DataFrame:
 
 
 def keep_good(docs: DataFrame, model: RuleEnsemble, threshold: float = THRESHOLD) -> DataFrame:
-    """The rows that ``score_quality`` puts at or above the threshold, with their columns unchanged."""
+    """The rows that ``score_quality`` puts at or above the threshold, unchanged."""
     scored = score_quality(docs.select("text", F.struct("*").alias("row")), model)
     return scored.where(F.col("score") >= threshold).select("row.*")

@@ -75,7 +75,7 @@ def top_k(
 
 def _dealt(vectors: DataFrame, name: str, group_rows: int) -> tuple[DataFrame, int]:
     """The usable vectors with the number of their group, and how many groups there are."""
-    vector = F.struct(*[F.col(part).cast("array<long>").alias(part) for part in ("terms", "weights")])
+    vector = F.struct("terms", "weights").cast("struct<terms: array<long>, weights: array<long>>")
     usable, total = materialize_with(
         vectors.where("vec_id IS NOT NULL AND array_size(terms) = array_size(weights)")
         .where("NOT exists(terms, x -> x IS NULL) AND NOT exists(weights, x -> x IS NULL)")
@@ -173,5 +173,5 @@ class InvertedIndex:
         if len(rows) <= count:
             return -np.inf
         seeds = rows[np.argpartition(partial[rows], -count)[-count:]]
-        scores = partial[seeds] + sum(weight * self._probe(number, seeds) for number, weight in rest)
-        return float(np.sort(scores)[-k])
+        probed = sum(weight * self._probe(number, seeds) for number, weight in rest)
+        return float(np.sort(partial[seeds] + probed)[-k])

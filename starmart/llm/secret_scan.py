@@ -93,11 +93,17 @@ def scan_secrets(docs: DataFrame, model: SecretModel) -> DataFrame:
     return scanned.withColumn("redacted", F.coalesce("redacted", "text", F.lit("")))
 
 
-def redact_secrets(docs: DataFrame, model: SecretModel) -> DataFrame:
-    """The same rows and columns, with the texts in which ``scan_secrets`` finds any redacted."""
+def redact_secrets(docs: DataFrame, model: SecretModel, length: str | None = None) -> DataFrame:
+    """The same rows and columns, with the texts in which ``scan_secrets`` finds any redacted.
+
+    In those rows, the column that ``length`` names gets the new number of characters.
+    """
     scanned = scan_secrets(docs.select("text", F.struct("*").alias("row")), model)
-    text = F.when(F.col("text").isNotNull(), F.col("redacted"))
-    return scanned.select(F.col("row").withField("text", text).alias("row")).select("row.*")
+    changed = F.col("row").withField("text", F.col("redacted"))
+    if length:
+        changed = changed.withField(length, F.length("redacted").cast(docs.schema[length].dataType))
+    row = F.when(F.size("findings") > 0, changed).otherwise(F.col("row"))
+    return scanned.select(row.alias("row")).select("row.*")
 
 
 def _labelled(text: str) -> list[tuple]:

@@ -1,8 +1,9 @@
 WITH texts AS (
     SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS w FROM documents
 ), windows AS (
-    SELECT doc_id, unnest(generate_series(1, len(w) - 12)) AS start,
-        unnest([array_to_string(w[i:i + 12], ' ') FOR i IN generate_series(1, len(w) - 12)]) AS passage
+    SELECT doc_id, unnest(generate_series(1, len(w) - 12)) AS start, unnest([
+        array_to_string(w[i:i + 12], ' ') FOR i IN generate_series(1, len(w) - 12)
+    ]) AS passage
     FROM texts
 ), removed AS (
     SELECT DISTINCT doc_id, unnest(range(start, start + 13)) AS place

@@ -7,6 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from starmart.llm.decontamination import decontaminate, find_contamination
+from starmart.llm.queries import read_table
 from starmart.llm.suffix_automaton import SuffixAutomaton
 from tests.llm.samples import ODD_TEXTS, by_id, words
 from tests.support import bag, frame, plan_of
@@ -59,7 +60,8 @@ def test_findings_equal_brute_force(spark, docs_of, coverage, part_bytes):
         for _ in range(60)
     ]
     texts += [*ODD_TEXTS, " ".join(sources[-1] * 700), sources[0][0], sources[0][1]]
-    result = find_contamination(docs_of(texts), frame(spark, ITEMS, items), 10, coverage, part_bytes)
+    benchmark = frame(spark, ITEMS, items)
+    result = find_contamination(docs_of(texts), benchmark, 10, coverage, part_bytes)
     found = by_id(result, "n_words", "n_hit", "item_ids", "clean_text")
     for doc_id, text in enumerate(texts):
         *counts, clean_text = found[doc_id]
@@ -69,17 +71,18 @@ def test_findings_equal_brute_force(spark, docs_of, coverage, part_bytes):
 def test_spans_are_cut_and_mostly_quoted_documents_dropped(spark, docs_of):
     items = frame(spark, ITEMS, [(1, "What is six times seven?")])
     partly = "Some of us asked: what is SIX times seven, and nobody knew."
-    rows = [(1, partly), (1, partly), (2, "What is six times seven? 42"), (None, "clean"), (4, None)]
+    rows = [(1, partly), (1, partly), (2, "What is six times seven? 42"), (None, "ok"), (4, None)]
     docs = docs_of(rows)
     cleaned = decontaminate(docs, items)
     cut = (1, "Some of us asked: , and nobody knew.")
     assert cleaned.columns == docs.columns
     assert bag(cleaned.select("doc_id", "text")) == bag([cut, cut, *rows[3:]])
-    assert bag(decontaminate(docs, items, max_hit_share=0).select("doc_id", "text")) == bag(rows[3:])
+    untouched = decontaminate(docs, items, max_hit_share=0)
+    assert bag(untouched.select("doc_id", "text")) == bag(rows[3:])
 
 
 def test_documents_are_read_once_and_not_shuffled(spark, sample_dir):
-    docs, items = (spark.read.parquet(f"{sample_dir}/{n}.parquet") for n in ("documents", "benchmark"))
+    docs, items = (read_table(spark, sample_dir, name) for name in ("documents", "benchmark"))
     plan = plan_of(decontaminate(docs, items))
     assert plan.count("EvalPython") == 1 and "Exchange" not in plan
 

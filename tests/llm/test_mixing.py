@@ -8,7 +8,7 @@ from starmart.llm.mixing import Level, Recipe, mix, plan_budgets, word_count
 from tests.llm.samples import with_clashing_columns
 from tests.support import bag, frame
 
-DOCS = {"doc_id": "bigint", "text": "string", "lang": "string", "source": "string", "size": "bigint"}
+DOCS = {"doc_id": "bigint", "text": "string", "lang": "string", "source": "string", "size": "int"}
 
 
 @pytest.fixture
@@ -40,7 +40,8 @@ def test_a_shortage_goes_to_siblings_first(budgets_of):
 
 def test_a_shortage_moves_up_when_all_siblings_are_full(budgets_of):
     leaves = {("en", "a"): 10, ("en", "b"): 5, ("de", "a"): 900, ("fr", "a"): 900, ("fr", "b"): 20}
-    recipe = Recipe([Level("lang", {"en": 6, "de": 1, "fr": 2}), Level("source")], 330, max_epochs=2)
+    levels = [Level("lang", {"en": 6, "de": 1, "fr": 2}), Level("source")]
+    recipe = Recipe(levels, total_tokens=330, max_epochs=2)
     assert budgets_of(leaves, recipe) == dict(zip(leaves, [20, 10, 100, 160, 40]))
 
 
@@ -53,7 +54,8 @@ def test_zero_weights_paths_and_a_total_beyond_reach(budgets_of):
 
 def test_each_leaf_takes_whole_epochs_and_the_shortest_prefix_of_the_next(corpus):
     recipe = Recipe([Level("lang", {"en": 0.7, "de": 0.3}), Level("source")], 31_111, 2.5, seed=3)
-    budgets = {tuple(row.path): row for row in plan_budgets(corpus, recipe, F.col("size")).collect()}
+    planned = plan_budgets(corpus, recipe, F.col("size"))
+    budgets = {tuple(row.path): row for row in planned.collect()}
     assert sum(row.budget for row in budgets.values()) == recipe.total_tokens
 
     identity = F.xxhash64("doc_id", "text")

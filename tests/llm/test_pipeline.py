@@ -70,7 +70,7 @@ def test_each_stage_takes_out_its_own_cases_and_nothing_else(spark, planted_dir)
         assert {n for n in after if after[n] != before[n]} == (set() if gone else {LEAKY})
         docs = result
     assert after[LEAKY].endswith("password=[SECRET]") and docs.count() == len(after)
-    assert docs.where("NOT n_chars <=> length(text)").isEmpty()
+    assert docs.select("doc_id", "n_chars").dropna().collect() == [(LEAKY, len(after[LEAKY]))]
 
     mixed = mixing(spark, docs, planted_dir).collect()
     assert all(row.text == after[row.doc_id] for row in mixed)

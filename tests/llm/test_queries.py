@@ -53,6 +53,12 @@ def test_against_plain_sql(spark, sample_dir, name):
     assert bag(actual) == bag(expected)
 
 
+@pytest.mark.parametrize("name", ["near_duplicate_groups", "repeated_passages"])
+def test_lost_shuffle_output_changes_nothing(spark, sample_dir, struck_stages, name):
+    result = bag(getattr(queries, name)(spark, sample_dir))
+    assert struck_stages and result == bag(run_plain_sql(plain_sql(name), sample_dir))
+
+
 def test_the_mixture_meets_the_domain_weights(spark, sample_dir):
     tokens = Counter()
     for row in queries.source_mixture(spark, sample_dir).collect():
