@@ -40,8 +40,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace every secret by a placeholder, and bring ``n_chars`` up to date."""
-    redacted = redact_secrets(docs, fit_secret_model(label_findings(docs)))
-    return redacted.withColumn("n_chars", F.length("text").cast("long"))
+    return redact_secrets(docs, fit_secret_model(label_findings(docs)), length="n_chars")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
