@@ -20,6 +20,7 @@ from starmart.scratch import scratch_folder, scratch_scope
 # Tasks work on about this much text at a time, which bounds their arrays. No text is ever split.
 BLOCK_BYTES = 2 << 20
 SPANS = "array<struct<start: long, end: long>>"
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -34,7 +35,8 @@ def single_spaced(text: Column) -> Column:
 
 
 def _blocks(texts: pa.Array) -> Iterator[slice]:
-    numbers = np.cumsum(pc.binary_length(texts).to_numpy()) // BLOCK_BYTES
+    sizes = pc.binary_length(texts).to_numpy()
+    numbers = (np.cumsum(sizes) - sizes) // BLOCK_BYTES
     return (slice(start, end) for start, end in pairwise(run_bounds(changes(numbers))))
 
 
@@ -45,6 +47,15 @@ def text_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch[block]
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark send Python about a block at a time, unless the session has chosen otherwise.
+
+    Its default of 64 MB would be held several times over, outside the executors' heap.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, BLOCK_BYTES)
+
+
 def arrow_schema(ddl: str) -> pa.Schema:
     """The Arrow form of a Spark schema."""
     return to_arrow_schema(StructType.fromDDL(ddl))
@@ -52,6 +63,7 @@ def arrow_schema(ddl: str) -> pa.Schema:
 
 def map_blocks(df: DataFrame, compute: Callable[[pa.RecordBatch], list], ddl: str) -> DataFrame:
     """Turn each block of rows into any number of new rows, which ``compute`` gives as columns."""
+    limit_batches(df.sparkSession)
     schema = arrow_schema(ddl)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -79,6 +91,7 @@ def with_computed(
     df: DataFrame, compute: Callable[..., list[tuple]], ddl: str, text: Column, *others: Column
 ) -> DataFrame:
     """Add the columns of ``ddl``. ``compute`` maps a block of the inputs to one tuple per row."""
+    limit_batches(df.sparkSession)
     fields = StructType.fromDDL(ddl)
     struct = to_arrow_type(fields)
 
