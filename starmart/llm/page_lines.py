@@ -41,6 +41,7 @@ QUALIFIERS = set("category closed has layout no open tag with without".split())
 
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_MARKUP_START = re.compile(r"<[A-Za-z/!?]")
 # Python refuses to read numbers of thousands of digits. None of them names a character.
 _OVERLONG_ENTITY = re.compile(r"&#[0-9]{100,};?")
 
@@ -133,7 +134,9 @@ class _LineReader(HTMLParser):
         return self.parse_bogus_comment(i, report)
 
     def close(self) -> None:
-        super().close()
+        """As in browsers, markup that never ends is dropped. Retrying it takes quadratic time."""
+        if not _MARKUP_START.match(self.rawdata):
+            super().close()
         self._end_line()
 
     def _element(self, tag: str, attributes: dict[str, str | None]) -> _Element:
@@ -159,8 +162,10 @@ class _LineReader(HTMLParser):
 
     def _clear_wrappers(self) -> None:
         """What only seemed to be furniture, and holds the page's title, is its frame."""
-        if self._stack[-1].in_furniture and self._stack[-1].may_wrap_page:
-            self._stack = [element._replace(in_furniture=False) for element in self._stack]
+        depth = len(self._stack) - 1
+        while self._stack[depth].in_furniture and self._stack[depth].may_wrap_page:
+            self._stack[depth] = self._stack[depth]._replace(in_furniture=False)
+            depth -= 1
 
     def _close(self, tag: str) -> None:
         closed = None

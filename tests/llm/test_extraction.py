@@ -83,6 +83,11 @@ def test_broken_markup_gives_tidy_lines(html):
     assert not text or all(line and line == " ".join(line.split()) for line in text.split("\n"))
 
 
+@pytest.mark.parametrize("opening", ["<a ", "<!--", "</", "<?", "<![", '<a b="'])
+def test_markup_that_never_ends_is_dropped_at_once(opening):
+    assert main_text("<p>Fish &amp; chips" + opening * 200_000) == "Fish & chips"
+
+
 def test_odd_pages(spark):
     long = [prose(RANDOM, 3) for _ in range(4_000)]
     rows = [(1, None), (2, ""), (3, f"<nav>{LINKS}</nav>"), (None, "plain"), (None, "plain")]
