@@ -14,6 +14,12 @@ from starmart.scratch import materialize_all
 
 COPIES_PER_ARRAY = 100_000
 
+# Repeats each row as often as its ``copies`` say, in two steps so that no array grows too long.
+EXPANSION = f"""
+LATERAL VIEW explode(sequence(1L, copies, {COPIES_PER_ARRAY})) AS piece
+LATERAL VIEW explode(sequence(piece, least(piece + {COPIES_PER_ARRAY - 1}, copies))) AS copy
+"""
+
 # A view cannot write sorted spans down as ``number_rows`` does. It takes the sort keys with the
 # lowest hashes as fences, which is an even sample that comes out the same on every evaluation,
 # and finds each row's span among them by binary search. Only the counts per span meet in one task.
@@ -44,10 +50,7 @@ numbered AS (
         rows_before + sum(copies) OVER (PARTITION BY span ORDER BY {order}) - copies AS keys_before
     FROM placed LEFT JOIN spans USING (span)
 )
-SELECT keys_before + copy AS {key}, {columns}
-FROM numbered
-LATERAL VIEW explode(sequence(1L, copies, {piece})) AS first_copy
-LATERAL VIEW explode(sequence(first_copy, least(first_copy + {piece} - 1, copies))) AS copy
+SELECT keys_before + copy AS {key}, {columns} FROM numbered {expansion}
 """
 
 
@@ -55,13 +58,15 @@ LATERAL VIEW explode(sequence(first_copy, least(first_copy + {piece} - 1, copies
 class Lookup:
     """A ``table`` whose rows match where its SQL ``key`` equals the base table's ``base_key``.
 
-    ``offers`` names the columns that may be taken from it.
+    ``offers`` names the columns that may be taken from it. One of them may be a ``serial``, which
+    numbers the rows of each key without gaps.
     """
 
     table: str
     key: str
     base_key: str
     offers: Sequence[str]
+    serial: str | None = None
 
 
 @dataclass(frozen=True)
@@ -97,16 +102,6 @@ class Enrichment:
         base = tables[self.base].alias(self.base).where(self.where)
         return left_joins(base, joins).selectExpr(*self._select_list())
 
-    def sql(self, tables: Mapping[str, str]) -> str:
-        """The same rows as a query over the given catalog names."""
-        joins = " ".join(
-            f"LEFT JOIN {tables[each.table]} AS {each.table} ON {each.base_key} = {each.key}"
-            for each in self.lookups
-        )
-        columns = ", ".join(self._select_list())
-        source = f"{tables[self.base]} AS {self.base} {joins}"
-        return f"SELECT {columns} FROM {source} WHERE {self.where}"
-
     def weighted_rows(self, tables: Mapping[str, DataFrame]) -> DataFrame:
         """Like ``rows``, but each row stands for ``copies`` equal ones, which are never made.
 
@@ -122,16 +117,38 @@ class Enrichment:
         stored = {each.table: rows for each, rows in zip(self.lookups, materialize_all(*counts))}
         return self._over_counts().rows({self.base: tables[self.base], **stored})
 
+    def sql(self, tables: Mapping[str, str]) -> str:
+        """``rows`` as a query over the given catalog names, which multiplies rows only at its end.
+
+        Of a lookup with a serial, of which there may be one, it must show nothing else.
+        """
+        serials = {each.serial: f"{each.table}_rows" for each in self.lookups if each.serial}
+        counted = self.showing({**self.columns, **{rows: rows for rows in serials.values()}})
+        columns = ", ".join(
+            f"{name} + copy % {serials[name]} AS {name}" if name in serials else name
+            for name in self.columns
+        )
+        return f"SELECT {columns} FROM ({counted.weighted_sql(tables)}) {EXPANSION}"
+
     def weighted_sql(self, tables: Mapping[str, str]) -> str:
-        """``weighted_rows`` as a query over the given catalog names."""
+        """``weighted_rows`` as a query over the given catalog names. A serial shows its first."""
 
         def counts(lookup: Lookup) -> str:
-            kept = ", ".join([f"{lookup.key} AS {lookup.table}_key", *self._shown(lookup)])
+            values = [name for name in self._shown(lookup) if name != lookup.serial]
+            groups = [lookup.key, *values]
+            if lookup.serial:
+                values.append(f"min({lookup.serial}) AS {lookup.serial}")
+                groups.append(f"{lookup.serial} div {COPIES_PER_ARRAY}")
+            values += [f"{lookup.key} AS {lookup.table}_key", f"count(*) AS {lookup.table}_rows"]
             source = f"{tables[lookup.table]} AS {lookup.table}"
-            return f"(SELECT {kept}, count(*) AS {lookup.table}_rows FROM {source} GROUP BY ALL)"
+            return f"SELECT {', '.join(values)} FROM {source} GROUP BY {', '.join(groups)}"
 
-        subqueries = {each.table: counts(each) for each in self.lookups}
-        return self._over_counts().sql({self.base: tables[self.base], **subqueries})
+        joins = " ".join(
+            f"LEFT JOIN ({counts(each)}) ON {each.base_key} = {each.table}_key"
+            for each in self.lookups
+        )
+        columns = ", ".join(self._over_counts()._select_list())
+        return f"SELECT {columns} FROM {tables[self.base]} {joins} WHERE {self.where}"
 
     def _shown(self, lookup: Lookup) -> list[str]:
         mentioned = re.findall(r"\w+", " ".join(self.columns.values()))
@@ -170,6 +187,6 @@ class Dimension:
             order=", ".join(dict.fromkeys([*self.order, *self.members.columns])),
             fence_count=spans - 1,
             steps=", ".join(str(2**bit) for bit in reversed(range(spans.bit_length()))),
-            piece=COPIES_PER_ARRAY,
+            expansion=EXPANSION,
             key=self.key,
         )

@@ -70,11 +70,12 @@ DIM_PRODUCTS = Dimension(
     ],
 )
 
+CUSTOMER_COLUMNS = tuple(schemas.GOLD["dim_customers"])
 FACT_SALES = Enrichment(
     base=SALES,
     lookups=[
         _by_text("dim_products", "product_number", "sls_prd_key"),
-        Lookup("dim_customers", "customer_id", "sls_cust_id", tuple(schemas.GOLD["dim_customers"])),
+        Lookup("dim_customers", "customer_id", "sls_cust_id", CUSTOMER_COLUMNS, "customer_key"),
     ],
     columns={
         "order_number": "sls_ord_num",

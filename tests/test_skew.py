@@ -144,18 +144,22 @@ def test_a_key_that_repeats_in_both_erp_tables_is_counted_not_multiplied(spark,
     assert findings["gender_conflict"] == findings["fact_extra_rows"] + 1 == multiplied
 
 
-def test_the_customer_view_numbers_a_hot_lookup_key_in_many_tasks(
-    spark, configure, cataloged, odd, spread
-):
+def test_no_task_of_a_view_gets_a_whole_hot_lookup_key(spark, configure, cataloged, odd, spread):
+    hot = bronze_of(spark, crm_cust_info=[(99, "H")], crm_sales_details=[("A", "P-1", 99)])
     raw = with_rows(
         odd.bronze,
-        crm_cust_info=bronze_of(spark, crm_cust_info=[{"cst_id": 99, "cst_key": "H"}]).customers,
+        crm_cust_info=hot.customers,
+        crm_sales_details=hot.sales,
         erp_cust_az12=spark.range(160).selectExpr("'H'", "date_from_unix_date(int(id))", "'F'"),
-        erp_loc_a101=spark.range(400).selectExpr("'h '", "concat('Land ', id % 40)"),
+        erp_loc_a101=spark.range(120).selectExpr("'h '", "concat('Land ', id % 40)"),
     )
     load_silver(cataloged, AS_OF, LOADED_AT, raw)
     configure({SPANS_SETTING: 200})
     publish_views(cataloged)
-    view = spark.table(cataloged.catalog_name("gold", "dim_customers"))
-    assert view.dtypes == list(schemas.GOLD["dim_customers"].items())
-    assert spread(lambda: view) == bag(gold.dim_customers(cataloged.read_silver()))
+    silver = cataloged.read_silver()
+    dimensions = gold.build_dimensions(silver)
+    star = dimensions._asdict() | {"fact_sales": gold.fact_sales(silver.sales, dimensions)}
+    for name, columns in schemas.GOLD.items():
+        view = spark.table(cataloged.catalog_name("gold", name))
+        assert view.dtypes == list(columns.items())
+        assert spread(view.toArrow) == bag(star[name])
