@@ -32,13 +32,7 @@ from starmart.llm.frames import (
     unused_name,
     with_computed,
 )
-from starmart.llm.postings import (
-    HOT_DOCUMENTS,
-    HotKeys,
-    SharedPostings,
-    find_hot_keys,
-    reduce_shared,
-)
+from starmart.llm.postings import HOT_DOCUMENTS, HotKeys, find_hot_keys, reduce_shared
 from starmart.llm.words import Remainder, Words
 from starmart.scratch import materialize, materialize_with
 
@@ -128,13 +122,6 @@ def _anchor_sets(texts: pa.Array, window: int) -> list[np.ndarray]:
     return [sorted_set(held) for held in by_text]
 
 
-def _anchors_by_document(postings: SharedPostings) -> list:
-    order = np.argsort(postings.doc_ids)
-    doc_ids = postings.doc_ids[order]
-    begins = changes(doc_ids)
-    return [doc_ids[begins], pa.ListArray.from_arrays(run_bounds(begins), postings.keys[order])]
-
-
 def _shared_passages(texts: DataFrame, window: int, hot_documents: int) -> DataFrame:
     """The stretches of text whose windows have an anchor that another document has too."""
     anchor_sets = partial(_anchor_sets, window=window)
@@ -145,13 +132,13 @@ def _shared_passages(texts: DataFrame, window: int, hot_documents: int) -> DataF
         anchor_sets,
         hot,
         size // BYTES_PER_ANCHOR,
-        _anchors_by_document,
-        "doc_id long, anchors array<long>",
+        lambda postings: [postings.doc_ids, postings.keys],
+        "doc_id long, anchor long",
     )
     per_document = materialize(
         shared.repartition("doc_id")
         .groupBy("doc_id")
-        .agg(F.flatten(F.collect_list("anchors")).alias("anchors"))
+        .agg(F.collect_list("anchor").alias("anchors"))
     )
     return map_blocks(
         texts.join(per_document, "doc_id", "left" if len(hot.keys) else "inner"),
