@@ -20,6 +20,7 @@ CHARACTER_CLASSES = {
     "punctuation_share": r"[.,;:?]",
     "symbol_share": r"[^a-z\s.,;:?\p{L}\p{M}\p{N}]",
 }
+DOUBLED_WORD = r"(?<!\S)(\S++) \1(?!\S)"
 
 
 def text_statistics(text: Column) -> dict[str, Column]:
@@ -35,6 +36,7 @@ def text_statistics(text: Column) -> dict[str, Column]:
         "distinct_word_share": (distinct_words, n_words),
         # Unlike the plain share, this hardly falls as ordinary prose grows longer.
         "vocabulary_growth": (F.log1p(distinct_words), F.log1p(n_words)),
+        "doubled_word_share": (F.regexp_count(text, F.lit(DOUBLED_WORD)), n_words),
         "distinct_line_share": (F.size(F.array_distinct(lines)), n_lines),
     } | {
         name: (F.regexp_count(text, F.lit(pattern)), chars)
@@ -54,7 +56,7 @@ def fit_quality(
     """Learn ``labels.quality`` (0 or 1, by ``doc_id``) from at most ``max_rows`` labelled texts.
 
     The labels are drawn by a hash of their id. Null labels and ids are ignored, repeats count once,
-    and contradicting labels both count. Without labels, every text scores 0.5.
+    and contradicting labels both count. Without labels, the rules give every text 0.5.
     """
     draw = F.xxhash64("doc_id")
     usable = labels.select("doc_id", "quality").where("doc_id IS NOT NULL AND quality IN (0, 1)")
@@ -76,15 +78,16 @@ def fit_quality(
 def score_quality(docs: DataFrame, model: RuleEnsemble) -> DataFrame:
     """Add the ``score``, from 0 to 1: how likely the text is of good quality.
 
-    It depends on the row's whole text alone, so repeats score alike. Null is scored as the empty
-    text. Only the statistics that the rules test are computed. An empty table stays empty.
+    It depends on the row's whole text alone, so repeats score alike. A text without words, or null,
+    scores 0. Only the statistics that the rules test are computed. An empty table stays empty.
     """
     statistics = text_statistics(text_of())
     held = {name: unused_name(docs, name) for name in model.statistics}
     if held:
         docs = with_evaluated(docs, {held[name]: statistics[name] for name in held})
     score = model.probability({name: F.col(column) for name, column in held.items()})
-    return docs.withColumn("score", score).drop(*held.values())
+    has_words = F.col("text").rlike(r"\S")
+    return docs.withColumn("score", F.when(has_words, score).otherwise(0.0)).drop(*held.values())
 
 
 def keep_good(docs: DataFrame, model: RuleEnsemble, threshold: float = THRESHOLD) -> DataFrame:

@@ -93,7 +93,7 @@ def fit_rule_ensemble(
 
 
 def _propose_rules(statistics: Mapping[str, np.ndarray], labels: np.ndarray) -> list[Rule]:
-    """The paths of boosted trees. Of rules that pick the same rows, the shortest stays."""
+    """The paths of boosted trees. Of rules that part the rows alike, the clearest stays."""
     random = np.random.default_rng(0)
     residuals = labels - labels.mean()
     proposed: list[Rule] = []
@@ -105,12 +105,21 @@ def _propose_rules(statistics: Mapping[str, np.ndarray], labels: np.ndarray) ->
             proposed.append(rule)
             residuals -= LEARNING_RATE * leaf_value * holds(rule, statistics)
     distinct: dict[bytes, Rule] = {}
-    for rule in sorted(proposed, key=len):
+    for rule in sorted(proposed, key=lambda rule: (-_margin(rule, statistics), len(rule))):
         picked = holds(rule, statistics)
         distinct.setdefault(np.packbits(picked ^ picked[0]).tobytes(), rule)
     return list(distinct.values())
 
 
+def _margin(rule: Rule, statistics: Mapping[str, np.ndarray]) -> float:
+    """How many standard deviations the nearest row is from changing the rule's verdict."""
+    slack = [
+        (statistics[name] - threshold) * (1 if above else -1) / statistics[name].std()
+        for name, above, threshold in rule
+    ]
+    return float(np.abs(np.min(slack, axis=0)).min())
+
+
 def _grow(
     statistics: Mapping[str, np.ndarray], targets: np.ndarray, rows: np.ndarray, path: Rule
 ) -> Iterator[tuple[Rule, float]]:

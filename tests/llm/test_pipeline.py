@@ -50,7 +50,7 @@ def planted_dir(tmp_path) -> str:
         (n, text, random.choice(["en", "de", None]), random.choice(["src0", "src11", None]), None)
         for n, text in texts.items()
     ]
-    labels = [(n, int(n not in JUNK)) for n in texts if n not in JUNK[::2]]
+    labels = [(n, int(n not in JUNK)) for n in texts if n not in [*JUNK[::2], BLANK]]
     return write_tables(
         tmp_path,
         documents=documents + documents[:3],
@@ -62,7 +62,8 @@ def planted_dir(tmp_path) -> str:
 def test_each_stage_takes_out_its_own_cases_and_nothing_else(spark, planted_dir):
     docs = with_clashing_columns(read_table(spark, planted_dir, "documents"))
     *filters, (_, mixing) = corpus_pipeline.STAGES
-    for (_, stage), gone in zip(filters, [JUNK, [COPY, NEAR_COPY], [QUOTING], []], strict=True):
+    cases = [[*JUNK, BLANK], [COPY, NEAR_COPY], [QUOTING], []]
+    for (_, stage), gone in zip(filters, cases, strict=True):
         before = dict(docs.select("doc_id", "text").collect())
         result = materialize(stage(spark, docs, planted_dir))
         after = dict(result.select("doc_id", "text").collect())

@@ -13,7 +13,12 @@ from tests.llm.samples import ODD_TEXTS, by_id, documents, prose
 from tests.support import frame, plan_of
 
 LABELS = {"doc_id": "bigint", "quality": "int"}
-CORRUPTIONS = [str.upper, lambda text: text.replace(" ", " #@ "), lambda text: text[:6] * 60]
+CORRUPTIONS = [
+    str.upper,
+    lambda text: text.replace(" ", " #@ "),
+    lambda text: text[:6] * 60,
+    lambda text: " ".join(f"{word} {word}" for word in text.split()),
+]
 
 
 @pytest.fixture(scope="module")
@@ -56,6 +61,12 @@ def test_a_conjunction_is_learned_from_noisy_labels_and_compiles(spark):
     assert [row[0] for row in compiled] == pytest.approx(sigmoid(logits[:50]))
 
 
+def test_of_equally_good_rules_the_one_with_the_widest_gap_is_kept():
+    labels, noise = np.arange(100) % 2, np.random.default_rng(2).random((3, 100))
+    values = {name: labels * gap + own for name, gap, own in zip("abc", (1, 9, 1.1), noise)}
+    assert fit_rule_ensemble(values, labels).statistics == ["b"]
+
+
 def test_statistics_by_hand(spark):
     statistics = text_statistics(F.lit("É1 b, #\n\nÉ1 b, #"))
     assert spark.range(1).withColumns(statistics).drop("id").first().asDict() == pytest.approx(
@@ -65,6 +76,7 @@ def test_statistics_by_hand(spark):
             "words_per_line": 3,
             "distinct_word_share": 0.5,
             "vocabulary_growth": np.log(4) / np.log(7),
+            "doubled_word_share": 0,
             "distinct_line_share": 0.5,
             "capital_share": 2 / 16,
             "digit_share": 2 / 16,
@@ -84,7 +96,8 @@ def test_unseen_junk_goes_and_prose_stays(docs_of, texts, model):
 def test_odd_texts_get_scores(docs_of, model):
     scored = score_quality(docs_of([*ODD_TEXTS, "la " * 50_000]), model)
     scores = by_id(scored, "score")
-    assert all(0 < score < 1 for score in scores.values()) and scores[0] == scores[1]
+    assert [scores.pop(wordless) for wordless in range(3)] == [0, 0, 0]
+    assert all(0 < score < 1 for score in scores.values())
     assert scored.first().symbol_share == "extra"
     assert keep_good(docs_of([]), model).isEmpty()
 
