@@ -23,7 +23,7 @@ from starmart.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality rules reject. Without labels, all stay."""
+    """Drop the documents that the quality rules reject. Without labels, only wordless ones go."""
     labels = read_table(spark, sf_dir, "labels").where(~is_held_out())
     return keep_good(docs, fit_quality(docs, labels))
 
