@@ -10,7 +10,6 @@ docstrings define what happens to nulls, repeats, long texts and empty tables.
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starmart.llm.decontamination import decontaminate
 from starmart.llm.jaccard import drop_near_duplicates
