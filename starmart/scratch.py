@@ -63,9 +63,10 @@ def materialize(df: DataFrame) -> DataFrame:
     """Write the rows to a scratch table and read them back.
 
     This cuts the lineage and fixes the rows for good. It is also how the smaller side of a join
-    is prepared: Spark sees its true size, broadcasts it only if that is below
+    is prepared: Spark sees its stored size, broadcasts it only if that is below
     ``spark.sql.autoBroadcastJoinThreshold``, and otherwise plans a shuffle on both sides, which
-    adaptive execution needs in order to split a hot key.
+    adaptive execution needs in order to split a hot key. Copies of a row take next to no stored
+    bytes, so a side that may have many must be counted first, as ``left_join`` does.
     """
     spark = df.sparkSession
     path = scratch_folder(spark, "table").uri

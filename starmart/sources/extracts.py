@@ -5,8 +5,8 @@ many lines lie before its own. Such lines carry their ``block`` and are numbered
 first. ``with_true_line_numbers`` mends that for the few lines whose number matters.
 """
 
+import re
 from functools import cached_property
-from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,6 +20,7 @@ MAX_WHOLE_FILE_BYTES = 32 * 2**20
 TEXT_OPTIONS = {"recursiveFileLookup": "true", "lineSep": "\n"}
 BLOCK = {"block": "struct<first_line: bigint, start: bigint>"}
 
+_SCHEME_AND_HOST = r"^[^/]*(//[^/]*)?"
 _BLOCK_BYTES = "spark.sql.files.maxPartitionBytes"
 # The lower 33 bits of ``monotonically_increasing_id`` count a task's rows.
 _ROWS_PER_TASK = 2**33
@@ -31,8 +32,8 @@ class SourceFolder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        root = urlparse(Folder(spark, path).qualified().uri, allow_fragments=False).path
-        self._root_pattern = rf"^[^/]*(//[^/]*)?(/[^/]+){{{root.count('/')}}}/"
+        root = re.sub(_SCHEME_AND_HOST, "", Folder(spark, path).qualified().uri)
+        self._root_pattern = rf"{_SCHEME_AND_HOST}(/[^/]+){{{root.count('/')}}}/"
 
     def files(self) -> DataFrame:
         """Each file's whole relative path, size and ``source_table``, if it feeds one."""
