@@ -152,10 +152,11 @@ def _counts(docs: DataFrame, tokenizer: TokenizerFile, cache: Table) -> DataFram
     def stored() -> DataFrame:
         return cache.read().where(F.col("tokenizer") == tokenizer.digest)
 
-    texts = docs.select(F.struct("doc_id", F.xxhash64("text")).alias("place"), text_of())
-    digest = F.unhex(F.sha2(tokenizer.normalised(F.col("text")), 256))
-    n_bytes = F.octet_length("text").cast("long")
-    keyed = materialize(texts.select("place", digest.alias("digest"), n_bytes.alias("n_bytes")))
+    place = F.concat_ws(":", F.xxhash64("text"), "doc_id").alias("place")
+    texts = docs.select("doc_id", place, text_of())
+    digest = F.unhex(F.sha2(tokenizer.normalised(F.col("text")), 256)).alias("digest")
+    n_bytes = F.octet_length("text").cast("long").alias("n_bytes")
+    keyed = materialize(texts.select("doc_id", "place", digest, n_bytes))
     distinct = keyed.groupBy("digest").agg(F.min("place").alias("place"))
     misses, found = materialize_with(
         distinct.join(stored(), "digest", "left_anti"), misses=F.count("*")
@@ -167,7 +168,7 @@ def _counts(docs: DataFrame, tokenizer: TokenizerFile, cache: Table) -> DataFram
 
     counts = stored().groupBy(F.col("digest").alias("known")).agg(F.min("n_tokens").alias("n"))
     return keyed.join(counts, same_key("digest", "known")).select(
-        "place.doc_id", "n_bytes", F.col("n").alias("n_tokens")
+        "doc_id", "n_bytes", F.col("n").alias("n_tokens")
     )
 
 

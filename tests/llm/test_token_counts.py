@@ -9,9 +9,10 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from starmart.llm import token_counts
 from starmart.llm.token_counts import TokenizerFile, count_tokens, token_cache
 from tests.llm.samples import ODD_TEXTS, by_id, prose
-from tests.support import bag
+from tests.support import bag, plan_of
 
 WORD_BPE, BYTE_BPE, PIECES = "word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model"
 AWKWARD = ["<|endoftext|>", "<|ENDOFTEXT|>", "it's", "'S", "ΑΣ", "é", "́", "İ", "1234"]
@@ -69,6 +70,21 @@ def test_only_distinct_misses_are_appended(docs_of, cache):
     assert cache.read().count() == 3
 
 
+def test_texts_are_shuffled_at_most_once(spark, configure, sample_dir, cache, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    plans, encode = [], token_counts._encoded
+
+    def recording(texts, tokenizer):
+        plans.append(plan_of(texts))
+        return encode(texts, tokenizer)
+
+    monkeypatch.setattr(token_counts, "_encoded", recording)
+    docs = spark.read.parquet(f"{sample_dir}/documents.parquet")
+    count_tokens(docs, TokenizerFile.read(path_of(WORD_BPE)), cache)
+    # One shuffle is the texts', and the other the misses'.
+    assert [plan.count("Exchange") for plan in plans] == [2]
+
+
 def test_stored_counts_are_used_even_if_stored_twice(docs_of, cache):
     tokenizer = TokenizerFile.read(path_of(WORD_BPE))
     count_tokens(docs_of(["a b"]), tokenizer, cache)
