@@ -2,7 +2,8 @@
 
 Each line's ratio is smoothed over its neighbours, and the lines are clustered into dense and sparse
 ones. The dense lines then choose the regions of the page to keep, so that headings and short
-paragraphs stay with their article. Link text and declared page furniture count as markup.
+paragraphs stay with their article. Link text and declared page furniture count as markup. Where
+a title heads a dense region, that region leads, however much other text the page has.
 """
 
 from collections import Counter
@@ -12,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from starmart.llm.frames import text_of, with_computed
-from starmart.llm.page_lines import Line, Region, read_lines
+from starmart.llm.page_lines import HEADINGS, Line, Region, read_lines
 
 SMOOTHING_LINES = 1.0
 # Where a page declares an article, text outside it counts for this much.
@@ -21,6 +22,8 @@ OUTSIDE_WEIGHT = 0.05
 NEIGHBOUR_SHARE = 0.25
 # A line with less than this share of its text outside links is a link line.
 MIN_PLAIN_SHARE = 0.2
+# A title's region with this many dense lines of text is an article, not a masthead or a summary.
+MIN_BODY_LINES = 2
 
 
 def extract_text(pages: DataFrame, smoothing: float = SMOOTHING_LINES) -> DataFrame:
@@ -42,7 +45,7 @@ def extract_text(pages: DataFrame, smoothing: float = SMOOTHING_LINES) -> DataFr
 
 def main_text(html: str, smoothing: float = SMOOTHING_LINES) -> str:
     """The main text of one page."""
-    lines = read_lines(html)
+    lines = _narrowed_to_titled_article(read_lines(html))
     chars = _content_chars(lines)
     if not chars.any():
         return ""
@@ -67,6 +70,24 @@ def cluster_threshold(values: np.ndarray) -> float:
     return threshold
 
 
+def _title(lines: list[Line]) -> Line | None:
+    """The first top-level heading outside the furniture, if possible one of a declared article."""
+    titles = [line for line in lines if line.block == "h1" and not line.in_furniture]
+    return max(titles, key=lambda line: line.in_article, default=None)
+
+
+def _narrowed_to_titled_article(lines: list[Line]) -> list[Line]:
+    """Around an article element that holds the title and more, everything is furniture."""
+    title = _title(lines)
+    if not title or title.region.tag != "article":
+        return lines
+    if sum(line.region is title.region and not line.in_furniture for line in lines) < 2:
+        return lines
+    return [
+        line if line.region is title.region else line._replace(in_furniture=True) for line in lines
+    ]
+
+
 def _content_chars(lines: list[Line]) -> np.ndarray:
     chars = np.array([0 if line.in_furniture else line.plain_chars for line in lines], float)
     declared = np.array([line.in_article for line in lines], bool)
@@ -74,22 +95,65 @@ def _content_chars(lines: list[Line]) -> np.ndarray:
 
 
 def _content(lines: list[Line], dense_chars: np.ndarray) -> list[Line]:
-    """The lines of the densest region and its dense neighbours, and what lies between them."""
+    """The lines of the leading region and its dense neighbours, those between, and the heading."""
     mass: Counter[Region] = Counter()
+    body_lines: Counter[Region] = Counter()
     for line, chars in zip(lines, dense_chars):
         mass[line.region] += chars
-    [(densest, most)] = mass.most_common(1)
-    chosen = {
+        body_lines[line.region] += chars > 0 and line.block not in HEADINGS
+    [(lead, most)] = mass.most_common(1)
+    title = _title(lines)
+    if title and _heads_an_article(title.region, lead, body_lines[title.region]):
+        lead, most = title.region, mass[title.region] or most
+        neighbours = _continuations(lines[lines.index(title) :])
+    else:
+        neighbours = {region for region in mass if _are_near(region, lead)}
+    chosen = {lead} | {
         region
         for region, chars in mass.items()
-        if (chars >= NEIGHBOUR_SHARE * most and _are_near(region, densest))
-        or (chars > 0 and region.parent is densest)
+        if (region in neighbours and chars >= NEIGHBOUR_SHARE * most)
+        or (region in neighbours and chars > 0 and region.tag == lead.tag == "section")
+        or (chars > 0 and region.parent is lead)
+        or _is_data_cell(region, lead)
     }
-    if any(line.in_article and line.region is densest for line in lines):
+    if any(line.in_article and line.region is lead for line in lines):
         lines = [line for line in lines if line.in_article]
-    places = [place for place, line in enumerate(lines) if line.region in chosen]
-    between = lines[places[0] : places[-1] + 1]
-    return _without_navigation([line for line in between if not line.in_furniture])
+    places = [n for n, line in enumerate(lines) if line.region in chosen and not line.in_furniture]
+    kept = [line for line in lines[places[0] : places[-1] + 1] if not line.in_furniture]
+    if places[0] and _is_heading_of(lines[places[0] - 1], kept[0]):
+        kept.insert(0, lines[places[0] - 1])
+    return _without_navigation(kept)
+
+
+def _heads_an_article(titled: Region, densest: Region, body_lines: int) -> bool:
+    """Whether the title's region holds the text that it heads. The whole page doesn't count."""
+    holds_text = titled in (densest, densest.parent) or body_lines >= MIN_BODY_LINES
+    return holds_text and titled.tag != "body"
+
+
+def _continuations(lines: list[Line]) -> set[Region]:
+    """The siblings of the first line's region that are marked up like it and have no link line."""
+    first = lines[0].region
+    plain = {line.region for line in lines} - {line.region for line in lines if _is_link(line)}
+    kind = first.parent, first.tag, first.classes
+    return {region for region in plain if (region.parent, region.tag, region.classes) == kind}
+
+
+def _is_data_cell(region: Region, lead: Region) -> bool:
+    """Whether the region is a cell of a table in the leading region, and not of the page's grid."""
+    return region.tag == "td" and region.parent.parent is lead and lead.tag != "body"
+
+
+def _is_heading_of(line: Line, first: Line) -> bool:
+    """Whether the line just before the content heads it. The page's own header does not."""
+    if line.block not in HEADINGS or first.block in HEADINGS:
+        return False
+    in_own_header = line.in_header and (line.region.parent or line.region).tag != "body"
+    return _are_near(line.region, first.region) and (in_own_header or not line.in_furniture)
+
+
+def _is_link(line: Line) -> bool:
+    return line.plain_chars < MIN_PLAIN_SHARE * len(line.text)
 
 
 def _are_near(one: Region, other: Region) -> bool:
@@ -100,6 +164,6 @@ def _are_near(one: Region, other: Region) -> bool:
 def _without_navigation(lines: list[Line]) -> list[Line]:
     """Drop link lines that stand next to another, or at an end of an undeclared article."""
     at_the_ends = not lines[0].in_article
-    links = [line.plain_chars < MIN_PLAIN_SHARE * len(line.text) for line in lines]
+    links = [_is_link(line) for line in lines]
     neighbours = zip([at_the_ends, *links], [*links[1:], at_the_ends])
     return [line for line, link, near in zip(lines, links, neighbours) if not (link and any(near))]

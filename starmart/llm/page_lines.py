@@ -18,6 +18,7 @@ BLOCKS = CONTAINERS | set(
     "address blockquote br caption dd details dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 "
     "hr li ol p pre summary th tr ul".split()
 )
+HEADINGS = {f"h{level}" for level in range(1, 7)}
 # The open elements that a start tag ends without an end tag, innermost first.
 IMPLIED_ENDS = {
     "li": ["li"],
@@ -29,17 +30,24 @@ IMPLIED_ENDS = {
 }
 # Words in a class, id or role that mark what surrounds an article.
 FURNITURE_WORDS = set(
-    "ad ads advert adverts advertisement alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies dialog footer header masthead menu modal nav "
-    "navbar navigation newsletter notice pagination popup promo related replies share sidebar "
-    "social sponsor sponsored subscribe toolbar".split()
+    "ad ads adsbygoogle advert adverts advertisement advertising alert banner breadcrumb "
+    "breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright "
+    "dialog disqus foot footer gdpr header masthead menu modal nav navbar navigation newsletter "
+    "notice pagination popup promo related replies respond share sidebar signup social sponsor "
+    "sponsored subscribe toolbar topbar".split()
 )
 # Of those elements and words, the ones that some sites also put around a whole page.
 WRAPPERS = {"form", "sidebar"}
 # Words that make a class, such as "has-sidebar", describe the element's surroundings or topic.
-QUALIFIERS = set("category closed has layout no open tag with without".split())
+QUALIFIERS = set("category closed enabled free has layout no open tag with without".split())
 
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Subheadings that open the reader comments, in English, German, Spanish and French.
+_COMMENTS_HEADING = re.compile(
+    r"((\d+|reader|readers'|user) )?(comments|kommentare|comentarios|commentaires)( \(\d+\))?:?"
+    r"|\d+ (comment|reply|replies|responses?)|leave a (comment|reply)",
+    re.IGNORECASE,
+)
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _MARKUP_START = re.compile(r"<[A-Za-z/!?]")
 # Python refuses to read numbers of thousands of digits. None of them names a character.
@@ -51,16 +59,23 @@ class Region:
     """A container element. Its ``parent`` is the container around it."""
 
     parent: "Region | None" = None
+    tag: str = "body"
+    classes: str = ""
 
 
 class Line(NamedTuple):
-    """The text between two block boundaries, with the tags that were read since the line before."""
+    """The text between two block boundaries, with the tags that were read since the line before.
+
+    ``block`` is the tag around it. A line is ``in_header`` if that is its only kind of furniture.
+    """
 
     text: str
     tags: int
     plain_chars: int
+    block: str
     region: Region
     in_furniture: bool
+    in_header: bool
     in_article: bool
 
 
@@ -71,6 +86,7 @@ class _Element(NamedTuple):
     block: int
     region: Region
     in_furniture: bool = False
+    in_header: bool = False
     in_article: bool = False
     in_link: bool = False
     unseen: bool = False
@@ -100,6 +116,7 @@ class _LineReader(HTMLParser):
         self._open: Counter[str] = Counter()
         self._pieces: list[str] = []
         self._tags = self._plain_chars = 0
+        self._last_paragraph_region: Region | None = None
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS and not self._stack[-1].unseen:
@@ -146,18 +163,28 @@ class _LineReader(HTMLParser):
         marks = (names & FURNITURE_WORDS) | ({tag} & FURNITURE)
         if parent.in_article:
             marks.discard("header")
+        # By the HTML standard, articles within an article are comments on it or related to it.
+        follows_text = parent.region is self._last_paragraph_region
+        is_nested = tag == "article" == parent.region.tag and follows_text
+        if is_nested:
+            marks.add("related")
+        in_furniture = (parent.in_furniture or bool(marks)) and not is_main
+        only_headers = marks <= {"header"} and parent.in_header >= parent.in_furniture
+        may_wrap_page = marks <= WRAPPERS or (tag == "article" and not is_nested)
+        region = Region(parent.region, tag, attributes.get("class") or "")
         is_hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or "")
         # Everything inside an article element is one region, however the article is subdivided.
         opens_region = tag in CONTAINERS and not self._open["article"]
         return _Element(
             tag,
             block=len(self._stack) if tag in BLOCKS else parent.block,
-            region=Region(parent.region) if opens_region else parent.region,
-            in_furniture=(parent.in_furniture or bool(marks)) and not is_main,
+            region=region if opens_region else parent.region,
+            in_furniture=in_furniture,
+            in_header=in_furniture and only_headers,
             in_article=parent.in_article or is_main or tag == "article",
             in_link=parent.in_link or (tag == "a" and "href" in attributes),
             unseen=parent.unseen or tag in UNSEEN or bool(is_hidden),
-            may_wrap_page=parent.may_wrap_page and marks <= WRAPPERS,
+            may_wrap_page=parent.may_wrap_page and may_wrap_page,
         )
 
     def _clear_wrappers(self) -> None:
@@ -167,6 +194,12 @@ class _LineReader(HTMLParser):
             self._stack[depth] = self._stack[depth]._replace(in_furniture=False)
             depth -= 1
 
+    def _make_furniture(self, depth: int) -> None:
+        """The rest of the open element at that depth is furniture."""
+        self._stack[depth:] = [
+            element._replace(in_furniture=True, in_header=False) for element in self._stack[depth:]
+        ]
+
     def _close(self, tag: str) -> None:
         closed = None
         while closed != tag:
@@ -175,8 +208,13 @@ class _LineReader(HTMLParser):
 
     def _end_line(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
-            block = self._stack[self._stack[-1].block]
-            place = block.region, block.in_furniture, block.in_article
-            self.lines.append(Line(text, self._tags, self._plain_chars, *place))
+            depth = self._stack[-1].block
+            if self._stack[depth].tag in HEADINGS - {"h1"} and _COMMENTS_HEADING.fullmatch(text):
+                self._make_furniture(depth - 1)
+            block = self._stack[depth]
+            place = block.region, block.in_furniture, block.in_header, block.in_article
+            self.lines.append(Line(text, self._tags, self._plain_chars, block.tag, *place))
+            if block.tag == "p" and not block.in_furniture:
+                self._last_paragraph_region = block.region
             self._tags = 0
         self._pieces, self._plain_chars = [], 0

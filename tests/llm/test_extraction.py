@@ -13,7 +13,9 @@ from tests.support import bag, frame
 
 RANDOM = Random(10)
 BLOCKS = ["A title", prose(RANDOM, 9), "Short.", prose(RANDOM, 14), prose(RANDOM, 6), "The end."]
-ARTICLE = f"<h1>{BLOCKS[0]}</h1>" + "".join(f"<p>{block}</p>" for block in BLOCKS[1:])
+TITLE, BODY = f"<h1>{BLOCKS[0]}</h1>", "".join(f"<p>{block}</p>" for block in BLOCKS[1:])
+ARTICLE = TITLE + BODY
+ESSAY = f"<p>{prose(RANDOM, 90)}</p>"
 LINKS = "<ul>" + "".join(f'<li><a href="/{n}">Section {n}</a>' for n in range(8)) + "</ul>"
 CHATTER = "".join(f"<div><b>Reader {n}</b><p>{prose(RANDOM, 12)}</p></div>" for n in range(5))
 
@@ -36,8 +38,25 @@ LAYOUTS = {
     "misnamed frame": f"""<form><div class="content-sidebar-wrap"><div>{ARTICLE}</div>
         <div class="sidebar">{prose(RANDOM, 20)}</div></div></form>""",
     "bare": ARTICLE,
+    "title beside": f"<div>{LINKS}</div><div><div>{TITLE}</div><div>{BODY}</div></div>",
+    "title above": f"<nav>{LINKS}</nav><main>{TITLE}<div>{BODY}</div></main>",
+    "title in a header": f"<div><header>{TITLE}</header><div>{BODY}</div></div>",
+    "title in a named header": f'<div><div class="entry-header">{TITLE}</div>{BODY}</div>',
+    "site title": f"<header><h1>Example</h1></header><div><h2>{BLOCKS[0]}</h2>{BODY}</div>",
+    "longer comments": f"<div>{ARTICLE}</div><div><div>{ESSAY}</div><div>{ESSAY}</div></div>",
+    "comments as articles": f"<main><article>{ARTICLE}</article><article>{ESSAY * 9}</article>",
+    "nested comments": f"<article>{ARTICLE}<section><article>{ESSAY}</article></section></article>",
+    "headed comments": f"<article>{ARTICLE}<h3>2 Comments</h3>{ESSAY}{ESSAY}</article>",
+    "unnamed sidebar": f"<div><div>{ARTICLE}</div><div><h3>About</h3>{ESSAY}{LINKS}</div></div>",
+    "unnamed notice": f"<div>{ESSAY}<button>Agree</button></div><div>{ARTICLE}</div>",
+    "unknown names": f'<div class="c1">{ARTICLE}</div><div class="c2">{ESSAY}</div>',
+    "misnamed article": f'<article class="post social-news">{ARTICLE}</article>',
+    "wrapped article": f"<article>{TITLE}<article>{BODY}</article></article>",
+    "closing table": f"<div>{ARTICLE.replace('<p>The end.</p>', '<table><tr><td>The end.')}</div>",
+    "sections": f"<section>{ARTICLE.replace(BLOCKS[3], f'{BLOCKS[3]}</section><section>')}",
 }
-FRAGMENTS = "<p> </p> <div> </div> <article> </body> <nav> <a <![ <!-- --> <script> & &# ; é <br/>"
+FRAGMENTS = """<p> </p> <div> </div> <article> </body> <nav> <a <![ <!-- --> <script> & &# ; é <br/>
+    <h1> </h1> <h2> </h2> Comments <header> <form> <main> <table> <td>"""
 
 
 @pytest.mark.parametrize("layout", LAYOUTS)
