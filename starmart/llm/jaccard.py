@@ -4,12 +4,14 @@
    document are only counted. Those held by the very same documents become one weighted token.
 2. Documents with equal sets become one set. A set with too few shared shingles is finished.
 3. Each remaining set is stored in one block of bounded size, with the sets that are most likely
-   its partners. It also visits every block with which it shares a token of its prefix: two similar
-   sets always share one (Chaudhuri et al., 2006).
+   its partners. It also visits every block with which it shares a token of its prefix.
 4. A task builds a block's prefix tree and searches it with a bounded share of the visitors. It
    reports link counts and a spanning forest, never the pairs.
+
+Where only the components are wanted, sets that are known to be connected are not compared again.
 """
 
+from collections.abc import Callable
 from fractions import Fraction
 from functools import partial
 
@@ -30,14 +32,24 @@ from starmart.llm.postings import (
     reduce_shared,
 )
 from starmart.llm.prefix_tree import OrderedSet, PrefixTree
+from starmart.llm.set_blocks import (
+    blocks_in_reach,
+    clan_homes,
+    earlier_blocks,
+    earlier_blocks_of_others,
+    family_homes,
+    hubs,
+    plan_visits,
+)
 from starmart.llm.words import Words
 from starmart.operators.components import connected_components
-from starmart.operators.joins import join_on
 from starmart.scratch import materialize, materialize_with
 
 BLOCK_TOKENS = 400_000
 # Besides its tokens, a set counts as this many, which bounds the number of sets in a block.
 TOKENS_PER_SET = 100
+# Up to this many blocks in a family, comparing them all costs less than a second search.
+CROWDED_BLOCKS = 8
 
 _PROFILE = """doc_id long, n_shingles long, digest binary,
     hot array<struct<holders: long, token: long, weight: long>>"""
@@ -61,21 +73,27 @@ def jaccard_join(
     document, with the greatest of their texts; rows without an id take no part. An empty table
     gives an empty result. ``block_tokens`` and ``hot_documents`` only spread the work.
     """
-    join = partial(_join, identified(docs), shingle_words, threshold, block_tokens, hot_documents)
+    links = partial(_all_links, block_tokens=block_tokens)
+    join = partial(_join, identified(docs), shingle_words, threshold, hot_documents, links)
     return stored_result(docs.sparkSession, join)
 
 
 def drop_near_duplicates(
-    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8
+    docs: DataFrame,
+    shingle_words: int = 5,
+    threshold: float = 0.8,
+    block_tokens: int = BLOCK_TOKENS,
+    hot_documents: int = HOT_DOCUMENTS,
 ) -> DataFrame:
     """Keep, with all its columns, one row of the first document of each ``jaccard_join`` component.
 
-    Documents without words and rows without an id are nobody's duplicates, so they all stay.
+    Documents without words and rows without an id are nobody's duplicates, so they all stay. No
+    links are counted, so a large family of mutual near copies costs time in proportion to its size.
     """
-    known = identified(docs)
+    known, links = identified(docs), partial(_connecting_links, block_tokens=block_tokens)
 
     def later_copies() -> DataFrame:
-        components = _join(known, shingle_words, threshold, BLOCK_TOKENS, HOT_DOCUMENTS)
+        components = _join(known, shingle_words, threshold, hot_documents, links)
         return components.where("doc_id != component_id").select("doc_id")
 
     later = stored_result(docs.sparkSession, later_copies)
@@ -96,7 +114,11 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
 
 
 def _join(
-    docs: DataFrame, width: int, threshold: float, block_tokens: int, hot_documents: int
+    docs: DataFrame,
+    width: int,
+    threshold: float,
+    hot_documents: int,
+    find_links: Callable[[DataFrame, Fraction], DataFrame],
 ) -> DataFrame:
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("shingles need a word, and the threshold must be above 0 and at most 1")
@@ -110,8 +132,7 @@ def _join(
     distinct = materialize(_distinct_sets(profiles))
     shared = reduce_shared(texts, shingles, hot, total["shingles"] or 0, _weighted_tokens, _TOKENS)
     sets = materialize(_ordered_sets(distinct, shared, least))
-    linked = materialize(_search_blocks(sets, _visits(sets, block_tokens), least))
-    return _per_document(profiles, distinct, linked)
+    return _per_document(profiles, distinct, materialize(find_links(sets, least)))
 
 
 def _profile(shingles: KeySets, hot: HotKeys, block: pa.RecordBatch) -> list:
@@ -194,44 +215,33 @@ def _prefix(tokens: Column, spare: Column) -> Column:
     return F.slice(tokens["token"], 1, F.aggregate(tokens, nothing, advance)["count"])
 
 
-def _with_load(rows: DataFrame, key: str) -> DataFrame:
-    """Add the ``load``: the summed cost of all rows with the same key."""
-    loads = rows.groupBy(F.col(key).alias("loaded")).agg(F.sum("cost").alias("load"))
-    return join_on(rows, F.col(key), materialize(loads), F.col("loaded")).drop("loaded")
+def _all_links(sets: DataFrame, least: Fraction, block_tokens: int) -> DataFrame:
+    """What ``_search`` finds when every two sets that may be similar meet exactly once."""
+    homes = materialize(family_homes(sets, block_tokens))
+    return _search_blocks(sets, plan_visits(homes, earlier_blocks(homes), block_tokens), least)
 
 
-def _visits(sets: DataFrame, block_tokens: int) -> DataFrame:
-    """Which set goes to which ``block`` and ``share``, to be ``stored`` there or to search it.
+def _connecting_links(sets: DataFrame, least: Fraction, block_tokens: int) -> DataFrame:
+    """Enough of ``_all_links`` to give the same components.
 
-    Sets whose busiest prefix token is the same make a family, which is dealt into blocks. Blocks
-    are ordered, large families first, and a set visits only earlier ones. So each pair meets once.
+    The sets of crowded families first search a few hubs, which gathers most of them into clans. The
+    full search then leaves out only the pairs within a clan, which could not connect anything new.
     """
-    pieces = F.ceil(F.col("load") / block_tokens)
-    prefixes = sets.select("set_id", "cost", F.explode("prefix").alias("token"))
-    block = F.struct(
-        (-F.col("load")).alias("rank"), "token", F.pmod(F.xxhash64("set_id"), pieces).alias("piece")
-    )
-    homes = materialize(
-        _with_load(prefixes, "token")
-        .groupBy("set_id", "cost")
-        .agg(F.min(block).alias("home"), F.collect_list("token").alias("prefix"))
-    )
-    starts = homes.select("set_id", "cost", "home", F.explode("prefix").alias("token"))
-    doors = materialize(starts.selectExpr("token AS door", "home AS block").distinct())
-    abroad = join_on(starts, F.col("token"), doors, F.col("door")).where("block < home")
-    visits = materialize(
-        homes.selectExpr("set_id", "cost", "home AS block", "true AS stored").union(
-            abroad.selectExpr("set_id", "cost", "block", "false").distinct()
-        )
-    )
-    own_share = F.pmod(F.hash("set_id"), pieces)
-    shares = F.when(F.col("stored"), F.sequence(F.lit(0), pieces - 1)).otherwise(F.array(own_share))
-    return (
-        _with_load(visits, "block")
-        .withColumn("share", F.explode(shares))
-        .withColumn("searches", F.col("share") == own_share)
-        .select("set_id", "block", "share", "stored", "searches")
-    )
+
+    def search(homes: DataFrame, abroad: DataFrame, searches_home: str = "true") -> DataFrame:
+        return _search_blocks(sets, plan_visits(homes, abroad, block_tokens, searches_home), least)
+
+    is_crowded = -F.col("home.rank") > CROWDED_BLOCKS * block_tokens
+    homes, found = materialize_with(family_homes(sets, block_tokens), sets=F.count_if(is_crowded))
+    if not found["sets"]:
+        return search(homes, earlier_blocks(homes))
+    crowded = homes.where(is_crowded)
+    few = hubs(crowded, block_tokens)
+    trial = materialize(search(few, blocks_in_reach(crowded, few), searches_home="false"))
+    members = connected_components(trial.select("set_id", "partner")).toDF("set_id", "clan")
+    homes = materialize(clan_homes(homes.join(members, "set_id", "left"), block_tokens))
+    rest = search(homes, earlier_blocks_of_others(homes), searches_home="clan IS NULL")
+    return rest.union(members.select("set_id", "clan", F.lit(0)))
 
 
 def _search_blocks(sets: DataFrame, visits: DataFrame, least: Fraction) -> DataFrame:

@@ -106,20 +106,51 @@ def test_a_similarity_of_exactly_the_threshold_links(docs_of):
     assert by_id(jaccard_join(docs_of(texts), 1, 0.85), "component_id") == {0: 0, 1: 0, 2: 2}
 
 
-def test_a_large_family_is_split_into_bounded_blocks(docs_of, monkeypatch):
-    random, search, visits = Random(2), jaccard._search_blocks, []
-    original = words(random, 120)
-    texts = [" ".join(edited(random, original, 2)) for _ in range(300)]
+@pytest.fixture
+def task_sizes(monkeypatch) -> list[int]:
+    """How many sets went to each search of a block."""
+    search, sizes = jaccard._search_blocks, []
 
     def recording(sets, planned, least):
-        visits.extend(planned.groupBy("block", "share").count().collect())
+        sizes.extend(row["count"] for row in planned.groupBy("block", "share").count().collect())
         return search(sets, planned, least)
 
     monkeypatch.setattr(jaccard, "_search_blocks", recording)
+    return sizes
+
+
+def first_of_each_group(texts: list, width: int, threshold: Fraction) -> set[int]:
+    return {component for _, component, _ in brute_force(texts, width, threshold).values()}
+
+
+def test_a_large_family_is_split_into_bounded_blocks(docs_of, task_sizes):
+    random = Random(2)
+    original = words(random, 120)
+    texts = [" ".join(edited(random, original, 2)) for _ in range(300)]
     result = jaccard_join(docs_of(texts), block_tokens=6_000)
     expected = brute_force(texts, 5, Fraction(4, 5))
     assert by_id(result, "n_shingles", "component_id", "n_links") == expected
-    assert max(row["count"] for row in visits) < 100
+    assert max(task_sizes) < 100
+
+
+def test_dropping_a_crowded_family_takes_few_visits_per_document(docs_of, task_sizes):
+    random = Random(3)
+    original = words(random, 120)
+    texts = [" ".join(edited(random, original, 1)) for _ in range(2_000)]
+    kept = drop_near_duplicates(docs_of(texts), block_tokens=6_000)
+    assert set(by_id(kept, "text")) == {0}
+    assert sum(task_sizes) < 8 * len(texts) and max(task_sizes) < 150
+
+
+@pytest.mark.parametrize(("width", "threshold"), [(5, "0.8"), (2, "0.9")])
+def test_links_that_the_trial_misses_still_connect(docs_of, families, width, threshold):
+    random, texts = Random(4), list(families)
+    original = words(random, 100)
+    for variant in (original, edited(random, original, 2), edited(random, original, 8)):
+        texts += [" ".join(edited(random, variant, random.randint(1, 4))) for _ in range(120)]
+    random.shuffle(texts)
+    kept = drop_near_duplicates(docs_of(texts), width, float(threshold), block_tokens=700)
+    assert set(by_id(kept, "text")) == first_of_each_group(texts, width, Fraction(threshold))
 
 
 def test_one_row_of_each_group_stays(docs_of):
