@@ -210,7 +210,9 @@ class _LineReader(HTMLParser):
         if text := " ".join("".join(self._pieces).split()):
             depth = self._stack[-1].block
             if self._stack[depth].tag in HEADINGS - {"h1"} and _COMMENTS_HEADING.fullmatch(text):
-                self._make_furniture(depth - 1)
+                # Right under the title, a number of comments is a byline: the article follows.
+                is_byline = text[0].isdigit() and self.lines and self.lines[-1].block == "h1"
+                self._make_furniture(depth if is_byline else depth - 1)
             block = self._stack[depth]
             place = block.region, block.in_furniture, block.in_header, block.in_article
             self.lines.append(Line(text, self._tags, self._plain_chars, block.tag, *place))

@@ -47,6 +47,7 @@ LAYOUTS = {
     "comments as articles": f"<main><article>{ARTICLE}</article><article>{ESSAY * 9}</article>",
     "nested comments": f"<article>{ARTICLE}<section><article>{ESSAY}</article></section></article>",
     "headed comments": f"<article>{ARTICLE}<h3>2 Comments</h3>{ESSAY}{ESSAY}</article>",
+    "counted comments": f"<article>{TITLE}<h5>2 Comments</h5>{BODY}<h3>2 Comments</h3>{ESSAY}",
     "unnamed sidebar": f"<div><div>{ARTICLE}</div><div><h3>About</h3>{ESSAY}{LINKS}</div></div>",
     "unnamed notice": f"<div>{ESSAY}<button>Agree</button></div><div>{ARTICLE}</div>",
     "unknown names": f'<div class="c1">{ARTICLE}</div><div class="c2">{ESSAY}</div>',
