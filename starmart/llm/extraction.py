@@ -24,6 +24,10 @@ NEIGHBOUR_SHARE = 0.25
 MIN_PLAIN_SHARE = 0.2
 # A title's region with this many dense lines of text is an article, not a masthead or a summary.
 MIN_BODY_LINES = 2
+# Seeming furniture may be the page's frame if it holds this share of the text outside links.
+FRAME_SHARE = 0.9
+# Each frame within a frame costs another reading of the page. Deeper ones stay furniture.
+FRAME_DEPTH = 4
 
 
 def extract_text(pages: DataFrame, smoothing: float = SMOOTHING_LINES) -> DataFrame:
@@ -45,7 +49,7 @@ def extract_text(pages: DataFrame, smoothing: float = SMOOTHING_LINES) -> DataFr
 
 def main_text(html: str, smoothing: float = SMOOTHING_LINES) -> str:
     """The main text of one page."""
-    lines = _narrowed_to_titled_article(read_lines(html))
+    lines = _narrowed_to_titled_article(_unframed_lines(html))
     chars = _content_chars(lines)
     if not chars.any():
         return ""
@@ -70,6 +74,29 @@ def cluster_threshold(values: np.ndarray) -> float:
     return threshold
 
 
+def _unframed_lines(html: str) -> list[Line]:
+    """The page's lines, read again where its frame was taken for furniture."""
+    lines, frames = read_lines(html), set()
+    while len(frames) < FRAME_DEPTH and (frame := _page_frame(lines)) is not None:
+        frames.add(frame)
+        lines = read_lines(html, frames)
+    return lines
+
+
+def _page_frame(lines: list[Line]) -> int | None:
+    """On a page with no prose outside furniture: the element that holds a headed text after all."""
+    outside = (line for line in lines if not line.in_furniture)
+    if any(line.in_article or line.block == "p" or line.block in HEADINGS for line in outside):
+        return None
+    chars: Counter[int | None] = Counter()
+    for line in lines:
+        chars[line.frame] += line.plain_chars
+    frame = max(chars, key=chars.get, default=None)
+    blocks = Counter(line.block for line in lines if line.frame == frame and not _is_link(line))
+    is_headed_text = blocks["p"] >= MIN_BODY_LINES and not HEADINGS.isdisjoint(blocks)
+    return frame if is_headed_text and chars[frame] >= FRAME_SHARE * chars.total() else None
+
+
 def _title(lines: list[Line]) -> Line | None:
     """The first top-level heading outside the furniture, if possible one of a declared article."""
     titles = [line for line in lines if line.block == "h1" and not line.in_furniture]

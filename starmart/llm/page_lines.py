@@ -2,8 +2,10 @@
 
 import re
 from collections import Counter
+from collections.abc import Container
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import count
 from typing import NamedTuple
 
 # HTML elements by what they mean for the text.
@@ -30,14 +32,19 @@ IMPLIED_ENDS = {
 }
 # Words in a class, id or role that mark what surrounds an article.
 FURNITURE_WORDS = set(
-    "ad ads adsbygoogle advert adverts advertisement advertising alert banner breadcrumb "
-    "breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright "
-    "dialog disqus foot footer gdpr header masthead menu modal nav navbar navigation newsletter "
-    "notice pagination popup promo related replies respond share sidebar signup social sponsor "
-    "sponsored subscribe toolbar topbar".split()
+    "ad ads adsbygoogle advert adverts advertisement advertising alert alertdialog banner "
+    "breadcrumb breadcrumbs comentarios comment commentaires commentlist comments complementary "
+    "consent contentinfo cookie cookiebar cookies copyright dialog disqus foot footer gdpr header "
+    "kommentare masthead menu menubar modal nav navbar navigation newsletter notice pagination "
+    "popup promo publicidad publicite related replies respond share sidebar signup social sponsor "
+    "sponsored subscribe toolbar topbar werbung".split()
 )
+# Attributes by which advertising scripts find the places that they fill.
+ADVERT_ATTRIBUTES = {"data-ad-client", "data-ad-slot", "data-ad-unit"}
 # Of those elements and words, the ones that some sites also put around a whole page.
 WRAPPERS = {"form", "sidebar"}
+# Those that surround a page now and then, as in "sticky-header" or for want of an end tag.
+FRAMES = set("ad ads footer form header menu nav navbar navigation topbar".split())
 # Words that make a class, such as "has-sidebar", describe the element's surroundings or topic.
 QUALIFIERS = set("category closed enabled free has layout no open tag with without".split())
 
@@ -48,6 +55,10 @@ _COMMENTS_HEADING = re.compile(
     r"|\d+ (comment|reply|replies|responses?)|leave a (comment|reply)",
     re.IGNORECASE,
 )
+# The labels of adverts, in the same languages.
+_ADVERT_LABEL = re.compile(
+    r"(advertisement|sponsored|anzeige|publicidad|publicité):?", re.IGNORECASE
+)
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _MARKUP_START = re.compile(r"<[A-Za-z/!?]")
 # Python refuses to read numbers of thousands of digits. None of them names a character.
@@ -67,6 +78,7 @@ class Line(NamedTuple):
     """The text between two block boundaries, with the tags that were read since the line before.
 
     ``block`` is the tag around it. A line is ``in_header`` if that is its only kind of furniture.
+    ``frame`` is the number of its outermost furniture element, if that is one of the ``FRAMES``.
     """
 
     text: str
@@ -77,6 +89,7 @@ class Line(NamedTuple):
     in_furniture: bool
     in_header: bool
     in_article: bool
+    frame: int | None
 
 
 class _Element(NamedTuple):
@@ -91,27 +104,42 @@ class _Element(NamedTuple):
     in_link: bool = False
     unseen: bool = False
     may_wrap_page: bool = True
+    frame: int | None = None
+    lines_before: int = 0
+
 
+def read_lines(html: str, frames: Container[int] = ()) -> list[Line]:
+    """The page's visible lines in order. Broken markup is read as far as it makes sense.
 
-def read_lines(html: str) -> list[Line]:
-    """The page's visible lines in order. Broken markup is read as far as it makes sense."""
-    reader = _LineReader()
+    The elements whose numbers are in ``frames`` are no furniture, however they are marked.
+    """
+    reader = _LineReader(frames)
     reader.feed(_OVERLONG_ENTITY.sub("\N{REPLACEMENT CHARACTER}", html))
     reader.close()
     return reader.lines
 
 
-def _names(attributes: dict[str, str | None]) -> set[str]:
-    """The words by which an element's class, id and role describe the element itself."""
-    names = " ".join(attributes.get(key) or "" for key in ("class", "id", "role"))
+def _names(tag: str, attributes: dict[str, str | None]) -> set[str]:
+    """The words by which an element describes itself. A heading's id only repeats its text."""
+    keys = ("class", "role") if tag in HEADINGS else ("class", "id", "role")
+    names = " ".join(attributes.get(key) or "" for key in keys)
     split = ({word.lower() for word in _NAME_WORDS.findall(name)} for name in names.split())
-    return set().union(*(words for words in split if not words & QUALIFIERS))
+    return _labels(attributes).union(*(words for words in split if not words & QUALIFIERS))
+
+
+def _labels(attributes: dict[str, str | None]) -> set[str]:
+    """What an element tells screen readers, crawlers and scripts. Labels count only as a whole."""
+    values = filter(None, map(attributes.get, ("aria-label", "itemprop", "itemtype")))
+    labels = {value.rpartition("/")[2].lower() for value in values}
+    return labels if ADVERT_ATTRIBUTES.isdisjoint(attributes) else labels | {"ad"}
 
 
 class _LineReader(HTMLParser):
-    def __init__(self) -> None:
+    def __init__(self, frames: Container[int]):
         super().__init__()
         self.lines: list[Line] = []
+        self._frames = frames
+        self._numbers = count()
         self._stack = [_Element("", 0, Region())]
         self._open: Counter[str] = Counter()
         self._pieces: list[str] = []
@@ -157,10 +185,10 @@ class _LineReader(HTMLParser):
         self._end_line()
 
     def _element(self, tag: str, attributes: dict[str, str | None]) -> _Element:
-        parent = self._stack[-1]
+        parent, number = self._stack[-1], next(self._numbers)
         is_main = tag == "main" or attributes.get("role") == "main"
-        names = _names(attributes) if attributes and tag not in ("html", "body") else set()
-        marks = (names & FURNITURE_WORDS) | ({tag} & FURNITURE)
+        names = _names(tag, attributes) if attributes and tag not in ("html", "body") else set()
+        marks = set() if number in self._frames else (names & FURNITURE_WORDS) | ({tag} & FURNITURE)
         if parent.in_article:
             marks.discard("header")
         # By the HTML standard, articles within an article are comments on it or related to it.
@@ -171,6 +199,7 @@ class _LineReader(HTMLParser):
         in_furniture = (parent.in_furniture or bool(marks)) and not is_main
         only_headers = marks <= {"header"} and parent.in_header >= parent.in_furniture
         may_wrap_page = marks <= WRAPPERS or (tag == "article" and not is_nested)
+        own_frame = number if in_furniture and marks <= FRAMES else None
         region = Region(parent.region, tag, attributes.get("class") or "")
         is_hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or "")
         # Everything inside an article element is one region, however the article is subdivided.
@@ -185,6 +214,8 @@ class _LineReader(HTMLParser):
             in_link=parent.in_link or (tag == "a" and "href" in attributes),
             unseen=parent.unseen or tag in UNSEEN or bool(is_hidden),
             may_wrap_page=parent.may_wrap_page and may_wrap_page,
+            frame=parent.frame if parent.in_furniture else own_frame,
+            lines_before=len(self.lines),
         )
 
     def _clear_wrappers(self) -> None:
@@ -206,6 +237,12 @@ class _LineReader(HTMLParser):
             closed = self._stack.pop().tag
             self._open[closed] -= 1
 
+    def _labels_an_advert(self, text: str, block: _Element) -> bool:
+        """Whether the text opens a box in the midst of the page's text, and calls it an advert."""
+        opens_box = block.tag in ("div", "p") and block.lines_before == len(self.lines)
+        follows_text = self._last_paragraph_region is not None
+        return opens_box and follows_text and bool(_ADVERT_LABEL.fullmatch(text))
+
     def _end_line(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
             depth = self._stack[-1].block
@@ -213,8 +250,10 @@ class _LineReader(HTMLParser):
                 # Right under the title, a number of comments is a byline: the article follows.
                 is_byline = text[0].isdigit() and self.lines and self.lines[-1].block == "h1"
                 self._make_furniture(depth if is_byline else depth - 1)
+            elif self._labels_an_advert(text, self._stack[depth]):
+                self._make_furniture(depth)
             block = self._stack[depth]
-            place = block.region, block.in_furniture, block.in_header, block.in_article
+            place = block.region, block.in_furniture, block.in_header, block.in_article, block.frame
             self.lines.append(Line(text, self._tags, self._plain_chars, block.tag, *place))
             if block.tag == "p" and not block.in_furniture:
                 self._last_paragraph_region = block.region

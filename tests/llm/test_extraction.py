@@ -55,6 +55,26 @@ LAYOUTS = {
     "wrapped article": f"<article>{TITLE}<article>{BODY}</article></article>",
     "closing table": f"<div>{ARTICLE.replace('<p>The end.</p>', '<table><tr><td>The end.')}</div>",
     "sections": f"<section>{ARTICLE.replace(BLOCKS[3], f'{BLOCKS[3]}</section><section>')}",
+    "frame named after its menu": f'<div class="nav-fixed"><div>{LINKS}</div><div>{ARTICLE}</div>',
+    "frame named after adverts": f"""<div id="ad-skin"><nav>{LINKS}</nav><article>{ARTICLE}
+        <p class="ad">Buy now</p></article></div><footer>Example</footer>""",
+    "frame in a frame": f"""<form><div class="page sticky-header"><nav>{LINKS}</nav>
+        <div><h2>{BLOCKS[0]}</h2>{BODY}</div></div></form>""",
+    "unclosed menu": f"<nav>{LINKS}<article>{ARTICLE}</article>",
+    "unclosed header": f"<header><p>Site</p><div>{ARTICLE}</div>",
+    "anchored heading": ARTICLE.replace("<p>Short.</p>", '<h2 id="social-life">Short.</h2>'),
+    "described article": f'<div aria-label="Our share of the votes">{ARTICLE}</div>',
+}
+INSERTS = {
+    "comment by property": f'<div itemprop="comment" itemscope>{ESSAY}</div>',
+    "comment by type": f'<div itemscope itemtype="https://schema.org/Comment">{ESSAY}</div>',
+    "comment list": f'<ol class="commentlist"><li>{ESSAY}</ol>',
+    "advert for screen readers": f'<div aria-label="Advertisement">{ESSAY}</div>',
+    "advert slot": f'<div data-ad-slot="7">{ESSAY}</div>',
+    "labelled advert": f"<div><small>Advertisement</small>{ESSAY}</div>",
+    "label alone": "<p>Publicité</p>",
+    "advert in German": f'<div class="werbung">{ESSAY}</div>',
+    "alert": f'<div role="alertdialog">{ESSAY}</div>',
 }
 FRAGMENTS = """<p> </p> <div> </div> <article> </body> <nav> <a <![ <!-- --> <script> & &# ; é <br/>
     <h1> </h1> <h2> </h2> Comments <header> <form> <main> <table> <td>"""
@@ -66,6 +86,28 @@ def test_the_article_is_found_in_any_layout(layout):
     assert main_text(f"<!DOCTYPE html><html>{head}<body>{LAYOUTS[layout]}").split("\n") == BLOCKS
 
 
+@pytest.mark.parametrize("container", ["article", "div"])
+@pytest.mark.parametrize("insert", INSERTS)
+def test_furniture_in_the_midst_of_an_article_goes(insert, container):
+    interrupted = ARTICLE.replace("<p>Short.", f"{INSERTS[insert]}<p>Short.")
+    assert main_text(f"<{container}>{interrupted}</{container}>").split("\n") == BLOCKS
+
+
+@pytest.mark.parametrize(
+    ("page", "text"),
+    [
+        (f'<div class="cookie-notice"><h2>Cookies</h2>{BODY}</div>', ""),
+        (f'<form><div class="comments"><h2>Letters</h2>{BODY}</div></form>', ""),
+        (f"<header>{ARTICLE}</header><footer><h2>About</h2>{BODY}</footer>", ""),
+        (f"<footer>{BODY}</footer>", ""),
+        (f"<p>No.</p><footer><h2>About</h2>{BODY}</footer>", "No."),
+    ],
+    ids=["notice", "framed comments", "header and footer", "no heading", "tiny text"],
+)
+def test_wordy_furniture_is_not_taken_for_a_frame(page, text):
+    assert main_text(page) == text
+
+
 def test_an_article_in_several_containers_stays_whole():
     parts = [prose(RANDOM, count) for count in (12, 1, 9)]
     page = f"<div>{LINKS}</div><div>" + "".join(f"<div><p>{part}</div>" for part in parts)
