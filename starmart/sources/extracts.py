@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.text import without_final
+from starmart.scratch import materialize
 from starmart.sources.archive import is_restored_for, restored_origin
 from starmart.sources.folders import Folder
 from starmart.sources.routing import COMPRESSED, PATH_PATTERNS
@@ -22,6 +23,7 @@ BLOCK = {"block": "struct<first_line: bigint, start: bigint>"}
 
 _SCHEME_AND_HOST = r"^[^/]*(//[^/]*)?"
 _BLOCK_BYTES = "spark.sql.files.maxPartitionBytes"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 # The lower 33 bits of ``monotonically_increasing_id`` count a task's rows.
 _ROWS_PER_TASK = 2**33
 
@@ -60,7 +62,7 @@ class SourceFolder:
         return self.lines_of(text.where(self._is_read_in_blocks() & (self._table() == table)))
 
     def lines_of(self, text: DataFrame) -> DataFrame:
-        """The lines of a text scan or stream of this folder that a ``block_session`` made."""
+        """The lines of a text scan of this folder that a ``block_session`` made."""
         lines = text.select(
             self._table(),
             self._origin(),
@@ -70,6 +72,26 @@ class SourceFolder:
         )
         return _numbered(lines)
 
+    def stored_lines_of(self, text: DataFrame) -> DataFrame:
+        """The lines of any text scan of this folder, in which a task may read many files.
+
+        They are written down with a number that is consecutive within each task, and so within
+        each block of a file. Its lowest value there marks the block's first line.
+        """
+        lines = materialize(
+            text.select(
+                self._table(),
+                self._origin(),
+                F.col("_metadata.file_path").alias("path"),
+                F.col("_metadata.file_block_start").alias("start"),
+                F.monotonically_increasing_id().alias("slot"),
+                F.col("value").alias("line_text"),
+            )
+        )
+        firsts = materialize(lines.groupBy("path", "start").agg(F.min("slot").alias("first_slot")))
+        placed = lines.join(firsts, ["path", "start"])
+        return _numbered(placed.withColumn("position", F.col("slot") - F.col("first_slot")))
+
     @cached_property
     def _binary(self) -> DataFrame:
         return self.spark.read.format("binaryFile").load(self.path, recursiveFileLookup=True)
@@ -97,12 +119,20 @@ class SourceFolder:
         return F.coalesce(restored_origin(F.col("_metadata.file_path")), delivered).alias("origin")
 
 
-def block_session(spark: SparkSession) -> SparkSession:
-    """A session whose file scans give each task just one block of one file."""
+def packing_session(spark: SparkSession) -> SparkSession:
+    """A session that lists and reads many files per task, since every task sends a report."""
     session = spark.newSession()
     for name in (_BLOCK_BYTES, "spark.sql.shuffle.partitions"):
         session.conf.set(name, spark.conf.get(name))
-    session.conf.set("spark.sql.files.openCostInBytes", spark.conf.get(_BLOCK_BYTES))
+    session.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
+    session.conf.set("spark.sql.files.openCostInBytes", "256k")
+    return session
+
+
+def block_session(spark: SparkSession) -> SparkSession:
+    """A session whose file scans give each task just one block of one file."""
+    session = packing_session(spark)
+    session.conf.set("spark.sql.files.openCostInBytes", session.conf.get(_BLOCK_BYTES))
     session.conf.unset("spark.sql.files.maxPartitionNum")
     return session
 

@@ -5,8 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from starmart.scratch import materialize
-from starmart.sources.extracts import TEXT_OPTIONS, SourceFolder, block_session
+from starmart.sources.extracts import TEXT_OPTIONS, SourceFolder, packing_session
 from starmart.streaming.runner import Inbox, for_each_batch
 from starmart.warehouse.bronze import load_lines
 from starmart.warehouse.layers import Warehouse
@@ -18,9 +17,9 @@ def watch_extracts(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:
     """Append each new file's lines to its bronze table or to that table's quarantine, once."""
 
     def store(batch: DataFrame, label: str) -> None:
-        lines = materialize(SourceFolder(warehouse.spark, inbox.path).lines_of(batch))
+        lines = SourceFolder(warehouse.spark, inbox.path).stored_lines_of(batch)
         load = partial(load_lines, warehouse, lines, label=label, append=True)
         warehouse.run(label).steps(JOB, {name: partial(load, name) for name in warehouse.bronze})
 
-    text = inbox.reader(block_session(warehouse.spark)).options(**TEXT_OPTIONS).text(inbox.path)
+    text = inbox.reader(packing_session(warehouse.spark)).options(**TEXT_OPTIONS).text(inbox.path)
     return for_each_batch(warehouse, JOB, inbox, text.select("value", "_metadata"), store)

@@ -16,7 +16,7 @@ from starmart.streaming import replay, sales
 from starmart.streaming.bronze import watch_extracts
 from starmart.streaming.master_data import track_product_versions
 from starmart.streaming.runner import Inbox, checkpoint_folder
-from starmart.warehouse.bronze import rows_per_file
+from starmart.warehouse.bronze import rejected_lines, rows_per_file
 from tests.extract_files import write_files
 from tests.support import FAILURE, bag, run_plain_sql
 
@@ -87,6 +87,24 @@ def test_a_running_stream_picks_up_files_as_they_land(warehouse, tmp_path):
     assert bag(rows_per_file(warehouse)) == bag([(name, "erp_loc_a101", 1, 1) for name in names])
 
 
+def test_small_files_share_tasks_and_keep_their_line_numbers(
+    warehouse, tmp_path, configure, tasks_of
+):
+    # The files, and the cut line that ends each, are made up for the test.
+    lengths = {f"source_erp/loc_a101_{n}.csv": n % 5 for n in range(400)}
+    lengths["source_erp/loc_a101_in_blocks.csv"] = 200_000
+    line = f"K-1,{'x' * 45}\n"
+    files = {name: f"CID,CNTRY\n{line * rows}cut\n" for name, rows in lengths.items()}
+    configure({"spark.sql.files.maxPartitionBytes": "8m"})
+    with tasks_of() as tasks:
+        watch_extracts(warehouse, Inbox(write_files(tmp_path / "inbox", files))).awaitTermination()
+    assert len(tasks) < len(files)
+    loaded = rows_per_file(warehouse).drop("source_table")
+    assert bag(loaded) == bag([(name, rows, 1) for name, rows in lengths.items()])
+    rejects = rejected_lines(warehouse).select("file_name", "line_no")
+    assert bag(rejects) == bag([(name, rows + 2) for name, rows in lengths.items()])
+
+
 HISTORY_ROWS = 300_000
 ORDER_LINE = (
     *("string(id) AS sls_ord_num", "'P' AS sls_prd_key", "id AS sls_cust_id"),
