@@ -17,6 +17,7 @@ from starmart.functions.text import match_key
 from starmart.operators.joins import join_on, unmatched
 from starmart.plans.silver import clean_sales
 from starmart.scratch import materialize, materialize_with
+from starmart.sizing import bounded_tasks
 from starmart.sources.partitioned import PartitionedTable
 from starmart.sources.tables import Table
 from starmart.warehouse.audit import Run
@@ -135,20 +136,23 @@ def merge_orders(
     table, monthly = merged_sales(warehouse), monthly_sales(warehouse)
     with (run or warehouse.run()).recording("merge_orders", schemas.SALES) as entry:
         if not table.exists():
-            table.replace(undelivered(warehouse.silver[schemas.SALES].read()))
+            loaded = warehouse.silver[schemas.SALES].read()
+            with bounded_tasks(loaded):
+                table.replace(undelivered(loaded))
         sales = table.read()
-        if aggregate and not monthly.exists():
-            monthly.replace(monthly_totals(sales))
-
-        changes, entry["rows_rejected"] = concurrently(
-            warehouse.spark,
-            lambda: find_changes(sales, feed),
-            lambda: _quarantine_unnumbered(warehouse, feed),
-        )
-        if changes.months:
-            if monthly.exists():
-                refresh_months(warehouse, sales, changes)
-            table.replace(changes.applied_to(sales), changes.months)
+        with bounded_tasks(sales, feed):
+            if aggregate and not monthly.exists():
+                monthly.replace(monthly_totals(sales))
+
+            changes, entry["rows_rejected"] = concurrently(
+                warehouse.spark,
+                lambda: find_changes(sales, feed),
+                lambda: _quarantine_unnumbered(warehouse, feed),
+            )
+            if changes.months:
+                if monthly.exists():
+                    refresh_months(warehouse, sales, changes)
+                table.replace(changes.applied_to(sales), changes.months)
         entry["rows_written"] = changes.line_count
     return changes
 

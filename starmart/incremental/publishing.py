@@ -13,6 +13,7 @@ from starmart import schemas
 from starmart.incremental.orders import merged_sales
 from starmart.incremental.products import ProductHistory
 from starmart.plans.silver import stamp_load_time
+from starmart.sizing import bounded_tasks
 from starmart.warehouse.audit import Counts, Run
 from starmart.warehouse.layers import Warehouse
 
@@ -28,7 +29,8 @@ def publish_merges(warehouse: Warehouse, load_time: datetime, run: Run | None =
         # Under the label of the full load, later merges carry on with the same working table.
         label = warehouse.full_load_label(name)
         notes = schemas.DELIVERY if name == schemas.SALES else None
-        written = warehouse.silver[name].replace(stamp_load_time(rows, load_time), label, notes)
+        with bounded_tasks(rows):
+            written = warehouse.silver[name].replace(stamp_load_time(rows, load_time), label, notes)
         return {"rows_written": written}
 
     run = run or warehouse.run()

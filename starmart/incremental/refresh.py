@@ -12,6 +12,7 @@ from starmart.incremental.orders import merge_orders
 from starmart.incremental.products import ProductHistory
 from starmart.incremental.publishing import publish_merges
 from starmart.scratch import scratch_scope
+from starmart.sizing import bounded_tasks
 from starmart.warehouse.audit import Run
 from starmart.warehouse.export import export_star
 from starmart.warehouse.layers import Warehouse
@@ -35,7 +36,7 @@ def merge_changes(
     raw, cleaned = warehouse.bronze[schemas.PRODUCTS], warehouse.silver[schemas.PRODUCTS]
     if cleaned.loads() and not raw.loads():
         raise ValueError("product changes are merged into bronze's versions, and bronze has none")
-    with scratch_scope(warehouse.spark):
+    with scratch_scope(warehouse.spark), bounded_tasks(*changes):
         concurrently(
             warehouse.spark,
             lambda: merge_customers(warehouse, changes.customers, load_time, run),

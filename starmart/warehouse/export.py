@@ -13,6 +13,7 @@ from starmart import schemas
 from starmart.layer import Layer
 from starmart.plans import gold
 from starmart.scratch import scratch_scope
+from starmart.sizing import bounded_tasks
 from starmart.sources.folders import Folder
 from starmart.sources.releases import Release
 from starmart.warehouse.audit import Counts, Run
@@ -56,7 +57,8 @@ def export_star(
 
     with run.recording(JOB), scratch_scope(warehouse.spark), star.folder.staging() as stage:
         source = silver or warehouse.read_silver(deliveries=True)
-        run.steps(JOB, {name: partial(write_dimension, name) for name in BUILDERS})
+        with bounded_tasks(source.customers, source.products):
+            run.steps(JOB, {name: partial(write_dimension, name) for name in BUILDERS})
         dimensions = gold.Dimensions(*[star.staged(name, stage) for name in BUILDERS])
         _write_sales(run, JOB, star, stage, source.sales, dimensions, flat)
         star.publish(stage)
@@ -94,9 +96,10 @@ def _write_sales(
         sales = sales.withColumn("delivered_at", F.lit(None))
     rows = gold.fact_sales(sales, dimensions, *gold.FLAT_ATTRIBUTES, "delivered_at")
     rows = rows.withColumn("order_year", F.year("order_date"))
-    if flat or FLAT in star.names():
-        with run.recording(job, FLAT) as entry:
-            entry["rows_written"] = star.write(FLAT, rows, stage)
-        rows = star.staged(FLAT, stage)
-    with run.recording(job, FACT) as entry:
-        entry["rows_written"] = star.write(FACT, rows, stage)
+    with bounded_tasks(sales):
+        if flat or FLAT in star.names():
+            with run.recording(job, FLAT) as entry:
+                entry["rows_written"] = star.write(FLAT, rows, stage)
+            rows = star.staged(FLAT, stage)
+        with run.recording(job, FACT) as entry:
+            entry["rows_written"] = star.write(FACT, rows, stage)

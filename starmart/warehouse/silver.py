@@ -14,6 +14,7 @@ from starmart.layer import Layer
 from starmart.operators.frames import tagged, union_all
 from starmart.plans.silver import clean_table, stamp_load_time
 from starmart.quality.gate import UNCONVERTIBLE_SALES, unconvertible_sales
+from starmart.sizing import bounded_tasks
 from starmart.sources.tables import Table
 from starmart.warehouse.audit import Counts, Run
 from starmart.warehouse.layers import Warehouse
@@ -66,10 +67,11 @@ def resume_silver_load(
 
     def load(source: Layer, name: str) -> Counts:
         raw = source[name]
-        if parameters["strict"] and name == schemas.SALES:
-            _require_convertible(warehouse, raw)
-        cleaned = stamp_load_time(clean_table(name, raw, as_of), load_time)
-        written = warehouse.silver[name].replace(cleaned, run.id)
+        with bounded_tasks(raw):
+            if parameters["strict"] and name == schemas.SALES:
+                _require_convertible(warehouse, raw)
+            cleaned = stamp_load_time(clean_table(name, raw, as_of), load_time)
+            written = warehouse.silver[name].replace(cleaned, run.id)
         # Only customers lose rows in cleaning, so the other tables need no count of their own.
         read = raw.count() if name == schemas.CUSTOMERS else written
         return {"rows_read": read, "rows_written": written}
