@@ -9,6 +9,7 @@ from starmart.functions.measures import line_value
 from starmart.functions.predicates import names_where
 from starmart.layer import Layer
 from starmart.quality.checks import has_inconsistent_amount, has_misordered_dates, with_matches
+from starmart.sizing import bounded_tasks
 from starmart.sources.tables import Table, split_write
 from starmart.warehouse.audit import Run
 from starmart.warehouse.layers import Warehouse
@@ -78,10 +79,11 @@ def gate_sales(warehouse: Warehouse, silver: Layer | None = None) -> Run:
     sound = sound_sales(warehouse)
     with run.recording("gate_sales", schemas.SALES) as entry, sound.folder.staging() as stage:
         source = silver or warehouse.read_silver()
-        good, bad = split_write(screen_sales(source), F.col("reasons").isNotNull(), stage)
-        staged = warehouse.spark.read.schema("reasons string").parquet(good.uri, bad.uri)
-        written, rejected = staged.agg(F.count("*"), F.count("reasons")).first()
-        read = source.sales.count()
+        with bounded_tasks(source.sales):
+            good, bad = split_write(screen_sales(source), F.col("reasons").isNotNull(), stage)
+            staged = warehouse.spark.read.schema("reasons string").parquet(good.uri, bad.uri)
+            written, rejected = staged.agg(F.count("*"), F.count("reasons")).first()
+            read = source.sales.count()
         entry.update(rows_read=read, rows_written=written - rejected, rows_rejected=rejected)
         if written != read:
             raise ReconciliationError(f"read {read} order lines but wrote {written}")

@@ -14,6 +14,7 @@ LINES = 20_000
 SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
 JOBS = [
     "warehouse_incremental_refresh",
+    "quarantine_bad_sales",
 ]
 
 
