@@ -12,6 +12,7 @@ from starmart.operators.quantiles import cumulative_histogram, percentile
 from starmart.plans.fanout import weighted_sales, weighted_total
 from starmart.plans.silver import clean_sales
 from starmart.scratch import materialize
+from starmart.sizing import bounded_tasks
 
 # The cube's dimensions, each with the flag that tells whether a row is grouped by it.
 CUBE_DIMENSIONS = {"order_month": "by_month", "country": "by_country", "category": "by_category"}
@@ -19,8 +20,19 @@ CUBE_DIMENSIONS = {"order_month": "by_month", "country": "by_country", "category
 
 def sales_cube(silver: Layer) -> DataFrame:
     """Lines, units, revenue, orders and customers by month, country, category and their subsets."""
+    with bounded_tasks(silver.sales):
+        totals = cube(
+            materialize(_cube_lines(silver)),
+            CUBE_DIMENSIONS,
+            sums=["line_count", "quantity", "revenue"],
+            counts={"order_count": "order_number", "customer_count": "customer_id"},
+        )
+        return materialize(totals)
+
+
+def _cube_lines(silver: Layer) -> DataFrame:
     weight = F.col("weight")
-    lines = weighted_sales(silver, product_labels=["category"], customer_labels=["country"]).select(
+    return weighted_sales(silver, product_labels=["category"], customer_labels=["country"]).select(
         month_start("sls_order_dt").alias("order_month"),
         "country",
         "category",
@@ -30,12 +42,6 @@ def sales_cube(silver: Layer) -> DataFrame:
         (weight * F.col("sls_quantity")).alias("quantity"),
         (weight * F.col("sls_sales")).alias("revenue"),
     )
-    return cube(
-        materialize(lines),
-        CUBE_DIMENSIONS,
-        sums=["line_count", "quantity", "revenue"],
-        counts={"order_count": "order_number", "customer_count": "customer_id"},
-    )
 
 
 def monthly_trend(sales: DataFrame) -> DataFrame:

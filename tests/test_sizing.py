@@ -15,6 +15,7 @@ SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
 JOBS = [
     "warehouse_incremental_refresh",
     "quarantine_bad_sales",
+    "sales_cube",
 ]
 
 
