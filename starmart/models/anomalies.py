@@ -20,6 +20,7 @@ from starmart.models.signals import (
     signals,
 )
 from starmart.scratch import materialize, materialize_with
+from starmart.sizing import bounded_tasks
 
 ALARM_SCORE = 4.0
 # The current level is the median of this many earlier deliveries, once there are enough of them.
@@ -34,6 +35,11 @@ def score_deliveries(raw_sales: DataFrame, feed: DataFrame, raw_products: DataFr
     ``reasons`` says why it ``is_anomalous``. Scores depend on no later delivery, so they can be
     given before a merge. The first few deliveries at an hour of the day have no volume score.
     """
+    with bounded_tasks(raw_sales, feed):
+        return materialize(_scores(raw_sales, feed, raw_products))
+
+
+def _scores(raw_sales: DataFrame, feed: DataFrame, raw_products: DataFrame) -> DataFrame:
     day = F.coalesce(*map(int_to_date, schemas.SALES_DATES))
     history, delivered, categories = concurrently(
         feed.sparkSession,

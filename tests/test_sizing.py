@@ -16,6 +16,7 @@ JOBS = [
     "warehouse_incremental_refresh",
     "quarantine_bad_sales",
     "sales_cube",
+    "detect_delivery_anomalies",
 ]
 
 
