@@ -10,7 +10,8 @@ from starmart.operators.intervals import join_as_of, periods_in_force
 from starmart.operators.joins import same_key
 from starmart.operators.ordering import running_totals, top_per_key
 from starmart.plans.fanout import weighted_sales, weighted_total
-from starmart.scratch import materialize_with
+from starmart.scratch import materialize, materialize_with
+from starmart.sizing import bounded_tasks
 
 TOP_COUNT = 5
 
@@ -35,6 +36,8 @@ def lifetime_report(dim_products: DataFrame, sales: DataFrame) -> DataFrame:
             F.max("sls_order_dt").alias("last_order_date"),
         )
     )
+    with bounded_tasks(sales):
+        sold = materialize(sold)
     return (
         dim_products.select("product_key", "product_number", "product_name", "category")
         .withColumn("listed", match_key("product_number"))

@@ -17,6 +17,7 @@ JOBS = [
     "quarantine_bad_sales",
     "sales_cube",
     "detect_delivery_anomalies",
+    "product_report",
 ]
 
 
