@@ -20,6 +20,7 @@ from starmart.operators.star import Dimension
 from starmart.plans import gold
 from starmart.quality.gate import QUARANTINED_SALES, ReconciliationError, broken_rules
 from starmart.scratch import materialize, scratch_scope
+from starmart.sizing import bounded_tasks
 from starmart.sources.folders import Folder
 from starmart.sources.releases import Release
 from starmart.sources.tables import split_write
@@ -57,12 +58,12 @@ def publish_curated_star(
     """
     run, star = run or warehouse.run(), curated_star(warehouse)
     with run.recording(JOB), scratch_scope(warehouse.spark), star.folder.staging() as stage:
-        load = _Load(star, stage, warehouse.read_silver())
-        run.steps(
-            JOB,
-            {"dim_customers": lambda: load.customers(forgotten), "dim_products": load.products},
-        )
-        run.steps(JOB, {"fact_sales": load.sales})
+        silver = warehouse.read_silver()
+        load = _Load(star, stage, silver)
+        steps = {"dim_customers": lambda: load.customers(forgotten), "dim_products": load.products}
+        with bounded_tasks(silver.sales):
+            run.steps(JOB, steps)
+            run.steps(JOB, {"fact_sales": load.sales})
         star.publish(stage)
     return run
 

@@ -18,6 +18,7 @@ JOBS = [
     "sales_cube",
     "detect_delivery_anomalies",
     "product_report",
+    "publish_curated_star",
 ]
 
 
