@@ -9,15 +9,16 @@ on the order of the rows.
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import date_literal
 from starmart.functions.text import match_key
-from starmart.operators.joins import same_key
+from starmart.operators.joins import join_on, same_key
 from starmart.operators.ordering import number_rows, number_within, top_per_key
 from starmart.reports.customers import dated_purchases
 from starmart.scratch import materialize, materialize_with
+from starmart.sizing import bounded_tasks
 
 RECOMMENDATIONS = 5
 PASSES = 6
@@ -26,12 +27,19 @@ RESOLUTION = 2
 # Popularity weighs as much as this many of a customer's own purchases.
 PRIOR_PURCHASES = 8
 RANKS_PER_ROW = 10_000
+# A customer or product with more purchases than this is spread over tasks. No result depends on it.
+GROUP_ROWS = 10_000
 # Stands for the whole range where a family is expected. Real families count from 1.
 WHOLE_RANGE = 0
 
 
 def recommend_products(sales: DataFrame, cutoff: date, count: int = RECOMMENDATIONS) -> DataFrame:
     """For each buyer before ``cutoff``, the ``count`` best products that they had not bought."""
+    with bounded_tasks(sales):
+        return materialize(_recommendations(sales, cutoff, count))
+
+
+def _recommendations(sales: DataFrame, cutoff: date, count: int) -> DataFrame:
     bought, found = materialize_with(
         dated_purchases(sales)
         .where((F.col("sls_order_dt") < date_literal(cutoff)) & F.col("sls_prd_key").isNotNull())
@@ -45,27 +53,66 @@ def recommend_products(sales: DataFrame, cutoff: date, count: int = RECOMMENDATI
     products = number_rows(buyers, [F.desc("buyers"), "product_number"], "product")
     ranks = products.select("product_number", "product")
     baskets = bought.groupBy(F.col("customer_id").alias("owner")).agg(F.count("*").alias("owned"))
-    purchases = materialize(
-        bought.join(ranks, "product_number")
-        .join(baskets, same_key("customer_id", "owner"))
-        .select("customer_id", "owned", "product")
+    large, seen = materialize_with(baskets.where(F.col("owned") > GROUP_ROWS), rows=F.count("*"))
+    # Each pass joins these lists, not single purchases. Only large baskets have ``owned`` set.
+    audiences = materialize(
+        join_on(bought, F.col("customer_id"), large, F.col("owner"), "left")
+        .join(products, "product_number")
+        .groupBy("product", "owned", _share("customer_id", "buyers"))
+        .agg(F.sort_array(F.collect_list("customer_id")).alias("customers"))
+        .drop("share")
     )
     families = products.selectExpr("product", "buyers", "product AS family", "buyers AS size")
     for number in range(PASSES):
-        families = _regrouped(purchases, families, total, number)
-    scored = _scored_candidates(purchases, families, total, count)
-    best = top_per_key(scored, ["customer_id"], [F.desc("score"), "product"], count, "position")
+        labelled = _labelled(audiences, families)
+        votes = _votes(_with_favourites(labelled.where("owned IS NULL"), total))
+        if seen["rows"]:
+            votes = votes.union(_votes(_join_favourites(labelled.where("owned > 0"), total)))
+        families = _regrouped(votes, families, total, number)
+    scored = _scored_candidates(_labelled(audiences, families), families, total, count)
+    order = [F.desc("score"), "product"]
+    leading = top_per_key(scored, ["customer_id", "share"], order, count, "position")
+    best = top_per_key(leading, ["customer_id"], order, count, "position")
     return best.join(ranks, "product").select("customer_id", "position", "product_number")
 
 
-def _regrouped(purchases: DataFrame, families: DataFrame, total: int, number: int) -> DataFrame:
-    """One pass: each product joins the family that its buyers like best, apart from itself.
+def _share(member: str, rows: str) -> Column:
+    """Deals a group of so many ``rows`` out to shares of about ``GROUP_ROWS``. Null means few."""
+    shares = F.coalesce(F.ceil(F.col(rows) / GROUP_ROWS), F.lit(1))
+    return F.pmod(F.xxhash64(member), shares).alias("share")
 
-    A family's ``size`` is the number of its purchases.
-    """
-    labelled = purchases.join(families, "product")
+
+def _labelled(audiences: DataFrame, families: DataFrame) -> DataFrame:
+    """Each purchase with its product's ``family``, whose ``size`` is its number of purchases."""
+    joined = audiences.join(families, "product")
+    return joined.withColumn("customer_id", F.explode("customers")).drop("customers")
+
+
+def _beyond_chance(purchases: Column, among: Column, total: int) -> Column:
+    """By how many the purchases in a family exceed what its size explains."""
+    return purchases - F.col("size") / total * among * RESOLUTION
+
+
+def _with_favourites(labelled: DataFrame, total: int) -> DataFrame:
+    """Add the two families that the buyer likes best, in one shuffle that gathers each basket."""
+    basket = Window.partitionBy("customer_id")
+    whole = Window.unboundedPreceding, Window.unboundedFollowing
+    in_family = F.count("*").over(basket.orderBy("family").rangeBetween(0, 0))
+    owned = F.count("*").over(basket.orderBy("family").rowsBetween(*whole))
+    best_first = basket.orderBy(F.desc("liking"), "family").rowsBetween(*whole)
+    liked = F.struct("liking", "family", "size")
+    other = F.when(F.col("family") != F.col("choice_1.family"), liked)
+    return (
+        labelled.withColumn("liking", _beyond_chance(in_family, owned, total))
+        .withColumn("choice_1", F.first(liked).over(best_first))
+        .withColumn("choice_2", F.first(other, ignorenulls=True).over(best_first))
+    )
+
+
+def _join_favourites(labelled: DataFrame, total: int) -> DataFrame:
+    """``_with_favourites`` for baskets that are too large to gather."""
     likings = labelled.groupBy("customer_id", "owned", "family", "size").agg(
-        (F.count("*") - F.col("size") / total * F.col("owned") * RESOLUTION).alias("liking")
+        _beyond_chance(F.count("*"), F.col("owned"), total).alias("liking")
     )
     liked = F.struct("liking", "family", "size")
     favourites = (
@@ -73,22 +120,42 @@ def _regrouped(purchases: DataFrame, families: DataFrame, total: int, number: in
         .groupBy(F.col("customer_id").alias("voter"))
         .agg(*[F.max(F.when(F.col("place") == n, liked)).alias(f"choice_{n}") for n in (1, 2)])
     )
+    return labelled.join(favourites, same_key("customer_id", "voter"))
+
+
+def _votes(purchases: DataFrame) -> DataFrame:
+    """Per purchase, the ``family`` that its buyer likes best apart from that purchase."""
     rests_on_this_purchase = F.expr(
         "family = choice_1.family AND choice_1.liking - 1 < coalesce(choice_2.liking, 0.5)"
     )
     choice = F.when(rests_on_this_purchase, F.col("choice_2")).otherwise(F.col("choice_1"))
-    support = F.col("count") - F.col("choice.size") / total * F.col("buyers") * RESOLUTION
-    elected = F.max(F.when(support.isNotNull(), F.struct(support, "choice.family")))["family"]
-    # If all could move at once, two products would swap families for ever.
-    may_move = (elected < F.col("family")) | ((F.col("product") + number) % 2 == 0)
-    moved = materialize(
-        labelled.join(favourites, same_key("customer_id", "voter"))
-        .groupBy("product", "buyers", "family", choice.dropFields("liking").alias("choice"))
+    chosen = [choice[name].alias(name) for name in ("family", "size")]
+    votes = purchases.select("product", "buyers", _share("customer_id", "buyers"), *chosen)
+    return votes.where(F.col("family").isNotNull())
+
+
+def _regrouped(votes: DataFrame, families: DataFrame, total: int, number: int) -> DataFrame:
+    """One pass: each product joins the family that its buyers' votes support most."""
+    support = _beyond_chance(F.col("count"), F.col("buyers"), total)
+    best = F.max(F.struct(support, "family", "size", "count"))
+    # A share with all of a product's votes passes on only its winner, any other all its counts.
+    still_open = F.when(F.col("buyers") > GROUP_ROWS, F.col("family"))
+    elections = (
+        votes.repartition("product", "share")
+        .groupBy("product", "share", "buyers", "family", "size")
         .count()
-        .groupBy("product", "buyers", "family")
-        .agg(F.coalesce(F.when(may_move, elected), "family").alias("joined"))
-        .selectExpr("product", "buyers", "joined AS family")
+        .groupBy("product", "share", "buyers", still_open)
+        .agg(best.alias("best"))
+        .groupBy("product", "buyers", "best.family", "best.size")
+        .agg(F.sum("best.count").alias("count"))
+        .groupBy("product")
+        .agg(best["family"].alias("elected"))
     )
+    # If all could move at once, two products would swap families for ever.
+    may_move = (F.col("elected") < F.col("family")) | ((F.col("product") + number) % 2 == 0)
+    joined = F.coalesce(F.when(may_move, F.col("elected")), "family").alias("family")
+    voted = families.join(elections, "product", "left")
+    moved = materialize(voted.select("product", "buyers", joined))
     sizes = moved.groupBy(F.col("family").alias("sized")).agg(F.sum("buyers").alias("size"))
     return materialize(moved.join(sizes, same_key("family", "sized")).drop("sized"))
 
@@ -96,7 +163,7 @@ def _regrouped(purchases: DataFrame, families: DataFrame, total: int, number: in
 def _scored_candidates(
     purchases: DataFrame, families: DataFrame, total: int, count: int
 ) -> DataFrame:
-    """All new products that can be among a customer's best ``count``.
+    """All new products that can be among a customer's best ``count``, gathered by ``share``.
 
     Within a family, and among all products of untouched families, scores follow popularity. So of
     each such list, as many products as the customer owns there and ``count`` more are enough.
@@ -107,15 +174,23 @@ def _scored_candidates(
     # The ranks are listed in two steps, so that no array grows with what a customer owns.
     last_in_row = f"least(first_in_row + {RANKS_PER_ROW - 1}, count + {count})"
     affinity = F.when(F.col("family") != WHOLE_RANGE, F.col("count") / F.col("size")).otherwise(0)
-    return (
-        purchases.join(families, "product")
-        .selectExpr("customer_id", f"explode(array(family, {WHOLE_RANGE})) AS family")
-        .groupBy("customer_id", "family")
+    score = F.col("buyers") * (affinity + PRIOR_PURCHASES / total)
+    pair = ["customer_id", _share("product", "owned"), "product"]
+    candidates = (
+        purchases.withColumn("family", F.explode(F.array("family", F.lit(WHOLE_RANGE))))
+        .groupBy("customer_id", "owned", "family")
         .count()
         .selectExpr("*", f"explode(sequence(1L, count + {count}, {RANKS_PER_ROW})) AS first_in_row")
         .selectExpr("*", f"explode(sequence(first_in_row, {last_in_row})) AS rank")
         .join(materialize(listed), ["family", "rank"])
-        .groupBy("customer_id", "product")
-        .agg(F.max(F.col("buyers") * (affinity + PRIOR_PURCHASES / total)).alias("score"))
-        .join(purchases, ["customer_id", "product"], "left_anti")
+        .select(*pair, score.alias("score"))
+    )
+    # Purchases come along without a score, which rules their products out in the same shuffle.
+    return (
+        candidates.unionByName(purchases.select(*pair), allowMissingColumns=True)
+        .repartition("customer_id", "share")
+        .groupBy("customer_id", "share", "product")
+        .agg(F.max("score").alias("score"), F.every(F.col("score").isNotNull()).alias("is_new"))
+        .where("is_new")
+        .drop("is_new")
     )

@@ -138,6 +138,40 @@ def test_recommendations_are_the_best_of_all_products(spark, monkeypatch):
     assert bag(result) == bag(expected)
 
 
+def made_up_purchases(spark, customers: int):
+    """Order lines that are made up for the tests: 8 to 16 products per buyer, in five tastes."""
+    lines = [
+        ("A", f"p{(buyer % 5 * 12 + buyer % 7 + step) % 60}", buyer, date(2024, 1, 1))
+        for buyer in range(customers)
+        for step in range(8 + buyer % 9)
+    ]
+    return frame(spark, schemas.CLEANED[schemas.SALES], lines)
+
+
+def test_a_learning_pass_shuffles_the_purchases_only_twice(spark, configure, tasks_of, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    sales = made_up_purchases(spark, 1_000)
+
+    def shuffled(passes: int) -> int:
+        monkeypatch.setattr(recommendations, "PASSES", passes)
+        with tasks_of() as tasks:
+            recommend_products(sales, HELD_OUT_FROM).collect()
+        return sum(task.received for task in tasks)
+
+    def nothing(*_):
+        return frame(spark, dict.fromkeys(["customer_id", "share", "product", "score"], "int"), [])
+
+    monkeypatch.setattr(recommendations, "_scored_candidates", nothing)
+    assert shuffled(1) - shuffled(0) < 2.5 * sales.count()
+
+
+def test_spreading_large_baskets_and_audiences_changes_no_recommendation(spark, monkeypatch):
+    sales = made_up_purchases(spark, 60)
+    gathered = bag(recommend_products(sales, HELD_OUT_FROM))
+    monkeypatch.setattr(recommendations, "GROUP_ROWS", 11)
+    assert bag(recommend_products(sales, HELD_OUT_FROM)) == gathered
+
+
 def test_the_forecast_beats_the_yearly_mean(spark, sample_dir):
     means = """
         SELECT lower(rtrim(category, ' ')), sum(quantity) / 52 FROM {flat_sales}
