@@ -19,6 +19,7 @@ from starmart.operators.frames import tagged, union_all
 from starmart.operators.joins import join_on, unmatched
 from starmart.plans.silver import demographics_key, location_key
 from starmart.scratch import materialize, scratch_scope
+from starmart.sizing import bounded_tasks
 from starmart.sources.folders import Folder
 from starmart.sources.releases import ReleasedTable
 from starmart.sources.tables import Table
@@ -59,8 +60,8 @@ def erase_customers(warehouse: Warehouse, customer_ids: DataFrame, load_time: da
     Silver and gold are built anew from what remains of bronze, so, as after any full load, later
     changes must be merged again. An erasure that stopped is completed by running it again.
     """
-    run = warehouse.run()
-    with run.recording(JOB), scratch_scope(warehouse.spark):
+    run, raw_sales = warehouse.run(), warehouse.bronze[schemas.SALES].read()
+    with run.recording(JOB), scratch_scope(warehouse.spark), bounded_tasks(raw_sales):
         as_of = loaded_as_of(warehouse)
         ids = materialize(customer_ids.toDF("erased").dropna().distinct())
         before = materialize(_layer_counts(warehouse, "rows_before").drop("anonymous_rows"))
@@ -135,7 +136,9 @@ def _holding(tables: dict[str, StoredTable], ids: DataFrame) -> dict[str, str]:
     def search(table: StoredTable) -> str | None:
         rows = table.read()
         for column in ID_COLUMNS.intersection(rows.columns):
-            if not join_on(rows.select(column), F.col(column), ids, F.col("erased")).isEmpty():
+            # Repeats of an id compress to nothing, so any number of them could meet in one task.
+            held = rows.select(column).distinct()
+            if not join_on(held, F.col(column), ids, F.col("erased")).isEmpty():
                 return column
         return None
 

@@ -19,6 +19,7 @@ JOBS = [
     "detect_delivery_anomalies",
     "product_report",
     "publish_curated_star",
+    "erase_departed_customers",
 ]
 
 
