@@ -74,8 +74,9 @@ CUSTOMER_COLUMNS = tuple(schemas.GOLD["dim_customers"])
 FACT_SALES = Enrichment(
     base=SALES,
     lookups=[
-        _by_text("dim_products", "product_number", "sls_prd_key"),
         Lookup("dim_customers", "customer_id", "sls_cust_id", CUSTOMER_COLUMNS, "customer_key"),
+        # Products come last, so that their long names and labels are not shuffled with every sale.
+        _by_text("dim_products", "product_number", "sls_prd_key"),
     ],
     columns={
         "order_number": "sls_ord_num",

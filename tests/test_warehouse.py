@@ -189,3 +189,11 @@ def test_large_dimensions_are_shuffled_and_hot_keys_are_split(spark, configure,
     fact = gold.fact_sales(sales, dimensions)
     assert bag(fact) == expected
     assert plan_of(fact).count("skew=true") == 2 and "Broadcast" not in plan_of(fact)
+
+
+def test_product_labels_are_not_shuffled_with_the_sales(configure, odd):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    cleaned = CleanedLayer(odd.bronze, AS_OF)
+    plan = plan_of(gold.flat_sales(cleaned.sales, gold.build_dimensions(cleaned)))
+    shuffled = [step for step in plan.splitlines() if "AS _left_key" in step]
+    assert len(shuffled) == 2 and not any("product_name" in step for step in shuffled)
